@@ -1,0 +1,27 @@
+"""The record of how well each trained model did."""
+
+import logging
+from collections.abc import Mapping
+
+from starsmith.operators.frames import small_frame
+from starsmith.plans.warehouse import MODELS, Warehouse
+from starsmith.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
+
+def evaluations(warehouse: Warehouse) -> Table:
+    """One row per training run and measure: run_no, model, measure and value."""
+    return warehouse.table(MODELS, "evaluations")
+
+
+def report_evaluation(
+    warehouse: Warehouse, model: str, measures: Mapping[str, float | None]
+) -> None:
+    """Log a run's measures and keep them, so that a model that gets worse is noticed."""
+    log.info("%s: %s", model, dict(measures))
+    table = evaluations(warehouse)
+    run = {"run_no": table.marks().get("run_no", 0) + 1}
+    rows = [run | {"model": model, "measure": name, "value": value} for name, value in measures.items()]
+    schema = "run_no int, model string, measure string, value double"
+    table.append_rows(small_frame(warehouse.spark, rows, schema), marks=run)
