@@ -50,7 +50,7 @@ def daily_sales_trend(spark: SparkSession, source: str) -> DataFrame:
         .agg(total("sls_sales"))
         .toDF("product_number", "order_date", "revenue")
     )
-    timeline = Window.partitionBy("product_number").orderBy("order_date")
+    timeline = Window.partitionBy("product_number").orderBy(F.unix_date("order_date"))
     this_year = Window.partitionBy("product_number", F.year("order_date")).orderBy("order_date")
     return days.withColumns(
         {

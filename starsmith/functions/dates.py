@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsmith.functions.columns import ColumnOrName, as_column, whole_quotient
+from starsmith.functions.columns import ColumnOrName, as_column
 
 
 def timestamp_literal(moment: date | datetime) -> Column:
@@ -13,23 +13,28 @@ def timestamp_literal(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def int_to_date(col: ColumnOrName, strict: bool = False) -> Column:
-    """Read an integer as yyyyMMdd. Anything but eight digits that name a real day gives null.
+def int_to_date(name: str, strict: bool = False) -> Column:
+    """Read an integer column as yyyyMMdd. Anything but eight digits naming a real day gives null.
 
     With `strict`, eight digits that name no real day fail the query instead.
 
-    The date is counted out rather than parsed, which needs no text and throws nothing per row:
-    a day beyond its month's end lands in a later month and so shows as a different day number.
+    The digits are checked by arithmetic. That is many times faster than parsing them as text,
+    which also raises and catches an exception for every bad value.
     """
-    col = as_column(col)
-    year, month, day = whole_quotient(col, 10_000), whole_quotient(col, 100) % 100, col % 100
-    months_since_1970 = (year - 1970) * 12 + month - 1
-    first_of_month = F.add_months(F.lit(date(1970, 1, 1)), months_since_1970.cast("int"))
-    counted = F.date_add(first_of_month, (day - 1).cast("int"))
-    result = F.when(month.between(1, 12) & (day.between(1, 28) | (F.day(counted) == day)), counted)
+    number = f"`{name}`"
+    year, month, day = f"{number} div 10000", f"int({number} % 10000 div 100)", f"{number} % 100"
+    is_real_day = f"""
+        {day} > 0 AND {day} <= get(array(0, 31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31), {month})
+        AND IF({number} % 10000 = 229, day(make_date({year}, 2, 28) + 1) = 29, true)
+    """
+    eight_digits = f"{number} >= 10000000 AND {number} <= 99999999"
+    result = F.when(
+        F.expr(f"{eight_digits} AND {is_real_day}"), F.expr(f"make_date({year}, {month}, {day})")
+    )
     if strict:
-        result = result.otherwise(F.raise_error(F.concat(col, F.lit(" is not a calendar day"))))
-    return F.when(col.between(10_000_000, 99_999_999), result)
+        message = F.format_string("%d is not a calendar day", name)
+        return result.when(F.expr(eight_digits), F.raise_error(message))
+    return result
 
 
 def truncate_to_date(col: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starsmith.analytics.baskets import order_contents, pair_statistics
 from starsmith.models.evaluation import report_evaluation
 from starsmith.operators.frames import union_all, union_labelled
-from starsmith.operators.joins import balanced_join, present_in
+from starsmith.operators.joins import balanced_join, present_in_all
 from starsmith.operators.ordering import assign_surrogate_key
 from starsmith.operators.profiling import group_counts
 from starsmith.plans.layers import Layers
@@ -104,8 +104,9 @@ def recommend_products(
     reported next to that of simply offering the most popular products.
     """
     warehouse, layers = Warehouse(spark, target), Layers(spark, source)
+    known = [layers.known_customer(), layers.known_product()]
     purchases = stage(
-        present_in(layers.sales_with("sls_order_dt"), layers.known_customer(), layers.known_product())
+        present_in_all(layers.sales_with("sls_order_dt"), known)
         .withColumn("is_training", F.col("sls_order_dt") < cutoff)
         .select("sls_ord_num", "sls_cust_id", "sls_prd_key", "is_training")
     )

@@ -4,6 +4,7 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,8 @@ class SegmentModel:
         if None in means:
             return cls([0.0] * len(MEASURES), [0.0] * len(MEASURES), [[0.0] * len(MEASURES)])
         scales = [1 / deviation if deviation > 1e-12 else 0.0 for deviation in deviations]
-        points = customers.select(F.array(*cls(means, scales, [])._point()).alias("features"))
+        point = array_to_vector(F.array(*cls(means, scales, [])._point()))
+        points = customers.select(point.alias("features"))
         clustering = KMeans(k=segments, seed=0, maxIter=50, tol=0.01).fit(points)
         return cls(means, scales, sorted(centre.tolist() for centre in clustering.clusterCenters()))
 

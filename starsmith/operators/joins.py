@@ -115,29 +115,26 @@ def balanced_join(
     return joined.select(*columns)
 
 
-def _follow_links(
-    base: DataFrame, links: Sequence[Link], how: JoinType, normalize: bool = False
-) -> DataFrame:
-    comparable = loose_key if normalize else F.col
-    rows = base
-    for link in links:
-        rows = balanced_join(
-            rows.withColumn(_KEY, comparable(link.key)),
-            link.table.withColumn(_KEY, comparable(link.table_key)),
-            [_KEY],
-            how,
-            left_keys=base.select(comparable(link.key).alias(_KEY)),
-        ).drop(_KEY)
-    return rows
-
-
 def enrich_left(base: DataFrame, lookups: Sequence[Link], normalize: bool = False) -> DataFrame:
-    """Add the columns of each lookup table to `base`.
+    """Add the columns of each lookup table, except its key, to `base`.
 
     A row without a match stays and gets nulls, a null key matches nothing, and a repeated lookup
-    key multiplies the row. With `normalize`, keys match regardless of case and trailing spaces.
+    key multiplies the row. With `normalize`, text keys match regardless of case and trailing
+    spaces.
     """
-    return _follow_links(base, lookups, "left", normalize)
+
+    def comparable(df: DataFrame, col: str) -> Column:
+        is_loose = normalize and dict(df.dtypes)[col] == "string"
+        return (loose_key(col) if is_loose else F.col(col)).alias(_KEY)
+
+    rows = base
+    for key, table, table_key in lookups:
+        own_key = comparable(base, key)
+        lookup = table.select("*", comparable(table, table_key)).drop(table_key)
+        rows = balanced_join(
+            rows.select("*", own_key), lookup, [_KEY], "left", left_keys=base.select(own_key)
+        ).drop(_KEY)
+    return rows
 
 
 def resolve_dimension_keys(
@@ -148,16 +145,51 @@ def resolve_dimension_keys(
     A fact whose natural key is unknown stays, with a null surrogate key.
     """
     narrow = [
-        Link(link.key, link.table.select(link.table_key, name).toDF(f"_of_{name}", name), f"_of_{name}")
+        link._replace(table=link.table.select(link.table_key, name))
         for name, link in dimensions.items()
     ]
-    natural_keys = [col for link in narrow for col in (link.key, link.table_key)]
-    return enrich_left(facts, narrow, normalize).drop(*natural_keys)
+    return enrich_left(facts, narrow, normalize).drop(*(link.key for link in narrow))
+
 
+def _missing_test(df: DataFrame, flag: str, link: Link) -> tuple[Link, Column]:
+    """A lookup that adds the column `flag`, and how to tell from it that a row's key is missing.
+
+    If the linked table has too many keys to broadcast, the lookup lists the missing keys instead.
+    Finding them shuffles only distinct keys, and as they are normally few, the rows stay put.
+    """
+    known = measured(link.table.select(link.table_key).toDF("_key").distinct())
+    if fits_broadcast(known):
+        listed, is_missing = known, F.isnull(flag)
+    else:
+        used = df.select(link.key).toDF("_key").distinct()
+        listed = stage(used.join(known, "_key", "left_anti"))
+        is_missing = F.isnull(link.key) | F.isnotnull(flag)
+    return Link(link.key, listed.withColumn(flag, F.lit(True)), "_key"), is_missing
 
-def present_in(df: DataFrame, *links: Link) -> DataFrame:
-    """The rows whose keys occur in all linked tables. No row is multiplied."""
-    return _follow_links(df, links, "left_semi")
+
+def flag_missing(df: DataFrame, links: Mapping[str, Link]) -> DataFrame:
+    """Add one flag per link that is true if the row's key is null or not in the linked table.
+
+    No row is multiplied. The key columns of `df` may be evaluated more than once.
+    """
+    lookups, tests = zip(*(_missing_test(df, flag, link) for flag, link in links.items()))
+    return enrich_left(df, lookups).withColumns(dict(zip(links, tests)))
+
+
+def missing_from_any(df: DataFrame, links: Mapping[str, Link]) -> DataFrame:
+    """The rows that `flag_missing` flags at least once, with their flags."""
+    return flag_missing(df, links).where(any_of(F.col(flag) for flag in links))
+
+
+def _where_all(df: DataFrame, links: Sequence[Link], missing: bool) -> DataFrame:
+    flags = {f"_missing_{at}": link for at, link in enumerate(links)}
+    exceptions = any_of(F.col(flag) != missing for flag in flags)
+    return flag_missing(df, flags).where(~exceptions).drop(*flags)
+
+
+def present_in_all(df: DataFrame, links: Sequence[Link]) -> DataFrame:
+    """The rows whose keys occur in every linked table."""
+    return _where_all(df, links, missing=False)
 
 
 def missing_from_all(df: DataFrame, links: Sequence[Link]) -> DataFrame:
@@ -168,26 +200,14 @@ def missing_from_all(df: DataFrame, links: Sequence[Link]) -> DataFrame:
     always broadcasts the table, whatever its size.
     """
     for link in links:
-        holds_null = link.table.agg(F.bool_or(F.isnull(link.table_key))).scalar()
-        is_empty = holds_null.isNull()
-        df = df.where(is_empty | (~holds_null & F.isnotnull(link.key)))
-    return _follow_links(df, links, "left_anti")
+        rows, keys = link.table.agg(F.count("*"), F.count(link.table_key)).first()
+        if keys < rows:
+            return df.where(F.lit(False))
+        if rows > 0:
+            df = drop_null_keys(df, [link.key])
+    return _where_all(df, links, missing=True)
 
 
 def not_in(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
     """`missing_from_all` for a single table."""
     return missing_from_all(df, [Link(key, other, other_key)])
-
-
-def flag_missing(df: DataFrame, links: Mapping[str, Link]) -> DataFrame:
-    """Add one flag per link that is true if the row's key is null or not in the linked table."""
-    lookups = [
-        Link(link.key, measured(link.table.select(link.table_key).toDF(flag).distinct()), flag)
-        for flag, link in links.items()
-    ]
-    return enrich_left(df, lookups).withColumns({flag: F.isnull(flag) for flag in links})
-
-
-def missing_from_any(df: DataFrame, links: Mapping[str, Link]) -> DataFrame:
-    """The rows that `flag_missing` flags at least once, with their flags."""
-    return flag_missing(df, links).where(any_of(F.col(flag) for flag in links))

@@ -100,15 +100,16 @@ def resolved_gender() -> Column:
 
 
 def integrate_customers(
-    customers: DataFrame, demographics: DataFrame, locations: DataFrame
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, normalize: bool = False
 ) -> DataFrame:
-    """The customer dimension before numbering. An id that the ERP repeats gives several rows."""
-    lookups = [
-        Link("cst_key", demographics.selectExpr("cid AS person", "bdate", "gen"), "person"),
-        Link("cst_key", locations.selectExpr("cid AS resident", "cntry"), "resident"),
-    ]
-    joined = enrich_left(customers, lookups).withColumn("resolved_gender", resolved_gender())
-    return project_rename(joined, DIM_CUSTOMERS.business_names)
+    """The customer dimension before numbering. An id that the ERP repeats gives several rows.
+
+    With `normalize`, customer numbers match regardless of case and trailing spaces.
+    """
+    lookups = [Link("cst_key", demographics, "cid"), Link("cst_key", locations, "cid")]
+    joined = enrich_left(customers, lookups, normalize)
+    resolved = joined.withColumn("resolved_gender", resolved_gender())
+    return project_rename(resolved, DIM_CUSTOMERS.business_names)
 
 
 def integrate_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -130,13 +131,16 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return assign_surrogate_key(rows, DIM_PRODUCTS.key, DIM_PRODUCTS.order)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, normalize: bool = False
+) -> DataFrame:
     """Order lines with the surrogate keys of the given dimensions in place of their natural keys.
 
-    No line is lost: an unknown product or customer gives a null key.
+    No line is lost: an unknown product or customer gives a null key. With `normalize`, product
+    numbers match regardless of case and trailing spaces.
     """
     links = {
         dimension.key: Link(dimension.sales_column, table, dimension.natural_key)
         for dimension, table in [(DIM_PRODUCTS, products), (DIM_CUSTOMERS, customers)]
     }
-    return project_rename(resolve_dimension_keys(sales, links), FACT_BUSINESS_NAMES)
+    return project_rename(resolve_dimension_keys(sales, links, normalize), FACT_BUSINESS_NAMES)

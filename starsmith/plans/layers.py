@@ -24,7 +24,7 @@ from starsmith.sources.schemas import (
     PRODUCTS,
     SALES,
 )
-from starsmith.sources.staging import measured
+from starsmith.sources.staging import fits_broadcast, measured, stage
 
 # No job reads the clock, so that a rerun gives the same result. Pass the time of your extracts.
 DEFAULT_LOAD_TIME = datetime(2026, 1, 1)
@@ -37,13 +37,21 @@ class Layers:
 
     That is either a loaded warehouse, whose stored tables are read, or a folder of Parquet
     extracts, from which silver and gold are derived on the fly. The columns are the same in both
-    cases; technical columns such as the load stamp are left out.
+    cases; technical columns such as the load stamp are left out. Stored gold is as old as its
+    last load; without `use_stored_gold`, it is derived from the current silver tables instead.
     """
 
-    def __init__(self, spark: SparkSession, source: str, load_time: datetime = DEFAULT_LOAD_TIME):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        load_time: datetime = DEFAULT_LOAD_TIME,
+        use_stored_gold: bool = True,
+    ):
         self.spark = spark
         self.load_time = load_time
         self._stored = Warehouse(spark, source)
+        self._use_stored_gold = use_stored_gold
 
     def bronze(self, name: str) -> DataFrame:
         """One of the six raw tables."""
@@ -76,20 +84,35 @@ class Layers:
         cols = cols or [dimension.key, *dimension.attributes]
         if self._has_gold():
             return self._stored.table(GOLD, dimension.name).read().select(*cols)
-        return self._build_dimension(dimension, numbered=dimension.key in cols).select(*cols)
+        if dimension is DIM_CUSTOMERS:
+            inputs = [CUSTOMERS, DEMOGRAPHICS, LOCATIONS]
+            build = gold.dim_customers if dimension.key in cols else gold.integrate_customers
+        else:
+            inputs = [PRODUCTS, CATEGORIES]
+            build = gold.dim_products if dimension.key in cols else gold.integrate_products
+        return build(*map(self.silver, inputs)).select(*cols)
+
+    def dimensions(self) -> list[DataFrame]:
+        """The product dimension and the customer dimension."""
+        return run_together(self.spark, *(partial(self.dimension, each) for each in DIMENSIONS))
+
+    def star(self, read_often: bool = False) -> Star:
+        """Both dimensions and the fact that refers to them.
 
-    def star(self) -> Star:
-        """Both dimensions and the fact that refers to them."""
+        With `read_often`, a fact whose joins need shuffles is staged, so that they run only once.
+        """
+        products, customers = self.dimensions()
         if self._has_gold():
-            return Star(*(self._stored.table(GOLD, name).read() for name in Star._fields))
-        return self.build_star()
+            return Star(customers, products, self._stored.table(GOLD, FACT_SALES).read())
+        facts = gold.fact_sales(self.silver(SALES), products, customers)
+        if read_often and not (fits_broadcast(products) and fits_broadcast(customers)):
+            facts = stage(facts)
+        return Star(customers, products, facts)
 
-    def build_star(self) -> Star:
-        """The star as silver now defines it, regardless of any stored gold tables."""
-        products, customers = run_together(
-            self.spark, *(partial(self._build_dimension, dimension) for dimension in DIMENSIONS)
-        )
-        return Star(customers, products, gold.fact_sales(self.silver(SALES), products, customers))
+    def named_lines(self) -> DataFrame:
+        """The cleansed lines under their business names, still with their natural keys."""
+        natural_keys = {each.sales_column: each.natural_key for each in DIMENSIONS}
+        return project_rename(self.silver(SALES), _LINE_NAMES | natural_keys)
 
     def facts(self, *wanted: str) -> DataFrame:
         """The rows of fact_sales with the `wanted` dimension columns in place of its two keys.
@@ -100,32 +123,24 @@ class Layers:
         if self._has_gold():
             lines = self._stored.table(GOLD, FACT_SALES).read()
             links = [
-                self._link(dimension.key, dimension, dimension.key, attributes)
-                for dimension in DIMENSIONS
-                if (attributes := [col for col in wanted if col in dimension.attributes])
+                self._link(each.key, each, each.key, attributes)
+                for each in DIMENSIONS
+                if (attributes := [col for col in wanted if col in each.attributes])
             ]
         else:
-            natural_keys = {each.sales_column: each.sales_column for each in DIMENSIONS}
-            lines = project_rename(self.silver(SALES), _LINE_NAMES | natural_keys)
-            links = run_together(
-                self.spark,
-                *(partial(self._link, d.sales_column, d, d.natural_key, wanted) for d in DIMENSIONS),
+            lines = self.silver(SALES).withColumnsRenamed(_LINE_NAMES)
+            builders = (
+                partial(self._link, each.sales_column, each, each.natural_key, wanted)
+                for each in DIMENSIONS
             )
+            links = run_together(self.spark, *builders)
         return enrich_left(lines, links).select(*_LINE_NAMES.values(), *wanted)
 
-    def _build_dimension(self, dimension: Dimension, numbered: bool = True) -> DataFrame:
-        if dimension is DIM_CUSTOMERS:
-            build = gold.dim_customers if numbered else gold.integrate_customers
-            return build(*map(self.silver, [CUSTOMERS, DEMOGRAPHICS, LOCATIONS]))
-        build = gold.dim_products if numbered else gold.integrate_products
-        return build(*map(self.silver, [PRODUCTS, CATEGORIES]))
-
     def _link(self, key: str, dimension: Dimension, match: str, wanted: Sequence[str]) -> Link:
         cols = [col for col in wanted if col in (dimension.key, *dimension.attributes)]
-        alias = f"_{match}"
-        lookup = self.dimension(dimension, [match, *cols]).toDF(alias, *cols)
+        lookup = self.dimension(dimension, [match, *cols]).toDF("_match", *cols)
         is_stored = self._has_gold() or dimension.key in cols
-        return Link(key, lookup if is_stored else measured(lookup), alias)
+        return Link(key, lookup if is_stored else measured(lookup), "_match")
 
     def _has_gold(self) -> bool:
-        return self._stored.table(GOLD, FACT_SALES).exists()
+        return self._use_stored_gold and self._stored.table(GOLD, FACT_SALES).exists()

@@ -6,6 +6,7 @@ keeps its earlier rows. All runs are recorded in the warehouse's load audit.
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from starsmith.operators.cleansing import LOAD_STAMP, stamp_load_time
 from starsmith.operators.frames import small_frame, union_labelled
 from starsmith.operators.profiling import profile_columns, row_counts
-from starsmith.plans.audit import LayerLoad
-from starsmith.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
+from starsmith.plans.audit import LayerLoad, audit_table
+from starsmith.plans.gold import Star
 from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.silver import cleanse
 from starsmith.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from starsmith.sources.catalog import scan_table
 from starsmith.sources.extracts import ingest_csv
-from starsmith.sources.schemas import EXTRACT_SCHEMAS
+from starsmith.sources.schemas import EXTRACT_SCHEMAS, PRODUCTS
 from starsmith.sources.tables import Table
 
 BronzeReader = Callable[[str], DataFrame]
@@ -72,21 +74,15 @@ def finish_silver(warehouse: Warehouse, bronze: BronzeReader) -> DataFrame:
     return _run_silver(LayerLoad.latest(warehouse, SILVER), bronze)
 
 
-def refresh_gold(warehouse: Warehouse, layers: Layers) -> DataFrame:
-    """Store the star built from one reading of silver and return the run's audit.
+def refresh_gold(warehouse: Warehouse, source: str, load_time: datetime) -> DataFrame:
+    """Store the star built from one reading of the source's silver; return the run's audit.
 
     Surrogate keys change from load to load, so the three tables are published together.
     """
-    built = {}
-
-    def gold_table(name: str) -> DataFrame:
-        if not built:
-            built.update(layers.build_star()._asdict())
-        return built[name]
-
-    names = [DIM_CUSTOMERS.name, DIM_PRODUCTS.name, FACT_SALES]
-    audit = LayerLoad.begin(warehouse, GOLD, layers.load_time).run(names, gold_table, together=True)
-    warehouse.define_tables(GOLD, {name: rows.schema for name, rows in built.items()})
+    star = cache(Layers(warehouse.spark, source, load_time, use_stored_gold=False).star)
+    load = LayerLoad.begin(warehouse, GOLD, load_time)
+    audit = load.run(Star._fields, lambda name: getattr(star(), name), together=True)
+    warehouse.define_tables(GOLD, {name: rows.schema for name, rows in star()._asdict().items()})
     return audit
 
 
@@ -171,6 +167,25 @@ def resume_silver(spark: SparkSession, source: str, target: str) -> DataFrame:
     return silver_status(warehouse, finish_silver(warehouse, Layers(spark, source).bronze))
 
 
+def reload_silver_table(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    table: str = PRODUCTS,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Rebuild a single silver table, as after a corrected extract, and leave the others alone.
+
+    Returns the stamped table as SQL users now see it.
+    """
+    warehouse = Warehouse(spark, target)
+    rows = stamped_silver(table, Layers(spark, source).bronze(table), load_time)
+    warehouse.define_tables(SILVER, {table: rows.schema})
+    warehouse.table(SILVER, table).full_refresh(rows)
+    return scan_table(spark, f"{warehouse.database(SILVER)}.{table}")
+
+
 def load_gold(
     spark: SparkSession,
     source: str,
@@ -182,5 +197,10 @@ def load_gold(
 
     Returns the audited status and row count of the three tables.
     """
-    audit = refresh_gold(Warehouse(spark, target), Layers(spark, source, load_time))
+    audit = refresh_gold(Warehouse(spark, target), source, load_time)
     return audit.where(F.isnotnull("table_name")).select("table_name", "status", "row_count")
+
+
+def load_audit(spark: SparkSession, target: str) -> DataFrame:
+    """A warehouse's load history: status, rows, seconds and any error per run and table."""
+    return audit_table(Warehouse(spark, target)).read()

@@ -33,7 +33,7 @@ def refresh_all_layers(
     stored = Layers(spark, warehouse.root, load_time)
     refresh_bronze(warehouse, source, load_time, csv_options)
     refresh_silver(warehouse, stored.bronze, load_time)
-    refresh_gold(warehouse, stored)
+    refresh_gold(warehouse, warehouse.root, load_time)
 
     reports = {
         SILVER: run_checks(silver_checks(stored)),

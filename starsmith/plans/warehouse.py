@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starsmith.sources.catalog import create_database
+from starsmith.sources.files import Folder
 from starsmith.sources.staging import scratch_folder
 from starsmith.sources.tables import Table
 
@@ -43,10 +44,18 @@ class Warehouse:
     def define_tables(self, layer: str, schemas: Mapping[str, StructType]) -> None:
         """Create a layer and its typed tables in storage and in the catalog.
 
-        Tables that exist keep their rows, so this also makes a warehouse known to a new session.
+        Tables that exist keep their rows.
         """
         create_database(self.spark, self.database(layer), f"{self.root}/{layer}")
         for name, schema in schemas.items():
             table = self.table(layer, name)
             table.create(schema)
             table.register()
+
+    def attach(self) -> None:
+        """Register all stored bronze, silver and gold tables, for a session without a metastore."""
+        for layer in (BRONZE, SILVER, GOLD):
+            self.define_tables(layer, {})
+            for name in Folder(self.spark, f"{self.root}/{layer}").names("*"):
+                if (table := self.table(layer, name)).exists():
+                    table.register()

@@ -8,9 +8,19 @@ from starsmith.operators.frames import union_labelled
 from starsmith.operators.profiling import group_counts
 from starsmith.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, Dimension
 from starsmith.plans.layers import Layers
-from starsmith.sources.schemas import CUSTOMERS, ORDER_LINE_KEY, PRODUCTS, SALES, SALES_COLUMNS
+from starsmith.sources.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    LOCATIONS,
+    ORDER_LINE_KEY,
+    PRODUCTS,
+    SALES,
+    SALES_COLUMNS,
+)
 
 PRIMARY_KEYS = {CUSTOMERS: "cst_id", PRODUCTS: "prd_id"}
+ERP_KEYS = {DEMOGRAPHICS: "cid", LOCATIONS: "cid", CATEGORIES: "id"}
 
 
 def check_primary_key(spark: SparkSession, source: str) -> DataFrame:
@@ -36,6 +46,19 @@ def check_unique_order_lines(spark: SparkSession, source: str) -> DataFrame:
     return pairs.where(F.col("duplicate_count") > 1)
 
 
+def check_unique_customer_numbers(spark: SparkSession, source: str) -> DataFrame:
+    """The customer numbers that several ids share. All of those ids get the same ERP data."""
+    return checks.check_unique(Layers(spark, source).silver(CUSTOMERS), ["cst_key"])
+
+
+def repeated_lookup_keys(spark: SparkSession, source: str) -> DataFrame:
+    """The keys that an ERP table lists more than once: the rows to fix to stop a fan-out."""
+    layers = Layers(spark, source)
+    keys = {name: layers.silver(name).select(key).toDF("key_value") for name, key in ERP_KEYS.items()}
+    labelled = union_labelled("table_name", keys).dropna()
+    return group_counts(labelled, labelled.columns, min_count=2)
+
+
 def check_join_fanout(spark: SparkSession, source: str) -> DataFrame:
     """Customers and products with several dimension rows, and the order lines they multiply.
 

@@ -56,7 +56,7 @@ def check_fact_links(
     spark: SparkSession, source: str, *, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
     """The facts that reach no customer or no product, and would drop out of an inner join."""
-    star = Layers(spark, source, load_time).star()
+    star = Layers(spark, source, load_time).star(read_often=True)
     return missing_from_any(star.fact_sales, dimension_links(star))
 
 
@@ -80,6 +80,32 @@ def find_unmatched_customers(spark: SparkSession, source: str) -> DataFrame:
     return unmatched_customers(Layers(spark, source))
 
 
+def find_unused_categories(spark: SparkSession, source: str) -> DataFrame:
+    """The categories that certainly no product version belongs to, such as a mistyped id."""
+    layers = Layers(spark, source)
+    return not_in(layers.silver(CATEGORIES), "id", layers.silver(PRODUCTS), "cat_id")
+
+
+def _erp_links(layers: Layers) -> dict[str, Link]:
+    tables = {"missing_demographics": DEMOGRAPHICS, "missing_location": LOCATIONS}
+    return {
+        flag: Link("cst_key", drop_null_keys(layers.silver(name), ["cid"]), "cid")
+        for flag, name in tables.items()
+    }
+
+
+def find_customers_unknown_to_erp(spark: SparkSession, source: str) -> DataFrame:
+    """The CRM customers whose number neither ERP table names, which suggests a wrong number."""
+    layers = Layers(spark, source)
+    return missing_from_all(layers.silver(CUSTOMERS), list(_erp_links(layers).values()))
+
+
+def find_incomplete_customers(spark: SparkSession, source: str) -> DataFrame:
+    """The CRM customers without demographics or without a location, with a flag for each."""
+    layers = Layers(spark, source)
+    return missing_from_any(layers.silver(CUSTOMERS), _erp_links(layers))
+
+
 def compare_key_domains(spark: SparkSession, source: str) -> DataFrame:
     """For each link between the silver tables, the keys found on one side only."""
     layers = Layers(spark, source)

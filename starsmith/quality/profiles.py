@@ -7,7 +7,7 @@ from starsmith.functions.columns import any_null, total
 from starsmith.functions.dates import month_start
 from starsmith.operators import profiling
 from starsmith.operators.frames import union_all, union_labelled
-from starsmith.plans.gold import resolved_gender
+from starsmith.plans.gold import DIM_PRODUCTS, resolved_gender
 from starsmith.plans.layers import Layers
 from starsmith.plans.silver import silver_sales
 from starsmith.plans.warehouse import BRONZE, SILVER
@@ -47,6 +47,23 @@ def distinct_values(spark: SparkSession, source: str) -> DataFrame:
     return profiling.group_counts(labelled, labelled.columns)
 
 
+def product_assortment(spark: SparkSession, source: str) -> DataFrame:
+    """The combinations of category, subcategory and product line among the current products."""
+    cols = ["category", "subcategory", "product_line"]
+    return profiling.distinct_rows(Layers(spark, source).dimension(DIM_PRODUCTS, cols), cols)
+
+
+def layer_row_counts(spark: SparkSession, source: str) -> DataFrame:
+    """The number of rows of every bronze and silver table, named `<layer>.<table>`."""
+    layers = Layers(spark, source)
+    tables = {
+        f"{layer}.{name}": read(name)
+        for layer, read in {BRONZE: layers.bronze, SILVER: layers.silver}.items()
+        for name in EXTRACT_SCHEMAS
+    }
+    return profiling.row_counts(tables)
+
+
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Nulls, distinct values, range, most frequent value and odd text for every raw column."""
     layers = Layers(spark, source)

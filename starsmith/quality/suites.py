@@ -150,7 +150,7 @@ def gold_quality_report(
     spark: SparkSession, source: str, *, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
     """The number of findings of the three checks on the star schema, beside each table's size."""
-    star = Layers(spark, source, load_time).star()
+    star = Layers(spark, source, load_time).star(read_often=True)
     sizes = row_counts(star._asdict()).withColumnRenamed("row_count", "table_rows")
     report = run_checks(gold_checks(star)).join(sizes, "table_name")
     return report.select("check_no", "table_name", "table_rows", "result_rows", "passed")

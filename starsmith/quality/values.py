@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.functions.dates import truncate_to_date
+from starsmith.functions.money import breaks_amount_rule
 from starsmith.functions.text import is_spaced
 from starsmith.operators import checks
 from starsmith.operators.frames import union_labelled
 from starsmith.operators.joins import balanced_join
+from starsmith.operators.ordering import sort_rows
 from starsmith.operators.percentiles import exact_percentiles
 from starsmith.operators.profiling import distinct_values
 from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
@@ -117,6 +119,15 @@ def check_amount_rule(spark: SparkSession, source: str) -> DataFrame:
     return _in_both_layers(Layers(spark, source), SALES, check)
 
 
+def unrepaired_amounts(spark: SparkSession, source: str) -> DataFrame:
+    """The cleansed lines that still break the amount rule, sorted by amount, quantity and price.
+
+    Lines with the same fault come together, which makes a work list for correcting the source.
+    """
+    sales = Layers(spark, source).silver(SALES)
+    return sort_rows(sales.where(breaks_amount_rule(*SALES_MEASURES)), SALES_MEASURES)
+
+
 def check_date_bounds(
     spark: SparkSession, source: str, *, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:

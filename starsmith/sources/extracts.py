@@ -7,7 +7,7 @@ from starsmith.sources.schemas import SOURCE_SCHEMAS
 
 # Spark reads both a bare empty field and the text `nullValue` as null. By default that text is
 # empty too, which turns a quoted empty string into null. Unicode noncharacters keep them apart.
-_NO_SUCH_TEXT = "￿﷐null﷐￿"
+_NO_SUCH_TEXT = f"{chr(0xFDD0)}null{chr(0xFDD1)}"
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
