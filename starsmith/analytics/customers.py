@@ -91,9 +91,11 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     )
     # The whole cohort is active in its first month, so no later month can have more customers.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
-    return activity.select(
-        "cohort_month", "months_since", "active_customers", cohort_size.alias("cohort_size"), "revenue"
-    ).withColumn("retention", ratio("active_customers", "cohort_size"))
+    return (
+        activity.withColumn("cohort_size", cohort_size)
+        .select("cohort_month", "months_since", "active_customers", "cohort_size", "revenue")
+        .withColumn("retention", ratio("active_customers", "cohort_size"))
+    )
 
 
 def customer_activity_spells(
@@ -172,8 +174,9 @@ def customer_identity_clusters(
     def linked_by(rows: DataFrame, *keys: str) -> DataFrame:
         return link_to_smallest(rows.select("cst_id", *keys).dropna(), keys, "cst_id")
 
-    edges = linked_by(customers, "number").union(linked_by(born, "first_name", "last_name", "bdate"))
-    merged = connected_components(edges).toDF("cst_id", "cluster_id")
+    same_number = linked_by(customers, "number")
+    same_person = linked_by(born, "first_name", "last_name", "bdate")
+    merged = connected_components(same_number.union(same_person)).toDF("cst_id", "cluster_id")
     other_members = measured(group_counts(merged, ["cluster_id"], name="others"))
     clustered = (
         customers.select("cst_id")

@@ -53,7 +53,8 @@ def top_products_per_category(spark: SparkSession, source: str, *, top: int = 10
     so a dominant country costs no more than a small one.
     """
     facts = Layers(spark, source).facts("country", "category", "product_number")
-    best_first = Window.partitionBy("country", "category").orderBy(F.desc("revenue"), "product_number")
+    market = Window.partitionBy("country", "category")
+    best_first = market.orderBy(F.desc("revenue"), "product_number")
     return (
         facts.where(F.isnotnull("product_number"))
         .groupBy("country", "category", "product_number")
@@ -83,7 +84,9 @@ def product_abc_classes(
     def starts_below(percent: int) -> Column:
         return F.col("so_far") - F.col("revenue") < math.ceil(Fraction(grand_total * percent, 100))
 
-    abc_class = F.when(starts_below(a_percent), "A").when(starts_below(b_percent), "B").otherwise("C")
+    abc_class = (
+        F.when(starts_below(a_percent), "A").when(starts_below(b_percent), "B").otherwise("C")
+    )
     return (
         ranked.with_running_totals(position=F.lit(1), so_far=F.col("revenue"))
         .rows()

@@ -4,6 +4,8 @@ Every window here runs over rows that are already summed per day or month, so th
 its size, whatever the number of order lines.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def report_sales_monthly(spark: SparkSession, source: str, target: str | None =
 
 
 def daily_sales_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Each product's revenue per day of sale, with its last 7 days, last 28 days and year to date."""
+    """Each product's revenue per day of sale, with its last 7 and 28 days and year to date."""
     days = (
         Layers(spark, source)
         .sales_with("sls_prd_key", "sls_order_dt")
@@ -70,19 +72,30 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     """
     facts = Layers(spark, source).facts("customer_key", "country", "category")
     axes = ["country", "category", "order_year"]
-    cube = (
+    subsets = [subset for size in range(len(axes) + 1) for subset in combinations(axes, size)]
+    # A cube with two distinct counts would copy every fact 24 times. Reducing the facts to their
+    # distinct orders and buyers first leaves far fewer rows to copy, and only eight times.
+    members = (
         facts.withColumn("order_year", F.year("order_date"))
-        .cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_level"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("customer_key").alias("customer_count"),
-            total("sales_amount").alias("revenue"),
-        )
+        .withColumn("is_order", F.explode(F.lit([True, False])))
+        .withColumn("member", F.expr("IF(is_order, order_number, string(customer_key))"))
+        .groupBy(*axes, "is_order", "member")
+        .agg(F.count("*").alias("lines"), total("sales_amount").alias("amount"))
+    )
+    member = ["is_order", "member"]
+    at_all_levels = members.groupingSets(
+        [[*member, *subset] for subset in subsets], *member, *axes
+    ).agg(
+        F.grouping_id().cast("int").alias("grouping_level"),
+        F.sum("lines").alias("lines"),
+        F.sum("amount").alias("amount"),
     )
-    return cube.select(
-        "grouping_level", *axes, "line_count", "order_count", "customer_count", "revenue"
+    is_order = F.col("is_order")
+    return at_all_levels.groupBy("grouping_level", *axes).agg(
+        F.sum(F.when(is_order, F.col("lines"))).alias("line_count"),
+        F.count_if(is_order & F.isnotnull("member")).alias("order_count"),
+        F.count_if(~is_order & F.isnotnull("member")).alias("customer_count"),
+        F.sum(F.when(is_order, F.col("amount"))).alias("revenue"),
     )
 
 
@@ -132,9 +145,9 @@ def unshipped_backlog(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(ordered, shipped)
         .agg(F.count("*").alias("lines"), total("sls_sales").alias("amount"))
     )
-    events = spans.unpivot(["lines", "amount"], [ordered, shipped], "event", "backlog_date").dropna()
+    events = spans.unpivot(["lines", "amount"], [ordered, shipped], "event", "backlog_date")
     enters, lines, amount = F.col("event") == "sls_order_dt", F.col("lines"), F.col("amount")
-    days = events.groupBy("backlog_date").agg(
+    days = events.dropna().groupBy("backlog_date").agg(
         total(F.when(enters, lines)).alias("ordered_lines"),
         total(F.when(~enters, lines)).alias("shipped_lines"),
         F.sum(F.when(enters, amount).otherwise(-amount)).alias("net_amount"),

@@ -36,7 +36,8 @@ def decode_codes(
     col: ColumnOrName, mapping: Mapping[str, str], default: str | Column = UNKNOWN
 ) -> Column:
     """Spell out a code, ignoring case and outer spaces. Null and unknown codes give `default`."""
-    labels = F.map_from_arrays(F.lit([code.upper() for code in mapping]), F.lit([*mapping.values()]))
+    entries = (F.lit(text) for code, label in mapping.items() for text in (code.upper(), label))
+    labels = F.create_map(*entries)
     return F.coalesce(F.try_element_at(labels, fold(col)), F.lit(default))
 
 

@@ -41,7 +41,9 @@ class CategoryModel:
         stages = [
             HashingTF(inputCol="clues", outputCol="features", numFeatures=CLUE_BUCKETS),
             NaiveBayes(smoothing=0.1),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
+            IndexToString(
+                inputCol="prediction", outputCol="predicted_category", labels=labels.labels
+            ),
         ]
         return cls(Pipeline(stages=stages).fit(labels.transform(_with_clues(products))))
 
@@ -88,4 +90,6 @@ def predict_missing_category(
     is_right = (F.col("predicted_category") == F.col("category")).cast("int")
     tested = predicted.where(F.col("role") == "test").agg(F.avg(is_right).alias("accuracy"))
     report_evaluation(warehouse, "product_category", tested.first().asDict())
-    return predicted.select("product_key", "product_number", "category", "role", "predicted_category")
+    return predicted.select(
+        "product_key", "product_number", "category", "role", "predicted_category"
+    )

@@ -57,8 +57,8 @@ def forecast_demand(history: DataFrame, start: date, days: int) -> DataFrame:
     spans = history.withColumn("span", F.max(plausible_age).over(Window.partitionBy("category")))
 
     level_days = F.least(span, F.lit(YEAR_DAYS))
-    in_whole_years = F.when(age <= span - span % YEAR_DAYS, lines)
-    amplitudes = (ratio(2 * F.sum(in_whole_years * wave), F.sum(in_whole_years)) for wave in _waves())
+    whole_years = F.when(age <= span - span % YEAR_DAYS, lines)
+    amplitudes = (ratio(2 * F.sum(whole_years * wave), F.sum(whole_years)) for wave in _waves())
     models = spans.groupBy("category").agg(
         (total(F.when(age <= level_days, lines)) / F.max(level_days)).alias("level"),
         F.array(*map(F.zeroifnull, amplitudes)).alias("amplitudes"),

@@ -22,6 +22,6 @@ def report_evaluation(
     log.info("%s: %s", model, dict(measures))
     table = evaluations(warehouse)
     run = {"run_no": table.marks().get("run_no", 0) + 1}
-    rows = [run | {"model": model, "measure": name, "value": value} for name, value in measures.items()]
+    rows = [run | {"model": model, "measure": name, "value": measures[name]} for name in measures]
     schema = "run_no int, model string, measure string, value double"
     table.append_rows(small_frame(warehouse.spark, rows, schema), marks=run)

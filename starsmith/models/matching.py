@@ -99,7 +99,7 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _with_rarity(compared: DataFrame, frequencies: DataFrame, people: int) -> DataFrame:
-    """Add `rarity`: minus the log of the chance that a stranger has all the values a pair shares."""
+    """Add `rarity`: minus the log of the chance that a stranger has the values a pair shares."""
     shared = (
         F.struct(
             F.lit(field).alias("column_name"),

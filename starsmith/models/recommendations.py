@@ -51,11 +51,12 @@ def most_popular(owned: DataFrame, count: int) -> DataFrame:
     buyers = group_counts(owned, ["product_number"], name="buyers")
     ranking = assign_surrogate_key(buyers, "rank", [F.desc("buyers"), "product_number"])
     depth, first = F.col("row_count") + count, F.col("first")
+    last = F.least(first + _RANKS_PER_BLOCK - 1, depth)
     ranks = (
         group_counts(owned, ["customer_id"])
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
         .repartition("customer_id", "first")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, depth))))
+        .withColumn("rank", F.explode(F.sequence(first, last)))
         .select("customer_id", "rank")
     )
     return _best_unowned(balanced_join(ranks, ranking, ["rank"]), owned, F.max("buyers"), count)
@@ -124,8 +125,7 @@ def recommend_products(
     table = warehouse.table(MODELS, "product_recommendations")
     table.full_refresh(recommend(owned, rules, popular, count))
 
-    trained_customers = owned.select("customer_id")
-    later = balanced_join(bought.where("NOT is_training"), trained_customers, ["customer_id"], "left_semi")
+    later = balanced_join(bought.where("NOT is_training"), owned, ["customer_id"], "left_semi")
     rates = hit_rates({"hit_rate": table.read(), "popularity_hit_rate": popular}, later)
     report_evaluation(warehouse, "product_recommendations", rates)
     return table.read()

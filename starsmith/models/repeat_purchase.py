@@ -29,17 +29,19 @@ def customer_snapshot(days: DataFrame, cutoff: Column) -> DataFrame:
     """
     day = F.col("day")
     age = F.when(day < cutoff, F.datediff(cutoff, day))
+    silence_in_usual_gaps = F.min(age) * F.count(age) / F.max(age)
     history = [
         F.min(age),
         F.max(age),
         F.count(age),
         *(F.count_if(age <= recent) for recent in RECENT_DAYS),
-        F.min(age) * F.count(age) / F.max(age),  # the present silence, in this customer's usual gaps
+        silence_in_usual_gaps,
         total(F.when(day < cutoff, F.col("line_count"))),
     ]
+    in_horizon = (day >= cutoff) & (day < F.add_months(cutoff, HORIZON_MONTHS))
     customers = days.groupBy("customer_id").agg(
         F.max(F.when(day < cutoff, day)).alias("last_order_date"),
-        F.bool_or((day >= cutoff) & (day < F.add_months(cutoff, HORIZON_MONTHS))).alias("bought_again"),
+        F.bool_or(in_horizon).alias("bought_again"),
         F.array(*map(F.log1p, history)).alias("history"),
     )
     return customers.where(F.isnotnull("last_order_date"))

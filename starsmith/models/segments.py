@@ -64,7 +64,8 @@ class SegmentModel:
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
     def _point(self) -> list[Column]:
-        return [(x - mean) * scale for x, mean, scale in zip(_logarithms(), self.means, self.scales)]
+        axes = zip(_logarithms(), self.means, self.scales)
+        return [(x - mean) * scale for x, mean, scale in axes]
 
 
 def customer_segments(

@@ -52,10 +52,10 @@ def _tiled_pairs(members: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _search(candidates: DataFrame, via: str, held_back: DataFrame, partners: DataFrame) -> DataFrame:
-    """Occurrences of candidate pairs in the baskets that their item `via` ("a" or "b") held back."""
+def _search(pairs: DataFrame, via: str, held_back: DataFrame, partners: DataFrame) -> DataFrame:
+    """Occurrences of pairs in the baskets that their item `via` ("a" or "b") held back."""
     other = "b" if via == "a" else "a"
-    probes = balanced_join(candidates, held_back.selectExpr("basket", f"item AS {via}"), [via])
+    probes = balanced_join(pairs, held_back.selectExpr("basket", f"item AS {via}"), [via])
     present = partners.selectExpr("basket", f"item AS {other}")
     return balanced_join(probes, present, ["basket", other], "left_semi")
 

@@ -32,7 +32,7 @@ def is_null_or_negative(col: str) -> Column:
 
 def is_after_any(first: str, later: Sequence[str]) -> Column:
     """The row condition of `check_date_order`."""
-    return any_of(F.col(first) > F.col(col) for col in later)
+    return F.col(first) > (F.least(*later) if len(later) > 1 else F.col(*later))
 
 
 def is_bad_int_date(

@@ -54,7 +54,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
     )
 
 
-def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, own: str, other: str) -> DataFrame:
+def _salted(rows: DataFrame, keys: list[str], hot: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one piece of its own side, and copy it to every piece of the other side.
 
     The salt is the row's input partition, which separates exact copies too and, unlike a random

@@ -1,30 +1,30 @@
 """Counting rows and values, to see what a table holds."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.functions.columns import ColumnOrName, total
-from starsmith.operators.frames import union_all, union_labelled
+from starsmith.operators.frames import union_all
 
 NOMINAL_TEXT_WIDTH = 50
 
 
-def _one_row_per_name(df: DataFrame, names: Sequence[str], col: str) -> DataFrame:
-    """Rows of weight zero that keep empty tables in a grouped result."""
-    seed = df.sparkSession.range(1, numPartitions=1)
-    return seed.select(F.explode(F.lit(list(names))).alias(col), F.lit(0).alias("weight"))
+def _numbers(df: DataFrame, count: int) -> DataFrame:
+    """One row of weight zero per number, which keeps empty tables in a grouped result."""
+    return df.sparkSession.range(count, numPartitions=1).selectExpr("int(id) AS _no", "0 AS weight")
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, empty ones included: table_name and row_count."""
-    ones = {name: df.select(F.lit(1).alias("weight")) for name, df in tables.items()}
-    rows = union_labelled("table_name", ones)
+    ones = [df.selectExpr(f"{no} AS _no", "1 AS weight") for no, df in enumerate(tables.values())]
     return (
-        rows.unionByName(_one_row_per_name(rows, list(tables), "table_name"))
-        .groupBy("table_name")
+        union_all([*ones, _numbers(ones[0], len(ones))])
+        .groupBy("_no")
         .agg(total("weight").alias("row_count"))
+        .select(F.lit(list(tables))[F.col("_no")].alias("table_name"), "row_count")
     )
 
 
@@ -51,22 +51,15 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return group_counts(as_cells(df, cols), ["column_name", "value"])
 
 
-def _typed_cells(df: DataFrame) -> DataFrame:
-    """Like `as_cells` for columns of any type: a value goes in the column `as_<its type>`."""
-    slots = {f"as_{column.dataType.typeName()}": column.dataType for column in df.schema}
-    cells = ", ".join(
-        ", ".join(
-            [f"'{column.name}'"]
-            + [
-                f"`{column.name}`" if slot == f"as_{column.dataType.typeName()}" else "NULL"
-                for slot in slots
-            ]
-        )
-        for column in df.schema
+def _typed_cells(df: DataFrame, first_no: int) -> DataFrame:
+    """Like `as_cells` for any types: columns are numbered, and a value goes in `as_<its type>`."""
+    cases = defaultdict(str)
+    for no, column in enumerate(df.schema, start=first_no):
+        cases[f"as_{column.dataType.typeName()}"] += f" WHEN {no} THEN `{column.name}`"
+    numbers = f"explode(sequence({first_no}, {first_no + len(df.columns) - 1})) AS _no"
+    return df.selectExpr("*", numbers).selectExpr(
+        "_no", "1 AS weight", *(f"CASE _no {whens} END AS {slot}" for slot, whens in cases.items())
     )
-    stacked = f"stack({len(df.columns)}, {cells}) AS (column_name, {', '.join(slots)})"
-    padding = _one_row_per_name(df, df.columns, "column_name")
-    return union_all([df.selectExpr(stacked, "1 AS weight"), padding])
 
 
 def _as_text(values: Mapping[str, Column]) -> Column:
@@ -94,20 +87,23 @@ def profile_columns(
 
     Everything is derived from the frequency of each value, so a dominant value costs one row.
     """
-    cells = union_labelled("table_name", {name: _typed_cells(df) for name, df in tables.items()})
-    if "as_string" not in cells.columns:
-        cells = cells.withColumn("as_string", F.lit(None).cast("string"))
+    columns, parts = [], []
+    for name, df in tables.items():
+        parts.append(_typed_cells(df, first_no=len(columns)))
+        columns += [f"('{name}', '{col}', {kind == 'string'})" for col, kind in df.dtypes]
+    padding = _numbers(parts[0], len(columns)).selectExpr("*", "string(NULL) AS as_string")
+    cells = union_all([*parts, padding])
     slots = [col for col in cells.columns if col.startswith("as_")]
-    frequencies = cells.groupBy("table_name", "column_name", *slots).agg(F.sum("weight").alias("n"))
+    frequencies = cells.groupBy("_no", *slots).agg(F.sum("weight").alias("n"))
 
+    described = F.expr(f"array({', '.join(columns)})[_no]")
+    table_name, column_name, is_text = (described[f"col{at}"] for at in (1, 2, 3))
     n, text = F.col("n"), F.col("as_string")
     filled = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
     top = F.min(F.when(filled, F.struct(-n, *slots)))
-    text_columns = [
-        f"{name}.{col}" for name, df in tables.items() for col, kind in df.dtypes if kind == "string"
-    ]
-    is_text = F.concat_ws(".", "table_name", "column_name").isin(text_columns)
     statistics = {
+        "table_name": table_name,
+        "column_name": column_name,
         "row_count": total(n),
         "null_count": total(F.when(~filled, n)),
         "distinct_count": F.count_if(filled),
@@ -119,6 +115,5 @@ def profile_columns(
         "overlong_count": F.when(is_text, total(F.when(F.length(text) > text_width, n))),
         "text_length": F.when(is_text, total(n * F.length(text))),
     }
-    return frequencies.groupBy("table_name", "column_name").agg(
-        *(value.alias(name) for name, value in statistics.items())
-    )
+    named = (value.alias(name) for name, value in statistics.items())
+    return frequencies.groupBy("_no").agg(*named).drop("_no")

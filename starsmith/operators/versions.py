@@ -48,7 +48,8 @@ def _finalists(
     """
     piece = F.struct(F.spark_partition_id() % _MAX_PIECES, *within)
     backwards = Window.partitionBy(*keys, _PIECE).orderBy(*(F.desc(col) for col in order))
-    flagged = df.withColumn(_PIECE, piece).withColumn(_FINALIST, F.row_number().over(backwards) == 1)
+    is_last = F.row_number().over(backwards) == 1
+    flagged = df.withColumn(_PIECE, piece).withColumn(_FINALIST, is_last)
     apart = F.when(~F.col(_FINALIST), F.col(_PIECE))
     return flagged, Window.partitionBy(*keys, apart).orderBy(*order)
 

@@ -5,6 +5,7 @@ here but `append_silver_sales` can be rerun on the same delivery.
 """
 
 import logging
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial
 
@@ -22,7 +23,7 @@ from starsmith.plans.silver import split_product_key
 from starsmith.plans.warehouse import BRONZE, CONTROL, REJECTS, Warehouse
 from starsmith.session import run_together
 from starsmith.sources.extracts import read_source
-from starsmith.sources.lines import HEADER_LINE, accepted_rows, rejected_lines
+from starsmith.sources.lines import HEADER_LINE, ParsedLines
 from starsmith.sources.schemas import EXTRACT_LINES, EXTRACT_SCHEMAS, PRODUCTS, SALES, SALES_COLUMNS
 from starsmith.sources.staging import stage
 from starsmith.sources.tables import Table
@@ -38,24 +39,24 @@ def line_quarantine(warehouse: Warehouse) -> Table:
     return warehouse.table(REJECTS, EXTRACT_LINES)
 
 
-def _append_new_files(table: Table, rows: DataFrame, file_key: list[str]) -> None:
+def _append_new_files(table: Table, rows: DataFrame) -> None:
     """Append the rows of those files of which the table has no row yet.
 
     Asking the table itself, rather than a separate list, stays right after a crash at any point.
     """
     if table.exists() and "file_name" in (stored := table.read()).columns:
+        file_key = [col for col in FILE_KEY if col in rows.columns]
         rows = balanced_join(rows, stored, file_key, "left_anti")
     table.append_rows(rows)
 
 
-def _store_accepted(warehouse: Warehouse, lines: DataFrame, name: str) -> None:
-    rows = accepted_rows(lines, name, EXTRACT_SCHEMAS[name])
-    _append_new_files(warehouse.table(BRONZE, name), rows, ["file_name"])
-
-
-def _store_rejected(warehouse: Warehouse, lines: DataFrame, names: list[str]) -> None:
-    rejected = rejected_lines(lines, {name: EXTRACT_SCHEMAS[name] for name in names})
-    _append_new_files(line_quarantine(warehouse), rejected, FILE_KEY)
+def _bronze_appends(
+    warehouse: Warehouse, parsed: ParsedLines, names: Iterable[str]
+) -> list[Callable[[], None]]:
+    return [
+        partial(_append_new_files, warehouse.table(BRONZE, name), parsed.accepted(name))
+        for name in names
+    ]
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame, only: str | None = None) -> None:
@@ -63,18 +64,20 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, only: str | None = None
 
     With `only`, the lines of all other sources are left for another job.
     """
-    names = [only] if only else list(EXTRACT_SCHEMAS)
-    if only:
-        lines = lines.where(F.col("source_table") == only)
+    schemas = EXTRACT_SCHEMAS
+    if only is not None:
+        lines, schemas = lines.where(F.col("source_table") == only), {only: schemas[only]}
+    parsed = ParsedLines(lines, schemas)
     run_together(
         warehouse.spark,
-        partial(_store_rejected, warehouse, lines, names),
-        *(partial(_store_accepted, warehouse, lines, name) for name in names),
+        partial(_append_new_files, line_quarantine(warehouse), parsed.rejected()),
+        *_bronze_appends(warehouse, parsed, schemas),
     )
 
 
-def _judge_files(lines: DataFrame) -> DataFrame:
-    rejected = rejected_lines(lines, EXTRACT_SCHEMAS).selectExpr(*FILE_KEY, "line_no AS bad_line")
+def _file_verdicts(lines: DataFrame) -> DataFrame:
+    bad_lines = ParsedLines(lines, EXTRACT_SCHEMAS).rejected()
+    rejected = bad_lines.selectExpr(*FILE_KEY, "line_no AS bad_line")
     return (
         union_all([lines.select(*FILE_KEY, "line_no"), rejected])
         .groupBy(*FILE_KEY)
@@ -90,7 +93,7 @@ def _judge_files(lines: DataFrame) -> DataFrame:
 def ingest_whole_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Load the files without a bad line, and nothing of the others. Returns the ledger of files.
 
-    Files that the ledger knows as loaded are not even parsed. Refused ones are judged again, so a
+    Files that the ledger knows as loaded are not even parsed. Refused ones are checked again, so a
     corrected file can be delivered under its old name.
     """
     ledger = warehouse.table(CONTROL, "file_ledger")
@@ -98,18 +101,17 @@ def ingest_whole_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     if ledger.exists():
         lines = balanced_join(lines, ledger.read().where(is_loaded), FILE_KEY, "left_anti")
 
-    verdicts = stage(_judge_files(lines))
+    verdicts = stage(_file_verdicts(lines))
     good = balanced_join(lines, verdicts.where(is_loaded), FILE_KEY, "left_semi")
-    run_together(
-        warehouse.spark,
-        *(partial(_store_accepted, warehouse, good, name) for name in EXTRACT_SCHEMAS),
-    )
+    parsed = ParsedLines(good, EXTRACT_SCHEMAS)
+    run_together(warehouse.spark, *_bronze_appends(warehouse, parsed, EXTRACT_SCHEMAS))
     offer_no = ledger.marks().get("offer_no", 0) + 1
     ledger.append_rows(verdicts.withColumn("offer_no", F.lit(offer_no)), {"offer_no": offer_no})
     return latest_per_key(ledger.read(), FILE_KEY, "offer_no").drop("offer_no")
 
 
-def _delivered_rows(warehouse: Warehouse, name: str) -> DataFrame:
+def delivered_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows of a bronze table that came from delivered lines rather than a full extract."""
     stored = warehouse.table(BRONZE, name).read().where(F.isnotnull("file_name"))
     return stored.select("file_name", "line_no", *EXTRACT_SCHEMAS[name].fieldNames())
 
@@ -121,7 +123,7 @@ def ingest_sales_csv(spark: SparkSession, source: str, target: str | None = None
     """
     warehouse = Warehouse(spark, target)
     ingest_lines(warehouse, read_source(spark, source, EXTRACT_LINES), only=SALES)
-    return _delivered_rows(warehouse, SALES)
+    return delivered_rows(warehouse, SALES)
 
 
 def quarantine_extract_lines(
@@ -145,7 +147,9 @@ def load_extract_files_strict(
     """
     warehouse = Warehouse(spark, target)
     ledger = ingest_whole_files(warehouse, read_source(spark, source, EXTRACT_LINES))
-    origins = {name: _delivered_rows(warehouse, name).select("file_name") for name in EXTRACT_SCHEMAS}
+    origins = {
+        name: delivered_rows(warehouse, name).select("file_name") for name in EXTRACT_SCHEMAS
+    }
     stored = group_counts(union_labelled("source_table", origins), FILE_KEY, name="rows_stored")
     return ledger.join(stored, FILE_KEY, "left").fillna({"rows_stored": 0})
 
@@ -164,7 +168,7 @@ def append_silver_sales(
     """
     table = stored_silver(Warehouse(spark, target), Layers(spark, source), SALES)
     lines = read_source(spark, source, EXTRACT_LINES)
-    raw = accepted_rows(lines, SALES, EXTRACT_SCHEMAS[SALES]).select(*SALES_COLUMNS)
+    raw = ParsedLines(lines, {SALES: EXTRACT_SCHEMAS[SALES]}).accepted(SALES).select(*SALES_COLUMNS)
     added = table.append_rows(stamped_silver(SALES, raw, load_time))
     stored = table.read()
     log.info("%s: %d rows added, %d in all", table.path, added.row_count, stored.count())
@@ -200,5 +204,6 @@ def merge_product_versions(
 
     redone = balanced_join(raw, affected, ["product"], "left_semi").select("version.*")
     kept = balanced_join(silver.read().select("*", product), affected, ["product"], "left_anti")
-    silver.full_refresh(union_all([kept.drop("product"), stamped_silver(PRODUCTS, redone, load_time)]))
+    merged = kept.drop("product").unionByName(stamped_silver(PRODUCTS, redone, load_time))
+    silver.full_refresh(merged)
     return silver.read().drop(LOAD_STAMP)

@@ -61,7 +61,8 @@ def export_flat_sales(
     Undated facts have a folder of their own. Returns the rows as stored.
     """
     facts = Layers(spark, source, load_time).facts(*FLAT_ATTRIBUTES)
-    flat = facts.select(*FLAT_FACT_COLUMNS, *FLAT_ATTRIBUTES, F.year("order_date").alias("order_year"))
+    year = F.year("order_date")
+    flat = facts.select(*FLAT_FACT_COLUMNS, *FLAT_ATTRIBUTES, year.alias("order_year"))
     export = Warehouse(spark, target).table(EXPORTS, "flat_sales")
-    export.full_refresh(flat, split_by=F.col("order_year").alias("year"))
+    export.full_refresh(flat, split_by=year.alias("year"))
     return export.read()

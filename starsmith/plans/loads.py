@@ -10,9 +10,10 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from starsmith.operators.cleansing import LOAD_STAMP, stamp_load_time
-from starsmith.operators.frames import small_frame, union_labelled
+from starsmith.operators.frames import union_labelled
 from starsmith.operators.profiling import profile_columns, row_counts
 from starsmith.plans.audit import LayerLoad, audit_table
 from starsmith.plans.gold import Star
@@ -21,7 +22,7 @@ from starsmith.plans.silver import cleanse
 from starsmith.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from starsmith.sources.catalog import scan_table
 from starsmith.sources.extracts import ingest_csv
-from starsmith.sources.schemas import EXTRACT_SCHEMAS, PRODUCTS
+from starsmith.sources.schemas import EXTRACT_SCHEMAS, PRODUCTS, SILVER_SCHEMAS
 from starsmith.sources.tables import Table
 
 BronzeReader = Callable[[str], DataFrame]
@@ -49,19 +50,15 @@ def stamped_silver(name: str, raw: DataFrame, load_time: datetime) -> DataFrame:
 
 
 def define_silver(warehouse: Warehouse) -> None:
-    """Create the silver tables, with the column types that the cleansing rules produce."""
-    schemas = {
-        name: stamped_silver(
-            name, small_frame(warehouse.spark, [], raw.toDDL()), DEFAULT_LOAD_TIME
-        ).schema.toNullable()
-        for name, raw in EXTRACT_SCHEMAS.items()
-    }
+    """Create the six silver tables, each with the load stamp as its last column."""
+    stamp = StructField(LOAD_STAMP, TimestampNTZType())
+    schemas = {name: StructType([*schema, stamp]) for name, schema in SILVER_SCHEMAS.items()}
     warehouse.define_tables(SILVER, schemas)
 
 
 def _run_silver(load: LayerLoad, bronze: BronzeReader) -> DataFrame:
     define_silver(load.warehouse)
-    return load.run(EXTRACT_SCHEMAS, lambda name: stamped_silver(name, bronze(name), load.load_time))
+    return load.run(SILVER_SCHEMAS, lambda name: stamped_silver(name, bronze(name), load.load_time))
 
 
 def refresh_silver(warehouse: Warehouse, bronze: BronzeReader, load_time: datetime) -> DataFrame:
@@ -100,7 +97,8 @@ def stored_silver(
     """A silver table for an incremental job to update; loaded from `layers` if it is missing."""
     table = warehouse.table(SILVER, name)
     if not table.exists():
-        table.full_refresh(stamp_load_time(layers.silver(name), layers.load_time), split_by=split_by)
+        rows = stamp_load_time(layers.silver(name), layers.load_time)
+        table.full_refresh(rows, split_by=split_by)
     return table
 
 

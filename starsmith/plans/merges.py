@@ -210,7 +210,7 @@ def customer_history(spark: SparkSession, source: str, target: str | None = None
 
 
 def diff_customer_snapshots(spark: SparkSession, source: str) -> DataFrame:
-    """Compare the customers before and after the feed: who was added, removed or changed, and where.
+    """The customers that the feed adds, removes or changes, with the columns that change.
 
     Only the two snapshots are compared, so changes that cancel out do not show.
     """

@@ -1,4 +1,4 @@
 -- The bad delivered lines.
 SELECT file_name, line_no, source_table, line_text, reason, bad_column
-FROM $judged_lines
+FROM $parsed_lines
 WHERE reason IS NOT NULL

@@ -54,7 +54,9 @@ def check_unique_customer_numbers(spark: SparkSession, source: str) -> DataFrame
 def repeated_lookup_keys(spark: SparkSession, source: str) -> DataFrame:
     """The keys that an ERP table lists more than once: the rows to fix to stop a fan-out."""
     layers = Layers(spark, source)
-    keys = {name: layers.silver(name).select(key).toDF("key_value") for name, key in ERP_KEYS.items()}
+    keys = {
+        name: layers.silver(name).select(key).toDF("key_value") for name, key in ERP_KEYS.items()
+    }
     labelled = union_labelled("table_name", keys).dropna()
     return group_counts(labelled, labelled.columns, min_count=2)
 

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starsmith.operators import checks
 from starsmith.operators.cleansing import drop_null_keys
 from starsmith.operators.frames import union_labelled
-from starsmith.operators.joins import Link, balanced_join, missing_from_all, missing_from_any, not_in
+from starsmith.operators.joins import (
+    Link,
+    balanced_join,
+    missing_from_all,
+    missing_from_any,
+    not_in,
+)
 from starsmith.operators.profiling import group_counts
 from starsmith.operators.spelling import nearest_spellings
 from starsmith.plans.gold import Star

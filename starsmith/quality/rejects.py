@@ -80,11 +80,11 @@ def quarantine_sales(spark: SparkSession, source: str, target: str | None = None
     quarantine = warehouse.table(REJECTS, SALES)
 
     sales = layers.silver(SALES)
-    judged, is_clean = with_broken_rules(sales, layers), F.col("reasons") == ""
+    tested, is_clean = with_broken_rules(sales, layers), F.col("reasons") == ""
     good, bad, expected = run_together(
         spark,
-        partial(trusted.write, judged.where(is_clean).drop("reasons")),
-        partial(quarantine.write, judged.where(~is_clean)),
+        partial(trusted.write, tested.where(is_clean).drop("reasons")),
+        partial(quarantine.write, tested.where(~is_clean)),
         sales.count,
     )
     if good.row_count + bad.row_count != expected:

@@ -1,4 +1,4 @@
-"""The steps between bronze and gold one at a time, for tracing where a surprising row comes from."""
+"""The steps between bronze and gold one at a time, for tracing a surprising row."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +43,12 @@ def genders_taken_from_erp(spark: SparkSession, source: str) -> DataFrame:
     """The customers whose gender the CRM lacks and the ERP supplies."""
     layers = Layers(spark, source)
     erp = Link("cst_key", layers.silver(DEMOGRAPHICS), "cid")
-    joined = enrich_left(layers.silver(CUSTOMERS), [erp]).withColumn("gender", gold.resolved_gender())
-    return joined.where(F.col("gender") != F.col("cst_gndr")).select("cst_id", "cst_key", "gender")
+    return (
+        enrich_left(layers.silver(CUSTOMERS), [erp])
+        .withColumn("gender", gold.resolved_gender())
+        .where(F.col("gender") != F.col("cst_gndr"))
+        .select("cst_id", "cst_key", "gender")
+    )
 
 
 def sales_under_business_names(spark: SparkSession, source: str) -> DataFrame:

@@ -108,7 +108,7 @@ def silver_checks(layers: Layers) -> list[Check]:
         products.domain("prd_line"),
         products.no_row("ends before it starts", is_after_any("prd_start_dt", ["prd_end_dt"])),
         raw_sales.no_row("due date out of range", is_bad_int_date("sls_due_dt")),
-        sales.no_row("ordered after shipped or due", is_after_any("sls_order_dt", DATES_AFTER_ORDER)),
+        sales.no_row("dates out of order", is_after_any("sls_order_dt", DATES_AFTER_ORDER)),
         sales.amount_rule(allow_negative=False),
         people.birth_dates(SILVER, layers.load_time),
         people.domain("gen"),

@@ -73,7 +73,8 @@ def check_non_negative(spark: SparkSession, source: str) -> DataFrame:
     """Product versions with a missing or negative cost, in bronze and in silver."""
 
     def check(versions: DataFrame, layer: str) -> DataFrame:
-        return checks.check_non_negative(versions, "prd_cost").select("prd_id", "prd_key", "prd_cost")
+        findings = checks.check_non_negative(versions, "prd_cost")
+        return findings.select("prd_id", "prd_key", "prd_cost")
 
     return _in_both_layers(Layers(spark, source), PRODUCTS, check)
 

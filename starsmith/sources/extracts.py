@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from starsmith.sources.schemas import SOURCE_SCHEMAS
 
+DEFAULT_BATCH_BYTES = 16 * 1024**3
+
 # Spark reads both a bare empty field and the text `nullValue` as null. By default that text is
 # empty too, which turns a quoted empty string into null. Unicode noncharacters keep them apart.
 _NO_SUCH_TEXT = f"{chr(0xFDD0)}null{chr(0xFDD1)}"
@@ -15,6 +17,15 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_landed(
+    spark: SparkSession, folder: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """Stream the Parquet files that land in `<folder>/<name>/` or in its subfolders."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(f"{folder}/{name}")
+
+
 def ingest_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read comma-separated files into typed columns by position, skipping each file's header.
 

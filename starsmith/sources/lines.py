@@ -34,56 +34,51 @@ def _typed(position: int, column: StructField) -> str:
     return rf"IF({text} RLIKE r'\A{_SYNTAX[sql_type]}\z', try_cast({text} AS {sql_type}), NULL)"
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """All lines but the first of each file, whatever that holds."""
-    return lines.where(F.col("line_no") != HEADER_LINE)
-
-
-def parse_lines(lines: DataFrame, source_table: str, schema: StructType) -> DataFrame:
-    """Parse one source's data lines, adding its typed columns, `reason` and `bad_column`.
-
-    `reason` is null for a good line, 'field_count' for a null line or a wrong number of fields,
-    and 'bad_value' if a field does not fit its type; `bad_column` then names the leftmost one.
-    """
+def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the typed columns, `reason` and `bad_column` to the lines of one source."""
+    fields = r"split(regexp_replace(line_text, r'\r\z', ''), ',')"
     values = ", ".join(f"{_typed(at, column)} AS {column.name}" for at, column in enumerate(schema))
     first_bad = " ".join(
-        f"WHEN {name} IS NULL AND fields[{at}] != '' THEN '{name}'"
+        f"WHEN {name} IS NULL AND get(fields, {at}) != '' THEN '{name}'"
         for at, name in enumerate(schema.fieldNames())
     )
     # Filters cannot pass below a generator. The two one-row generators thus keep Spark from
     # copying the split and the casts into every condition that is later put on the result.
     return (
-        data_lines(lines)
-        .where(F.col("source_table") == source_table)
-        .selectExpr("*", r"explode(array(split(regexp_replace(line_text, r'\r\z', ''), ','))) fields")
+        lines.selectExpr("*", f"explode(array({fields})) AS fields")
         .selectExpr("*", f"inline(array(struct({values})))")
         .selectExpr(
-            *LINE_COLUMNS,
-            *schema.fieldNames(),
+            "*",
             f"array_size(fields) IS DISTINCT FROM {len(schema)} AS misshapen",
             f"CASE WHEN misshapen THEN NULL {first_bad} END AS bad_column",
+            "IF(misshapen, 'field_count', nvl2(bad_column, 'bad_value', NULL)) AS reason",
         )
-        .withColumn(
-            "reason",
-            F.when(F.col("misshapen"), "field_count").when(F.isnotnull("bad_column"), "bad_value"),
-        )
-        .drop("misshapen")
     )
 
 
-def accepted_rows(lines: DataFrame, source_table: str, schema: StructType) -> DataFrame:
-    """One source's good lines as typed rows, each with the file and line that it came from."""
-    parsed = parse_lines(lines, source_table, schema)
-    return parsed.where(F.isnull("reason")).select("file_name", "line_no", *schema.fieldNames())
+class ParsedLines:
+    """A line table divided into good rows and bad lines. The first line of a file is ignored."""
+
+    def __init__(self, lines: DataFrame, schemas: Mapping[str, StructType]):
+        data, source = lines.where(F.col("line_no") != HEADER_LINE), F.col("source_table")
+        self._schemas = schemas
+        self._known = {name: _parse(data.where(source == name), schemas[name]) for name in schemas}
+        self._unknown = data.where(~source.isin(*schemas))
 
+    def accepted(self, name: str) -> DataFrame:
+        """One source's good lines as typed rows, each with the file and line that it came from."""
+        good = self._known[name].where("reason IS NULL")
+        return good.selectExpr("file_name", "line_no", *self._schemas[name].fieldNames())
 
-def rejected_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
-    """The data lines that cannot be loaded, unchanged, with `reason` and `bad_column`.
+    def rejected(self) -> DataFrame:
+        """The bad lines, unchanged, with `reason` and `bad_column`.
 
-    Lines of a source that is not in `schemas` have the reason 'unknown_source'.
-    """
-    unknown = data_lines(lines).where(~F.col("source_table").isin(*schemas))
-    judged = [parse_lines(lines, name, schema) for name, schema in schemas.items()]
-    judged.append(unknown.selectExpr("*", "'unknown_source' AS reason", "NULL AS bad_column"))
-    verdicts = union_all(part.select(*LINE_COLUMNS, "reason", "bad_column") for part in judged)
-    return verdicts.where(F.isnotnull("reason"))
+        The reason is 'unknown_source', 'field_count' (also for a null line) or 'bad_value'. For
+        the last, bad_column names the leftmost field that does not fit its type.
+        """
+        unknown = self._unknown.selectExpr("*", "'unknown_source' AS reason", "NULL AS bad_column")
+        verdicts = union_all(
+            part.selectExpr(*LINE_COLUMNS, "reason", "bad_column")
+            for part in [*self._known.values(), unknown]
+        )
+        return verdicts.where("reason IS NOT NULL")

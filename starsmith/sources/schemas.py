@@ -1,4 +1,4 @@
-"""Names and declared schemas of the source tables. Nothing is ever inferred from the data."""
+"""Names and declared schemas of the source and silver tables. Nothing is inferred from data."""
 
 from pyspark.sql.types import (
     DataType,
@@ -66,6 +66,32 @@ EXTRACT_SCHEMAS = {
     CATEGORIES: _schema(id=_TEXT, cat=_TEXT, subcat=_TEXT, maintenance=_TEXT),
 }
 
+# Cleansing changes the columns of only two tables. Repaired money is computed in 64 bits.
+SILVER_SCHEMAS = {
+    **EXTRACT_SCHEMAS,
+    PRODUCTS: _schema(
+        prd_id=_BIGINT,
+        cat_id=_TEXT,
+        prd_key=_TEXT,
+        prd_nm=_TEXT,
+        prd_cost=_INT,
+        prd_line=_TEXT,
+        prd_start_dt=_DATE,
+        prd_end_dt=_DATE,
+    ),
+    SALES: _schema(
+        sls_ord_num=_TEXT,
+        sls_prd_key=_TEXT,
+        sls_cust_id=_BIGINT,
+        sls_order_dt=_DATE,
+        sls_ship_dt=_DATE,
+        sls_due_dt=_DATE,
+        sls_sales=_BIGINT,
+        sls_quantity=_INT,
+        sls_price=_BIGINT,
+    ),
+}
+
 _CHANGE_FIELDS = _schema(change_id=_BIGINT, changed_at=_TIMESTAMP, change_type=_TEXT).fields
 
 # The extracts, and what is delivered between them: two change feeds and unparsed CSV lines.

@@ -10,8 +10,9 @@ from starsmith.operators.cleansing import drop_null_keys
 from starsmith.operators.versions import newest
 from starsmith.plans.silver import CUSTOMER_TIE_BREAK, silver_sales, standardize_customers
 from starsmith.plans.warehouse import Warehouse
+from starsmith.sources.extracts import DEFAULT_BATCH_BYTES, read_landed
 from starsmith.sources.schemas import CUSTOMER_COLUMNS, CUSTOMER_FEED, CUSTOMERS, SALES_FEED
-from starsmith.streaming.runtime import DEFAULT_BATCH_BYTES, Stream, read_landed
+from starsmith.streaming.runtime import Stream
 
 FIRST_WEEK = timedelta(days=7)
 SALES_SALTS = 16

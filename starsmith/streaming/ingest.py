@@ -7,30 +7,28 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.columns import total
 from starsmith.operators.frames import union_all, union_labelled
-from starsmith.plans.deliveries import line_quarantine
+from starsmith.plans.deliveries import delivered_rows, line_quarantine
 from starsmith.plans.warehouse import BRONZE, Warehouse
 from starsmith.session import run_together
-from starsmith.sources.lines import accepted_rows, rejected_lines
+from starsmith.sources.extracts import DEFAULT_BATCH_BYTES, read_landed
+from starsmith.sources.lines import ParsedLines
 from starsmith.sources.schemas import EXTRACT_LINES, EXTRACT_SCHEMAS
 from starsmith.sources.tables import Table
-from starsmith.streaming.runtime import DEFAULT_BATCH_BYTES, Stream, read_landed
+from starsmith.streaming.runtime import Stream
 
 
 def _routes(warehouse: Warehouse, lines: DataFrame) -> list[tuple[Table, DataFrame]]:
-    accepted = [
-        (warehouse.table(BRONZE, name), accepted_rows(lines, name, schema))
-        for name, schema in EXTRACT_SCHEMAS.items()
-    ]
-    return [*accepted, (line_quarantine(warehouse), rejected_lines(lines, EXTRACT_SCHEMAS))]
+    parsed = ParsedLines(lines, EXTRACT_SCHEMAS)
+    accepted = [(warehouse.table(BRONZE, name), parsed.accepted(name)) for name in EXTRACT_SCHEMAS]
+    return [*accepted, (line_quarantine(warehouse), parsed.rejected())]
 
 
 def ingest_summary(warehouse: Warehouse) -> DataFrame:
     """Per source: the delivered rows stored and quarantined, their files, and their null fields."""
 
     def delivered(name: str) -> DataFrame:
-        rows = warehouse.table(BRONZE, name).read().where(F.isnotnull("file_name"))
         nulls = sum(F.isnull(col).cast("int") for col in EXTRACT_SCHEMAS[name].fieldNames())
-        return rows.select("file_name", nulls.alias("nulls"))
+        return delivered_rows(warehouse, name).select("file_name", nulls.alias("nulls"))
 
     stored = union_labelled("source_table", {name: delivered(name) for name in EXTRACT_SCHEMAS})
     quarantined = line_quarantine(warehouse).read().select("source_table", "reason")
@@ -57,12 +55,13 @@ def stream_bronze_ingest(
     warehouse = Warehouse(spark, target)
     stream = Stream(warehouse, "bronze_ingest")
     lines = read_landed(spark, source, EXTRACT_LINES, batch_bytes)
-    for table, rows in _routes(warehouse, lines):
-        table.create(rows.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         routes = _routes(warehouse, batch)
         run_together(spark, *(partial(stream.append_once, *route, batch_id) for route in routes))
 
     stream.for_each_batch(lines, write)
+    if not line_quarantine(warehouse).exists():  # nothing has landed yet
+        for table, rows in _routes(warehouse, lines):
+            table.create(rows.schema)
     return ingest_summary(warehouse)

@@ -1,4 +1,4 @@
-"""Reading landing folders as streams, and writing streams to the warehouse exactly once.
+"""Running a stream and writing it to the warehouse exactly once.
 
 Source rows land as Parquet files in `<source>/<table>/`. A job processes everything that has
 landed, in batches of bounded size, and then stops; the next run continues from its checkpoint.
@@ -9,16 +9,14 @@ number of keys, and is kept in RocksDB rather than on the executors' heaps.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsmith.operators.versions import latest_per_key
 from starsmith.plans.warehouse import STREAMS, Warehouse
-from starsmith.sources.schemas import SOURCE_SCHEMAS
 from starsmith.sources.tables import Table
 
-DEFAULT_BATCH_BYTES = 16 * 1024**3
 COMPACT_AFTER_BATCHES = 32
 
 _BATCH = "dwh_batch_id"
@@ -28,18 +26,10 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def read_landed(
-    spark: SparkSession, source: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> DataFrame:
-    """Stream a source table's landed files, including those in subfolders, with its schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    return reader.parquet(f"{source}/{name}")
-
-
 class Stream:
     """A named streaming job of a warehouse, with its checkpoint and its ways of writing."""
 

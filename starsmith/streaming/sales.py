@@ -11,13 +11,16 @@ from starsmith.functions.money import breaks_amount_rule
 from starsmith.operators.changes import deciding_changes, is_delete
 from starsmith.operators.frames import small_frame, union_all
 from starsmith.operators.joins import balanced_join
-from starsmith.plans.gold import DIMENSIONS, fact_sales
+from starsmith.plans.gold import DIMENSIONS, Dimension, fact_sales
 from starsmith.plans.layers import Layers
 from starsmith.plans.silver import silver_sales
 from starsmith.plans.warehouse import Warehouse
 from starsmith.session import run_together
+from starsmith.sources.extracts import DEFAULT_BATCH_BYTES, read_landed
 from starsmith.sources.schemas import ORDER_LINE_KEY, PRODUCTS, SALES, SALES_FEED, SALES_MEASURES
-from starsmith.streaming.runtime import DEFAULT_BATCH_BYTES, Stream, read_landed
+from starsmith.streaming.runtime import Stream
+
+ORDER_KEY = ["sls_ord_num"]
 
 
 def stream_fact_sales(
@@ -34,11 +37,13 @@ def stream_fact_sales(
     the target. They are copied at the first start and kept beside the facts, because a reload
     renumbers them. Returns the stored facts.
     """
-    stream, layers = Stream(Warehouse(spark, target), "fact_sales"), Layers(spark, master_data or target)
-    products, customers = run_together(
-        spark,
-        *(partial(stream.snapshot, each.name, partial(layers.dimension, each)) for each in DIMENSIONS),
-    )
+    stream = Stream(Warehouse(spark, target), "fact_sales")
+    layers = Layers(spark, master_data or target)
+
+    def pinned(dimension: Dimension) -> DataFrame:
+        return stream.snapshot(dimension.name, lambda: layers.dimension(dimension))
+
+    products, customers = run_together(spark, *(partial(pinned, each) for each in DIMENSIONS))
     facts = stream.table("output")
 
     def write(lines: DataFrame, batch_id: int) -> None:
@@ -109,11 +114,11 @@ def stream_order_totals(
 
     stream = Stream(Warehouse(spark, target), "order_totals")
     lines = stream.keyed_table("lines", ORDER_LINE_KEY, line_states)
-    orders = stream.keyed_table("output", ["sls_ord_num"], order_totals(lines.read()))
+    orders = stream.keyed_table("output", ORDER_KEY, order_totals(lines.read()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = lines.upsert(batch, batch_id)
-        touched = lines.read(lambda rows: balanced_join(rows, changed, ["sls_ord_num"], "left_semi"))
+        touched = lines.read(lambda rows: balanced_join(rows, changed, ORDER_KEY, "left_semi"))
         orders.upsert(order_totals(touched), batch_id)
 
     stream.for_each_batch(line_states, write)
@@ -134,8 +139,11 @@ def stream_quality_monitor(
     amount and an unknown product. The known products are taken at the first start from
     `master_data`, a warehouse or a folder of extracts that defaults to the target.
     """
-    stream, layers = Stream(Warehouse(spark, target), "quality_monitor"), Layers(spark, master_data or target)
-    known = stream.snapshot("products", lambda: layers.silver(PRODUCTS).select("prd_key").distinct())
+    stream = Stream(Warehouse(spark, target), "quality_monitor")
+    layers = Layers(spark, master_data or target)
+    known = stream.snapshot(
+        "products", lambda: layers.silver(PRODUCTS).select("prd_key").distinct()
+    )
 
     feed = read_landed(spark, source, SALES_FEED, batch_bytes).select(
         "change_id",
