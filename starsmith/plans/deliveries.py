@@ -102,9 +102,10 @@ def ingest_whole_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         lines = balanced_join(lines, ledger.read().where(is_loaded), FILE_KEY, "left_anti")
 
     verdicts = stage(_file_verdicts(lines))
-    good = balanced_join(lines, verdicts.where(is_loaded), FILE_KEY, "left_semi")
-    parsed = ParsedLines(good, EXTRACT_SCHEMAS)
-    run_together(warehouse.spark, *_bronze_appends(warehouse, parsed, EXTRACT_SCHEMAS))
+    if not (ledger.exists() and verdicts.where(is_loaded).isEmpty()):
+        good = balanced_join(lines, verdicts.where(is_loaded), FILE_KEY, "left_semi")
+        parsed = ParsedLines(good, EXTRACT_SCHEMAS)
+        run_together(warehouse.spark, *_bronze_appends(warehouse, parsed, EXTRACT_SCHEMAS))
     offer_no = ledger.marks().get("offer_no", 0) + 1
     ledger.append_rows(verdicts.withColumn("offer_no", F.lit(offer_no)), {"offer_no": offer_no})
     return latest_per_key(ledger.read(), FILE_KEY, "offer_no").drop("offer_no")
@@ -143,9 +144,11 @@ def load_extract_files_strict(
 ) -> DataFrame:
     """Load each delivered file completely or not at all, for sources where half a file misleads.
 
-    Returns the ledger: each file's lines, bad lines and status, and its rows found in bronze.
+    The delivery is offered a second time at the end, which adds only files that landed during the
+    load. Returns the ledger: each file's lines, bad lines and status, and its rows in bronze.
     """
     warehouse = Warehouse(spark, target)
+    ingest_whole_files(warehouse, read_source(spark, source, EXTRACT_LINES))
     ledger = ingest_whole_files(warehouse, read_source(spark, source, EXTRACT_LINES))
     origins = {
         name: delivered_rows(warehouse, name).select("file_name") for name in EXTRACT_SCHEMAS

@@ -46,14 +46,14 @@ def _dimension_sql(dimension: Dimension, joined: str) -> str:
     The rows with the lowest hashes are a fair sample that is the same in every evaluation. Sorted,
     they are the fences between the ranges, and each row finds its range by binary search. A key is
     the row's place in its range plus the sizes of all earlier ranges. Equal rows travel as one row
-    with a count and are written out again at the end, a block at a time.
+    with its number of `copies` and are written out again at the end, a block at a time.
     """
     steps = ", ".join(str(1 << bit) for bit in reversed(range(RANGE_BITS)))
     block = 65_536
     return f"""
         WITH distinct_rows AS (
-            SELECT struct({", ".join(dimension.order)}) AS item, count(*) AS copies
-            FROM (SELECT {_renamed(dimension.business_names)} FROM ({joined}))
+            SELECT struct({", ".join(dimension.order)}) AS item, sum(copies) AS copies
+            FROM (SELECT {_renamed(dimension.business_names)}, copies FROM ({joined}))
             GROUP BY {", ".join(dimension.order)}
         ),
         fences AS (
@@ -91,15 +91,27 @@ def _dimension_sql(dimension: Dimension, joined: str) -> str:
 
 
 def view_definitions(silver: str, gold: str) -> dict[str, str]:
-    """The three views in the order of their dependencies, for the given database names."""
+    """The three views in the order of their dependencies, for the given database names.
+
+    Adaptive execution splits the fact's hot keys. It cannot split a hot key of a lookup, so the
+    ERP's rows are counted before they are joined.
+    """
     customers = f"""
-        SELECT *, coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS resolved_gender
+        SELECT *, coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS resolved_gender,
+            coalesce(people, 1) * coalesce(places, 1) AS copies
         FROM {silver}.{CUSTOMERS}
-        LEFT JOIN (SELECT cid AS cst_key, bdate, gen FROM {silver}.{DEMOGRAPHICS}) USING (cst_key)
-        LEFT JOIN (SELECT cid AS cst_key, cntry FROM {silver}.{LOCATIONS}) USING (cst_key)
+        LEFT JOIN (
+            SELECT cid AS cst_key, bdate, gen, count(*) AS people
+            FROM {silver}.{DEMOGRAPHICS} GROUP BY cid, bdate, gen
+        ) USING (cst_key)
+        LEFT JOIN (
+            SELECT cid AS cst_key, cntry, count(*) AS places
+            FROM {silver}.{LOCATIONS} GROUP BY cid, cntry
+        ) USING (cst_key)
     """
     products = f"""
-        SELECT * FROM {silver}.{PRODUCTS} LEFT JOIN {silver}.{CATEGORIES} ON cat_id = id
+        SELECT *, 1 AS copies
+        FROM {silver}.{PRODUCTS} LEFT JOIN {silver}.{CATEGORIES} ON cat_id = id
         WHERE prd_end_dt IS NULL
     """
     key_lookups = " ".join(

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from starsmith.sources.schemas import SOURCE_SCHEMAS
 
-DEFAULT_BATCH_BYTES = 16 * 1024**3
+DEFAULT_BATCH_BYTES = 4 * 1024**3
 
 # Spark reads both a bare empty field and the text `nullValue` as null. By default that text is
 # empty too, which turns a quoted empty string into null. Unicode noncharacters keep them apart.

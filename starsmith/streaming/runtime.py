@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starsmith.operators.joins import balanced_join
 from starsmith.operators.versions import latest_per_key
 from starsmith.plans.warehouse import STREAMS, Warehouse
 from starsmith.sources.tables import Table
@@ -105,13 +106,25 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the new state of some keys, and return those rows as stored."""
         if len(self._table.folders()) >= COMPACT_AFTER_BATCHES:
-            self._table.full_refresh(latest_per_key(self._table.read(), self._keys, _BATCH))
+            self._table.full_refresh(self._newest(self._table.read()).sort(*self._keys))
         batch = self._table.append_rows(self._tagged(rows, batch_id))
         return self._table.read(batch.folders).drop(_BATCH)
 
-    def read(self, pick_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. A filter on the keys is applied before superseded rows are removed."""
-        return latest_per_key(pick_keys(self._table.read()), self._keys, _BATCH).drop(_BATCH)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest(self._table.read()).drop(_BATCH)
+
+    def read_matching(self, other: DataFrame, key: str) -> DataFrame:
+        """The current rows that agree with a row of `other` in one of the key columns.
+
+        Where that key grows with time, as order numbers do, its range rules out the older files.
+        """
+        lowest, highest = other.agg(F.min(key), F.max(key)).first()
+        nearby = self._table.read().where(F.col(key).between(lowest, highest))
+        return self._newest(balanced_join(nearby, other, [key], "left_semi")).drop(_BATCH)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._keys, _BATCH)
 
     @staticmethod
     def _tagged(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -10,7 +10,6 @@ from starsmith.functions.dates import hour_start, int_to_date
 from starsmith.functions.money import breaks_amount_rule
 from starsmith.operators.changes import deciding_changes, is_delete
 from starsmith.operators.frames import small_frame, union_all
-from starsmith.operators.joins import balanced_join
 from starsmith.plans.gold import DIMENSIONS, Dimension, fact_sales
 from starsmith.plans.layers import Layers
 from starsmith.plans.silver import silver_sales
@@ -20,8 +19,6 @@ from starsmith.sources.extracts import DEFAULT_BATCH_BYTES, read_landed
 from starsmith.sources.schemas import ORDER_LINE_KEY, PRODUCTS, SALES, SALES_FEED, SALES_MEASURES
 from starsmith.streaming.runtime import Stream
 
-ORDER_KEY = ["sls_ord_num"]
-
 
 def stream_fact_sales(
     spark: SparkSession,
@@ -114,12 +111,11 @@ def stream_order_totals(
 
     stream = Stream(Warehouse(spark, target), "order_totals")
     lines = stream.keyed_table("lines", ORDER_LINE_KEY, line_states)
-    orders = stream.keyed_table("output", ORDER_KEY, order_totals(lines.read()))
+    orders = stream.keyed_table("output", ["sls_ord_num"], order_totals(lines.read()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = lines.upsert(batch, batch_id)
-        touched = lines.read(lambda rows: balanced_join(rows, changed, ORDER_KEY, "left_semi"))
-        orders.upsert(order_totals(touched), batch_id)
+        orders.upsert(order_totals(lines.read_matching(changed, "sls_ord_num")), batch_id)
 
     stream.for_each_batch(line_states, write)
     return orders.read()
