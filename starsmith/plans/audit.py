@@ -2,24 +2,29 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from starsmith.operators.frames import small_frame
 from starsmith.plans.warehouse import CONTROL, Warehouse
-from starsmith.sources.tables import Table
+from starsmith.session import run_together
+from starsmith.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
 
-LOADED, FAILED, NOT_REACHED, SKIPPED, WITHHELD = (
-    "loaded",
-    "failed",
-    "not_reached",
-    "skipped",
-    "withheld",
-)
+RowSource = Callable[[str], DataFrame]
+
+# The status of a table after a run.
+LOADED = "loaded"
+SKIPPED = "skipped"  # an earlier run of the same load had finished it
+FAILED = "failed"
+WITHHELD = "withheld"  # written, but not published because another table failed
+NOT_REACHED = "not_reached"
 
 _AUDIT_SCHEMA = (
     "run_no int, layer string, load_time timestamp_ntz, table_name string, status string, "
@@ -40,6 +45,27 @@ def audit_table(warehouse: Warehouse) -> Table:
     return warehouse.table(CONTROL, "load_audit")
 
 
+@dataclass
+class _Step:
+    """What a run has done with one table."""
+
+    name: str
+    table: Table
+    status: str = NOT_REACHED
+    batch: Batch | None = None
+    seconds: float | None = None
+    error: Exception | None = None
+
+    def audit_entry(self) -> dict:
+        return {
+            "table_name": self.name,
+            "status": self.status,
+            "row_count": None if self.batch is None else self.batch.row_count,
+            "seconds": self.seconds,
+            "error": None if self.error is None else f"{type(self.error).__name__}: {self.error}",
+        }
+
+
 class LayerLoad:
     """One full refresh of a layer, which may take several runs to finish.
 
@@ -70,61 +96,63 @@ class LayerLoad:
         return cls(warehouse, layer, begun["load_no"], datetime.fromisoformat(begun["load_time"]))
 
     def run(
-        self, names: Iterable[str], rows_of: Callable[[str], DataFrame], together: bool = False
+        self, groups: Sequence[Sequence[str]], rows_of: RowSource, together: bool = False
     ) -> DataFrame:
         """Replace, in order, the tables that this load has not finished, and return the audit.
 
-        The first error stops the run, is recorded and is raised as `LoadFailed`. With `together`,
-        no table shows its new rows until all are written; after an error they stay 'withheld'.
+        The tables of a group are written side by side, so that small ones do not leave the
+        cluster idle. The first error stops the run, is recorded and is raised as `LoadFailed`.
+        With `together`, no table shows its new rows until all of them are written.
         """
         started = time.monotonic()
-        entries = {name: {"table_name": name, "status": NOT_REACHED} for name in names}
-        unpublished = []
-
-        def publish() -> None:
-            for table, batch, entry in unpublished:
-                table.publish(batch, {"load_no": self.load_no})
-                entry["status"] = LOADED
-                log.info("%s: %d rows in %.1f s", table.path, batch.row_count, entry["seconds"])
-            unpublished.clear()
-
+        steps = {
+            name: _Step(name, self.warehouse.table(self.layer, name)) for name in chain(*groups)
+        }
         try:
-            for name, entry in entries.items():
-                table = self.warehouse.table(self.layer, name)
-                if table.marks().get("load_no") == self.load_no:
-                    entry["status"] = SKIPPED
-                    continue
-                table_started = time.monotonic()
-                try:
-                    batch = table.write(rows_of(name))
-                except Exception as error:
-                    entry.update(status=FAILED, error=f"{type(error).__name__}: {error}")
-                    raise LoadFailed(self.layer, name) from error
-                finally:
-                    entry["seconds"] = time.monotonic() - table_started
-                entry.update(status=WITHHELD, row_count=batch.row_count)
-                unpublished.append((table, batch, entry))
-                if not together:
-                    publish()
-            publish()
+            for group in groups:
+                writes = (partial(self._write, steps[name], rows_of) for name in group)
+                for step in run_together(self.warehouse.spark, *writes):
+                    if step.error is not None:
+                        raise LoadFailed(self.layer, step.name) from step.error
+                    if not together:
+                        self._publish(step)
+            for step in steps.values():
+                self._publish(step)
         finally:
-            audit = self._record(list(entries.values()), time.monotonic() - started)
+            audit = self._record(list(steps.values()), time.monotonic() - started)
         return audit
 
-    def _record(self, entries: list[dict], seconds: float) -> DataFrame:
+    def _write(self, step: _Step, rows_of: RowSource) -> _Step:
+        if step.table.marks().get("load_no") == self.load_no:
+            step.status = SKIPPED
+            return step
+        started = time.monotonic()
+        try:
+            step.batch, step.status = step.table.write(rows_of(step.name)), WITHHELD
+        except Exception as error:
+            step.error, step.status = error, FAILED
+        step.seconds = time.monotonic() - started
+        return step
+
+    def _publish(self, step: _Step) -> None:
+        if step.status == WITHHELD:
+            step.table.publish(step.batch, {"load_no": self.load_no})
+            step.status = LOADED
+            log.info("%s: %d rows in %.1f s", step.table.path, step.batch.row_count, step.seconds)
+
+    def _record(self, steps: list[_Step], seconds: float) -> DataFrame:
         audit = audit_table(self.warehouse)
-        run = {
-            "run_no": audit.marks().get("run_no", 0) + 1,
-            "layer": self.layer,
-            "load_time": self.load_time,
-        }
-        finished = all(entry["status"] in (LOADED, SKIPPED) for entry in entries)
+        run_no = audit.marks().get("run_no", 0) + 1
+        finished = all(step.status in (LOADED, SKIPPED) for step in steps)
         whole_run = {
             "status": LOADED if finished else FAILED,
-            "row_count": sum(entry["row_count"] for entry in entries if entry["status"] == LOADED),
+            "row_count": sum(step.batch.row_count for step in steps if step.status == LOADED),
             "seconds": seconds,
         }
-        records = [run | entry for entry in [*entries, whole_run]]
-        rows = small_frame(self.warehouse.spark, records, _AUDIT_SCHEMA)
-        audit.append_rows(rows, {"run_no": run["run_no"]})
+        entries = [
+            {"run_no": run_no, "layer": self.layer, "load_time": self.load_time, **entry}
+            for entry in [*(step.audit_entry() for step in steps), whole_run]
+        ]
+        rows = small_frame(self.warehouse.spark, entries, _AUDIT_SCHEMA)
+        audit.append_rows(rows, {"run_no": run_no})
         return rows

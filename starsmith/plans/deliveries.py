@@ -113,8 +113,11 @@ def ingest_whole_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def delivered_rows(warehouse: Warehouse, name: str) -> DataFrame:
     """The rows of a bronze table that came from delivered lines rather than a full extract."""
-    stored = warehouse.table(BRONZE, name).read().where(F.isnotnull("file_name"))
-    return stored.select("file_name", "line_no", *EXTRACT_SCHEMAS[name].fieldNames())
+    stored = warehouse.table(BRONZE, name).read()
+    if "file_name" not in stored.columns:
+        stored = stored.selectExpr("*", "string(NULL) AS file_name", "bigint(NULL) AS line_no")
+    delivered = stored.where(F.isnotnull("file_name"))
+    return delivered.select("file_name", "line_no", *EXTRACT_SCHEMAS[name].fieldNames())
 
 
 def ingest_sales_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.warehouse import EXPORTS, Warehouse
 from starsmith.session import shuffle_partitions
 from starsmith.sources.schemas import SALES, SALES_COLUMNS
+from starsmith.sources.tables import Split
 
 # Spark numbers its output files with five digits; beyond that, name order is not file order.
 MAX_SORTED_FILES = 100_000
@@ -64,5 +65,5 @@ def export_flat_sales(
     year = F.year("order_date")
     flat = facts.select(*FLAT_FACT_COLUMNS, *FLAT_ATTRIBUTES, year.alias("order_year"))
     export = Warehouse(spark, target).table(EXPORTS, "flat_sales")
-    export.full_refresh(flat, split_by=year.alias("year"))
+    export.full_refresh(flat, split_by=Split("year", year, gather=False))
     return export.read()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsmith.operators.changes import LAST_CHANGE
 from starsmith.operators.cleansing import LOAD_STAMP, drop_null_keys, project_rename
 from starsmith.operators.joins import Link, enrich_left
+from starsmith.operators.profiling import group_counts
 from starsmith.plans import gold
 from starsmith.plans.gold import DIM_CUSTOMERS, DIMENSIONS, FACT_SALES, Dimension, Star
 from starsmith.plans.silver import cleanse
@@ -71,13 +72,13 @@ class Layers:
         """The cleansed order lines that have a value in all the given columns."""
         return drop_null_keys(self.silver(SALES), required)
 
-    def known_customer(self, key: str = "sls_cust_id") -> Link:
-        """The link from a column of customer ids to the cleansed customers."""
-        return Link(key, self.silver(CUSTOMERS), "cst_id")
+    def known_customer(self) -> Link:
+        """The link from order lines to the cleansed customers."""
+        return Link("sls_cust_id", self.silver(CUSTOMERS), "cst_id")
 
-    def known_product(self, key: str = "sls_prd_key") -> Link:
-        """The link from a column of product numbers to all cleansed product versions."""
-        return Link(key, self.silver(PRODUCTS), "prd_key")
+    def known_product(self) -> Link:
+        """The link from order lines to all cleansed product versions."""
+        return Link("sls_prd_key", self.silver(PRODUCTS), "prd_key")
 
     def dimension(self, dimension: Dimension, cols: Sequence[str] | None = None) -> DataFrame:
         """All or some columns of a dimension. Its rows are only numbered if the key is wanted."""
@@ -123,24 +124,26 @@ class Layers:
         if self._has_gold():
             lines = self._stored.table(GOLD, FACT_SALES).read()
             links = [
-                self._link(each.key, each, each.key, attributes)
+                Link(each.key, self.dimension(each, [each.key, *attributes]), each.key)
                 for each in DIMENSIONS
                 if (attributes := [col for col in wanted if col in each.attributes])
             ]
         else:
             lines = self.silver(SALES).withColumnsRenamed(_LINE_NAMES)
-            builders = (
-                partial(self._link, each.sales_column, each, each.natural_key, wanted)
-                for each in DIMENSIONS
+            links = run_together(
+                self.spark, *(partial(self._natural_link, each, wanted) for each in DIMENSIONS)
             )
-            links = run_together(self.spark, *builders)
         return enrich_left(lines, links).select(*_LINE_NAMES.values(), *wanted)
 
-    def _link(self, key: str, dimension: Dimension, match: str, wanted: Sequence[str]) -> Link:
+    def _natural_link(self, dimension: Dimension, wanted: Sequence[str]) -> Link:
         cols = [col for col in wanted if col in (dimension.key, *dimension.attributes)]
-        lookup = self.dimension(dimension, [match, *cols]).toDF("_match", *cols)
-        is_stored = self._has_gold() or dimension.key in cols
-        return Link(key, lookup if is_stored else measured(lookup), "_match")
+        lookup = self.dimension(dimension, [dimension.natural_key, *cols]).toDF("_match", *cols)
+        if not cols:
+            # This join only multiplies lines, and the few repeated keys are enough for that.
+            repeated = group_counts(lookup, ["_match"], min_count=2)
+            lookup = repeated.selectExpr("explode(array_repeat(_match, int(row_count))) AS _match")
+        is_staged = dimension.key in cols
+        return Link(dimension.sales_column, lookup if is_staged else measured(lookup), "_match")
 
     def _has_gold(self) -> bool:
         return self._use_stored_gold and self._stored.table(GOLD, FACT_SALES).exists()

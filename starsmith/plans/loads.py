@@ -4,28 +4,26 @@ Every table is replaced as a whole, so loading twice changes nothing, and a tabl
 keeps its earlier rows. All runs are recorded in the warehouse's load audit.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from starsmith.operators.cleansing import LOAD_STAMP, stamp_load_time
 from starsmith.operators.frames import union_labelled
 from starsmith.operators.profiling import profile_columns, row_counts
-from starsmith.plans.audit import LayerLoad, audit_table
+from starsmith.plans.audit import LayerLoad, RowSource, audit_table
 from starsmith.plans.gold import Star
 from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.silver import cleanse
 from starsmith.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from starsmith.sources.catalog import scan_table
 from starsmith.sources.extracts import ingest_csv
-from starsmith.sources.schemas import EXTRACT_SCHEMAS, PRODUCTS, SILVER_SCHEMAS
-from starsmith.sources.tables import Table
-
-BronzeReader = Callable[[str], DataFrame]
+from starsmith.sources.schemas import EXTRACT_SCHEMAS, EXTRACTS_BY_SYSTEM, PRODUCTS, SILVER_SCHEMAS
+from starsmith.sources.tables import Split, Table
 
 
 def refresh_bronze(
@@ -41,7 +39,7 @@ def refresh_bronze(
         return ingest_csv(warehouse.spark, path, EXTRACT_SCHEMAS[name], **(csv_options or {}))
 
     warehouse.define_tables(BRONZE, EXTRACT_SCHEMAS)
-    return LayerLoad.begin(warehouse, BRONZE, load_time).run(EXTRACT_SCHEMAS, extract)
+    return LayerLoad.begin(warehouse, BRONZE, load_time).run(EXTRACTS_BY_SYSTEM, extract)
 
 
 def stamped_silver(name: str, raw: DataFrame, load_time: datetime) -> DataFrame:
@@ -56,17 +54,19 @@ def define_silver(warehouse: Warehouse) -> None:
     warehouse.define_tables(SILVER, schemas)
 
 
-def _run_silver(load: LayerLoad, bronze: BronzeReader) -> DataFrame:
+def _run_silver(load: LayerLoad, bronze: RowSource) -> DataFrame:
     define_silver(load.warehouse)
-    return load.run(SILVER_SCHEMAS, lambda name: stamped_silver(name, bronze(name), load.load_time))
+    return load.run(
+        EXTRACTS_BY_SYSTEM, lambda name: stamped_silver(name, bronze(name), load.load_time)
+    )
 
 
-def refresh_silver(warehouse: Warehouse, bronze: BronzeReader, load_time: datetime) -> DataFrame:
+def refresh_silver(warehouse: Warehouse, bronze: RowSource, load_time: datetime) -> DataFrame:
     """Replace each silver table with its cleansed bronze table and return the run's audit."""
     return _run_silver(LayerLoad.begin(warehouse, SILVER, load_time), bronze)
 
 
-def finish_silver(warehouse: Warehouse, bronze: BronzeReader) -> DataFrame:
+def finish_silver(warehouse: Warehouse, bronze: RowSource) -> DataFrame:
     """Load what the last silver load left undone, with its load time; return the run's audit."""
     return _run_silver(LayerLoad.latest(warehouse, SILVER), bronze)
 
@@ -78,7 +78,8 @@ def refresh_gold(warehouse: Warehouse, source: str, load_time: datetime) -> Data
     """
     star = cache(Layers(warehouse.spark, source, load_time, use_stored_gold=False).star)
     load = LayerLoad.begin(warehouse, GOLD, load_time)
-    audit = load.run(Star._fields, lambda name: getattr(star(), name), together=True)
+    one_by_one = [[name] for name in Star._fields]
+    audit = load.run(one_by_one, lambda name: getattr(star(), name), together=True)
     warehouse.define_tables(GOLD, {name: rows.schema for name, rows in star()._asdict().items()})
     return audit
 
@@ -92,7 +93,7 @@ def stored_bronze(warehouse: Warehouse, layers: Layers, name: str) -> Table:
 
 
 def stored_silver(
-    warehouse: Warehouse, layers: Layers, name: str, split_by: Column | None = None
+    warehouse: Warehouse, layers: Layers, name: str, split_by: Split | None = None
 ) -> Table:
     """A silver table for an incremental job to update; loaded from `layers` if it is missing."""
     table = warehouse.table(SILVER, name)

@@ -42,7 +42,7 @@ from starsmith.sources.schemas import (
     SALES_COLUMNS,
     SALES_FEED,
 )
-from starsmith.sources.tables import Table
+from starsmith.sources.tables import Split, Table
 
 CUSTOMER_KEY = ["cst_id"]
 
@@ -117,8 +117,7 @@ def _summary_table(warehouse: Warehouse) -> Table:
 
 def _store_months(summary: Table, stale: Sequence[str], sales: DataFrame, refreshed: bool) -> None:
     rows = monthly_product_summary(sales).withColumn("refreshed", F.lit(refreshed))
-    month_folder = F.col("order_month").alias("month")
-    summary.rewrite(stale, rows.hint("rebalance", "order_month"), split_by=month_folder)
+    summary.rewrite(stale, rows, split_by=Split("month", F.col("order_month")))
 
 
 def refresh_summary(summary: Table, sales: DataFrame, changes: DataFrame) -> None:
@@ -149,10 +148,10 @@ def merge_sales_changes(
     The summary of `refresh_changed_months`, if the warehouse has one, is kept in step. Returns the
     stored table, in which last_change_id names the change behind a row.
     """
-    warehouse = Warehouse(spark, target)
+    warehouse, by_month = Warehouse(spark, target), Split("month", _order_month())
     table, changes = run_together(
         spark,
-        partial(stored_silver, warehouse, Layers(spark, source), SALES, _order_month()),
+        partial(stored_silver, warehouse, Layers(spark, source), SALES, by_month),
         partial(receive_feed, warehouse, source, SALES_FEED, ORDER_LINE_KEY),
     )
     changes = stamp_load_time(silver_sales(changes), load_time)
@@ -165,7 +164,7 @@ def merge_sales_changes(
         lambda rows: balanced_join(rows, changes, ORDER_LINE_KEY, "left_semi")
     )
     merged = apply_changes(table.read(stale), changes, ORDER_LINE_KEY)
-    table.rewrite(stale, merged, split_by=_order_month())
+    table.rewrite(stale, merged, split_by=by_month)
     return table.read().select(*SALES_COLUMNS, LAST_CHANGE)
 
 

@@ -26,7 +26,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or scratch_folder(spark, "trial")).rstrip("/")
+        self.root = Folder(spark, root).absolute_path() if root else scratch_folder(spark, "trial")
 
     def path(self, layer: str, name: str) -> str:
         """The folder of a table, model or stream."""

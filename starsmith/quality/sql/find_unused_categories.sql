@@ -1,2 +1,2 @@
 -- Categories whose id certainly differs from every product's.
-SELECT * FROM $silver_categories WHERE id != ALL (SELECT cat_id FROM $silver_products)
+SELECT * FROM $silver_categories WHERE id NOT IN (SELECT cat_id FROM $silver_products)

@@ -16,6 +16,11 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
 
+    def absolute_path(self) -> str:
+        """The folder's path, resolved against the working directory if it is relative."""
+        path = self._path if self._path.isAbsolute() else self._fs.makeQualified(self._path)
+        return path.toString()
+
     def exists(self) -> bool:
         """Whether the folder has been created."""
         return self._fs.exists(self._path)

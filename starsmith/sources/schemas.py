@@ -18,6 +18,9 @@ DEMOGRAPHICS = "erp_cust_az12"
 LOCATIONS = "erp_loc_a101"
 CATEGORIES = "erp_px_cat_g1v2"
 
+# The load order: the CRM's extracts, then the ERP's.
+EXTRACTS_BY_SYSTEM = [[CUSTOMERS, PRODUCTS, SALES], [DEMOGRAPHICS, LOCATIONS, CATEGORIES]]
+
 CUSTOMER_FEED = "crm_cust_feed"
 SALES_FEED = "crm_sales_feed"
 EXTRACT_LINES = "extract_lines"
@@ -30,7 +33,7 @@ def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-# The six full extracts in load order (CRM, then ERP), with their columns in file order.
+# The six full extracts, with their columns in file order.
 EXTRACT_SCHEMAS = {
     CUSTOMERS: _schema(
         cst_id=_BIGINT,

@@ -25,6 +25,19 @@ from starsmith.sources.files import Folder
 Marks = Mapping[str, Any]
 
 
+@dataclass(frozen=True)
+class Split:
+    """A layout with one folder `<name>=<value>` for each value of an expression.
+
+    Without `gather`, every task writes a file for each value that it meets. With it, the rows are
+    first shuffled into full-sized files; a frequent value is still spread over many tasks.
+    """
+
+    name: str
+    value: Column
+    gather: bool = True
+
+
 @dataclass(frozen=True)
 class Batch:
     """Rows that have been written to a table's storage but are not yet part of it."""
@@ -49,8 +62,8 @@ class Table:
 
     The writing methods share two options. `marks` are small JSON values that are committed
     together with the rows and carried forward, such as the id of the load that wrote them; they
-    let a restarted job see what it has already done. `split_by` is a named expression that gives
-    each of its values a folder of its own, so that `rewrite` can later replace just some of them.
+    let a restarted job see what it has already done. `split_by` divides the rows among several
+    folders, so that `rewrite` can later replace just some of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, catalog_name: str | None = None):
@@ -102,7 +115,7 @@ class Table:
         point_table_at(self.spark, self.catalog_name, self._paths(version.folders), version.schema)
 
     def full_refresh(
-        self, rows: DataFrame, marks: Marks | None = None, split_by: Column | None = None
+        self, rows: DataFrame, marks: Marks | None = None, split_by: Split | None = None
     ) -> Batch:
         """Replace the table's rows and schema, so that running a load twice duplicates nothing."""
         batch = self.write(rows, split_by)
@@ -110,7 +123,7 @@ class Table:
         return batch
 
     def append_rows(
-        self, rows: DataFrame, marks: Marks | None = None, split_by: Column | None = None
+        self, rows: DataFrame, marks: Marks | None = None, split_by: Split | None = None
     ) -> Batch:
         """Add rows without touching the stored files. Creates the table if necessary."""
         return self.rewrite([], rows, marks, split_by)
@@ -120,7 +133,7 @@ class Table:
         folders: Sequence[str],
         rows: DataFrame,
         marks: Marks | None = None,
-        split_by: Column | None = None,
+        split_by: Split | None = None,
     ) -> Batch:
         """Exchange the rows of some folders for `rows`, leaving all other files alone.
 
@@ -139,21 +152,22 @@ class Table:
         before = self._current()
         self._commit(before, before.schema, before.folders, marks)
 
-    def write(self, rows: DataFrame, split_by: Column | None = None) -> Batch:
+    def write(self, rows: DataFrame, split_by: Split | None = None) -> Batch:
         """The first half of `full_refresh`: store rows where no reader sees them yet."""
-        name = uuid.uuid4().hex
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
+        name, written, schema = uuid.uuid4().hex, Observation(), rows.schema
+        if split_by is not None:
+            rows = rows.select("*", split_by.value.alias(split_by.name))
+            rows = rows.hint("rebalance", split_by.name) if split_by.gather else rows
+        writer = rows.observe(written, F.count("*").alias("rows")).write
         if split_by is None:
-            counted.write.parquet(self._data_path(name))
+            writer.parquet(self._data_path(name))
             folders = [name]
         else:
-            split = counted.select("*", split_by)
-            split.write.partitionBy(split.columns[-1]).parquet(self._data_path(name))
+            writer.partitionBy(split_by.name).parquet(self._data_path(name))
             parts = Folder(self.spark, self._data_path(name)).names("*=*")
             folders = [f"{name}/{part}" for part in parts]
         row_count = written.get["rows"]
-        return Batch(rows.schema, folders if row_count else [], row_count)
+        return Batch(schema, folders if row_count else [], row_count)
 
     def publish(self, batch: Batch, marks: Marks | None = None) -> None:
         """The second half of `full_refresh`: make a written batch the whole table."""

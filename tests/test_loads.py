@@ -115,8 +115,9 @@ def test_there_is_nothing_to_resume_in_a_new_warehouse(spark, odd_source, target
 
 def test_tables_loaded_together_show_all_or_none(spark, target):
     warehouse = Warehouse(spark, target)
+    load = LayerLoad.begin(warehouse, GOLD, FIRST)
     with pytest.raises(LoadFailed):
-        LayerLoad.begin(warehouse, GOLD, FIRST).run("ab", {"a": spark.range(1)}.pop, together=True)
+        load.run([["a"], ["b"]], {"a": spark.range(1)}.pop, together=True)
     assert not warehouse.table(GOLD, "a").exists()
     statuses = loads.load_audit(spark, target).select("table_name", "status")
     assert dict(statuses.collect()) == {"a": "withheld", "b": "failed", None: "failed"}

@@ -13,14 +13,14 @@ from starsmith.sources.catalog import publish_view, scan_table
 from starsmith.sources.extracts import ingest_csv, write_csv
 from starsmith.sources.files import Folder
 from starsmith.sources.staging import stage
-from starsmith.sources.tables import Table
+from starsmith.sources.tables import Split, Table
 from tests.support import bag, frame
 
 
 @pytest.fixture
 def table(spark, target):
     table = Table(spark, f"{target}/with space")
-    table.full_refresh(spark.range(4), split_by=(F.col("id") % 2).alias("parity"))
+    table.full_refresh(spark.range(4), split_by=Split("parity", F.col("id") % 2))
     return table
 
 
@@ -85,6 +85,10 @@ def test_catalog_table_and_view_follow_every_change(spark, target):
     assert bag(scan_table(spark, table.catalog_name, ["note"])) == bag(zip([None, None, "new"]))
 
 
+def test_relative_root_is_made_absolute_so_that_the_catalog_agrees(spark):
+    assert Warehouse(spark, "sales/").root.endswith(f"{Path.cwd()}/sales")
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
