@@ -37,9 +37,10 @@ class SegmentModel:
         means, deviations = customers.agg(
             F.array(*map(F.avg, _logarithms())), F.array(*map(F.stddev_pop, _logarithms()))
         ).first()
-        if None in means:
-            return cls([0.0] * len(MEASURES), [0.0] * len(MEASURES), [[0.0] * len(MEASURES)])
-        scales = [1 / deviation if deviation > 1e-12 else 0.0 for deviation in deviations]
+        means = [mean or 0.0 for mean in means]
+        scales = [1 / deviation if (deviation or 0) > 1e-12 else 0.0 for deviation in deviations]
+        if not any(scales):  # no customers, or all alike; k-means needs two different points
+            return cls(means, scales, centres=[[0.0] * len(MEASURES)])
         point = array_to_vector(F.array(*cls(means, scales, [])._point()))
         points = customers.select(point.alias("features"))
         clustering = KMeans(k=segments, seed=0, maxIter=50, tol=0.01).fit(points)

@@ -28,10 +28,17 @@ def _bulk_baskets(members: DataFrame, limit: int) -> DataFrame | None:
 
 
 def _ordinary_pairs(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    firsts = baskets.select("basket", "items", F.posexplode("items").alias("at", "a"))
+    """Pairs within ordinary baskets. Equal baskets become one first, with their weights added."""
+    baskets = (
+        members.groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.size("items") > 1)
+        .groupBy("items")
+        .agg(F.min("basket").alias("basket"), F.sum("weight").alias("weight"))
+    )
+    firsts = baskets.select("*", F.posexplode("items").alias("at", "a"))
     later_items = F.slice("items", F.col("at") + 2, F.size("items"))
-    return firsts.select("basket", "a", F.explode(later_items).alias("b"))
+    return firsts.select("basket", "weight", "a", F.explode(later_items).alias("b"))
 
 
 def _tiled_pairs(members: DataFrame, limit: int) -> DataFrame:
@@ -63,7 +70,10 @@ def _search(pairs: DataFrame, via: str, held_back: DataFrame, partners: DataFram
 def _occurrences(
     members: DataFrame, bulk: DataFrame | None, min_support: int, limit: int
 ) -> DataFrame:
-    """Rows (basket, a, b) with a < b. They are complete for every pair that has `min_support`."""
+    """Rows (basket, weight, a, b) with a < b, complete for every pair that has `min_support`.
+
+    Bulk baskets are never merged, so their weight is always 1.
+    """
     if bulk is None:
         return _ordinary_pairs(members)
 
@@ -76,13 +86,14 @@ def _occurrences(
     ordinary = balanced_join(members, bulk, ["basket"], "left_anti")
     found = stage(union_all([_ordinary_pairs(ordinary), _tiled_pairs(remaining, limit)]))
     candidates = stage(found.select("a", "b").distinct())
-    return union_all(
-        [
-            found,
-            _search(candidates, "a", held_back, partners=in_bulk),
-            _search(candidates, "b", held_back, partners=remaining),
-        ]
-    )
+    via_a = _search(candidates, "a", held_back, partners=in_bulk)
+    via_b_only = _search(candidates, "b", held_back, partners=remaining)
+    return union_all([found, via_a, via_b_only]).fillna({"weight": 1})
+
+
+def _frequent(occurrences: DataFrame, keys: list[str], min_support: int) -> DataFrame:
+    supports = occurrences.groupBy(*keys).agg(F.sum("weight").alias("support"))
+    return supports.where(F.col("support") >= min_support)
 
 
 def frequent_pairs(
@@ -93,8 +104,9 @@ def frequent_pairs(
     `members` is read several times and should be staged.
     """
     bulk = _bulk_baskets(members, ordinary_items)
+    members = members.withColumn("weight", F.lit(1))
     occurrences = _occurrences(members, bulk, min_support, ordinary_items)
-    return group_counts(occurrences, ["a", "b"], min_support, name="support")
+    return _frequent(occurrences, ["a", "b"], min_support)
 
 
 def frequent_sets(
@@ -107,14 +119,15 @@ def frequent_sets(
     becomes the basket. `members` is read several times and should be staged.
     """
     levels = []
-    members = members.withColumn("item", F.array("item"))
+    members = members.withColumns({"item": F.array("item"), "weight": F.lit(1)})
     bulk = _bulk_baskets(members, ordinary_items)
     while True:
         grown = _occurrences(members, bulk, min_support, ordinary_items).select(
             F.struct("basket", F.element_at("a", -1).alias("after")).alias("basket"),
             F.array_append("a", F.element_at("b", -1)).alias("item"),
+            "weight",
         )
-        frequent = stage(group_counts(grown, ["item"], min_support, name="support"))
+        frequent = stage(_frequent(grown, ["item"], min_support))
         levels.append(frequent)
         if frequent.count() <= len(levels) + 1:
             # A set of k + 1 items needs k + 1 frequent subsets of k, and there are fewer.

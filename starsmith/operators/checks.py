@@ -143,6 +143,7 @@ class Check(NamedTuple):
     """One line of a quality report. It counts the `rows` for which `offends` holds, or all of them.
 
     A `listing`, such as a column's domain, is there to be read and neither passes nor fails.
+    `table_rows` is an aggregate over `rows` that gives the size of the table, if that is wanted.
     """
 
     table_name: str
@@ -150,10 +151,11 @@ class Check(NamedTuple):
     rows: DataFrame
     offends: Column | None = None
     listing: bool = False
+    table_rows: Column | None = None
 
 
 def run_checks(checks: Sequence[Check]) -> DataFrame:
-    """One row per check: check_no, table_name, title, result_rows and passed.
+    """One row per check: check_no, table_name, title, table_rows, result_rows and passed.
 
     Checks that are given the same DataFrame share one scan of it.
     """
@@ -162,8 +164,9 @@ def run_checks(checks: Sequence[Check]) -> DataFrame:
         findings = F.count("*") if check.offends is None else F.count_if(check.offends)
         passed = F.lit(None).cast("boolean") if check.listing else findings == 0
         labels = (F.lit(value) for value in (number, check.table_name, check.title))
-        lines_by_rows[check.rows].append(F.struct(*labels, findings, passed))
-    columns = ["check_no", "table_name", "title", "result_rows", "passed"]
+        size = F.lit(check.table_rows).cast("bigint")
+        lines_by_rows[check.rows].append(F.struct(*labels, size, findings, passed))
+    columns = ["check_no", "table_name", "title", "table_rows", "result_rows", "passed"]
     return union_all(
         rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines")).toDF(*columns)
         for rows, lines in lines_by_rows.items()

@@ -26,7 +26,6 @@ MIN_SAMPLED_ROWS = 10
 PIECES_PER_PARTITION = 4
 
 _KEY = "_join_key"
-_SIDES = ("left", "right")
 
 
 class Link(NamedTuple):
@@ -88,19 +87,23 @@ def balanced_join(
     Sampling evaluates the key columns once more. If `left` is costly, pass a cheaper table with
     about the same key frequencies as `left_keys`; if `right` is, pass it through `measured`.
     """
-    keys = list(keys)
-    if how in ("left_semi", "left_anti"):
+    keys, only_filters = list(keys), how in ("left_semi", "left_anti")
+    if only_filters:
         right = measured(right.select(*keys).distinct())
     columns = [*left.columns, *(col for col in right.columns if col not in keys)]
     if fits_broadcast(right):
         return left.join(right, keys, how).select(*columns)
 
     right = drop_null_keys(right, keys)
-    sampled = {"left": left if left_keys is None else left_keys, "right": right}
+    sampled = {
+        "left": left if left_keys is None else left_keys,
+        # A filter must see each left row exactly once, so its right side is never split.
+        "right": right.limit(0) if only_filters else right,
+    }
     hot = stage(
-        union_all(_hot_keys(sampled[side], keys, side) for side in _SIDES)
+        union_all(_hot_keys(sampled[side], keys, side) for side in sampled)
         .groupBy("_hot_key")
-        .agg(*(F.max(f"_{side}_pieces").alias(f"_{side}_pieces") for side in _SIDES))
+        .agg(*(F.max(f"_{side}_pieces").alias(f"_{side}_pieces") for side in sampled))
     )
     if hot.isEmpty():
         return left.join(right, keys, how).select(*columns)

@@ -5,22 +5,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.functions.columns import any_of
+from starsmith.functions.columns import any_of, total
 from starsmith.operators.checks import (
     Check,
     any_spaced,
     check_amount_rule,
     check_date_bounds,
     check_primary_key,
-    check_unique,
     is_after_any,
     is_bad_int_date,
     is_null_or_negative,
     run_checks,
 )
 from starsmith.operators.joins import flag_missing
-from starsmith.operators.profiling import distinct_rows, row_counts
-from starsmith.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Star
+from starsmith.operators.profiling import distinct_rows, group_counts
+from starsmith.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Dimension, Star
 from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.warehouse import BRONZE, SILVER
 from starsmith.quality.links import dimension_links, unlinked_sales, unmatched_customers
@@ -54,9 +53,6 @@ class _TableChecks:
     def primary_key(self, col: str) -> Check:
         return Check(self.name, f"null or repeated {col}", check_primary_key(self.rows, [col]))
 
-    def unique(self, col: str) -> Check:
-        return Check(self.name, f"repeated {col}", check_unique(self.rows, [col]))
-
     def domain(self, col: str) -> Check:
         return Check(self.name, f"values of {col}", distinct_rows(self.rows, [col]), listing=True)
 
@@ -120,12 +116,17 @@ def silver_checks(layers: Layers) -> list[Check]:
 
 def gold_checks(star: Star) -> list[Check]:
     """What reports rely on: unique surrogate keys, and facts that reach both dimensions."""
+
+    def unique_keys(dimension: Dimension, table: DataFrame) -> Check:
+        keys, count = group_counts(table, [dimension.key]), F.col("row_count")
+        return Check(dimension.name, "repeated keys", keys, count > 1, table_rows=total(count))
+
     links = dimension_links(star)
-    facts = _TableChecks(FACT_SALES, flag_missing(star.fact_sales, links))
+    facts, is_unlinked = flag_missing(star.fact_sales, links), any_of(map(F.col, links))
     return [
-        _TableChecks(DIM_CUSTOMERS.name, star.dim_customers).unique(DIM_CUSTOMERS.key),
-        _TableChecks(DIM_PRODUCTS.name, star.dim_products).unique(DIM_PRODUCTS.key),
-        facts.no_row("no customer or no product", any_of(map(F.col, links))),
+        unique_keys(DIM_CUSTOMERS, star.dim_customers),
+        unique_keys(DIM_PRODUCTS, star.dim_products),
+        Check(FACT_SALES, "no customer or no product", facts, is_unlinked, table_rows=F.count("*")),
     ]
 
 
@@ -151,6 +152,5 @@ def gold_quality_report(
 ) -> DataFrame:
     """The number of findings of the three checks on the star schema, beside each table's size."""
     star = Layers(spark, source, load_time).star(read_often=True)
-    sizes = row_counts(star._asdict()).withColumnRenamed("row_count", "table_rows")
-    report = run_checks(gold_checks(star)).join(sizes, "table_name")
+    report = run_checks(gold_checks(star))
     return report.select("check_no", "table_name", "table_rows", "result_rows", "passed")

@@ -33,6 +33,8 @@ def point_table_at(
     """
     location, columns = _quoted(_one_location(paths)), schema.toDDL()
     if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} already exists and is not an external table")
         described = spark.sql(f"DESCRIBE TABLE {name}").collect()
         if [f"{row.col_name}:{row.data_type}" for row in described] == [
             column.simpleString() for column in schema

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             # Tests are short, so the optimising compiler would only cost time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "2g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starsmith.operators import joins
 from starsmith.operators.joins import (
     Link,
     balanced_join,
@@ -38,6 +39,15 @@ def test_salting_changes_no_result(no_broadcast, how):
     assert fingerprint(joined) == fingerprint(left.join(right, "k", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_results_hold_even_if_every_key_is_taken_for_hot(no_broadcast, monkeypatch, how):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "MIN_SAMPLED_ROWS", 1)
+    left = keyed(no_broadcast, 20, "nullif(id % 5, 0)", "a")
+    right = keyed(no_broadcast, 6, "nullif(id % 3, 0)", "b")
+    assert bag(balanced_join(left, right, ["k"], how)) == bag(left.join(right, "k", how))
+
+
 def test_key_that_is_hot_on_both_sides_gives_each_pair_once(no_broadcast):
     left = keyed(no_broadcast, 3_000, "IF(id < 2900, 1, id)", "a")
     right = keyed(no_broadcast, 3_000, "IF(id < 2950, 1, id)", "b")

@@ -53,6 +53,12 @@ def test_orders_that_hold_the_whole_catalogue_count_without_listing_their_pairs(
     assert bag(frequent_pairs(members, 3)) == bag([("1", "2", 4), ("3", "4", 3)])
 
 
+def test_equal_baskets_count_each_time(spark):
+    members = members_of(spark, [["a", "b", "c"]] * 50 + [["a", "b"]] * 7)
+    expected = [(["a", "b"], 57), (["a", "c"], 50), (["b", "c"], 50), (["a", "b", "c"], 50)]
+    assert bag(frequent_sets(members, 20)) == bag(expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(5).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((5_000, leaf) for leaf in range(1_000, 3_000))]

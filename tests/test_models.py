@@ -16,9 +16,16 @@ from starsmith.models.recommendations import recommend_products
 from starsmith.models.repeat_purchase import RepeatPurchaseModel, predict_repeat_purchase
 from starsmith.models.segments import MEASURES, SegmentModel, customer_segments
 from starsmith.plans.warehouse import MODELS, Warehouse
-from starsmith.sources.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
+from starsmith.sources.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+)
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, bag, customer, frame, sql, write_source
+from tests.support import assert_matches_sql, bag, customer, frame, sale, sql, write_source
 
 
 def reported(spark, target):
@@ -196,9 +203,16 @@ def test_held_out_lines_do_not_influence_predictions(
 
 
 @pytest.mark.parametrize("job", [customer_segments, predict_missing_category])
-def test_odd_rows_all_get_a_prediction(spark, odd_source, job):
-    predictions = [row[-1] for row in job(spark, odd_source).collect()]
-    assert predictions and None not in predictions
+def test_odd_rows_and_a_lone_row_all_get_a_prediction(spark, odd_source, tmp_path, job):
+    lone = {
+        CUSTOMERS: [customer(1)],
+        SALES: [sale()],
+        PRODUCTS: [(1, "AB-CD-P1", None, None, None, None, None)],
+        CATEGORIES: [("AB_CD", "", None, None)],
+    }
+    for source in (odd_source, write_source(tmp_path, lone)):
+        predictions = [row[-1] for row in job(spark, source).collect()]
+        assert predictions and None not in predictions
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsmith.plans.warehouse import SILVER, Warehouse
-from starsmith.sources.catalog import publish_view, scan_table
+from starsmith.sources.catalog import point_table_at, publish_view, scan_table
 from starsmith.sources.extracts import ingest_csv, write_csv
 from starsmith.sources.files import Folder
 from starsmith.sources.staging import stage
@@ -85,6 +85,16 @@ def test_catalog_table_and_view_follow_every_change(spark, target):
     assert bag(scan_table(spark, table.catalog_name, ["note"])) == bag(zip([None, None, "new"]))
 
 
+def test_managed_table_of_the_same_name_is_left_alone(spark, target):
+    warehouse = Warehouse(spark, target)
+    warehouse.define_tables(SILVER, {})
+    name = warehouse.table(SILVER, "theirs").catalog_name
+    spark.range(2).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="not an external table"):
+        point_table_at(spark, name, [target], StructType.fromDDL("other int"))
+    assert ids(spark.table(name)) == [0, 1]
+
+
 def test_relative_root_is_made_absolute_so_that_the_catalog_agrees(spark):
     assert Warehouse(spark, "sales/").root.endswith(f"{Path.cwd()}/sales")
 
