@@ -4,14 +4,13 @@ Every window here runs over rows that are already summed per day or month, so th
 its size, whatever the number of order lines.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.analytics.common import fact_totals, publish_report
 from starsmith.functions.columns import ratio, total
 from starsmith.functions.dates import month_number, month_start
+from starsmith.operators.cubes import cube_with_distinct_counts
 from starsmith.operators.percentiles import percentile_of, with_positions
 from starsmith.plans.layers import Layers
 from starsmith.plans.warehouse import Warehouse
@@ -71,31 +70,15 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     for categories and 1 for years.
     """
     facts = Layers(spark, source).facts("customer_key", "country", "category")
-    axes = ["country", "category", "order_year"]
-    subsets = [subset for size in range(len(axes) + 1) for subset in combinations(axes, size)]
-    # A cube with two distinct counts would copy every fact 24 times. Reducing the facts to their
-    # distinct orders and buyers first leaves far fewer rows to copy, and only eight times.
-    members = (
-        facts.withColumn("order_year", F.year("order_date"))
-        .withColumn("is_order", F.explode(F.lit([True, False])))
-        .withColumn("member", F.expr("IF(is_order, order_number, string(customer_key))"))
-        .groupBy(*axes, "is_order", "member")
-        .agg(F.count("*").alias("lines"), total("sales_amount").alias("amount"))
-    )
-    member = ["is_order", "member"]
-    at_all_levels = members.groupingSets(
-        [[*member, *subset] for subset in subsets], *member, *axes
-    ).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        F.sum("lines").alias("lines"),
-        F.sum("amount").alias("amount"),
+    axes = ("country", "category", "order_year")
+    cube = cube_with_distinct_counts(
+        facts.withColumn("order_year", F.year("order_date")),
+        axes,
+        distinct={"order_count": "order_number", "customer_count": "customer_key"},
+        sums={"line_count": F.lit(1), "revenue": F.col("sales_amount")},
     )
-    is_order = F.col("is_order")
-    return at_all_levels.groupBy("grouping_level", *axes).agg(
-        F.sum(F.when(is_order, F.col("lines"))).alias("line_count"),
-        F.count_if(is_order & F.isnotnull("member")).alias("order_count"),
-        F.count_if(~is_order & F.isnotnull("member")).alias("customer_count"),
-        F.sum(F.when(is_order, F.col("amount"))).alias("revenue"),
+    return cube.select(
+        "grouping_level", *axes, "line_count", "order_count", "customer_count", "revenue"
     )
 
 

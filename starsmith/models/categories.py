@@ -9,7 +9,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.models.evaluation import report_evaluation
+from starsmith.models.records import report_evaluation
 from starsmith.plans.gold import DIM_PRODUCTS
 from starsmith.plans.layers import Layers
 from starsmith.plans.warehouse import MODELS, Warehouse

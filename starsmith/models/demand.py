@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.columns import ratio, total
-from starsmith.models.evaluation import report_evaluation
+from starsmith.models.records import report_evaluation
 from starsmith.operators.joins import balanced_join
 from starsmith.operators.profiling import group_counts
 from starsmith.plans.gold import DIM_PRODUCTS

@@ -8,7 +8,7 @@ and how many duplicates there are, is learned without labels by expectation-maxi
 """
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 
 import numpy as np
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.columns import any_null
 from starsmith.functions.text import UNKNOWN, fold
+from starsmith.models.records import StoredParameters
 from starsmith.operators.components import link_to_smallest
-from starsmith.operators.frames import small_frame
 from starsmith.operators.joins import balanced_join
 from starsmith.operators.profiling import distinct_values
 from starsmith.plans.gold import DIM_CUSTOMERS
@@ -26,7 +26,6 @@ from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.warehouse import MODELS, Warehouse
 from starsmith.session import run_together
 from starsmith.sources.staging import stage
-from starsmith.sources.tables import Table
 
 NAMES = ["first_name", "last_name"]
 FIELDS = [*NAMES, "birthdate", "country", "gender"]
@@ -133,9 +132,11 @@ def _patterns(compared: DataFrame, rarity: Column) -> tuple[np.ndarray, np.ndarr
 
 
 @dataclass(frozen=True)
-class MatchModel:
+class MatchModel(StoredParameters):
     """A pair's log-odds of being one person: `prior`, plus its rarity, plus a weight per field."""
 
+    SCHEMA = "prior double, weights array<array<double>>"
+
     prior: float
     weights: list[list[float]]
 
@@ -156,11 +157,6 @@ class MatchModel:
             matches = pairs / (1 + np.exp(-log_odds))
         return cls(prior, weights.tolist())
 
-    def save(self, table: Table) -> None:
-        """Replace the table with this model."""
-        schema = "prior double, weights array<array<double>>"
-        table.full_refresh(small_frame(table.spark, [asdict(self)], schema))
-
     def probability(self) -> Column:
         """The chance that a compared pair is one person."""
         evidence = (F.lit(field)[F.col("outcomes")[at]] for at, field in enumerate(self.weights))

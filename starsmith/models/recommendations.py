@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.analytics.baskets import order_contents, pair_statistics
-from starsmith.models.evaluation import report_evaluation
+from starsmith.models.records import report_evaluation
 from starsmith.operators.frames import union_all, union_labelled
 from starsmith.operators.joins import balanced_join, present_in_all
 from starsmith.operators.ordering import assign_surrogate_key

@@ -1,7 +1,9 @@
-"""The record of how well each trained model did."""
+"""What is kept of a trained model: its parameters, and how well it did."""
 
 import logging
 from collections.abc import Mapping
+from dataclasses import asdict
+from typing import ClassVar, Self
 
 from starsmith.operators.frames import small_frame
 from starsmith.plans.warehouse import MODELS, Warehouse
@@ -10,6 +12,21 @@ from starsmith.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
+class StoredParameters:
+    """Saving and loading for a dataclass of a few numbers, as one row with the columns `SCHEMA`."""
+
+    SCHEMA: ClassVar[str]
+
+    @classmethod
+    def load(cls, table: Table) -> Self:
+        """Read the model that was saved last, to score further rows with it."""
+        return cls(**table.read().first().asDict())
+
+    def save(self, table: Table) -> None:
+        """Replace the table with this model."""
+        table.full_refresh(small_frame(table.spark, [asdict(self)], self.SCHEMA))
+
+
 def evaluations(warehouse: Warehouse) -> Table:
     """One row per training run and measure: run_no, model, measure and value."""
     return warehouse.table(MODELS, "evaluations")

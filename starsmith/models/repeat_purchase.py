@@ -1,7 +1,7 @@
 """The chance that a customer buys again, learned by logistic regression on their history."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from starsmith.analytics.common import customer_periods
 from starsmith.functions.columns import total
-from starsmith.models.evaluation import report_evaluation
-from starsmith.operators.frames import small_frame
+from starsmith.models.records import StoredParameters, report_evaluation
 from starsmith.plans.layers import Layers
 from starsmith.plans.warehouse import MODELS, Warehouse
 from starsmith.sources.staging import stage
-from starsmith.sources.tables import Table
 
 HORIZON_MONTHS = 6
 RECENT_DAYS = (90, 180, 365)
@@ -48,9 +46,11 @@ def customer_snapshot(days: DataFrame, cutoff: Column) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class RepeatPurchaseModel:
+class RepeatPurchaseModel(StoredParameters):
     """The log-odds of buying again, as a weighted sum of a snapshot's `history`."""
 
+    SCHEMA = "intercept double, weights array<double>"
+
     intercept: float
     weights: list[float]
 
@@ -67,16 +67,6 @@ class RepeatPurchaseModel:
         regression = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(examples)
         return cls(regression.intercept, regression.coefficients.toArray().tolist())
 
-    @classmethod
-    def load(cls, table: Table) -> "RepeatPurchaseModel":
-        """Read a saved model."""
-        return cls(**table.read().first().asDict())
-
-    def save(self, table: Table) -> None:
-        """Replace the table with this model."""
-        schema = "intercept double, weights array<double>"
-        table.full_refresh(small_frame(table.spark, [asdict(self)], schema))
-
     def probability(self) -> Column:
         """The predicted chance for a snapshot row."""
         terms = (F.col("history")[at] * weight for at, weight in enumerate(self.weights))

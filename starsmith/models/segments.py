@@ -1,6 +1,6 @@
 """Customer segments, learned by k-means from recency, frequency and spending."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.analytics.customers import recency_frequency_revenue
-from starsmith.operators.frames import small_frame
+from starsmith.models.records import StoredParameters
 from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.warehouse import MODELS, Warehouse
 from starsmith.sources.staging import stage
-from starsmith.sources.tables import Table
 
 MEASURES = ["recency_days", "order_count", "revenue"]
 
@@ -24,9 +23,11 @@ def _logarithms() -> list[Column]:
 
 
 @dataclass(frozen=True)
-class SegmentModel:
+class SegmentModel(StoredParameters):
     """How the logarithms of the measures are standardised, and each segment's centre."""
 
+    SCHEMA = "means array<double>, scales array<double>, centres array<array<double>>"
+
     means: list[float]
     scales: list[float]
     centres: list[list[float]]
@@ -46,16 +47,6 @@ class SegmentModel:
         clustering = KMeans(k=segments, seed=0, maxIter=50, tol=0.01).fit(points)
         return cls(means, scales, sorted(centre.tolist() for centre in clustering.clusterCenters()))
 
-    @classmethod
-    def load(cls, table: Table) -> "SegmentModel":
-        """Read a saved model, to place later customers in the same segments."""
-        return cls(**table.read().first().asDict())
-
-    def save(self, table: Table) -> None:
-        """Replace the table with this model."""
-        schema = "means array<double>, scales array<double>, centres array<array<double>>"
-        table.full_refresh(small_frame(table.spark, [asdict(self)], schema))
-
     def segment(self) -> Column:
         """The number of the centre nearest to a row's measures."""
         point = self._point()

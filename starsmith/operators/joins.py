@@ -43,7 +43,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
     shuffle partitions. There are therefore fewer than n hot keys at any data size.
     """
     pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    sample = rows.select(*keys).sample(fraction=SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(F.struct(*keys).alias("_hot_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     return (

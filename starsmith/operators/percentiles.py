@@ -41,7 +41,8 @@ def exact_percentiles(
     Positions are counted within blocks of 65,536 adjacent numbers and then across the blocks, so
     for 32-bit values no window holds more than 65,536 rows, whatever the size of the group.
     """
-    block = F.shiftright(value, _BLOCK_BITS).alias("block")
+    # Declared non-null, so that the join adds no filter and both its sides share one histogram.
+    block = F.zeroifnull(F.shiftright(value, _BLOCK_BITS)).alias("block")
     histogram = group_counts(df, [*keys, value]).select(
         F.struct(*keys).alias("group"), block, value, "row_count"
     )

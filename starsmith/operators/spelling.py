@@ -12,20 +12,33 @@ from pyspark.sql import functions as F
 from starsmith.functions.columns import total
 from starsmith.functions.text import fold
 from starsmith.operators.joins import balanced_join
+from starsmith.session import shuffle_partitions
 from starsmith.sources.staging import stage
 
 # Tags of a form. Positive tags are the position at which both strings were shortened.
 _EQUAL, _QUERY_LONGER, _KNOWN_LONGER = 0, -1, -2
-_DIGEST_LENGTH = 64
+_LONG_TEXT = 64
 
 
-def _forms(df: DataFrame, col: str, own_longer: int, other_longer: int) -> DataFrame:
+def _lengths_near_long_texts(df: DataFrame, col: str) -> Column:
+    """The lengths at which a string could be one edit away from one of the long values of `col`."""
+    length = F.length(F.trim(col))
+    near = df.where(length >= _LONG_TEXT).select(F.explode(F.sequence(length - 1, length + 1)))
+    return near.agg(F.collect_set("col")).scalar()
+
+
+def _forms(
+    df: DataFrame, col: str, own_longer: int, other_longer: int, other_lengths: Column
+) -> DataFrame:
     """One row per (tag, form) under which a string can meet a string of the other side.
 
     Deleting any letter of a run gives the same form, so only a run's first letter counts as a
-    deletion. Two strings one edit apart thus share exactly one form.
+    deletion. Two strings one edit apart thus share exactly one form. Shortening takes quadratic
+    time, so a long string is only shortened if the other side has one of about its length.
     """
     text, at = F.col("_folded"), F.col("_at")
+    length = F.length(text)
+    last_position = F.when((length <= _LONG_TEXT) | F.array_contains(other_lengths, length), length)
     shortened = F.overlay(text, F.lit(""), at, 1)
     starts_run = (at == 1) | (F.substring(text, at, 1) != F.substring(text, at - 1, 1))
     tags = (
@@ -34,8 +47,11 @@ def _forms(df: DataFrame, col: str, own_longer: int, other_longer: int) -> DataF
         .otherwise(F.array(at))
     )
     return (
-        df.withColumn("_folded", fold(col))
-        .withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text))))
+        # A fixed partition count, because adaptive execution cannot foresee the growth below.
+        df.repartition(shuffle_partitions(df.sparkSession))
+        .withColumn("_folded", fold(col))
+        .withColumn("_last", F.zeroifnull(last_position))
+        .withColumn("_at", F.explode(F.sequence(F.lit(0), "_last")))
         .select(
             *df.columns,
             _compact(F.when(at == 0, text).otherwise(shortened)).alias("form"),
@@ -45,7 +61,7 @@ def _forms(df: DataFrame, col: str, own_longer: int, other_longer: int) -> DataF
 
 
 def _compact(form: Column) -> Column:
-    return F.when(F.length(form) < _DIGEST_LENGTH, form).otherwise(F.sha2(form, 256))
+    return F.when(F.length(form) < _LONG_TEXT, form).otherwise(F.sha2(form, 256))
 
 
 def nearest_spellings(queries: DataFrame, col: str, known: DataFrame, known_col: str) -> DataFrame:
@@ -55,12 +71,14 @@ def nearest_spellings(queries: DataFrame, col: str, known: DataFrame, known_col:
     suggestion the smallest of them. If none is that near, they are null, 0 and null.
     """
     vocabulary = known.select(known_col).dropna().distinct()
+    query_lengths = _lengths_near_long_texts(queries, col)
+    known_lengths = _lengths_near_long_texts(known, known_col)
     index = stage(
-        _forms(vocabulary, known_col, _KNOWN_LONGER, _QUERY_LONGER)
+        _forms(vocabulary, known_col, _KNOWN_LONGER, _QUERY_LONGER, query_lengths)
         .groupBy("tag", "form")
         .agg(F.count("*").alias("candidates"), F.min(known_col).alias("smallest"))
     )
-    probes = _forms(queries, col, _QUERY_LONGER, _KNOWN_LONGER)
+    probes = _forms(queries, col, _QUERY_LONGER, _KNOWN_LONGER, known_lengths)
     hits = balanced_join(probes, index, ["tag", "form"], "left")
 
     is_equal = F.col("tag") == _EQUAL

@@ -100,9 +100,10 @@ class Table:
 
     def folders_holding(self, pick_rows: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The folders in which the filter `pick_rows` finds at least one row."""
-        located = self.read().withColumn("_file", F.col("_metadata.file_path"))
-        folder = F.regexp_extract("_file", r".*/data/(.+)/[^/]+", 1)
-        return [unquote(row[0]) for row in pick_rows(located).select(folder).distinct().collect()]
+        file = F.substring_index("_metadata.file_path", "/data/", -1)
+        located = self.read().withColumn("_folder", F.replace(file, "_metadata.file_name"))
+        found = pick_rows(located).select("_folder").distinct()
+        return [unquote(folder).rstrip("/") for (folder,) in found.collect()]
 
     def create(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""

@@ -19,8 +19,15 @@ def spark(tmp_path_factory):
             # A zone with daylight saving time, so that any hidden conversion shows.
             "spark.sql.session.timeZone": "America/New_York",
             # Tests are short, so the optimising compiler would only cost time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xmn768m"
+            ),
+            "spark.driver.memory": "4g",
+            # Thousands of tiny queries: keep their generated code, but no history of them.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -84,6 +85,12 @@ def assert_matches_sql(df, source, statement):
     assert (actual - expected, expected - actual) == ({}, {})
 
 
+def side_by_side(function, cases):
+    """Map over cases at the same time, since tiny jobs mostly wait on latency."""
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(function, cases))
+
+
 def largest_share(df):
     """The share of all rows that the fullest partition holds."""
     sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]

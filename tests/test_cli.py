@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +21,11 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_documentation_lists_exactly_the_jobs():
+    listing = Path(__file__).parents[1].joinpath("docs/jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(all_jobs())
+
+
 def test_result_is_printed(odd_source, capsys):
     cli.main(["silver_categories", odd_source])
     assert "Kayaks" in capsys.readouterr().out

@@ -6,18 +6,33 @@ import pytest
 
 from starsmith.definitions import definition, definition_names
 from starsmith.jobs import all_jobs
+from starsmith.plans.warehouse import Warehouse
 from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
 DEFINED = [name for name in definition_names() if name in JOBS]
 
+# These update what they find in their target. On the odd rows, they are run and compared twice.
+RERUN = [
+    "quarantine_extract_lines",
+    "load_extract_files_strict",
+    "merge_product_versions",
+    "upsert_customers",
+    "merge_sales_changes",
+    "refresh_changed_months",
+    "stable_customer_keys",
+    "export_sorted_sales",
+]
+
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
+def comparisons(request, spark, odd_source):
     """The selected comparisons, run several at a time, since tiny jobs mostly wait on latency."""
 
     def compare(name, source):
-        assert_matches_sql(JOBS[name](spark, source), source, definition(name))
+        rerun = name in RERUN and source == odd_source
+        for options in [{"target": Warehouse(spark).root}] * 2 if rerun else [{}]:
+            assert_matches_sql(JOBS[name](spark, source, **options), source, definition(name))
 
     cases = [
         (test.callspec.params["name"], test.callspec.params["source"])

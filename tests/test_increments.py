@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsmith.definitions import definition
-from starsmith.jobs import all_jobs
 from starsmith.plans import deliveries, exports, merges
 from starsmith.plans.warehouse import EXPORTS, REJECTS, SILVER, Warehouse
 from starsmith.quality.rejects import quarantine_sales
@@ -23,25 +22,6 @@ from starsmith.sources.tables import Table
 from tests.support import assert_matches_sql, bag, change, customer, sale, write_source
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "quarantine_extract_lines",
-        "load_extract_files_strict",
-        "merge_product_versions",
-        "upsert_customers",
-        "merge_sales_changes",
-        "refresh_changed_months",
-        "stable_customer_keys",
-        "export_sorted_sales",
-    ],
-)
-def test_second_run_on_the_same_warehouse_changes_nothing(spark, odd_source, target, name):
-    job = all_jobs()[name]
-    job(spark, odd_source, target)
-    assert_matches_sql(job(spark, odd_source, target), odd_source, definition(name))
-
-
 def crash_when_writing(monkeypatch, path_end):
     write = Table.write
 

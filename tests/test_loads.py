@@ -1,6 +1,7 @@
 """Full loads: from CSV to gold, reruns, failures and views."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from starsmith.plans.views import publish_views
 from starsmith.plans.warehouse import BRONZE, CONTROL, GOLD, SILVER, Warehouse
 from starsmith.sources.extracts import read_source, write_csv
 from starsmith.sources.schemas import CUSTOMERS, EXTRACT_SCHEMAS, LOCATIONS, SALES, SILVER_SCHEMAS
-from tests.support import assert_matches_sql, customer, write_source
+from tests.support import assert_matches_sql, customer, side_by_side, write_source
 
 FIRST, SECOND = datetime(2026, 1, 1), datetime(2026, 1, 2)
 
@@ -131,10 +132,13 @@ def test_views_show_each_new_load_without_being_redefined(spark, odd_source, tmp
     }
     warehouse = Warehouse(spark, target)
     views = publish_views(warehouse)
+
+    def compare(source, name):
+        assert_matches_sql(spark.table(views[name]), source, definition(name))
+
     for source in (write_source(tmp_path, many), odd_source):
         loads.refresh_silver(warehouse, Layers(spark, source).bronze, FIRST)
-        for name in Star._fields:
-            assert_matches_sql(spark.table(views[name]), source, definition(name))
+        side_by_side(partial(compare, source), Star._fields)
 
     assert publish_views(warehouse) == views
-    assert_matches_sql(spark.table(views["dim_products"]), odd_source, definition("dim_products"))
+    compare(odd_source, "dim_products")

@@ -86,8 +86,8 @@ def edit_distance(a, b):
 def test_nearest_spellings_miss_nothing_and_count_nothing_twice(spark):
     words = ["".join(letters) for size in range(6) for letters in product("AB😀", repeat=size)]
     long = "AB" * 40
-    known = [*random.Random(7).sample(words, 25), "ab", " AB", long, long + "A"]
-    queries = [*words, "ab ", long[1:], long + "B", "X" + long + "X"]
+    known = [*random.Random(7).sample(words, 25), "ab", " AB", long, long + "A", long[:64]]
+    queries = [*words, "ab ", long[1:], long + "B", "X" + long + "X", long[:63], long[:65]]
 
     def nearest(query):
         distances = {k: edit_distance(query.strip().upper(), k.strip().upper()) for k in known}
@@ -98,3 +98,10 @@ def test_nearest_spellings_miss_nothing_and_count_nothing_twice(spark):
     vocabulary = frame(spark, "k string", zip([*known, *known, None]))
     actual = nearest_spellings(frame(spark, "q string", zip(queries)), "q", vocabulary, "k")
     assert bag(actual) == bag((query, *nearest(query)) for query in queries)
+
+
+def test_stray_pasted_text_on_either_side_costs_no_quadratic_time(spark):
+    queries = frame(spark, "q string", [("ab" * 500_000,), ("abc",)])
+    known = frame(spark, "k string", [("cd" * 400_000,), ("abd",)])
+    found = nearest_spellings(queries, "q", known, "k").select("distance", "suggestion")
+    assert bag(found) == bag([(None, None), (1, "abd")])

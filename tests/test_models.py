@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out data, never see that data, and cope with odd rows."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -10,9 +11,9 @@ import pytest
 from starsmith.definitions import definition, expand
 from starsmith.models.categories import CategoryModel, predict_missing_category
 from starsmith.models.demand import forecast_category_demand, forecast_demand
-from starsmith.models.evaluation import evaluations
 from starsmith.models.matching import learn_customer_matches
 from starsmith.models.recommendations import recommend_products
+from starsmith.models.records import evaluations
 from starsmith.models.repeat_purchase import RepeatPurchaseModel, predict_repeat_purchase
 from starsmith.models.segments import MEASURES, SegmentModel, customer_segments
 from starsmith.plans.warehouse import MODELS, Warehouse
@@ -25,7 +26,16 @@ from starsmith.sources.schemas import (
     SALES,
 )
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, bag, customer, frame, sale, sql, write_source
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    customer,
+    frame,
+    sale,
+    side_by_side,
+    sql,
+    write_source,
+)
 
 
 def reported(spark, target):
@@ -180,51 +190,52 @@ def test_planted_second_registrations_are_found(spark, tmp_path):
     assert len(found & planted) >= 0.95 * len(found)
 
 
-@pytest.mark.parametrize(
-    ("job", "cutoff", "outcome"),
-    [
-        (predict_repeat_purchase, 20250701, ["bought_again"]),
-        (recommend_products, 20250701, []),
-        (forecast_category_demand, 20251001, ["actual_lines"]),
-    ],
-)
-def test_held_out_lines_do_not_influence_predictions(
-    spark, odd_source, tmp_path, job, cutoff, outcome
-):
-    tables = odd_tables()
-    tables[SALES] = [line for line in tables[SALES] if (line[3] or 0) < cutoff]
-    with_future, without = (
-        sorted(job(spark, source).drop(*outcome).collect())
-        for source in (odd_source, write_source(tmp_path, tables))
+def test_held_out_lines_do_not_influence_predictions(spark, odd_source, tmp_path):
+    def check(case):
+        job, cutoff, outcome = case
+        tables = odd_tables()
+        tables[SALES] = [line for line in tables[SALES] if (line[3] or 0) < cutoff]
+        with_future, without = side_by_side(
+            lambda source: sorted(job(spark, source).drop(*outcome).collect()),
+            [odd_source, write_source(tmp_path / job.__name__, tables)],
+        )
+        assert with_future, job
+        assert [row[:-1] for row in with_future] == [row[:-1] for row in without], job
+        assert [row[-1] for row in with_future] == pytest.approx([row[-1] for row in without]), job
+
+    side_by_side(
+        check,
+        [
+            (predict_repeat_purchase, 20250701, ["bought_again"]),
+            (recommend_products, 20250701, []),
+            (forecast_category_demand, 20251001, ["actual_lines"]),
+        ],
     )
-    assert with_future
-    assert [row[:-1] for row in with_future] == [row[:-1] for row in without]
-    assert [row[-1] for row in with_future] == pytest.approx([row[-1] for row in without])
 
 
-@pytest.mark.parametrize("job", [customer_segments, predict_missing_category])
-def test_odd_rows_and_a_lone_row_all_get_a_prediction(spark, odd_source, tmp_path, job):
+def test_odd_rows_and_a_lone_row_all_get_a_prediction(spark, odd_source, tmp_path):
+    def check(case):
+        job, source = case
+        predictions = [row[-1] for row in job(spark, source).collect()]
+        assert predictions and None not in predictions, case
+
     lone = {
         CUSTOMERS: [customer(1)],
         SALES: [sale()],
         PRODUCTS: [(1, "AB-CD-P1", None, None, None, None, None)],
         CATEGORIES: [("AB_CD", "", None, None)],
     }
-    for source in (odd_source, write_source(tmp_path, lone)):
-        predictions = [row[-1] for row in job(spark, source).collect()]
-        assert predictions and None not in predictions
+    jobs = [customer_segments, predict_missing_category]
+    side_by_side(check, itertools.product(jobs, [odd_source, write_source(tmp_path, lone)]))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_no_data_gives_no_predictions(spark, empty_source):
+    jobs = [
         customer_segments,
         predict_repeat_purchase,
         recommend_products,
         forecast_category_demand,
         predict_missing_category,
         learn_customer_matches,
-    ],
-)
-def test_no_data_gives_no_predictions(spark, empty_source, job):
-    assert job(spark, empty_source).isEmpty()
+    ]
+    assert side_by_side(lambda job: job(spark, empty_source).count(), jobs) == [0] * len(jobs)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starsmith.operators.cubes import cube_with_distinct_counts
 from starsmith.operators.ordering import OrderedRows, assign_surrogate_key, sort_rows
 from starsmith.operators.percentiles import exact_percentiles, with_quantile_scores
 from starsmith.operators.versions import all_but_latest, derive_validity, latest_per_key
@@ -81,6 +82,18 @@ def test_validity_equals_a_plain_lead_but_is_spread(versions):
     assert largest_share(dated.where("until IS NOT NULL")) < 0.25
 
 
+def test_cube_equals_sparks_own(no_broadcast):
+    sizes = {"a": 3, "b": 4, "c": 2, "x": 40, "y": 900}
+    rows = no_broadcast.range(2_000).selectExpr(
+        "id", *(f"nullif(pmod(hash(id, '{col}'), {sizes[col]}), 0) AS {col}" for col in sizes)
+    )
+    actual = cube_with_distinct_counts(rows, tuple("abc"), {"xs": "x", "ys": "y"}, {"s": rows.id})
+    expected = rows.cube(*"abc").agg(
+        F.count_distinct("x"), F.count_distinct("y"), F.sum("id"), F.grouping_id()
+    )
+    assert bag(actual.select(*"abc", "xs", "ys", "s", "grouping_level")) == bag(expected)
+
+
 def test_percentiles_are_exact_across_blocks_and_signs(spark):
     groups = {"wide": [(at * 7919 % 1009 - 500) * 1000 for at in range(800)], None: [4, 1, 3, 2]}
     rows = [(key, value) for key, values in groups.items() for value in values]
