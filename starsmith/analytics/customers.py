@@ -148,12 +148,11 @@ def sales_by_demographics(
     )
 
 
-def customer_identities(layers: Layers) -> DataFrame:
-    """Each cst_id with its folded number, first_name and last_name, null where they are blank."""
-    folded = {"number": "cst_key", "first_name": "cst_firstname", "last_name": "cst_lastname"}
-    return layers.silver(CUSTOMERS).withColumns(
-        {name: F.nullif(fold(col), F.lit("")) for name, col in folded.items()}
-    )
+def _identities(layers: Layers) -> DataFrame:
+    """Each customer's folded number, first_name and last_name, null where they are blank."""
+    sources = {"number": "cst_key", "first_name": "cst_firstname", "last_name": "cst_lastname"}
+    folded = (F.nullif(fold(col), F.lit("")).alias(name) for name, col in sources.items())
+    return layers.silver(CUSTOMERS).select("cst_id", "cst_key", *folded)
 
 
 def customer_identity_clusters(
@@ -165,9 +164,7 @@ def customer_identity_clusters(
     case and outer spaces. Links chain to any length. cluster_id is the cluster's smallest id.
     """
     layers = Layers(spark, source, load_time)
-    customers = stage(
-        customer_identities(layers).select("cst_id", "cst_key", "number", "first_name", "last_name")
-    )
+    customers = stage(_identities(layers))
     births = layers.silver(DEMOGRAPHICS).selectExpr("cid AS cst_key", "bdate").dropna().distinct()
     born = balanced_join(customers, measured(births), ["cst_key"])
 

@@ -9,7 +9,8 @@ WITH years AS (
 )
 SELECT y.*, earlier.revenue AS previous_revenue,
        ['down', 'flat', 'up'][sign(y.revenue - earlier.revenue) + 2] AS trend,
-       avg(y.revenue) OVER (PARTITION BY y.product_number) AS mean_revenue
+       sum(y.revenue) OVER product / count(*) OVER product AS mean_revenue
 FROM years y
 LEFT JOIN years earlier
     ON earlier.product_number = y.product_number AND earlier.order_year = y.order_year - 1
+WINDOW product AS (PARTITION BY y.product_number)

@@ -1,5 +1,5 @@
 -- Lead times per country and month, read off the sorted list of each group.
-SELECT country, order_month, n AS line_count, list_avg(days) AS mean_days,
+SELECT country, order_month, n AS line_count, list_sum(days) / n AS mean_days,
        days[(n + 1) // 2] AS median_days, days[(95 * n + 99) // 100] AS p95_days,
        days[n] AS max_days, after_due_lines
 FROM (

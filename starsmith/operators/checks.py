@@ -1,5 +1,6 @@
 """Data-quality checks. Each returns its findings, so an empty result means that it passed."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -13,7 +14,9 @@ from starsmith.functions.dates import timestamp_literal
 from starsmith.functions.money import breaks_amount_rule, repair_amount, repair_unit_price
 from starsmith.functions.text import Side, is_spaced
 from starsmith.operators.frames import union_all, union_labelled
+from starsmith.operators.joins import Link, enrich_left
 from starsmith.operators.profiling import as_cells, distinct_rows, group_counts
+from starsmith.sources.staging import measured
 
 # The plausible range of a date written as a yyyyMMdd integer.
 EARLIEST_INT_DATE = 19000101
@@ -52,6 +55,24 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return group_counts(df, keys, min_count=2, name="duplicate_count")
 
 
+def check_join_fanout(base: DataFrame, lookups: Sequence[Link], key: str) -> DataFrame:
+    """The values of `key` that would have several rows after `enrich_left`, with that row_count.
+
+    The matches are multiplied as numbers, so this also finds a fan-out too large to carry out.
+    """
+    repeats = {}
+    for at, link in enumerate(lookups):
+        counts = group_counts(link.table, [link.table_key], min_count=2, name=f"_matches_{at}")
+        repeats[f"_matches_{at}"] = link._replace(table=measured(counts))
+    rows = math.prod((F.coalesce(matches, F.lit(1)) for matches in repeats), start=F.lit(1))
+    return (
+        enrich_left(base, list(repeats.values()))
+        .groupBy(key)
+        .agg(F.sum(rows).alias("row_count"))
+        .where(F.col("row_count") > 1)
+    )
+
+
 def check_whitespace(df: DataFrame, cols: Sequence[str], side: Side = "both") -> DataFrame:
     """Rows in which any of the columns has an outer space."""
     return df.where(any_spaced(cols, side))

@@ -61,6 +61,7 @@ def _forms(
 
 
 def _compact(form: Column) -> Column:
+    """Long forms are shuffled as their digest, which no short form can equal."""
     return F.when(F.length(form) < _LONG_TEXT, form).otherwise(F.sha2(form, 256))
 
 

@@ -102,7 +102,8 @@ def ingest_whole_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         lines = balanced_join(lines, ledger.read().where(is_loaded), FILE_KEY, "left_anti")
 
     verdicts = stage(_file_verdicts(lines))
-    if not (ledger.exists() and verdicts.where(is_loaded).isEmpty()):
+    # The first offer always writes, because that also creates the tables.
+    if not ledger.exists() or not verdicts.where(is_loaded).isEmpty():
         good = balanced_join(lines, verdicts.where(is_loaded), FILE_KEY, "left_semi")
         parsed = ParsedLines(good, EXTRACT_SCHEMAS)
         run_together(warehouse.spark, *_bronze_appends(warehouse, parsed, EXTRACT_SCHEMAS))

@@ -99,6 +99,16 @@ def resolved_gender() -> Column:
     return prefer_source(["cst_gndr", "gen"])
 
 
+def customer_lookups(demographics: DataFrame, locations: DataFrame) -> list[Link]:
+    """How a CRM customer finds their ERP rows."""
+    return [Link("cst_key", demographics, "cid"), Link("cst_key", locations, "cid")]
+
+
+def product_lookups(categories: DataFrame) -> list[Link]:
+    """How a product version finds its category."""
+    return [Link("cat_id", categories, "id")]
+
+
 def integrate_customers(
     customers: DataFrame, demographics: DataFrame, locations: DataFrame, normalize: bool = False
 ) -> DataFrame:
@@ -106,8 +116,7 @@ def integrate_customers(
 
     With `normalize`, customer numbers match regardless of case and trailing spaces.
     """
-    lookups = [Link("cst_key", demographics, "cid"), Link("cst_key", locations, "cid")]
-    joined = enrich_left(customers, lookups, normalize)
+    joined = enrich_left(customers, customer_lookups(demographics, locations), normalize)
     resolved = joined.withColumn("resolved_gender", resolved_gender())
     return project_rename(resolved, DIM_CUSTOMERS.business_names)
 
@@ -115,7 +124,7 @@ def integrate_customers(
 def integrate_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The product dimension before numbering: current versions with their categories."""
     current = current_versions(products, "prd_end_dt")
-    joined = enrich_left(current, [Link("cat_id", categories, "id")])
+    joined = enrich_left(current, product_lookups(categories))
     return project_rename(joined, DIM_PRODUCTS.business_names)
 
 

@@ -76,6 +76,7 @@ def refresh_gold(warehouse: Warehouse, source: str, load_time: datetime) -> Data
 
     Surrogate keys change from load to load, so the three tables are published together.
     """
+    # The first step builds the star, so that its time and any error are audited too.
     star = cache(Layers(warehouse.spark, source, load_time, use_stored_gold=False).star)
     load = LayerLoad.begin(warehouse, GOLD, load_time)
     one_by_one = [[name] for name in Star._fields]

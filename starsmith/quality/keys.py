@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from starsmith.operators import checks
 from starsmith.operators.frames import union_labelled
+from starsmith.operators.joins import Link
 from starsmith.operators.profiling import group_counts
-from starsmith.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, Dimension
+from starsmith.operators.versions import current_versions
+from starsmith.plans.gold import customer_lookups, product_lookups
 from starsmith.plans.layers import Layers
 from starsmith.sources.schemas import (
     CATEGORIES,
@@ -65,20 +67,26 @@ def check_join_fanout(spark: SparkSession, source: str) -> DataFrame:
     """Customers and products with several dimension rows, and the order lines they multiply.
 
     Surrogate keys are unique by construction, so this is the check that finds inflated revenue.
+    It needs only silver, and can be run before gold is built.
     """
     layers = Layers(spark, source)
 
-    def fanout(dimension: Dimension) -> DataFrame:
-        members = layers.dimension(dimension, [dimension.natural_key]).toDF("business_key")
-        sold = layers.bronze(SALES).select(dimension.sales_column).toDF("business_key")
+    def fanout(members: DataFrame, lookups: list[Link], key: str, sales_column: str) -> DataFrame:
+        sold = group_counts(layers.bronze(SALES), [sales_column], name="sales_lines")
         return (
-            group_counts(members, ["business_key"], min_count=2)
-            .join(group_counts(sold, ["business_key"], name="sales_lines"), "business_key", "left")
+            checks.check_join_fanout(members, lookups, key)
+            .join(sold, F.col(key) == F.col(sales_column), "left")
+            .select(F.col(key).cast("string").alias("business_key"), "row_count", "sales_lines")
             .fillna({"sales_lines": 0})
-            .withColumn("business_key", F.col("business_key").cast("string"))
         )
 
-    findings = {"customers": fanout(DIM_CUSTOMERS), "products": fanout(DIM_PRODUCTS)}
+    erp_rows = customer_lookups(layers.silver(DEMOGRAPHICS), layers.silver(LOCATIONS))
+    categories = product_lookups(layers.silver(CATEGORIES))
+    products = current_versions(layers.silver(PRODUCTS), "prd_end_dt")
+    findings = {
+        "customers": fanout(layers.silver(CUSTOMERS), erp_rows, "cst_id", "sls_cust_id"),
+        "products": fanout(products, categories, "prd_key", "sls_prd_key"),
+    }
     return union_labelled("dimension", findings)
 
 

@@ -87,7 +87,10 @@ class Stream:
         finally:
             for key in added:
                 conf.unset(key)
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 class KeyedTable:

@@ -3,6 +3,7 @@
 import pytest
 
 from starsmith.operators import joins
+from starsmith.operators.checks import check_join_fanout
 from starsmith.operators.joins import (
     Link,
     balanced_join,
@@ -80,6 +81,12 @@ def test_enrichment_keeps_unmatched_rows_and_repeats_matched_ones(session):
     assert bag(enrich_left(base, links, normalize=True)) == bag([*matched, ("b ", 3)])
 
 
+def test_fanout_is_counted_without_being_carried_out(spark):
+    base = frame(spark, "id int, k bigint", [(1, 0), (2, 7), (3, None), (3, 7)])
+    lookup = Link("k", keyed(spark, 2_000_000, "id % 2", "n"), "k")
+    assert bag(check_join_fanout(base, [lookup, lookup], "id")) == bag([(1, 10**12), (3, 2)])
+
+
 @pytest.mark.parametrize(
     ("listed", "absent"), [([1, 1], [2, 2]), ([1, None], []), ([], [1, 2, 2, None])]
 )

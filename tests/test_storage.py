@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from starsmith.plans.warehouse import SILVER, Warehouse
 from starsmith.sources.catalog import point_table_at, publish_view, scan_table
 from starsmith.sources.extracts import ingest_csv, write_csv
 from starsmith.sources.files import Folder
-from starsmith.sources.staging import stage
+from starsmith.sources.staging import checkpoint, scratch_folder, stage
 from starsmith.sources.tables import Split, Table
 from tests.support import bag, frame
 
@@ -106,6 +107,25 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path
     assert all(str(tmp_path) in file for file in stage(session.range(3)).inputFiles())
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "stage")
+
+
+@pytest.mark.parametrize("keep", [stage, checkpoint])
+def test_intermediate_results_outlive_everything_that_executors_hold(spark, keep):
+    unrepeatable = "reflect('java.util.UUID', 'randomUUID') AS token"
+    kept = keep(spark.range(20).selectExpr(unrepeatable).repartition(3))
+    before = bag(kept)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert bag(kept.select("token")) == before
+
+
 def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Folder(spark, str(tmp_path)).create_temporary()
