@@ -102,7 +102,7 @@ class LayerLoad:
 
         The tables of a group are written side by side, so that small ones do not leave the
         cluster idle. The first error stops the run, is recorded and is raised as `LoadFailed`.
-        With `together`, no table shows its new rows until all of them are written.
+        With `together`, no table is published until all of them are written.
         """
         started = time.monotonic()
         steps = {
