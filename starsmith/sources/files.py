@@ -21,6 +21,10 @@ class Folder:
         path = self._path if self._path.isAbsolute() else self._fs.makeQualified(self._path)
         return path.toString()
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether the folder has been created."""
         return self._fs.exists(self._path)
@@ -45,21 +49,29 @@ class Folder:
         entries = self._fs.globStatus(self._child(pattern))
         return entries[-1].getPath().getName() if entries else None
 
-    def read_text(self, name: str) -> str:
-        """The contents of a small UTF-8 file."""
+    def read_bytes(self, name: str) -> bytes:
+        """The contents of a small file."""
         stream = self._fs.open(self._child(name))
         try:
-            return stream.readAllBytes().decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
+    def read_text(self, name: str) -> str:
+        """The contents of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. The name must not be taken."""
         draft, final = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(final.toString())
+
+    def add_text(self, name: str, text: str) -> None:
+        """`add_bytes` for a UTF-8 file."""
+        self.add_bytes(name, text.encode())

@@ -5,6 +5,8 @@ Everything goes below the shared folder that the cluster names in `spark.checkpo
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,22 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each action's shuffle files as soon as the action ends.
+
+    They otherwise stay until some later garbage collection. Meant for a `stage` whose shuffles
+    are much larger than its result.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """A reliable checkpoint. Unlike `stage`, it keeps the partitions and their row order."""
     _shared_folder(df.sparkSession)
