@@ -45,6 +45,10 @@ _WORDWISE_SPLIT = {
     "invert": True,
 }
 
+# Those parts neither split a run of Latin and Cyrillic letters nor combine two of them.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x130), *range(0x400, 0x460)])))
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+
 
 def _steps(part: dict | None, members: str) -> list[dict]:
     return [] if part is None else part.get(members, [part])
@@ -79,12 +83,33 @@ class _TokenizersLibrary:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        self.cut_before = _word_ends(json.loads(content))
+        config = json.loads(content)
+        self.cut_before = _word_ends(config)
         self.restores_space = False
+        has_added_words = any(token["content"].isalpha() for token in config["added_tokens"])
+        self._spelling = self._learn_spelling() if self.cut_before and not has_added_words else None
+
+    def _learn_spelling(self) -> dict[int, str]:
+        """What the library makes of each character of a plain word before its model sees it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def prepared(text: str) -> str:
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return splitter.pre_tokenize_str(normal)[0][0]
+
+        letters = {ord(letter): prepared(letter) for letter in _PLAIN_LETTERS}
+        return letters | {ord(" "): prepared(" a").removesuffix(prepared("a"))}
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [encoding.ids for encoding in encoded]
+        """Plain words go straight to the library's model, which is three times as fast."""
+        spelling, tokenize = self._spelling, self._tokenizer.model.tokenize
+        is_plain = [bool(spelling and _PLAIN_WORD.fullmatch(piece)) for piece in pieces]
+        others = [piece for piece, plain in zip(pieces, is_plain) if not plain]
+        batch = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [
+            [token.id for token in tokenize(text.translate(spelling))] if plain else next(batch).ids
+            for text, plain in zip(pieces, is_plain)
+        ]
 
 
 class _SentencePieceLibrary:

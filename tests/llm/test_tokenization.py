@@ -46,6 +46,12 @@ def test_cutting_changes_no_id(path, texts, batch_bytes):
     assert encoder.count(column).tolist() == [len(ids) for ids in expected]
 
 
+@pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE])
+def test_words_of_any_alphabet(path):
+    text = " ".join(f"{letter}a{letter}{letter}" for letter in map(chr, range(0x21, 0x600)))
+    assert Encoder(path).encode(pa.array([text]))[0].tolist() == library(path)(text)
+
+
 def test_a_full_memory_starts_anew(monkeypatch):
     monkeypatch.setattr(tokenization, "REMEMBERED_PIECES", 10)
     text = prose(0, 500)
