@@ -25,7 +25,7 @@ from starsmith.llm.columns import whole_text
 from starsmith.llm.tokenization import ID_TYPE, broadcast_encoder
 from starsmith.sources.staging import stage
 
-PARTITIONS_PER_MERGE = 64
+PARTITIONS_PER_MERGE = 16
 
 _PIECE_FIELDS = ["doc_id", "start", "length", "doc_tokens", "offset"]
 _SEQUENCES = pa.schema(
