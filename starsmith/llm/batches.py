@@ -1,12 +1,14 @@
 """Working on the texts of an Arrow batch as flat arrays, a bounded number of bytes at a time."""
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 10
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -27,8 +29,19 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive row ranges within `SLICE_BYTES` and `SLICE_ROWS`; a longer text stands alone."""
+    """Consecutive row ranges within `SLICE_BYTES` and `SLICE_ROWS`; a longer text stands alone.
+
+    What earlier batches have freed is first returned to the system. Workers outlive their tasks,
+    and their allocators would otherwise keep the peak of every operator that has run in them.
+    """
+    _release_memory()
     _, offsets = text_bytes(texts)
     start = 0
     while start < len(texts):

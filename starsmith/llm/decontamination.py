@@ -28,7 +28,10 @@ SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _UNKNOWN = -1
 _SPAN_FIELDS = ["first_word", "end_word", "first_byte", "end_byte"]
 _SPANS = f"array<struct<{', '.join(f'{field}: int' for field in _SPAN_FIELDS)}>>"
-_FINDINGS = f"struct<n_words: long, longest_match: long, item_ids: array<string>, spans: {_SPANS}>"
+_FINDINGS = (
+    f"struct<n_words: long, longest_match: long, item_ids: array<string>, spans: {_SPANS}, "
+    "rest_matches: boolean>"
+)
 
 
 @dataclass(frozen=True)
@@ -76,13 +79,19 @@ class _Matcher:
         stream[np.cumsum(lengths[useful] + 1) - 1] = _UNKNOWN
         return stream.tolist(), places
 
-    def find(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    def _rest_matches(self, symbols: np.ndarray, spans: list[dict]) -> bool:
+        """Whether a text's words form a new match once its spans are cut out."""
+        firsts, ends = np.array([(span["first_word"], span["end_word"]) for span in spans]).T
+        return any(self._automaton.matches(np.delete(symbols, ranges(firsts, ends - firsts))))
+
+    def find(self, texts: pa.Array, earlier: pa.Array, check_rest: bool) -> pa.Array:
         """Each text's findings: the earlier ones, joined with those for these items."""
         words = split_words(texts, SEPARATORS)
         sizes = np.diff(words.offsets)
         owner = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
         known = pc.index_in(words.distinct, self._words.distinct).fill_null(_UNKNOWN).to_numpy()
-        stream, places = self._stream(known[words.codes], owner)
+        symbols = known[words.codes]
+        stream, places = self._stream(symbols, owner)
 
         findings = [
             {**found, "n_words": size} for found, size in zip(earlier.to_pylist(), sizes.tolist())
@@ -108,6 +117,10 @@ class _Matcher:
             ]
             items = {item for window in windows[text] for item in self._automaton.holders[window]}
             found["item_ids"] = sorted({*found["item_ids"], *(self._item_ids[i] for i in items)})
+
+        for found, first, end in zip(findings, words.offsets, words.offsets[1:]):
+            if check_rest and found["spans"]:
+                found["rest_matches"] |= self._rest_matches(symbols[first:end], found["spans"])
         return pa.array(findings, earlier.type)
 
 
@@ -128,7 +141,7 @@ class Benchmark:
     Items without words are ignored. Ids are compared as strings, a null id as the empty one, and
     rows that share an id count as one item. An automaton needs about 100 bytes of memory per byte
     of text, so a benchmark above `shard_bytes` is split by hash into shards of about that size.
-    Each further shard costs one more pass over the corpus and changes no result.
+    Further shards cost further passes over the corpus and change no result.
     """
 
     def __init__(self, items: DataFrame, limits: Limits = Limits(), shard_bytes: int = 4 << 20):
@@ -145,19 +158,24 @@ class Benchmark:
             members = items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard)
             yield items.sparkSession.sparkContext.broadcast(_Matcher(members.toArrow(), limits))
 
-    def with_findings(self, docs: DataFrame, name: str, text: Column) -> DataFrame:
-        """Add a struct column with what all shards find in `text`."""
-        nothing = F.struct(F.lit(0), F.lit(0), F.array(), F.array()).cast(_FINDINGS)
-        docs = docs.withColumn(name, nothing)
-        for number, shard in enumerate(self._shards):
-            found = map_texts(docs.sparkSession, _finder(shard), _FINDINGS, text, name)
+    def with_findings(self, docs: DataFrame, name: str, check_rest: bool = False) -> DataFrame:
+        """Add a struct column with what all shards find in `text`.
+
+        Its rest_matches is only set with `check_rest`. That needs the final spans, so all shards
+        but the last are then asked a second time.
+        """
+        nothing = F.struct(F.lit(0), F.lit(0), F.array(), F.array(), F.lit(False)).cast(_FINDINGS)
+        docs, last = docs.withColumn(name, nothing), len(self._shards) - 1
+        for number, shard in enumerate(self._shards + self._shards[: last if check_rest else 0]):
+            find = _finder(shard, check_rest and number >= last)
+            found = map_texts(docs.sparkSession, find, _FINDINGS, "text", name)
             # Stored in between, so that no executor holds two automata at a time.
             docs = (stage(docs) if number else docs).withColumn(name, found)
         return docs
 
 
-def _finder(shard: Broadcast[_Matcher]) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    return lambda texts, earlier: shard.value.find(texts, earlier)
+def _finder(shard: Broadcast[_Matcher], check_rest: bool) -> Callable[..., pa.Array]:
+    return lambda texts, earlier: shard.value.find(texts, earlier, check_rest)
 
 
 def _hit_words(spans: Column) -> Column:
@@ -190,7 +208,7 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
         "n_hit": _hit_words(found["spans"]),
         **{field: found[field] for field in ["longest_match", "item_ids", "spans"]},
     }
-    return benchmark.with_findings(docs, name, F.col("text")).withColumns(columns).drop(name)
+    return benchmark.with_findings(docs, name).withColumns(columns).drop(name)
 
 
 def decontaminate(docs: DataFrame, benchmark: Benchmark, max_hit_share: float = 0.5) -> DataFrame:
@@ -199,16 +217,12 @@ def decontaminate(docs: DataFrame, benchmark: Benchmark, max_hit_share: float =
     A row goes altogether if more than `max_hit_share` of its words are hit, or if what is left
     of it matches the benchmark again. Rows without a hit, null texts among them, stay as they are.
     """
-    first, cleaned, second = unused_name(), unused_name(), unused_name()
-    spans = F.col(first)["spans"]
-    cut = (
-        benchmark.with_findings(docs, first, F.col("text"))
-        .where(_hit_words(spans) <= max_hit_share * F.col(first)["n_words"])
-        .withColumn(cleaned, F.when(F.size(spans) > 0, _without_spans(F.col("text"), spans)))
-    )
+    name = unused_name()
+    found, spans, text = F.col(name), F.col(name)["spans"], F.col("text")
+    cleaned = F.when(F.size(spans) > 0, _without_spans(text, spans)).otherwise(text)
     return (
-        benchmark.with_findings(cut, second, F.col(cleaned))
-        .where(F.size(F.col(second)["spans"]) == 0)
-        .withColumn("text", F.coalesce(cleaned, "text"))
-        .drop(first, cleaned, second)
+        benchmark.with_findings(docs, name, check_rest=True)
+        .where((_hit_words(spans) <= max_hit_share * found["n_words"]) & ~found["rest_matches"])
+        .withColumn("text", cleaned)
+        .drop(name)
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starsmith.llm.batches import run_offsets, slices
 from starsmith.llm.columns import unused_name, whole_text, with_fields
-from starsmith.llm.workers import map_texts, ship_package
+from starsmith.llm.workers import map_texts, prepare_workers
 
 UNDETERMINED = "und"
 
@@ -137,7 +137,7 @@ def fit_language_model(
             if vector.any():
                 yield pa.record_batch({"lang": [language], "vector": [vector]})
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     prototypes = (
         docs.where(F.isnotnull("lang"))
         .select(F.col("lang").cast("string"), whole_text("text").alias("text"))

@@ -36,7 +36,7 @@ from starsmith.llm.batches import offsets_of, run_offsets, slices
 from starsmith.llm.columns import whole_text
 from starsmith.llm.dictionaries import train_dictionary
 from starsmith.llm.tokenization import ID_TYPE, Encoder, broadcast_encoder
-from starsmith.llm.workers import map_texts, ship_package
+from starsmith.llm.workers import map_texts, prepare_workers
 from starsmith.operators.frames import small_frame
 from starsmith.operators.ordering import sort_rows
 from starsmith.sources.files import Folder
@@ -197,7 +197,7 @@ class TokenStore:
                     ids = _read_frames(shard, places[rows], sizes[rows], codec)
                     yield batch[rows].append_column("ids", ids)
 
-        ship_package(self._spark)
+        prepare_workers(self._spark)
         # Index rows are tiny, so they are dealt by the amount of ids behind them.
         block = F.floor(F.col("start") / (4 * _IDS_PER_READ))
         tasks = self.manifest["n_tokens"] // (16 * _IDS_PER_READ) + 1

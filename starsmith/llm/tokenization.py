@@ -23,9 +23,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from starsmith.llm.batches import binary_array, offsets_of, ranges, text_bytes
-from starsmith.llm.workers import ship_package
+from starsmith.llm.workers import prepare_workers
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 REMEMBERED_PIECES = 600_000
 REMEMBERED_IDS = 4_000_000
 
@@ -262,5 +262,5 @@ def broadcast_encoder(
     spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES
 ) -> Broadcast[Encoder]:
     """Send a local tokenizer file to the executors. Each worker keeps its encoder across tasks."""
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(Encoder(path, batch_bytes))

@@ -17,11 +17,22 @@ from starsmith.llm.columns import whole_text
 from starsmith.sources.files import Folder
 from starsmith.sources.staging import scratch_folder
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parent.parent
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and limit the bytes of an Arrow batch unless the session has a limit.
+
+    With Spark's default, batches of documents take much of a small executor's spare memory.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on all executors, present and future, once per application.
 
     A library that was itself imported from an archive has come through `--py-files` already.
@@ -49,7 +60,7 @@ def map_texts(
 
     The function sees no null text, and at most a few megabytes or one text at a time.
     """
-    ship_package(spark)
+    prepare_workers(spark)
 
     def by_slices(*columns: pa.Array) -> pa.Array:
         parts = (function(*(column[rows] for column in columns)) for rows in slices(columns[0]))
