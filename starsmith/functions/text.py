@@ -18,8 +18,8 @@ UNKNOWN = "n/a"
 Side = Literal["leading", "trailing", "both"]
 
 
-def _ascii_upper(col: Column) -> Column:
-    return F.translate(col, ascii_lowercase, ascii_uppercase)
+def _ascii_upper(text: Column | str) -> Column:
+    return F.translate(F.lit(text), ascii_lowercase, ascii_uppercase)
 
 
 def fold(col: ColumnOrName) -> Column:
@@ -36,8 +36,8 @@ def decode_codes(
     col: ColumnOrName, mapping: Mapping[str, str], default: str | Column = UNKNOWN
 ) -> Column:
     """Spell out a code, ignoring case and outer spaces. Null and unknown codes give `default`."""
-    entries = (F.lit(text) for code, label in mapping.items() for text in (code.upper(), label))
-    labels = F.create_map(*entries)
+    folded = {code.strip(" ").encode().upper().decode(): label for code, label in mapping.items()}
+    labels = F.create_map(*(F.lit(text) for entry in folded.items() for text in entry))
     return F.coalesce(F.try_element_at(labels, fold(col)), F.lit(default))
 
 
@@ -63,7 +63,7 @@ def standardize_values(
 def strip_prefix(col: ColumnOrName, prefix: str) -> Column:
     """Remove one leading `prefix`, in any case."""
     col = as_column(col)
-    has_prefix = _ascii_upper(F.substring(col, 1, len(prefix))) == prefix.upper()
+    has_prefix = _ascii_upper(F.substring(col, 1, len(prefix))) == _ascii_upper(prefix)
     return F.when(has_prefix, F.substr(col, F.lit(len(prefix) + 1))).otherwise(col)
 
 

@@ -50,7 +50,8 @@ def check_unique_order_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def check_unique_customer_numbers(spark: SparkSession, source: str) -> DataFrame:
     """The customer numbers that several ids share. All of those ids get the same ERP data."""
-    return checks.check_unique(Layers(spark, source).silver(CUSTOMERS), ["cst_key"])
+    numbered = Layers(spark, source).silver(CUSTOMERS).where(F.isnotnull("cst_key"))
+    return checks.check_unique(numbered, ["cst_key"])
 
 
 def repeated_lookup_keys(spark: SparkSession, source: str) -> DataFrame:
