@@ -1,6 +1,6 @@
 """Daily demand per category: last year's level, times a yearly season, times a weekday pattern.
 
-The season is the first harmonics of the category's last whole years. Over whole years, sines and
+The season is the first harmonics of all whole years of a category. Over whole years, sines and
 cosines are orthogonal, so their least-squares weights are plain sums and every category is fitted
 in the same aggregation. The weekday pattern is shared by all categories.
 """
@@ -21,7 +21,7 @@ from starsmith.plans.warehouse import Warehouse
 from starsmith.sources.staging import measured, stage
 
 YEAR_DAYS = 365
-SEASON_YEARS = 3
+SPARSE_YEAR_SHARE = 0.05
 HARMONICS = 2
 WEEKDAY_PRIOR_LINES = 20
 
@@ -45,6 +45,20 @@ def _weekday_factor(history: DataFrame) -> Column:
     return F.lit([7 * count / sum(lines) for count in lines])[F.weekday("day")]
 
 
+def _history_days(history: DataFrame, age: Column) -> int:
+    """How far real sales go back, rounded up to whole years.
+
+    Mistyped years must not pass for the beginning of the history. They are told by being both
+    sparse, next to the busiest year, and cut off from the well-filled years by an empty one.
+    """
+    lines = dict(history.groupBy(F.ceil(age / YEAR_DAYS)).sum("lines").collect())
+    enough = SPARSE_YEAR_SHARE * max(lines.values(), default=0)
+    years = max((year for year, count in lines.items() if count >= enough), default=0)
+    while years + 1 in lines:
+        years += 1
+    return years * YEAR_DAYS
+
+
 def forecast_demand(history: DataFrame, start: date, days: int) -> DataFrame:
     """Forecast `days` days from `start` for each category of an earlier `daily_demand`.
 
@@ -52,8 +66,7 @@ def forecast_demand(history: DataFrame, start: date, days: int) -> DataFrame:
     with less than a year of history gets its mean so far and no season.
     """
     age, lines, span = F.datediff(F.lit(start), "day"), F.col("lines"), F.col("span")
-    # Mistyped years lie far back and must not pass for the beginning of a category's history.
-    plausible_age = F.when(age < (SEASON_YEARS + 1) * YEAR_DAYS, age)
+    plausible_age = F.when(age <= _history_days(history, age), age)
     spans = history.withColumn("span", F.max(plausible_age).over(Window.partitionBy("category")))
 
     level_days = F.least(span, F.lit(YEAR_DAYS))

@@ -5,6 +5,10 @@ a pair is evidence according to how much likelier its outcome is for one person
 two strangers look like is measured on random pairs and on how common each value is, so sharing a
 frequent name or a placeholder birth date counts for little. How often one person's records agree,
 and how many duplicates there are, is learned without labels by expectation-maximisation.
+
+Customers with the same values share one profile. Every two profiles that agree on one of several
+sets of fields, a block, are compared. Large blocks are cut into tiles, and compared pairs are
+counted or filtered where they arise, never shuffled.
 """
 
 import math
@@ -18,102 +22,149 @@ from pyspark.sql import functions as F
 from starsmith.functions.columns import any_null
 from starsmith.functions.text import UNKNOWN, fold
 from starsmith.models.records import StoredParameters
-from starsmith.operators.components import link_to_smallest
 from starsmith.operators.joins import balanced_join
-from starsmith.operators.profiling import distinct_values
+from starsmith.operators.profiling import as_cells, group_counts
 from starsmith.plans.gold import DIM_CUSTOMERS
 from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.warehouse import MODELS, Warehouse
-from starsmith.session import run_together
+from starsmith.session import shuffle_partitions
 from starsmith.sources.staging import stage
 
 NAMES = ["first_name", "last_name"]
 FIELDS = [*NAMES, "birthdate", "country", "gender"]
 OUTCOMES = ["unknown", "different", "similar", "equal"]
 MAX_TYPOS = 2
-RANDOM_PAIRS = 100_000
+TILE_PROFILES = 500
 EM_STEPS = 100
+# Up to this many members of a block may be one person; more show that its values go together.
+OWN_REGISTRATIONS = 4
 
 _UNKNOWN, _DIFFERENT, _SIMILAR, _EQUAL = range(len(OUTCOMES))
 
 
-def person_profiles(layers: Layers) -> DataFrame:
-    """One row per customer_id with the folded fields, null where a value is blank or unknown."""
-
-    def known(field: str) -> Column:
-        value = fold(F.col(field).cast("string"))
-        return F.when(~value.isin("", UNKNOWN.upper()), value)
+def person_profiles(customers: DataFrame, people: int) -> DataFrame:
+    """One row per customer_id, with a hash of all its values as `profile`.
 
-    rows = layers.dimension(DIM_CUSTOMERS, ["customer_id", *FIELDS])
-    return rows.groupBy("customer_id").agg(*(F.max(known(field)).alias(field) for field in FIELDS))
+    Each field is an array of all the customer's distinct known values, folded, and each with its
+    rarity: minus the log of the share of people who have it.
+    """
+    folded = customers.withColumns({field: fold(F.col(field).cast("string")) for field in FIELDS})
+    cells = as_cells(folded, FIELDS, keep=["customer_id"])
+    known = stage(cells.where(~F.col("value").isin("", UNKNOWN.upper())).distinct())
+    cell = ["column_name", "value"]
+    rated = F.struct(F.round(F.log(people / F.col("row_count")), 9).alias("rarity"), "value")
+    values = (F.collect_list(F.when(F.col("column_name") == field, rated)) for field in FIELDS)
+    return (
+        balanced_join(known, stage(group_counts(known, cell)), cell)
+        .groupBy("customer_id")
+        .agg(*(F.sort_array(listed).alias(field) for listed, field in zip(values, FIELDS)))
+        .withColumn("profile", F.unhex(F.md5(F.to_json(F.struct(*FIELDS)))))
+    )
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pair each customer with the earliest one that agrees on one of several sets of fields.
+def _blocks(profiles: DataFrame, people: int) -> DataFrame:
+    """Each profile's `blocks`: their key, their number of chunks and their `excess`.
 
-    A later registration is thus compared with the original, and a block of any size yields one
-    pair per member. The narrow blocks find the original where a stranger leads a wide one.
+    The excess is the log of how much more common a block's values are together than their separate
+    rarities suggest, as with a placeholder name that always has a placeholder birth date.
     """
+    combinations = profiles
+    for field in [*NAMES, "birthdate", "country"]:
+        combinations = combinations.withColumn(field, F.explode_outer(field))
     first, last, birth, country = map(F.col, [*NAMES, "birthdate", "country"])
-    blocks = [
-        (first, birth),
-        (last, birth),
-        (first, birth, country),
-        (first, last),
-        (first, last, birth),
-        (first, F.soundex(last), country),
-        (F.soundex(first), last, country),
+    kinds = [
+        ([first, birth], []),
+        ([last, birth], []),
+        ([first, last], []),
+        ([first, country], [last]),
+        ([last, country], [first]),
     ]
-    keys = (F.when(~any_null(cols), F.xxhash64(F.lit(at), *cols)) for at, cols in enumerate(blocks))
-    members = profiles.select("customer_id", F.explode(F.array(*keys)).alias("block")).dropna()
-    links = link_to_smallest(members, ["block"], "customer_id")
-    return links.selectExpr("parent AS customer_id_a", "node AS customer_id_b")
+
+    def block(kind: int, equal: list[Column], sounding_alike: list[Column]) -> Column:
+        parts = [col["value"] for col in equal] + [F.soundex(c["value"]) for c in sounding_alike]
+        key = F.when(~any_null(parts), F.xxhash64(F.lit(kind), *parts))
+        return F.struct(key.alias("key"), sum(col["rarity"] for col in equal).alias("rarity"))
+
+    keys = F.inline(F.array(*(block(kind, *fields) for kind, fields in enumerate(kinds))))
+    members = stage(combinations.select("profile", "customers", keys).dropna().distinct())
+    size = F.sum("customers")
+    strangers = F.when(size > OWN_REGISTRATIONS, size - OWN_REGISTRATIONS)
+    blocks = members.groupBy("key").agg(
+        F.ceil(F.count("*") / TILE_PROFILES).cast("int").alias("chunks"),
+        F.greatest(F.log(strangers / people) + F.max("rarity"), F.lit(0.0)).alias("excess"),
+        size.alias("size"),
+    )
+    return (
+        balanced_join(members, stage(blocks.where("size > 1")), ["key"])
+        .groupBy("profile")
+        .agg(F.collect_set(F.struct("key", "chunks", "excess")).alias("blocks"))
+    )
 
 
-def _random_pairs(profiles: DataFrame, people: int) -> DataFrame:
-    """Up to about RANDOM_PAIRS pairs of strangers: ids that happen to hash to the same bucket."""
-    buckets = max(people // 2, people**2 // (2 * RANDOM_PAIRS), 1)
-    pairs = profiles.groupBy(F.pmod(F.xxhash64("customer_id"), buckets)).agg(
-        F.min("customer_id").alias("customer_id_a"), F.max("customer_id").alias("customer_id_b")
+def candidate_pairs(customers: DataFrame, people: int) -> DataFrame:
+    """Each pair of profiles that share a block, once, as the structs `a` and `b`.
+
+    A profile of several customers is also paired with itself. `pairs` is the number of pairs of
+    customers behind a row, and `rarity` is minus the log of the chance that a stranger has the
+    values that the two share.
+    """
+    profiles = stage(group_counts(customers, ["profile", *FIELDS], name="customers"))
+    blocked = stage(profiles.join(_blocks(profiles, people), "profile"))
+    members = blocked.select(F.struct(*blocked.columns).alias("member"), F.inline("blocks"))
+    tile, tasks = ["key", "chunk_a", "chunk_b"], shuffle_partitions(customers.sparkSession)
+
+    def side(own: str, other: str) -> DataFrame:
+        return members.select(
+            "key",
+            F.col("member").alias(own),
+            F.pmod(F.hash("member.profile"), "chunks").alias(f"chunk_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias(f"chunk_{other}"),
+        ).repartition(tasks, *tile)
+
+    a, b = F.col("a"), F.col("b")
+    common = F.array_intersect(a["blocks"], b["blocks"])
+    shared = (F.array_max(F.array_intersect(a[field], b[field])["rarity"]) for field in FIELDS)
+    partners = F.when(a["profile"] == b["profile"], (a["customers"] - 1) / 2)
+    return (
+        side("a", "b")
+        .join(side("b", "a"), tile)
+        .where((a["profile"] <= b["profile"]) & (F.col("key") == F.array_min(common["key"])))
+        .select(
+            "a",
+            "b",
+            (a["customers"] * partners.otherwise(b["customers"])).alias("pairs"),
+            (sum(map(F.zeroifnull, shared)) - F.array_max(common["excess"])).alias("rarity"),
+        )
+        .where(F.col("pairs") > 0)
+    )
+
+
+def _random_pairs(customers: DataFrame, people: int) -> DataFrame:
+    """Pairs of strangers, about one per three people: ids that happen to hash to one bucket."""
+    person = F.struct("customer_id", *FIELDS)
+    pairs = customers.groupBy(F.pmod(F.xxhash64("customer_id"), max(people // 2, 1))).agg(
+        F.min(person).alias("a"), F.max(person).alias("b"), F.lit(1.0).alias("pairs")
     )
-    return pairs.where("customer_id_a < customer_id_b").select("customer_id_a", "customer_id_b")
+    return pairs.where("a.customer_id < b.customer_id")
 
 
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add both profiles, suffixed _a and _b, and `outcomes`, one index into OUTCOMES per field."""
-    joined = pairs
-    for side in "ab":
-        suffixed = profiles.toDF(*(f"{col}_{side}" for col in profiles.columns))
-        joined = balanced_join(joined, suffixed, [f"customer_id_{side}"], left_keys=pairs)
+def _compare(pairs: DataFrame) -> DataFrame:
+    """Add `outcomes`, one index into OUTCOMES per field. Any common value makes a field equal."""
 
     def outcome(field: str) -> Column:
-        a, b = F.col(f"{field}_a"), F.col(f"{field}_b")
-        decided = F.when(any_null([a, b]), _UNKNOWN).when(a == b, _EQUAL)
-        if field in NAMES:
-            typos = F.levenshtein(a, b, MAX_TYPOS)
-            decided = decided.when((typos > 0) & (typos * 3 <= F.length(a)), _SIMILAR)
+        a, b = (F.col(side)[field]["value"] for side in "ab")
+        is_unknown = (F.size(a) == 0) | (F.size(b) == 0)
+        decided = F.when(is_unknown, _UNKNOWN).when(F.arrays_overlap(a, b), _EQUAL)
+        if field in NAMES:  # of which a customer has only one
+            typos = F.levenshtein(F.get(a, 0), F.get(b, 0), MAX_TYPOS)
+            decided = decided.when((typos > 0) & (typos * 3 <= _longer(a, b)), _SIMILAR)
         return decided.otherwise(_DIFFERENT)
 
-    return joined.withColumn("outcomes", F.array(*map(outcome, FIELDS)))
+    return pairs.withColumn("outcomes", F.array(*map(outcome, FIELDS)))
 
 
-def _with_rarity(compared: DataFrame, frequencies: DataFrame, people: int) -> DataFrame:
-    """Add `rarity`: minus the log of the chance that a stranger has the values a pair shares."""
-    shared = (
-        F.struct(
-            F.lit(field).alias("column_name"),
-            F.when(F.col("outcomes")[at] == _EQUAL, F.col(f"{field}_a")).alias("value"),
-        )
-        for at, field in enumerate(FIELDS)
-    )
-    pair = ["customer_id_a", "customer_id_b"]
-    cells = compared.select(*pair, F.inline(F.array(*shared))).dropna()
-    rarities = (
-        balanced_join(cells, frequencies, ["column_name", "value"])
-        .groupBy(*pair)
-        .agg(F.round(F.sum(F.log(people / F.col("row_count"))), 9).alias("rarity"))
-    )
-    return compared.join(rarities, pair)
+def _longer(a: Column, b: Column) -> Column:
+    return F.greatest(F.length(F.get(a, 0)), F.length(F.get(b, 0)))
 
 
 def _shares(outcomes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -126,7 +177,7 @@ def _shares(outcomes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 
 def _patterns(compared: DataFrame, rarity: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct outcomes and rarities with their numbers of pairs; a few thousand at most."""
-    rows = compared.groupBy("outcomes", rarity).count().collect()
+    rows = compared.groupBy("outcomes", rarity).sum("pairs").collect()
     table = np.array(sorted([*row[0], row[1], row[2]] for row in rows)).reshape(-1, len(FIELDS) + 2)
     return table[:, :-2].astype(int), table[:, -2], table[:, -1]
 
@@ -176,23 +227,29 @@ def learn_customer_matches(
     One row per pair, the earlier id first, with both folded names, the outcome of comparing each
     field (`<field>_match`) and the learned match_probability, for a person to confirm or reject.
     """
-    profiles = stage(person_profiles(Layers(spark, source, load_time)))
-    people, frequencies, compared = run_together(
-        spark,
-        profiles.count,
-        lambda: stage(distinct_values(profiles, FIELDS).where(F.col("row_count") > 1)),
-        lambda: stage(_compare(stage(candidate_pairs(profiles)), profiles)),
-    )
-    candidates = stage(_with_rarity(compared, frequencies, people))
-    model = MatchModel.fit(candidates, _compare(_random_pairs(profiles, people), profiles), people)
+    layers = Layers(spark, source, load_time)
+    rows = stage(layers.dimension(DIM_CUSTOMERS, ["customer_id", *FIELDS]))
+    people = rows.select("customer_id").distinct().count()
+    customers = stage(person_profiles(rows, people))
+    candidates = _compare(candidate_pairs(customers, people))
+    model = MatchModel.fit(candidates, _compare(_random_pairs(customers, people)), people)
     model.save(Warehouse(spark, target).table(MODELS, "customer_matches"))
 
-    matches = candidates.select(
-        *(f"{col}_{side}" for col in ["customer_id", *NAMES] for side in "ab"),
+    probability = model.probability().alias("match_probability")
+    other = F.col("b.profile").alias("other")
+    scored = candidates.select("a.profile", other, "outcomes", probability)
+    matches = stage(scored.where(F.col("match_probability") >= min_probability))
+    names = (F.get(F.col(name)["value"], 0).alias(name) for name in NAMES)
+    named = customers.select("profile", F.struct("customer_id", *names))
+    for key, person in [("profile", "one"), ("other", "another")]:
+        matches = balanced_join(matches, named.toDF(key, person), [key])
+
+    sides = {"a": F.least("one", "another"), "b": F.greatest("one", "another")}
+    return matches.where("profile != other OR one < another").select(
+        *(sides[at][col].alias(f"{col}_{at}") for col in ["customer_id", *NAMES] for at in sides),
         *(
             F.lit(OUTCOMES)[F.col("outcomes")[at]].alias(f"{field}_match")
             for at, field in enumerate(FIELDS)
         ),
-        model.probability().alias("match_probability"),
+        "match_probability",
     )
-    return matches.where(F.col("match_probability") >= min_probability)
