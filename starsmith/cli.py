@@ -29,13 +29,20 @@ def _add_job(commands, name: str, job: Job) -> None:
     command = commands.add_parser(name, help=summary, description=description)
     command.set_defaults(job=job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        if parameter.default is parameter.empty:
+        is_required = parameter.default is parameter.empty
+        if parameter.name == "load_time":
+            now = None if parameter.default is None else datetime.now()
+            command.add_argument(
+                "--load-time", type=datetime.fromisoformat, default=now, help="default: the clock"
+            )
+        elif is_required and parameter.name in _FOLDER_HELP:
             command.add_argument(parameter.name, help=_FOLDER_HELP[parameter.name])
         else:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=_PARSERS.get(parameter.annotation, str),
-                default=parameter.default,
+                required=is_required,
+                default=None if is_required else parameter.default,
                 help=_FOLDER_HELP.get(parameter.name, "default: %(default)s"),
             )
     command.add_argument("--output", help="write the whole result to this new Parquet folder")

@@ -51,6 +51,53 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return group_counts(as_cells(df, cols), ["column_name", "value"])
 
 
+def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table_name and column_name, from one scan of each table that shuffles no rows.
+
+    Its columns are position, data_type, row_count, null_count and, for text, text_length.
+    """
+
+    def length(col: str, kind: str) -> str:
+        return f"coalesce(sum(length(`{col}`)), 0)" if kind == "string" else "bigint(NULL)"
+
+    def totals(name: str, df: DataFrame) -> DataFrame:
+        columns = (
+            f"""struct(
+                '{name}' AS table_name, '{col}' AS column_name, {position} AS position,
+                '{kind}' AS data_type, count(*) AS row_count,
+                count(*) - count(`{col}`) AS null_count, {length(col, kind)} AS text_length
+            )"""
+            for position, (col, kind) in enumerate(df.dtypes, start=1)
+        )
+        return df.selectExpr(f"array({', '.join(columns)}) AS totals").select(F.inline("totals"))
+
+    return union_all(totals(name, df) for name, df in tables.items())
+
+
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each column's row_count, null_count, distinct_count and text_length.
+
+    Only the distinct counts need a shuffle, of a column's number and a value as text.
+    """
+    names = list(tables)
+
+    def cells(table_no: int, df: DataFrame) -> DataFrame:
+        values = ", ".join(f"string(`{col}`)" for col in df.columns)
+        numbered = df.selectExpr(f"posexplode(array({values}))").where("col IS NOT NULL")
+        return numbered.selectExpr(f"pos * {len(names)} + {table_no} AS _no", "col")
+
+    distinct = union_all(cells(no, df) for no, df in enumerate(tables.values())).distinct()
+    counts = group_counts(distinct, ["_no"], name="distinct_count").select(
+        F.lit(names)[F.col("_no") % len(names)].alias("table_name"),
+        (F.floor(F.col("_no") / len(names)) + 1).alias("position"),
+        "distinct_count",
+    )
+    joined = column_totals(tables).join(counts, ["table_name", "position"], "left")
+    return joined.fillna({"distinct_count": 0}).select(
+        "table_name", "column_name", "row_count", "null_count", "distinct_count", "text_length"
+    )
+
+
 def _typed_cells(df: DataFrame, first_no: int) -> DataFrame:
     """Like `as_cells` for any types: columns are numbered, and a value goes in `as_<its type>`."""
     cases = defaultdict(str)

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -62,9 +62,12 @@ class _Step:
             "status": self.status,
             "row_count": None if self.batch is None else self.batch.row_count,
             "seconds": self.seconds,
-            "error": None if self.error is None else f"{type(self.error).__name__}: {self.error}",
+            "error": self.message(),
         }
 
+    def message(self) -> str | None:
+        return None if self.error is None else f"{type(self.error).__name__}: {self.error}"
+
 
 class LayerLoad:
     """One full refresh of a layer, which may take several runs to finish.
@@ -80,9 +83,9 @@ class LayerLoad:
         self.load_time = load_time
 
     @classmethod
-    def begin(cls, warehouse: Warehouse, layer: str, load_time: datetime) -> "LayerLoad":
-        """Announce a new load."""
-        audit = audit_table(warehouse)
+    def begin(cls, warehouse: Warehouse, layer: str, load_time: datetime | None) -> "LayerLoad":
+        """Announce a new load. Without a load time, it takes that of the warehouse's clock."""
+        audit, load_time = audit_table(warehouse), load_time or warehouse.now()
         load_no = audit.marks().get(layer, {}).get("load_no", 0) + 1
         audit.set_marks({layer: {"load_no": load_no, "load_time": load_time.isoformat()}})
         return cls(warehouse, layer, load_no, load_time)
@@ -102,7 +105,7 @@ class LayerLoad:
 
         The tables of a group are written side by side, so that small ones do not leave the
         cluster idle. The first error stops the run, is recorded and is raised as `LoadFailed`.
-        With `together`, no table is published until all of them are written.
+        With `together`, the tables are published in one commit once all of them are written.
         """
         started = time.monotonic()
         steps = {
@@ -115,9 +118,8 @@ class LayerLoad:
                     if step.error is not None:
                         raise LoadFailed(self.layer, step.name) from step.error
                     if not together:
-                        self._publish(step)
-            for step in steps.values():
-                self._publish(step)
+                        self._publish([step])
+            self._publish(steps.values())
         finally:
             audit = self._record(list(steps.values()), time.monotonic() - started)
         return audit
@@ -134,9 +136,18 @@ class LayerLoad:
         step.seconds = time.monotonic() - started
         return step
 
-    def _publish(self, step: _Step) -> None:
-        if step.status == WITHHELD:
-            step.table.publish(step.batch, {"load_no": self.load_no})
+    def _publish(self, steps: Iterable[_Step]) -> None:
+        written = [step for step in steps if step.status == WITHHELD]
+        if not written:
+            return
+        try:
+            batches = {step.table: step.batch for step in written}
+            Table.publish_together(batches, {"load_no": self.load_no})
+        except Exception as error:
+            for step in written:
+                step.error, step.status = error, FAILED
+            raise LoadFailed(self.layer, written[0].name) from error
+        for step in written:
             step.status = LOADED
             log.info("%s: %d rows in %.1f s", step.table.path, step.batch.row_count, step.seconds)
 
@@ -148,6 +159,7 @@ class LayerLoad:
             "status": LOADED if finished else FAILED,
             "row_count": sum(step.batch.row_count for step in steps if step.status == LOADED),
             "seconds": seconds,
+            "error": next(filter(None, map(_Step.message, steps)), None),
         }
         entries = [
             {"run_no": run_no, "layer": self.layer, "load_time": self.load_time, **entry}

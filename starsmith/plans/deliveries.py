@@ -1,7 +1,7 @@
 """Loading the CSV files that arrive between full extracts, delivered as a table of lines.
 
-Rows keep the file and line that they came from. A table takes each file only once, so all jobs
-here but `append_silver_sales` can be rerun on the same delivery.
+Rows keep the file and line that they came from. A table takes each line only once, so all jobs
+here but `append_silver_sales` can be rerun, and a file may come in parts or again with repairs.
 """
 
 import logging
@@ -17,8 +17,7 @@ from starsmith.operators.frames import union_all, union_labelled
 from starsmith.operators.joins import balanced_join
 from starsmith.operators.profiling import group_counts
 from starsmith.operators.versions import latest_per_key
-from starsmith.plans.layers import Layers
-from starsmith.plans.loads import stamped_silver, stored_bronze, stored_silver
+from starsmith.plans.loads import source_layers, stamped_silver, stored_bronze, stored_silver
 from starsmith.plans.silver import split_product_key
 from starsmith.plans.warehouse import BRONZE, CONTROL, REJECTS, Warehouse
 from starsmith.session import run_together
@@ -39,14 +38,15 @@ def line_quarantine(warehouse: Warehouse) -> Table:
     return warehouse.table(REJECTS, EXTRACT_LINES)
 
 
-def _append_new_files(table: Table, rows: DataFrame) -> None:
-    """Append the rows of those files of which the table has no row yet.
+def _append_new_lines(table: Table, rows: DataFrame) -> None:
+    """Append the rows whose file and line the table does not have yet.
 
     Asking the table itself, rather than a separate list, stays right after a crash at any point.
     """
     if table.exists() and "file_name" in (stored := table.read()).columns:
         file_key = [col for col in FILE_KEY if col in rows.columns]
-        rows = balanced_join(rows, stored, file_key, "left_anti")
+        same_files = balanced_join(stored.select(*file_key, "line_no"), rows, file_key, "left_semi")
+        rows = balanced_join(rows, same_files, [*file_key, "line_no"], "left_anti")
     table.append_rows(rows)
 
 
@@ -54,7 +54,7 @@ def _bronze_appends(
     warehouse: Warehouse, parsed: ParsedLines, names: Iterable[str]
 ) -> list[Callable[[], None]]:
     return [
-        partial(_append_new_files, warehouse.table(BRONZE, name), parsed.accepted(name))
+        partial(_append_new_lines, warehouse.table(BRONZE, name), parsed.accepted(name))
         for name in names
     ]
 
@@ -70,7 +70,7 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, only: str | None = None
     parsed = ParsedLines(lines, schemas)
     run_together(
         warehouse.spark,
-        partial(_append_new_files, line_quarantine(warehouse), parsed.rejected()),
+        partial(_append_new_lines, line_quarantine(warehouse), parsed.rejected()),
         *_bronze_appends(warehouse, parsed, schemas),
     )
 
@@ -166,16 +166,20 @@ def append_silver_sales(
     source: str,
     target: str | None = None,
     *,
-    load_time: datetime = DEFAULT_DELIVERY_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Cleanse delivered sales lines and add them to silver without touching the stored rows.
 
     Nothing is matched or deduplicated, so running it twice adds the lines twice; the load stamp
-    tells the deliveries apart. Returns the whole stored table.
+    tells the deliveries apart. Damaged lines go to the quarantine. Returns the whole stored table.
     """
-    table = stored_silver(Warehouse(spark, target), Layers(spark, source), SALES)
-    lines = read_source(spark, source, EXTRACT_LINES)
-    raw = ParsedLines(lines, {SALES: EXTRACT_SCHEMAS[SALES]}).accepted(SALES).select(*SALES_COLUMNS)
+    warehouse = Warehouse(spark, target)
+    table = stored_silver(warehouse, source_layers(warehouse, source), SALES)
+    lines = read_source(spark, source, EXTRACT_LINES).where(F.col("source_table") == SALES)
+    parsed = ParsedLines(lines, {SALES: EXTRACT_SCHEMAS[SALES]})
+    _append_new_lines(line_quarantine(warehouse), parsed.rejected())
+    raw = parsed.accepted(SALES).select(*SALES_COLUMNS)
+    load_time = load_time or warehouse.now(DEFAULT_DELIVERY_TIME)
     added = table.append_rows(stamped_silver(SALES, raw, load_time))
     stored = table.read()
     log.info("%s: %d rows added, %d in all", table.path, added.row_count, stored.count())
@@ -187,15 +191,18 @@ def merge_product_versions(
     source: str,
     target: str | None = None,
     *,
-    load_time: datetime = DEFAULT_DELIVERY_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Add new and backdated product versions to silver, closing and splitting validity ranges.
 
     The order of versions depends on raw values that silver no longer has. The delivered versions
     therefore join bronze, and the products they belong to are cleansed again from there; all other
-    rows keep their values and stamp. Returns the stored history.
+    rows keep their values and stamp. If that would lose a stored version, nothing is published.
+    Returns the stored history.
     """
-    warehouse, layers = Warehouse(spark, target), Layers(spark, source)
+    warehouse = Warehouse(spark, target)
+    layers = source_layers(warehouse, source)
+    load_time = load_time or warehouse.now(DEFAULT_DELIVERY_TIME)
     bronze, silver = run_together(
         spark,
         partial(stored_bronze, warehouse, layers, PRODUCTS),
@@ -212,5 +219,10 @@ def merge_product_versions(
     redone = balanced_join(raw, affected, ["product"], "left_semi").select("version.*")
     kept = balanced_join(silver.read().select("*", product), affected, ["product"], "left_anti")
     merged = kept.drop("product").unionByName(stamped_silver(PRODUCTS, redone, load_time))
-    silver.full_refresh(merged)
+    batch = silver.write(merged)
+    derived = ["prd_end_dt", LOAD_STAMP]
+    lost = silver.read().drop(*derived).exceptAll(silver.read(batch.folders).drop(*derived))
+    if n_lost := lost.count():
+        raise ValueError(f"bronze lacks {n_lost} of silver's product versions; reload both first")
+    silver.publish(batch)
     return silver.read().drop(LOAD_STAMP)

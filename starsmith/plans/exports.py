@@ -1,9 +1,11 @@
 """Files for tools outside the warehouse.
 
-A rerun writes a new folder and then switches the export over to it, so a consumer never meets a
-half-written export. `Table.folders` names the current folders.
+An export is a plain Parquet folder, `<warehouse>/exports/<name>`. A rerun writes beside it and then
+switches the two by renaming, so a failed write leaves the old export whole. Replaced exports are
+kept in `exports/_replaced` for a retention job.
 """
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +15,8 @@ from starsmith.operators.ordering import assign_surrogate_key
 from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.warehouse import EXPORTS, Warehouse
 from starsmith.session import shuffle_partitions
+from starsmith.sources.files import Folder
 from starsmith.sources.schemas import SALES, SALES_COLUMNS
-from starsmith.sources.tables import Split
 
 # Spark numbers its output files with five digits; beyond that, name order is not file order.
 MAX_SORTED_FILES = 100_000
@@ -36,6 +38,17 @@ FLAT_ATTRIBUTES = [
 ]
 
 
+def replace_export(warehouse: Warehouse, name: str, rows: DataFrame, *folders_by: str) -> DataFrame:
+    """Make `rows` the export of this name, and return them as stored."""
+    spark, path, run = warehouse.spark, warehouse.path(EXPORTS, name), uuid.uuid4().hex
+    draft = warehouse.path(EXPORTS, f"_drafts/{name}-{run}")
+    rows.write.partitionBy(*folders_by).parquet(draft)
+    if (current := Folder(spark, path)).exists():
+        current.move_to(warehouse.path(EXPORTS, f"_replaced/{name}-{run}"))
+    Folder(spark, draft).move_to(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def export_sorted_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export all cleansed lines by order date, with a gap-free line_key, and return them.
 
@@ -45,9 +58,8 @@ def export_sorted_sales(spark: SparkSession, source: str, target: str | None = N
     if shuffle_partitions(spark) > MAX_SORTED_FILES:
         raise ValueError(f"a sorted export needs at most {MAX_SORTED_FILES} shuffle partitions")
     sales = Layers(spark, source).silver(SALES)
-    export = Warehouse(spark, target).table(EXPORTS, "sorted_sales")
-    export.full_refresh(assign_surrogate_key(sales, "line_key", LINE_ORDER, keep_sorted=True))
-    return export.read()
+    numbered = assign_surrogate_key(sales, "line_key", LINE_ORDER, keep_sorted=True)
+    return replace_export(Warehouse(spark, target), "sorted_sales", numbered)
 
 
 def export_flat_sales(
@@ -64,6 +76,4 @@ def export_flat_sales(
     facts = Layers(spark, source, load_time).facts(*FLAT_ATTRIBUTES)
     year = F.year("order_date")
     flat = facts.select(*FLAT_FACT_COLUMNS, *FLAT_ATTRIBUTES, year.alias("order_year"))
-    export = Warehouse(spark, target).table(EXPORTS, "flat_sales")
-    export.full_refresh(flat, split_by=Split("year", year, gather=False))
-    return export.read()
+    return replace_export(Warehouse(spark, target), "flat_sales", flat, "order_year")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +11,9 @@ from starsmith.operators.cleansing import LOAD_STAMP, drop_null_keys, project_re
 from starsmith.operators.joins import Link, enrich_left
 from starsmith.operators.profiling import group_counts
 from starsmith.plans import gold
-from starsmith.plans.gold import DIM_CUSTOMERS, DIMENSIONS, FACT_SALES, Dimension, Star
+from starsmith.plans.gold import DIM_CUSTOMERS, DIMENSIONS, Dimension, Star
 from starsmith.plans.silver import cleanse
-from starsmith.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from starsmith.plans.warehouse import BRONZE, DEFAULT_LOAD_TIME, SILVER, Warehouse
 from starsmith.session import run_together
 from starsmith.sources.extracts import read_source
 from starsmith.sources.schemas import (
@@ -27,9 +27,6 @@ from starsmith.sources.schemas import (
 )
 from starsmith.sources.staging import fits_broadcast, measured, stage
 
-# No job reads the clock, so that a rerun gives the same result. Pass the time of your extracts.
-DEFAULT_LOAD_TIME = datetime(2026, 1, 1)
-
 _LINE_NAMES = {old: new for old, new in gold.FACT_BUSINESS_NAMES.items() if old != new}
 
 
@@ -52,6 +49,7 @@ class Layers:
         self.spark = spark
         self.load_time = load_time
         self._stored = Warehouse(spark, source)
+        self.root = self._stored.root
         self._use_stored_gold = use_stored_gold
 
     def bronze(self, name: str) -> DataFrame:
@@ -83,8 +81,8 @@ class Layers:
     def dimension(self, dimension: Dimension, cols: Sequence[str] | None = None) -> DataFrame:
         """All or some columns of a dimension. Its rows are only numbered if the key is wanted."""
         cols = cols or [dimension.key, *dimension.attributes]
-        if self._has_gold():
-            return self._stored.table(GOLD, dimension.name).read().select(*cols)
+        if self._gold:
+            return getattr(self._gold, dimension.name).select(*cols)
         if dimension is DIM_CUSTOMERS:
             inputs = [CUSTOMERS, DEMOGRAPHICS, LOCATIONS]
             build = gold.dim_customers if dimension.key in cols else gold.integrate_customers
@@ -95,6 +93,8 @@ class Layers:
 
     def dimensions(self) -> list[DataFrame]:
         """The product dimension and the customer dimension."""
+        if self._gold:
+            return [self.dimension(each) for each in DIMENSIONS]
         return run_together(self.spark, *(partial(self.dimension, each) for each in DIMENSIONS))
 
     def star(self, read_often: bool = False) -> Star:
@@ -102,9 +102,9 @@ class Layers:
 
         With `read_often`, a fact whose joins need shuffles is staged, so that they run only once.
         """
+        if self._gold:
+            return self._gold
         products, customers = self.dimensions()
-        if self._has_gold():
-            return Star(customers, products, self._stored.table(GOLD, FACT_SALES).read())
         facts = gold.fact_sales(self.silver(SALES), products, customers)
         if read_often and not (fits_broadcast(products) and fits_broadcast(customers)):
             facts = stage(facts)
@@ -121,8 +121,8 @@ class Layers:
         A stored fact is only joined to the dimensions that are asked for. Otherwise the columns
         are picked up while the lines are matched, which takes two joins instead of four.
         """
-        if self._has_gold():
-            lines = self._stored.table(GOLD, FACT_SALES).read()
+        if self._gold:
+            lines = self._gold.fact_sales
             links = [
                 Link(each.key, self.dimension(each, [each.key, *attributes]), each.key)
                 for each in DIMENSIONS
@@ -145,5 +145,7 @@ class Layers:
         is_staged = dimension.key in cols
         return Link(dimension.sales_column, lookup if is_staged else measured(lookup), "_match")
 
-    def _has_gold(self) -> bool:
-        return self._use_stored_gold and self._stored.table(GOLD, FACT_SALES).exists()
+    @cached_property
+    def _gold(self) -> Star | None:
+        """The stored star, read once so that its keys belong together whatever is loaded later."""
+        return self._stored.star() if self._use_stored_gold else None

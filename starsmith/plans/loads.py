@@ -1,9 +1,11 @@
 """Full refreshes of the bronze, silver and gold layers.
 
 Every table is replaced as a whole, so loading twice changes nothing, and a table whose load fails
-keeps its earlier rows. All runs are recorded in the warehouse's load audit.
+keeps its earlier rows. All runs are recorded in the warehouse's load audit. Without a load time, a
+load takes that of the clock.
 """
 
+import posixpath
 from collections.abc import Mapping
 from datetime import datetime
 from functools import cache
@@ -14,30 +16,45 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from starsmith.operators.cleansing import LOAD_STAMP, stamp_load_time
 from starsmith.operators.frames import union_labelled
-from starsmith.operators.profiling import profile_columns, row_counts
+from starsmith.operators.profiling import column_totals, control_totals, row_counts
 from starsmith.plans.audit import LayerLoad, RowSource, audit_table
 from starsmith.plans.gold import Star
-from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
+from starsmith.plans.layers import Layers
 from starsmith.plans.silver import cleanse
 from starsmith.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from starsmith.sources.catalog import scan_table
 from starsmith.sources.extracts import ingest_csv
 from starsmith.sources.schemas import EXTRACT_SCHEMAS, EXTRACTS_BY_SYSTEM, PRODUCTS, SILVER_SCHEMAS
-from starsmith.sources.tables import Split, Table
+from starsmith.sources.tables import Table
 
 
 def refresh_bronze(
     warehouse: Warehouse,
     csv_folder: str,
-    load_time: datetime,
+    load_time: datetime | None = None,
     csv_options: Mapping[str, str] | None = None,
+    paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Replace each bronze table with `<csv_folder>/<table>.csv` and return the run's audit."""
+    """Replace each bronze table with its extract and return the run's audit.
+
+    `paths` names the file or folder of some or all tables, absolute or relative to `csv_folder`.
+    The default is `<table>.csv`.
+    """
+    if unknown := set(paths or {}) - set(EXTRACT_SCHEMAS):
+        raise ValueError(f"there are no extracts called {sorted(unknown)}")
 
     def extract(name: str) -> DataFrame:
-        path = f"{csv_folder}/{name}.csv"
+        path = (paths or {}).get(name, f"{name}.csv")
+        path = path if ":/" in path else posixpath.join(csv_folder, path)
         return ingest_csv(warehouse.spark, path, EXTRACT_SCHEMAS[name], **(csv_options or {}))
 
+    return store_bronze(warehouse, extract, load_time)
+
+
+def store_bronze(
+    warehouse: Warehouse, extract: RowSource, load_time: datetime | None = None
+) -> DataFrame:
+    """Replace each bronze table with rows that are already typed and return the run's audit."""
     warehouse.define_tables(BRONZE, EXTRACT_SCHEMAS)
     return LayerLoad.begin(warehouse, BRONZE, load_time).run(EXTRACTS_BY_SYSTEM, extract)
 
@@ -47,11 +64,16 @@ def stamped_silver(name: str, raw: DataFrame, load_time: datetime) -> DataFrame:
     return stamp_load_time(cleanse(name, raw, load_time), load_time)
 
 
-def define_silver(warehouse: Warehouse) -> None:
-    """Create the six silver tables, each with the load stamp as its last column."""
+def declared_schemas(layer: str) -> Mapping[str, StructType]:
+    """The six tables of bronze or silver. Silver's have the load stamp as their last column."""
     stamp = StructField(LOAD_STAMP, TimestampNTZType())
-    schemas = {name: StructType([*schema, stamp]) for name, schema in SILVER_SCHEMAS.items()}
-    warehouse.define_tables(SILVER, schemas)
+    stamped = {name: StructType([*schema, stamp]) for name, schema in SILVER_SCHEMAS.items()}
+    return {BRONZE: EXTRACT_SCHEMAS, SILVER: stamped}[layer]
+
+
+def define_silver(warehouse: Warehouse) -> None:
+    """Create the silver tables that are missing."""
+    warehouse.define_tables(SILVER, declared_schemas(SILVER))
 
 
 def _run_silver(load: LayerLoad, bronze: RowSource) -> DataFrame:
@@ -61,7 +83,9 @@ def _run_silver(load: LayerLoad, bronze: RowSource) -> DataFrame:
     )
 
 
-def refresh_silver(warehouse: Warehouse, bronze: RowSource, load_time: datetime) -> DataFrame:
+def refresh_silver(
+    warehouse: Warehouse, bronze: RowSource, load_time: datetime | None = None
+) -> DataFrame:
     """Replace each silver table with its cleansed bronze table and return the run's audit."""
     return _run_silver(LayerLoad.begin(warehouse, SILVER, load_time), bronze)
 
@@ -71,14 +95,14 @@ def finish_silver(warehouse: Warehouse, bronze: RowSource) -> DataFrame:
     return _run_silver(LayerLoad.latest(warehouse, SILVER), bronze)
 
 
-def refresh_gold(warehouse: Warehouse, source: str, load_time: datetime) -> DataFrame:
+def refresh_gold(warehouse: Warehouse, source: str, load_time: datetime | None = None) -> DataFrame:
     """Store the star built from one reading of the source's silver; return the run's audit.
 
-    Surrogate keys change from load to load, so the three tables are published together.
+    Surrogate keys change from load to load, so the three tables are published in one commit.
     """
-    # The first step builds the star, so that its time and any error are audited too.
-    star = cache(Layers(warehouse.spark, source, load_time, use_stored_gold=False).star)
     load = LayerLoad.begin(warehouse, GOLD, load_time)
+    # The first step builds the star, so that its time and any error are audited too.
+    star = cache(Layers(warehouse.spark, source, load.load_time, use_stored_gold=False).star)
     one_by_one = [[name] for name in Star._fields]
     audit = load.run(one_by_one, lambda name: getattr(star(), name), together=True)
     warehouse.define_tables(GOLD, {name: rows.schema for name, rows in star()._asdict().items()})
@@ -86,24 +110,30 @@ def refresh_gold(warehouse: Warehouse, source: str, load_time: datetime) -> Data
 
 
 def stored_bronze(warehouse: Warehouse, layers: Layers, name: str) -> Table:
-    """A bronze table for an incremental job to update; loaded from `layers` if it is missing."""
+    """A bronze table that holds the full extract, which is added from `layers` if need be.
+
+    A table that only deliveries have written to exists, but has no load number.
+    """
     table = warehouse.table(BRONZE, name)
-    if not table.exists():
-        table.full_refresh(layers.bronze(name))
+    reads_itself = layers.root == warehouse.root and table.exists()
+    if table.marks().get("load_no") is None and not reads_itself:
+        table.append_rows(layers.bronze(name), {"load_no": 0})
     return table
 
 
-def stored_silver(
-    warehouse: Warehouse, layers: Layers, name: str, split_by: Split | None = None
-) -> Table:
+def stored_silver(warehouse: Warehouse, layers: Layers, name: str) -> Table:
     """A silver table for an incremental job to update; loaded from `layers` if it is missing."""
     table = warehouse.table(SILVER, name)
     if not table.exists():
-        rows = stamp_load_time(layers.silver(name), layers.load_time)
-        table.full_refresh(rows, split_by=split_by)
+        table.full_refresh(stamp_load_time(layers.silver(name), layers.load_time))
     return table
 
 
+def source_layers(warehouse: Warehouse, source: str) -> Layers:
+    """The layers from which a warehouse takes the tables that it lacks, as of its clock."""
+    return Layers(warehouse.spark, source, warehouse.now())
+
+
 def silver_status(warehouse: Warehouse, audit: DataFrame) -> DataFrame:
     """A run's status per table beside what the table holds now: rows_stored and load_time."""
     stamps = {
@@ -118,26 +148,72 @@ def silver_status(warehouse: Warehouse, audit: DataFrame) -> DataFrame:
     return tables.join(stored, "table_name", "left").fillna({"rows_stored": 0})
 
 
+def load_extracts(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    load_time: datetime | None = None,
+    csv_options: dict | None = None,
+    paths: dict | None = None,
+) -> DataFrame:
+    """Load the six CSV extracts unchanged into typed bronze tables, and return the run's audit.
+
+    Each extract is a file or a folder of files in `source`, named `<table>.csv` unless `paths`
+    gives the table another path. A row that does not fit its schema fails the load. Each file is
+    read once, and nothing is shuffled.
+    """
+    return refresh_bronze(Warehouse(spark, target), source, load_time, csv_options, paths)
+
+
 def load_bronze(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    load_time: datetime = DEFAULT_LOAD_TIME,
+    load_time: datetime | None = None,
     csv_options: dict | None = None,
+    paths: dict | None = None,
 ) -> DataFrame:
-    """Load the six CSV extracts in `source` unchanged into typed bronze tables.
+    """Run `load_extracts`, then return control totals to compare with the source system.
 
-    Each extract is a file or a folder of files named `<table>.csv`. A row that does not fit its
-    schema fails the load. Returns control totals for every stored column, to compare with the
-    source system: rows, nulls, distinct values and the length of all text.
+    For every stored column, these are its rows, nulls, distinct values and the length of all text.
     """
     warehouse = Warehouse(spark, target)
-    refresh_bronze(warehouse, source, load_time, csv_options)
-    stored = {name: warehouse.table(BRONZE, name).read() for name in EXTRACT_SCHEMAS}
-    return profile_columns(stored).select(
-        "table_name", "column_name", "row_count", "null_count", "distinct_count", "text_length"
-    )
+    refresh_bronze(warehouse, source, load_time, csv_options, paths)
+    return control_totals({name: warehouse.table(BRONZE, name).read() for name in EXTRACT_SCHEMAS})
+
+
+def describe_tables(spark: SparkSession, target: str) -> DataFrame:
+    """Each stored column of bronze and silver: its position, type, rows and nulls."""
+    warehouse, described = Warehouse(spark, target), {}
+    for layer in (BRONZE, SILVER):
+        tables = {name: warehouse.table(layer, name) for name in EXTRACT_SCHEMAS}
+        if stored := {name: table.read() for name, table in tables.items() if table.exists()}:
+            described[layer] = column_totals(stored).drop("text_length")
+    if not described:
+        raise FileNotFoundError(f"there is no bronze or silver table in {target}")
+    return union_labelled("layer", described)
+
+
+def recreate_layer(spark: SparkSession, target: str, *, layer: str = BRONZE) -> DataFrame:
+    """Drop the rows and layout of bronze's or silver's tables and create them as declared.
+
+    Other layers stay as they are. Returns `describe_tables`.
+    """
+    Warehouse(spark, target).recreate_tables(layer, declared_schemas(layer))
+    return describe_tables(spark, target)
+
+
+def name_warehouse(spark: SparkSession, target: str, *, name: str) -> DataFrame:
+    """Choose the prefix of a warehouse's SQL databases, where two folders have the same name.
+
+    Registers the stored tables under it and returns the databases.
+    """
+    warehouse = Warehouse(spark, target)
+    warehouse.set_name(name)
+    warehouse.attach()
+    return spark.sql(f"SHOW DATABASES LIKE '{name}_*'")
 
 
 def load_silver(
@@ -145,7 +221,7 @@ def load_silver(
     source: str,
     target: str | None = None,
     *,
-    load_time: datetime = DEFAULT_LOAD_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the six silver tables from bronze, stamping every row with the load time.
 
@@ -173,14 +249,14 @@ def reload_silver_table(
     target: str | None = None,
     *,
     table: str = PRODUCTS,
-    load_time: datetime = DEFAULT_LOAD_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Rebuild a single silver table, as after a corrected extract, and leave the others alone.
 
     Returns the stamped table as SQL users now see it.
     """
     warehouse = Warehouse(spark, target)
-    rows = stamped_silver(table, Layers(spark, source).bronze(table), load_time)
+    rows = stamped_silver(table, Layers(spark, source).bronze(table), load_time or warehouse.now())
     warehouse.define_tables(SILVER, {table: rows.schema})
     warehouse.table(SILVER, table).full_refresh(rows)
     return scan_table(spark, f"{warehouse.database(SILVER)}.{table}")
@@ -191,7 +267,7 @@ def load_gold(
     source: str,
     target: str | None = None,
     *,
-    load_time: datetime = DEFAULT_LOAD_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Store both dimensions and the fact, so that reports need not rebuild them.
 

@@ -22,13 +22,13 @@ from starsmith.operators.changes import (
     state_history,
     update_key_register,
 )
-from starsmith.operators.cleansing import stamp_load_time
+from starsmith.operators.cleansing import drop_null_keys, stamp_load_time
 from starsmith.operators.frames import union_all
 from starsmith.operators.joins import balanced_join
 from starsmith.operators.ordering import assign_surrogate_key
 from starsmith.plans.deliveries import DEFAULT_DELIVERY_TIME
 from starsmith.plans.layers import Layers
-from starsmith.plans.loads import stored_silver
+from starsmith.plans.loads import source_layers, stored_silver
 from starsmith.plans.silver import silver_sales, standardize_customers
 from starsmith.plans.warehouse import CONTROL, GOLD, REJECTS, SILVER, Warehouse
 from starsmith.session import run_together
@@ -42,6 +42,7 @@ from starsmith.sources.schemas import (
     SALES_COLUMNS,
     SALES_FEED,
 )
+from starsmith.sources.staging import stage
 from starsmith.sources.tables import Split, Table
 
 CUSTOMER_KEY = ["cst_id"]
@@ -84,7 +85,7 @@ def upsert_customers(
     source: str,
     target: str | None = None,
     *,
-    load_time: datetime = DEFAULT_DELIVERY_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Merge the feed's customer inserts, updates and deletes into the stored silver customers.
 
@@ -94,9 +95,10 @@ def upsert_customers(
     warehouse = Warehouse(spark, target)
     table, changes = run_together(
         spark,
-        partial(stored_silver, warehouse, Layers(spark, source), CUSTOMERS),
+        partial(stored_silver, warehouse, source_layers(warehouse, source), CUSTOMERS),
         partial(receive_feed, warehouse, source, CUSTOMER_FEED, CUSTOMER_KEY),
     )
+    load_time = load_time or warehouse.now(DEFAULT_DELIVERY_TIME)
     changes = stamp_load_time(standardize_customers(changes), load_time)
     table.full_refresh(apply_changes(table.read(), changes, CUSTOMER_KEY))
     return table.read().select(*CUSTOMER_COLUMNS, LAST_CHANGE)
@@ -120,18 +122,30 @@ def _store_months(summary: Table, stale: Sequence[str], sales: DataFrame, refres
     summary.rewrite(stale, rows, split_by=Split("month", F.col("order_month")))
 
 
-def refresh_summary(summary: Table, sales: DataFrame, changes: DataFrame) -> None:
-    """Recompute the months in which `changes` remove or add a line of `sales`, and no others."""
-    removed = balanced_join(sales, changes, ORDER_LINE_KEY, "left_semi")
-    affected = union_all([removed, changes.where(~is_delete())])
-    months = [month for (month,) in affected.select(_order_month()).distinct().collect()]
+def _folders_losing_lines(sales: Table, changes: DataFrame) -> list[str]:
+    """A change does not say when its line was ordered, so this scans the two key columns."""
+    return sales.folders_holding(
+        lambda rows: balanced_join(rows, changes, ORDER_LINE_KEY, "left_semi")
+    )
+
+
+def refresh_summary(warehouse: Warehouse, changes: DataFrame, losing: Sequence[str]) -> None:
+    """Recompute the months in which `changes` remove or add a line, from their folders alone.
 
-    def is_touched(month: Column) -> Column:
-        return F.coalesce(month.isin(list(filter(None, months))), F.lit(None in months))
+    `losing` are the sales folders that hold changed lines. All logged changes are applied, so the
+    summary is right whether or not earlier feeds have been merged into the sales.
+    """
+    sales, summary = warehouse.table(SILVER, SALES), _summary_table(warehouse)
+    logged = silver_sales(warehouse.table(CONTROL, SALES_FEED).read())
+    versions = union_all([sales.read(losing), logged.where(~is_delete())])
+    affected = balanced_join(versions, changes, ORDER_LINE_KEY, "left_semi")
+    month = _order_month().cast("string")
+    months = {row[0] for row in affected.select(month).distinct().collect()}
 
-    stale = summary.folders_holding(lambda rows: rows.where(is_touched(F.col("order_month"))))
-    merged = apply_changes(sales.where(is_touched(_order_month())), changes, ORDER_LINE_KEY)
-    _store_months(summary, stale, merged, refreshed=True)
+    deciding = stage(deciding_changes(logged, ORDER_LINE_KEY))
+    merged = apply_changes(sales.read(sales.folders_for(months)), deciding, ORDER_LINE_KEY)
+    is_touched = F.when(month.isNull(), None in months).otherwise(month.isin(months - {None}))
+    _store_months(summary, summary.folders_for(months), merged.where(is_touched), refreshed=True)
 
 
 def merge_sales_changes(
@@ -139,7 +153,7 @@ def merge_sales_changes(
     source: str,
     target: str | None = None,
     *,
-    load_time: datetime = DEFAULT_DELIVERY_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Merge new, corrected and cancelled order lines into the stored silver sales.
 
@@ -148,23 +162,21 @@ def merge_sales_changes(
     The summary of `refresh_changed_months`, if the warehouse has one, is kept in step. Returns the
     stored table, in which last_change_id names the change behind a row.
     """
-    warehouse, by_month = Warehouse(spark, target), Split("month", _order_month())
+    warehouse = Warehouse(spark, target)
     table, changes = run_together(
         spark,
-        partial(stored_silver, warehouse, Layers(spark, source), SALES, by_month),
+        partial(stored_silver, warehouse, source_layers(warehouse, source), SALES),
         partial(receive_feed, warehouse, source, SALES_FEED, ORDER_LINE_KEY),
     )
+    load_time = load_time or warehouse.now(DEFAULT_DELIVERY_TIME)
     changes = stamp_load_time(silver_sales(changes), load_time)
+    stale = _folders_losing_lines(table, changes)
 
     # The summary goes first: once a line is deleted, nothing says which month it was in.
-    if (summary := _summary_table(warehouse)).exists():
-        refresh_summary(summary, table.read(), changes)
+    if _summary_table(warehouse).exists():
+        refresh_summary(warehouse, changes, stale)
 
-    stale = table.folders_holding(
-        lambda rows: balanced_join(rows, changes, ORDER_LINE_KEY, "left_semi")
-    )
-    merged = apply_changes(table.read(stale), changes, ORDER_LINE_KEY)
-    table.rewrite(stale, merged, split_by=by_month)
+    table.rewrite(stale, apply_changes(table.read(stale), changes, ORDER_LINE_KEY))
     return table.read().select(*SALES_COLUMNS, LAST_CHANGE)
 
 
@@ -178,12 +190,11 @@ def refresh_changed_months(
     been recomputed since then.
     """
     warehouse = Warehouse(spark, target)
-    stored_sales, summary = warehouse.table(SILVER, SALES), _summary_table(warehouse)
-    sales = stored_sales.read() if stored_sales.exists() else Layers(spark, source).silver(SALES)
-    if not summary.exists():
-        _store_months(summary, [], sales, refreshed=False)
-    changes = silver_sales(receive_feed(warehouse, source, SALES_FEED, ORDER_LINE_KEY))
-    refresh_summary(summary, sales, changes)
+    sales = stored_silver(warehouse, source_layers(warehouse, source), SALES)
+    if not (summary := _summary_table(warehouse)).exists():
+        _store_months(summary, [], sales.read(), refreshed=False)
+    changes = receive_feed(warehouse, source, SALES_FEED, ORDER_LINE_KEY)
+    refresh_summary(warehouse, changes, _folders_losing_lines(sales, changes))
     return summary.read()
 
 
@@ -201,10 +212,24 @@ def _customers_before_and_after(spark: SparkSession, source: str) -> tuple[DataF
 def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store and return every state that a customer has had, with its period of validity.
 
-    Silver keeps only the present; this table answers what was known about a customer when.
+    Silver keeps only the present; this table answers what was known about a customer when. The
+    first snapshot and the changes of every feed are kept, and the ids of a feed are rebuilt from
+    them, so feeds may come in any order.
     """
-    table = Warehouse(spark, target).table(SILVER, "crm_cust_history")
-    table.full_refresh(state_history(*_customers_and_feed(spark, source), CUSTOMER_KEY))
+    warehouse, (snapshot, feed) = Warehouse(spark, target), _customers_and_feed(spark, source)
+    table = warehouse.table(SILVER, "crm_cust_history")
+    start, log = (warehouse.table(CONTROL, f"crm_cust_{name}") for name in ["start", "changes"])
+    if not start.exists():
+        start.full_refresh(snapshot)
+    log.create(feed.schema)
+    changes = drop_null_keys(feed, CUSTOMER_KEY).distinct()
+    log.append_rows(changes.join(log.read(), "change_id", "left_anti"))
+
+    known, settled = [start.read(), log.read()], []
+    if table.exists():
+        known = [balanced_join(rows, feed, CUSTOMER_KEY, "left_semi") for rows in known]
+        settled = [balanced_join(table.read(), feed, CUSTOMER_KEY, "left_anti")]
+    table.full_refresh(union_all([state_history(*known, CUSTOMER_KEY), *settled]))
     return table.read()
 
 

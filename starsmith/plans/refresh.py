@@ -9,7 +9,7 @@ from starsmith.functions.columns import total
 from starsmith.operators.checks import run_checks
 from starsmith.operators.cleansing import stamp_load_time
 from starsmith.operators.frames import union_labelled
-from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
+from starsmith.plans.layers import Layers
 from starsmith.plans.loads import refresh_bronze, refresh_gold, refresh_silver
 from starsmith.plans.warehouse import CONTROL, GOLD, SILVER, Warehouse
 from starsmith.quality.suites import gold_checks, silver_checks
@@ -20,8 +20,9 @@ def refresh_all_layers(
     source: str,
     target: str | None = None,
     *,
-    load_time: datetime = DEFAULT_LOAD_TIME,
+    load_time: datetime | None = None,
     csv_options: dict | None = None,
+    paths: dict | None = None,
 ) -> DataFrame:
     """Load bronze from the CSV extracts in `source`, then silver, then gold, and run the checks.
 
@@ -30,8 +31,9 @@ def refresh_all_layers(
     revenue by country, category and year, read from the new star as a first proof that it works.
     """
     warehouse = Warehouse(spark, target)
+    load_time = load_time or warehouse.now()
     stored = Layers(spark, warehouse.root, load_time)
-    refresh_bronze(warehouse, source, load_time, csv_options)
+    refresh_bronze(warehouse, source, load_time, csv_options, paths)
     refresh_silver(warehouse, stored.bronze, load_time)
     refresh_gold(warehouse, warehouse.root, load_time)
 

@@ -20,9 +20,10 @@ from starsmith.plans.gold import (
     FACT_SALES,
     Dimension,
 )
-from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
+from starsmith.plans.layers import Layers
 from starsmith.plans.loads import define_silver, refresh_silver
 from starsmith.plans.warehouse import LIVE_GOLD, SILVER, Warehouse
+from starsmith.session import shuffle_partitions
 from starsmith.sources.catalog import publish_view, scan_table
 from starsmith.sources.schemas import (
     CATEGORIES,
@@ -31,24 +32,27 @@ from starsmith.sources.schemas import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    SALES_COLUMNS,
 )
 
-RANGE_BITS = 10
+RANGES_PER_TASK = 4
+HOT_KEYS = 16
 
 
 def _renamed(business_names: dict[str, str]) -> str:
     return ", ".join(f"{col} AS {name}" for col, name in business_names.items())
 
 
-def _dimension_sql(dimension: Dimension, joined: str) -> str:
-    """Rename and number the rows of a query, spreading the work over 2^RANGE_BITS ranges.
+def _dimension_sql(dimension: Dimension, joined: str, tasks: int) -> str:
+    """Rename and number the rows of a query, spreading the work over a few ranges per task.
 
     The rows with the lowest hashes are a fair sample that is the same in every evaluation. Sorted,
     they are the fences between the ranges, and each row finds its range by binary search. A key is
     the row's place in its range plus the sizes of all earlier ranges. Equal rows travel as one row
     with its number of `copies` and are written out again at the end, a block at a time.
     """
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(RANGE_BITS)))
+    range_bits = (RANGES_PER_TASK * tasks - 1).bit_length()
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(range_bits)))
     block = 65_536
     return f"""
         WITH distinct_rows AS (
@@ -60,7 +64,7 @@ def _dimension_sql(dimension: Dimension, joined: str) -> str:
             SELECT sort_array(collect_list(item))
             FROM (
                 SELECT item FROM distinct_rows
-                ORDER BY xxhash64(item, copies), item LIMIT {(1 << RANGE_BITS) - 1}
+                ORDER BY xxhash64(item, copies), item LIMIT {(1 << range_bits) - 1}
             )
         ),
         ranged AS (
@@ -90,11 +94,43 @@ def _dimension_sql(dimension: Dimension, joined: str) -> str:
     """
 
 
-def view_definitions(silver: str, gold: str) -> dict[str, str]:
+def _fact_sql(silver: str, gold: str, tasks: int) -> str:
+    """The lines with their surrogate keys, joined so that no key lands in a single task.
+
+    Lines with a null key or one of the `HOT_KEYS` most frequent get one of `tasks` salts, and only
+    the dimension rows of those keys are repeated for every salt.
+    """
+    salt = f"pmod(hash({', '.join(SALES_COLUMNS)}), {tasks})"
+    hot_lists, salts, lookups = [], [], []
+    for dimension in DIMENSIONS:
+        name, key = dimension.name, dimension.key
+        natural_key, column = dimension.natural_key, dimension.sales_column
+        hot = f"(SELECT * FROM hot_{name})"
+        hot_lists.append(f"""hot_{name} AS (
+            SELECT collect_list({column}) FROM (
+                SELECT {column} FROM {silver}.{SALES}
+                GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT {HOT_KEYS}
+            )
+        )""")
+        salts.append(f"IF(NOT array_contains({hot}, {column}), 0, {salt}) AS {name}_salt")
+        lookups.append(f"""LEFT JOIN (
+            SELECT {key}, {natural_key}, explode(sequence(0, last_salt)) AS salt FROM (
+                SELECT *, IF(array_contains({hot}, {natural_key}), {tasks - 1}, 0) AS last_salt
+                FROM {gold}.{name}
+            )
+        ) {name} ON {column} = {natural_key} AND {name}_salt = {name}.salt""")
+    return f"""
+        WITH {", ".join(hot_lists)}
+        SELECT {_renamed(FACT_BUSINESS_NAMES)}
+        FROM (SELECT *, {", ".join(salts)} FROM {silver}.{SALES}) {" ".join(lookups)}
+    """
+
+
+def view_definitions(silver: str, gold: str, tasks: int) -> dict[str, str]:
     """The three views in the order of their dependencies, for the given database names.
 
-    Adaptive execution splits the fact's hot keys. It cannot split a hot key of a lookup, so the
-    ERP's rows are counted before they are joined.
+    They spread their work over about `tasks` tasks. The ERP's rows are counted before they are
+    joined, so that a much repeated one costs a single row.
     """
     customers = f"""
         SELECT *, coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS resolved_gender,
@@ -114,23 +150,23 @@ def view_definitions(silver: str, gold: str) -> dict[str, str]:
         FROM {silver}.{PRODUCTS} LEFT JOIN {silver}.{CATEGORIES} ON cat_id = id
         WHERE prd_end_dt IS NULL
     """
-    key_lookups = " ".join(
-        f"LEFT JOIN {gold}.{dimension.name} ON {dimension.sales_column} = {dimension.natural_key}"
-        for dimension in DIMENSIONS
-    )
     return {
-        DIM_CUSTOMERS.name: _dimension_sql(DIM_CUSTOMERS, customers),
-        DIM_PRODUCTS.name: _dimension_sql(DIM_PRODUCTS, products),
-        FACT_SALES: f"SELECT {_renamed(FACT_BUSINESS_NAMES)} FROM {silver}.{SALES} {key_lookups}",
+        DIM_CUSTOMERS.name: _dimension_sql(DIM_CUSTOMERS, customers, tasks),
+        DIM_PRODUCTS.name: _dimension_sql(DIM_PRODUCTS, products, tasks),
+        FACT_SALES: _fact_sql(silver, gold, tasks),
     }
 
 
 def publish_views(warehouse: Warehouse) -> dict[str, str]:
-    """Create the views, and the silver tables if they are missing. Returns the catalog names."""
+    """Create the views, and the silver tables if they are missing. Returns the catalog names.
+
+    The views are sized by the session's shuffle partitions; publish them again when those grow.
+    """
     define_silver(warehouse)
     warehouse.define_tables(LIVE_GOLD, {})
     database = warehouse.database(LIVE_GOLD)
-    definitions = view_definitions(warehouse.database(SILVER), database)
+    tasks = shuffle_partitions(warehouse.spark)
+    definitions = view_definitions(warehouse.database(SILVER), database, tasks)
     for name, sql in definitions.items():
         publish_view(warehouse.spark, f"{database}.{name}", sql)
     return {name: f"{database}.{name}" for name in definitions}
@@ -141,7 +177,7 @@ def publish_gold_views(
     source: str,
     target: str | None = None,
     *,
-    load_time: datetime = DEFAULT_LOAD_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Set up a warehouse for SQL users: publish the star as views, then load silver beneath them.
 

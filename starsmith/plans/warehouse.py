@@ -2,31 +2,59 @@
 
 import re
 from collections.abc import Mapping
+from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from starsmith.functions.dates import month_start
+from starsmith.plans.gold import Star
 from starsmith.sources.catalog import create_database
 from starsmith.sources.files import Folder
+from starsmith.sources.schemas import SALES
 from starsmith.sources.staging import scratch_folder
-from starsmith.sources.tables import Table
+from starsmith.sources.tables import Batch, Split, Table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LIVE_GOLD = "gold_live"
 CONTROL, REJECTS, EXPORTS, MODELS, STREAMS = "control", "rejects", "exports", "models", "streams"
 
+# What stands in for the clock in trial runs and read-only jobs, so that they can be repeated.
+DEFAULT_LOAD_TIME = datetime(2026, 1, 1)
+
+_NAME_FILE = "catalog_name.txt"
+
 
 class Warehouse:
     """The tables below one root folder, stored as `<root>/<layer>/<table>`.
 
     In SQL they are `<last part of root>_<layer>.<table>`, so that `/data/sales` has the table
-    `sales_silver.crm_cust_info` and several warehouses can share a catalog. Without a root, the
+    `sales_silver.crm_cust_info`, unless `set_name` has chosen another prefix. Without a root, the
     warehouse is a trial one in a scratch folder, which goes away when the application ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root).absolute_path() if root else scratch_folder(spark, "trial")
+        self._is_trial = not root
+
+    def now(self, in_trial: datetime = DEFAULT_LOAD_TIME) -> datetime:
+        """The time in the session's zone. A trial warehouse's clock stands still at `in_trial`."""
+        return in_trial if self._is_trial else self.spark.sql("SELECT localtimestamp()").first()[0]
+
+    def set_name(self, name: str) -> None:
+        """Choose, once and for all sessions, the prefix of this warehouse's databases."""
+        if not re.fullmatch(r"[a-z0-9_]+", name):
+            raise ValueError("a warehouse's name has only a-z, digits and underscores")
+        Folder(self.spark, self.root).add_text(_NAME_FILE, name)
+        self._name = name
+
+    @cached_property
+    def _name(self) -> str:
+        if Folder(self.spark, f"{self.root}/{_NAME_FILE}").exists():
+            return Folder(self.spark, self.root).read_text(_NAME_FILE)
+        return re.sub(r"[^a-z0-9]", "_", self.root.rpartition("/")[2].lower())
 
     def path(self, layer: str, name: str) -> str:
         """The folder of a table, model or stream."""
@@ -34,12 +62,26 @@ class Warehouse:
 
     def database(self, layer: str) -> str:
         """The catalog name of a layer."""
-        prefix = re.sub(r"[^a-z0-9]", "_", self.root.rpartition("/")[2].lower())
-        return f"{prefix}_{layer}"
+        return f"{self._name}_{layer}"
 
     def table(self, layer: str, name: str) -> Table:
-        """A handle on a table, which need not exist yet."""
-        return Table(self.spark, self.path(layer, name), f"{self.database(layer)}.{name}")
+        """A handle on a table, which need not exist yet.
+
+        Every writer stores silver sales by order month, and the star's tables share their commits.
+        """
+        is_sales, in_star = (layer, name) == (SILVER, SALES), layer == GOLD and name in Star._fields
+        return Table(
+            self.spark,
+            self.path(layer, name),
+            f"{self.database(layer)}.{name}",
+            layout=Split("month", month_start("sls_order_dt")) if is_sales else None,
+            shared_versions=self.path(CONTROL, "star_versions") if in_star else None,
+        )
+
+    def star(self) -> Star | None:
+        """The stored star as of one commit, if there is one."""
+        tables = [self.table(GOLD, name) for name in Star._fields]
+        return Star(*Table.read_together(tables)) if tables[-1].exists() else None
 
     def define_tables(self, layer: str, schemas: Mapping[str, StructType]) -> None:
         """Create a layer and its typed tables in storage and in the catalog.
@@ -52,6 +94,13 @@ class Warehouse:
             table.create(schema)
             table.register()
 
+    def recreate_tables(self, layer: str, schemas: Mapping[str, StructType]) -> None:
+        """Like `define_tables`, but all the tables end up empty and with exactly these schemas."""
+        self.define_tables(layer, {})
+        for name, schema in schemas.items():
+            self.table(layer, name).publish(Batch(schema, [], 0), {"load_no": None})
+        self.define_tables(layer, schemas)
+
     def attach(self) -> None:
         """Register all stored bronze, silver and gold tables, for a session without a metastore."""
         for layer in (BRONZE, SILVER, GOLD):

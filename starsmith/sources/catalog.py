@@ -6,6 +6,8 @@ from os.path import commonprefix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsmith.sources.files import Folder
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -19,9 +21,17 @@ def _one_location(paths: Sequence[str]) -> str:
     return parent + "{" + ",".join(path.removeprefix(parent) for path in paths) + "}"
 
 
+def database_is_at(spark: SparkSession, name: str, location: str) -> bool:
+    """Whether an existing database has its folder at `location`."""
+    stored = spark.catalog.getDatabase(name).locationUri
+    return Folder(spark, stored).uri() == Folder(spark, location).uri()
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
-    """Create a database unless it exists."""
+    """Create a database unless it exists. One that lies elsewhere is never taken over."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+    if not database_is_at(spark, name, location):
+        raise ValueError(f"the database {name} belongs to another warehouse; see name_warehouse")
 
 
 def point_table_at(

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Meant for metadata, never for table rows."""
@@ -40,6 +42,29 @@ class Folder:
         self.create()
         self._fs.deleteOnExit(self._path)
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a new path, which must not be taken."""
+        target = self._hadoop_path(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise FileExistsError(path)
+
+    def reserve(self) -> None:
+        """Declare that this run is about to make the folder, which must be new."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        _made_in_this_run.add(self.uri())
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this run made it or its parent. Any other is left alone."""
+        uri = self.uri()
+        is_own = not _made_in_this_run.isdisjoint([uri, uri.rpartition("/")[0]])
+        return is_own and self._fs.delete(self._path, True)
+
+    def file_sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file that matches a glob pattern."""
+        return [entry.getLen() for entry in self._fs.globStatus(self._child(pattern))]
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern))]

@@ -4,13 +4,13 @@ Overwriting a Parquet folder empties it first, so a failed write destroys the ta
 write goes to a new folder under `data/`, and a small numbered file under `versions/` then lists
 the folders that make up the table. Readers follow the newest list.
 
-Nothing is ever deleted: a DataFrame keeps reading the version it was created from, and
-`Table.unused_folders` tells a retention job what may go. A table takes one writer at a time.
+No write deletes anything, so a DataFrame keeps reading the version it was created from until
+`Table.free_unused` is called. A table takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsmith.sources.catalog import point_table_at
+from starsmith.sources.catalog import database_is_at, point_table_at
 from starsmith.sources.files import Folder
 
 Marks = Mapping[str, Any]
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Split:
@@ -36,6 +38,13 @@ class Split:
     name: str
     value: Column
     gather: bool = True
+    max_file_rows: int | None = None
+
+    @staticmethod
+    def value_of(folder: str) -> str | None:
+        """The value, as text, that a folder of a split table stands for."""
+        value = folder.partition("=")[2]
+        return None if value == _NULL_FOLDER else value
 
 
 @dataclass(frozen=True)
@@ -63,14 +72,25 @@ class Table:
     The writing methods share two options. `marks` are small JSON values that are committed
     together with the rows and carried forward, such as the id of the load that wrote them; they
     let a restarted job see what it has already done. `split_by` divides the rows among several
-    folders, so that `rewrite` can later replace just some of them.
+    folders, so that `rewrite` can later replace just some of them; it defaults to `layout`.
+
+    Tables with the same `shared_versions` folder can be published and read together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, catalog_name: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        catalog_name: str | None = None,
+        layout: Split | None = None,
+        shared_versions: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.catalog_name = catalog_name
-        self._versions = Folder(spark, f"{path}/versions")
+        self.layout = layout
+        self._versions = Folder(spark, shared_versions or f"{path}/versions")
+        self._member = path.rpartition("/")[2] if shared_versions else None
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
@@ -84,19 +104,37 @@ class Table:
         """The folders that hold the current rows, relative to `data/`."""
         return self._current().folders
 
+    def folders_for(self, values: Collection[str | None]) -> list[str]:
+        """The folders that can hold rows with these values of the split, chosen by name alone."""
+        return [at for at in self.folders() if "=" not in at or Split.value_of(at) in values]
+
+    def file_sizes(self, folder: str) -> list[int]:
+        """The bytes of each data file in one of `folders`."""
+        return Folder(self.spark, self._data_path(folder)).file_sizes("*.parquet")
+
     def unused_folders(self) -> list[str]:
-        """Full paths of the writes of which the current version uses nothing."""
-        in_use = {folder.partition("/")[0] for folder in self.folders()}
-        written = Folder(self.spark, f"{self.path}/data").names("*")
-        return [self._data_path(name) for name in written if name not in in_use]
+        """Full paths of the data folders that the current version does not use."""
+        in_use, unused = set(self.folders()), []
+        split_writes = {folder.partition("/")[0] for folder in in_use if "/" in folder}
+        for write in Folder(self.spark, f"{self.path}/data").names("*"):
+            if write in split_writes:
+                parts = Folder(self.spark, self._data_path(write)).names("*=*")
+                unused += [f"{write}/{part}" for part in parts]
+            else:
+                unused.append(write)
+        return [self._data_path(folder) for folder in unused if folder not in in_use]
+
+    def free_unused(self) -> list[str]:
+        """Remove the unused folders that this run wrote, and return those of earlier runs.
+
+        The library never removes what it did not make itself, so these are for a retention job.
+        """
+        folders = {path: Folder(self.spark, path) for path in self.unused_folders()}
+        return [path for path, folder in folders.items() if not folder.remove_if_own()]
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or those of some folders. Later changes do not affect the result."""
-        version = self._current()
-        if version.number == 0:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        paths = self._paths(version.folders if folders is None else folders)
-        return self.spark.read.schema(version.schema).parquet(*paths)
+        return self._read(self._current(), folders)
 
     def folders_holding(self, pick_rows: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The folders in which the filter `pick_rows` finds at least one row."""
@@ -156,6 +194,8 @@ class Table:
     def write(self, rows: DataFrame, split_by: Split | None = None) -> Batch:
         """The first half of `full_refresh`: store rows where no reader sees them yet."""
         name, written, schema = uuid.uuid4().hex, Observation(), rows.schema
+        Folder(self.spark, self._data_path(name)).reserve()
+        split_by = split_by or self.layout
         if split_by is not None:
             rows = rows.select("*", split_by.value.alias(split_by.name))
             rows = rows.hint("rebalance", split_by.name) if split_by.gather else rows
@@ -164,6 +204,8 @@ class Table:
             writer.parquet(self._data_path(name))
             folders = [name]
         else:
+            if split_by.max_file_rows:
+                writer = writer.option("maxRecordsPerFile", split_by.max_file_rows)
             writer.partitionBy(split_by.name).parquet(self._data_path(name))
             parts = Folder(self.spark, self._data_path(name)).names("*=*")
             folders = [f"{name}/{part}" for part in parts]
@@ -174,6 +216,30 @@ class Table:
         """The second half of `full_refresh`: make a written batch the whole table."""
         self._commit(self._current(), batch.schema, batch.folders, marks)
 
+    @staticmethod
+    def publish_together(batches: Mapping["Table", Batch], marks: Marks | None = None) -> None:
+        """`publish` for tables that share their versions: one commit shows all or none."""
+        first = next(iter(batches))
+        number, stored = first._latest()
+        for table, batch in batches.items():
+            before = table._version_in(number, stored)
+            stored = table._updated(stored, before, batch.schema, batch.folders, marks)
+        first._add_version(number + 1, stored)
+        for table in batches:
+            table._follow_in_catalog()
+
+    @staticmethod
+    def read_together(tables: Sequence["Table"]) -> list[DataFrame]:
+        """The rows of tables that share their versions, all as of the same commit."""
+        latest = tables[0]._latest()
+        return [table._read(table._version_in(*latest)) for table in tables]
+
+    def _read(self, version: _Version, folders: Sequence[str] | None = None) -> DataFrame:
+        if version.number == 0:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        paths = self._paths(version.folders if folders is None else folders)
+        return self.spark.read.schema(version.schema).parquet(*paths)
+
     def _data_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
@@ -183,25 +249,51 @@ class Table:
         Folder(self.spark, f"{self.path}/empty").create()
         return [f"{self.path}/empty"]
 
-    def _current(self) -> _Version:
+    def _latest(self) -> tuple[int, dict]:
         name = self._versions.last_name("*.json")
         if name is None:
+            return 0, {}
+        return int(name.removesuffix(".json")), json.loads(self._versions.read_text(name))
+
+    def _version_in(self, number: int, stored: dict) -> _Version:
+        own = stored.get(self._member) if self._member else stored
+        if not own:
             return _Version()
-        stored = json.loads(self._versions.read_text(name))
-        schema = StructType.fromJson(stored["schema"])
-        return _Version(int(name.removesuffix(".json")), schema, stored["folders"], stored["marks"])
+        return _Version(number, StructType.fromJson(own["schema"]), own["folders"], own["marks"])
 
-    def _commit(
-        self, before: _Version, schema: StructType, folders: list[str], marks: Marks | None
-    ) -> None:
-        version = {
+    def _current(self) -> _Version:
+        return self._version_in(*self._latest())
+
+    def _updated(
+        self,
+        stored: dict,
+        old: _Version,
+        schema: StructType,
+        folders: list[str],
+        marks: Marks | None,
+    ) -> dict:
+        own = {
             "schema": schema.toNullable().jsonValue(),
             "folders": folders,
-            "marks": {**before.marks, **(marks or {})},
+            "marks": {**old.marks, **(marks or {})},
         }
-        self._versions.add_text(f"{before.number + 1:012}.json", json.dumps(version))
+        return {**stored, self._member: own} if self._member else own
+
+    def _add_version(self, number: int, stored: dict) -> None:
+        self._versions.add_text(f"{number:012}.json", json.dumps(stored))
+
+    def _commit(
+        self, before: _Version, schema: StructType, folders: list[str], marks: Marks | None
+    ) -> None:
+        number, stored = self._latest() if self._member else (before.number, {})
+        self._add_version(number + 1, self._updated(stored, before, schema, folders, marks))
+        self._follow_in_catalog()
+
+    def _follow_in_catalog(self) -> None:
         if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
-            self.register()
+            database, layer = self.catalog_name.partition(".")[0], self.path.rpartition("/")[0]
+            if database_is_at(self.spark, database, layer):
+                self.register()
 
 
 def _merge_schemas(stored: StructType, added: StructType) -> StructType:

@@ -114,12 +114,20 @@ def test_sorted_export_ascends_in_file_name_order(no_broadcast, tiny_source, tar
 
 def test_flat_export_has_one_folder_per_year(spark, odd_source, target):
     exports.export_flat_sales(spark, odd_source, target)
-    table = Warehouse(spark, target).table(EXPORTS, "flat_sales")
-    folders = [pq.read_table(Path(table.path, "data", folder)) for folder in table.folders()]
-    years = [rows["order_year"].unique().to_pylist() for rows in folders]
+    folders = Path(target, EXPORTS, "flat_sales").glob("order_year=*")
+    dates = [pq.read_table(folder)["order_date"].to_pylist() for folder in folders]
+    years = [{day and day.year for day in days} for days in dates]
     assert bag(years) == bag(zip([None, 1899, 2023, 2024, 2025, 2026, 2050]))
 
 
+@pytest.mark.parametrize("name", ["sorted_sales", "flat_sales"])
+def test_a_rerun_leaves_other_tools_exactly_one_export(spark, tmp_path, target, name):
+    for run, lines in enumerate([[sale()] * 3, [sale(), sale(ordered=20240101)]]):
+        source = write_source(tmp_path / str(run), {SALES: lines})
+        getattr(exports, f"export_{name}")(spark, source, target)
+    assert pq.read_table(Path(target, EXPORTS, name)).num_rows == 2
+
+
 def test_trusted_and_quarantined_lines_make_up_silver(spark, tiny_source, target):
     quarantined = quarantine_sales(spark, tiny_source, target).drop("reasons")
     trusted = Warehouse(spark, target).table(SILVER, "crm_sales_trusted").read()

@@ -29,7 +29,7 @@ def refreshed(spark, odd_source, tmp_path_factory):
     extracts, root = (str(tmp_path_factory.mktemp(name)) for name in ("csv", "refreshed"))
     for name in EXTRACT_SCHEMAS:
         write_csv(read_source(spark, odd_source, name), f"{extracts}/{name}.csv")
-    return Warehouse(spark, root), refresh_all_layers(spark, extracts, root)
+    return Warehouse(spark, root), refresh_all_layers(spark, extracts, root, load_time=FIRST)
 
 
 def test_refresh_answers_from_the_new_star(refreshed, odd_source):

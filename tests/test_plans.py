@@ -9,7 +9,7 @@ from starsmith.plans.views import publish_views
 from starsmith.plans.warehouse import Warehouse
 from starsmith.sources.schemas import SALES
 from tests.odd_rows import odd_tables
-from tests.support import plan_of, sale, write_source
+from tests.support import largest_share, plan_of, sale, write_source
 
 JOBS = all_jobs()
 
@@ -39,19 +39,11 @@ def test_links_read_only_keys_and_skip_the_cleansing(spark, tiny_source):
     assert "_finalist" not in plan and "sls_ship_dt" not in plan
 
 
-def test_adaptive_execution_splits_a_hot_customer_in_the_fact_view(spark, tmp_path, target):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+def test_fact_view_spreads_a_hot_customer_without_adaptive_help(no_broadcast, tmp_path, target):
     tables = odd_tables() | {SALES: [sale(f"O{at}", f"P{at}") for at in range(2_000)]}
-    warehouse = Warehouse(session, target)
-    views = publish_views(warehouse)
-    JOBS["load_silver"](session, write_source(tmp_path, tables), target)
-    facts = session.table(views["fact_sales"])
-    facts.collect()
-    assert "SortMergeJoin(skew=true) [sls_cust_id" in plan_of(facts)
+    views = publish_views(Warehouse(no_broadcast, target))
+    JOBS["load_silver"](no_broadcast, write_source(tmp_path, tables), target)
+    assert largest_share(no_broadcast.table(views["fact_sales"])) < 0.5
 
 
 def test_top_products_are_cut_before_the_ranking_shuffle(spark, tiny_source):
