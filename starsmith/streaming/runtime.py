@@ -7,15 +7,16 @@ No job uses a watermark, because rows count however late they are. State therefo
 number of keys, and is kept in RocksDB rather than on the executors' heaps.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsmith.operators.joins import balanced_join
+from starsmith.operators.frames import small_frame
 from starsmith.operators.versions import latest_per_key
 from starsmith.plans.warehouse import STREAMS, Warehouse
+from starsmith.sources.staging import stage
 from starsmith.sources.tables import Table
 
 COMPACT_AFTER_BATCHES = 32
@@ -47,10 +48,38 @@ class Stream:
 
     def upsert(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep a streaming aggregation in the job's output table and return that table."""
-        output = self.keyed_table("output", keys, totals)
+        output = KeyedTable(self.table("output"), keys, totals)
         self.for_each_batch(totals, output.upsert)
         return output.read()
 
+    def accumulate(
+        self,
+        rows: DataFrame,
+        key: str,
+        totals: Mapping[str, Callable[[str], Column]],
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> DataFrame:
+        """Add each prepared batch, once, to stored totals per key, and return those.
+
+        `totals` gives each column's way of combining, such as sum or max. A batch only appends its
+        own totals, so it costs nothing for the keys that it does not touch.
+        """
+
+        def combined(parts: DataFrame) -> DataFrame:
+            return parts.groupBy(key).agg(*(add(col).alias(col) for col, add in totals.items()))
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            # Staged even in a replay, as Spark needs every batch computed to advance its state.
+            self.append_once(output, combined(prepare(stage(batch))), batch_id)
+            if len(output.folders()) > COMPACT_AFTER_BATCHES:
+                output.full_refresh(combined(output.read()))
+
+        output = self.table("output")
+        no_rows = small_frame(rows.sparkSession, [], rows.schema.toDDL())
+        output.create(combined(prepare(no_rows)).schema)
+        self.for_each_batch(rows, write)
+        return combined(output.read())
+
     def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch of new or updated rows to `write`, which must tolerate a replay."""
         self._run(rows.writeStream.outputMode("update").foreachBatch(write))
@@ -64,10 +93,6 @@ class Stream:
         """A table that belongs to this job."""
         return Table(self.warehouse.spark, f"{self._folder}/{name}")
 
-    def keyed_table(self, name: str, keys: Sequence[str], like: DataFrame) -> "KeyedTable":
-        """A table of this job with one row per key and the columns of `like`."""
-        return KeyedTable(self.table(name), keys, like)
-
     def snapshot(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Lookup rows that are stored at the first start and are then the same for every batch."""
         table = self.table(name)
@@ -106,26 +131,16 @@ class KeyedTable:
         self._keys = list(keys)
         table.create(self._tagged(like, 0).schema)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the new state of some keys, and return those rows as stored."""
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the new state of some keys."""
         if len(self._table.folders()) >= COMPACT_AFTER_BATCHES:
             self._table.full_refresh(self._newest(self._table.read()).sort(*self._keys))
-        batch = self._table.append_rows(self._tagged(rows, batch_id))
-        return self._table.read(batch.folders).drop(_BATCH)
+        self._table.append_rows(self._tagged(rows, batch_id))
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._newest(self._table.read()).drop(_BATCH)
 
-    def read_matching(self, other: DataFrame, key: str) -> DataFrame:
-        """The current rows that agree with a row of `other` in one of the key columns.
-
-        Where that key grows with time, as order numbers do, its range rules out the older files.
-        """
-        lowest, highest = other.agg(F.min(key), F.max(key)).first()
-        nearby = self._table.read().where(F.col(key).between(lowest, highest))
-        return self._newest(balanced_join(nearby, other, [key], "left_semi")).drop(_BATCH)
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, _BATCH)
 

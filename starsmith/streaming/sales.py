@@ -1,14 +1,18 @@
 """Streams of order lines and of changes to them."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starsmith.functions.columns import total
 from starsmith.functions.dates import hour_start, int_to_date
 from starsmith.functions.money import breaks_amount_rule
-from starsmith.operators.changes import deciding_changes, is_delete
+from starsmith.operators.changes import is_delete
+from starsmith.operators.cleansing import drop_null_keys
 from starsmith.operators.frames import small_frame, union_all
 from starsmith.plans.gold import DIMENSIONS, Dimension, fact_sales
 from starsmith.plans.layers import Layers
@@ -84,16 +88,44 @@ def stream_dedupe_changes(
     return Stream(Warehouse(spark, target), "sales_change_log").append(silver_sales(changes))
 
 
-def order_totals(line_states: DataFrame) -> DataFrame:
-    """Sum up each order from the deciding change of each of its lines."""
+def _line_differences(feed: DataFrame) -> DataFrame:
+    """For each line whose deciding change a batch replaces: its new amounts minus its old ones."""
     is_live = ~is_delete()
-    return line_states.groupBy("sls_ord_num").agg(
-        F.count_if(is_live).alias("live_lines"),
-        F.count_if(is_delete()).alias("cancelled_lines"),
-        total(F.when(is_live, F.col("sls_quantity"))).alias("quantity"),
-        total(F.when(is_live, F.col("sls_sales"))).alias("revenue"),
-        F.max("changed_at").alias("last_changed_at"),
+    amounts = {
+        "live_lines": is_live,
+        "cancelled_lines": is_delete(),
+        "quantity": F.when(is_live, F.col("sls_quantity")),
+        "revenue": F.when(is_live, F.col("sls_sales")),
+    }
+    names = list(amounts)
+    typed = ", ".join(f"{name} bigint" for name in names)
+
+    def differences(
+        key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        columns = ["changed_at", "change_id", *names]
+        new = max(row for part in parts for row in zip(*(part[col].tolist() for col in columns)))
+        old = tuple(state.get) if state.exists else ("", 0, *[0] * len(names))
+        if new[:2] > old[:2]:
+            state.update(new)
+            changed = {name: now - before for name, now, before in zip(names, new[2:], old[2:])}
+            yield pd.DataFrame([{"sls_ord_num": key[0], "last_changed_at": new[0], **changed}])
+
+    # The time travels as text, which sorts the same and knows neither zones nor pandas' range.
+    changes = drop_null_keys(feed, ORDER_LINE_KEY).select(
+        *ORDER_LINE_KEY,
+        F.col("changed_at").cast("string"),
+        "change_id",
+        *(F.zeroifnull(amount.cast("bigint")).alias(name) for name, amount in amounts.items()),
+    )
+    changed = changes.groupBy(*ORDER_LINE_KEY).applyInPandasWithState(
+        differences,
+        f"sls_ord_num string, last_changed_at string, {typed}",
+        f"changed_at string, change_id bigint, {typed}",
+        "update",
+        GroupStateTimeout.NoTimeout,
     )
+    return changed.withColumn("last_changed_at", F.col("last_changed_at").cast("timestamp_ntz"))
 
 
 def stream_order_totals(
@@ -102,23 +134,30 @@ def stream_order_totals(
     """Keep each order's totals current while its lines change out of order, and return them.
 
     State is one row per line, never a list per order, so an order may have any size. Each batch
-    stores the lines it changed and sums up their orders again.
+    adds the differences that it makes to their orders, and reads nothing that is stored.
     """
-    feed = silver_sales(read_landed(spark, source, SALES_FEED, batch_bytes)).select(
-        *ORDER_LINE_KEY, "change_id", "changed_at", "change_type", "sls_quantity", "sls_sales"
-    )
-    line_states = deciding_changes(feed, ORDER_LINE_KEY)
-
+    feed = silver_sales(read_landed(spark, source, SALES_FEED, batch_bytes))
+    differences = _line_differences(feed)
+    totals = dict.fromkeys(["live_lines", "cancelled_lines", "quantity", "revenue"], F.sum)
     stream = Stream(Warehouse(spark, target), "order_totals")
-    lines = stream.keyed_table("lines", ORDER_LINE_KEY, line_states)
-    orders = stream.keyed_table("output", ["sls_ord_num"], order_totals(lines.read()))
+    return stream.accumulate(differences, "sls_ord_num", totals | {"last_changed_at": F.max})
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = lines.upsert(batch, batch_id)
-        orders.upsert(order_totals(lines.read_matching(changed, "sls_ord_num")), batch_id)
 
-    stream.for_each_batch(line_states, write)
-    return orders.read()
+def hourly_faults(rows: DataFrame, known_products: DataFrame) -> DataFrame:
+    """Count a batch by hour and product, and only then look the products up.
+
+    A best-selling or null product thus reaches the join as one row per hour. Rows without a
+    change_id stand for deliveries, the others for distinct changes.
+    """
+    counts = rows.groupBy("hour_start", "sls_prd_key").agg(
+        F.count_if(F.isnull("change_id")).alias("delivered_rows"),
+        F.count("change_id").alias("change_count"),
+        F.count_if("bad_date").alias("bad_dates"),
+        F.count_if("bad_amount").alias("bad_amounts"),
+    )
+    looked_up = counts.join(known_products, F.col("sls_prd_key") == F.col("prd_key"), "left")
+    unknown = F.when(F.isnull("prd_key"), F.col("change_count")).otherwise(0)
+    return looked_up.withColumn("unknown_products", unknown)
 
 
 def stream_quality_monitor(
@@ -148,20 +187,7 @@ def stream_quality_monitor(
         int_to_date("sls_order_dt").isNull().alias("bad_date"),
         breaks_amount_rule(*SALES_MEASURES, allow_negative=True).alias("bad_amount"),
     )
-    changes = (
-        feed.dropDuplicates(["change_id"])
-        .join(known, F.col("sls_prd_key") == F.col("prd_key"), "left")
-        .withColumn("unknown_product", F.isnull("prd_key"))
-    )
-    hours = (
-        union_all([changes, feed.select("hour_start")])
-        .groupBy("hour_start")
-        .agg(
-            F.count_if(F.isnull("change_id")).alias("delivered_rows"),
-            F.count("change_id").alias("change_count"),
-            F.count_if("bad_date").alias("bad_dates"),
-            F.count_if("bad_amount").alias("bad_amounts"),
-            F.count_if("unknown_product").alias("unknown_products"),
-        )
-    )
-    return stream.upsert(hours, ["hour_start"])
+    rows = union_all([feed.dropDuplicates(["change_id"]), feed.select("hour_start")])
+    counts = ["delivered_rows", "change_count", "bad_dates", "bad_amounts", "unknown_products"]
+    totals = dict.fromkeys(counts, F.sum)
+    return stream.accumulate(rows, "hour_start", totals, lambda batch: hourly_faults(batch, known))
