@@ -84,7 +84,8 @@ def test_row_that_does_not_fit_fails_the_bronze_load(spark, tmp_path, target, li
 
 def test_failed_load_is_recorded_and_resumed_from_storage(spark, odd_source, target):
     warehouse, layers = Warehouse(spark, target), Layers(spark, odd_source)
-    first = {row.table_name: row for row in loads.load_silver(spark, odd_source, target).collect()}
+    loaded = loads.load_silver(spark, odd_source, target, load_time=FIRST)
+    first = {row.table_name: row for row in loaded.collect()}
 
     def failing(name):
         trap = "assert_true(sls_quantity < 5, 'made up') IS NULL" if name == SALES else "true"
