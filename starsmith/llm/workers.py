@@ -1,9 +1,11 @@
 """Running this package's Python code on the executors."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ from starsmith.sources.staging import scratch_folder
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parent.parent
 _supplied: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -29,7 +32,8 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, "8m")
-    _ship_package(spark)
+    with _shipping:
+        _ship_package(spark)
 
 
 def _ship_package(spark: SparkSession) -> None:
@@ -43,7 +47,7 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, name = scratch_folder(spark, "code"), f"{_PACKAGE.name}.zip"
+    folder, name = scratch_folder(spark, "code"), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     Folder(spark, folder).add_bytes(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder}/{name}")
     _supplied.add(spark.sparkContext)
