@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsmith.operators import checks
 from starsmith.operators.frames import union_labelled
-from starsmith.operators.joins import Link
+from starsmith.operators.joins import Link, balanced_join
 from starsmith.operators.profiling import group_counts
 from starsmith.operators.versions import current_versions
 from starsmith.plans.gold import customer_lookups, product_lookups
@@ -105,10 +105,16 @@ def check_order_consistency(spark: SparkSession, source: str) -> DataFrame:
     def agreed(col: str) -> Column:
         return F.when(F.count_distinct(col) == 1, F.min(col))
 
-    def variants(what: str) -> Column:
-        return F.col(f"{what}_count") + F.least(f"lines_without_{what}", F.lit(1))
+    def varies(col: str) -> Column:
+        partly_null = F.count(col).between(1, F.count("*") - 1)
+        return (F.min(col) < F.max(col)) | partly_null
 
-    orders = lines.groupBy("sls_ord_num").agg(
+    # Two distinct counts triple their input, so they only see the lines of the few odd orders.
+    tested = lines.groupBy("sls_ord_num").agg(
+        (varies("sls_cust_id") | varies("sls_order_dt")).alias("varies")
+    )
+    suspect = balanced_join(lines, tested.where("varies"), ["sls_ord_num"], "left_semi")
+    return suspect.groupBy("sls_ord_num").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("sls_cust_id").alias("customer_count"),
         F.count_distinct("sls_order_dt").alias("date_count"),
@@ -117,4 +123,3 @@ def check_order_consistency(spark: SparkSession, source: str) -> DataFrame:
         agreed("sls_cust_id").alias("agreed_customer"),
         agreed("sls_order_dt").alias("agreed_date"),
     )
-    return orders.where((variants("customer") > 1) | (variants("date") > 1))

@@ -24,6 +24,7 @@ from starsmith.sources.schemas import (
     SALES_COLUMNS,
     SALES_MEASURES,
 )
+from starsmith.sources.staging import stage
 
 
 def discarded_customer_rows(
@@ -80,7 +81,7 @@ def quarantine_sales(spark: SparkSession, source: str, target: str | None = None
     quarantine = warehouse.table(REJECTS, SALES)
 
     sales = layers.silver(SALES)
-    tested, is_clean = with_broken_rules(sales, layers), F.col("reasons") == ""
+    tested, is_clean = stage(with_broken_rules(sales, layers)), F.col("reasons") == ""
     good, bad, expected = run_together(
         spark,
         partial(trusted.write, tested.where(is_clean).drop("reasons")),

@@ -17,6 +17,7 @@ from starsmith.sources.schemas import (
     SALES,
     SALES_FEED,
 )
+from starsmith.sources.tables import Table
 from starsmith.streaming import customers, ingest, runtime, sales
 from tests.odd_rows import odd_tables
 from tests.support import assert_matches_sql, bag, change, customer, land, sale, write_source
@@ -129,6 +130,21 @@ def test_monitor_counts_rows_each_time_and_faults_once(spark, tmp_path, landing,
     )
 
 
+def test_a_batch_of_order_changes_reads_no_stored_totals(spark, landing, target, monkeypatch):
+    inputs, write = [], Table.write
+
+    def spying_write(table, rows, *options):
+        inputs.extend(rows.inputFiles())
+        return write(table, rows, *options)
+
+    monkeypatch.setattr(Table, "write", spying_write)
+    for number in (1, 2):
+        land(landing, SALES_FEED, [change(number, number, "U", sale(" A", quantity=number))])
+    totals = sales.stream_order_totals(spark, landing, target, batch_bytes=1)
+    assert bag(totals.select("live_lines", "quantity")) == {(1, 2): 1}
+    assert inputs and not any(target in file for file in inputs)
+
+
 def test_first_week_includes_both_ends_whichever_side_lands_first(spark, landing, target):
     registered, week, tick = datetime(2026, 3, 5, 12), timedelta(days=7), timedelta(microseconds=1)
     delays = [-tick, timedelta(0), week, week + tick]

@@ -80,6 +80,33 @@ EXPECTED = {
     "check_unique_customer_numbers": ("cst_key", []),
     "check_unique_order_lines": ("sls_ord_num", []),
     "check_validity_range": ("prd_id", []),
+    "check_primary_key": (
+        "table_name key_value row_count",
+        [(CUSTOMERS, 2, 2), (CUSTOMERS, None, 1)],
+    ),
+    "check_whitespace": ("column_name value side", [("cst_firstname", " Bo ", "both")]),
+    "check_non_negative": (
+        "layer prd_id prd_cost",
+        [("bronze", 12, None), ("bronze", 13, -1), ("silver", 13, -1)],
+    ),
+    # The 30th of February is within the plausible range, so only the zeros are found.
+    "check_int_dates": (
+        "sls_ord_num bad_value",
+        [("O2", None), ("O3", None), ("O3", None), ("O4", None), ("O4", None)],
+    ),
+    "check_amount_rule": (
+        "layer sls_sales sls_quantity sls_price line_count",
+        [("bronze", None, 1, 10, 1), ("bronze", 9, 3, None, 1)],
+    ),
+    "check_date_bounds": (
+        "layer bdate",
+        [
+            ("bronze", date(2026, 1, 2)),
+            ("bronze", date(1923, 12, 31)),
+            ("silver", date(1923, 12, 31)),
+        ],
+    ),
+    "check_join_fanout": ("business_key row_count sales_lines", [("2", 2, 1)]),
     "check_date_order": ("sls_ord_num", [("O2",)]),
     "check_fact_links": ("order_number", [("O4",)]),
     "find_unsold_products": ("prd_id", [(13,)]),
