@@ -2,14 +2,14 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.functions.columns import ColumnOrName, any_null, any_of, as_column
+from starsmith.functions.columns import ColumnOrName, any_null, any_of, as_column, total
 from starsmith.functions.dates import timestamp_literal
 from starsmith.functions.money import breaks_amount_rule, repair_amount, repair_unit_price
 from starsmith.functions.text import Side, is_spaced
@@ -45,6 +45,11 @@ def is_bad_int_date(
     return ~as_column(col).between(earliest, latest)
 
 
+def is_out_of_bounds(col: str, earliest: date, as_of: datetime) -> Column:
+    """The row condition of `check_date_bounds`."""
+    return ~F.col(col).between(earliest, timestamp_literal(as_of).cast("date"))
+
+
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that repeat or have a null part, with their row_count. A single null is a finding."""
     return group_counts(df, keys).where((F.col("row_count") > 1) | any_null(keys))
@@ -115,8 +120,7 @@ def check_int_dates(
 
 def check_date_bounds(df: DataFrame, col: str, earliest: date, as_of: datetime) -> DataFrame:
     """The dates before `earliest` or after `as_of`, with their row_count. Nulls pass."""
-    plausible = F.col(col).between(earliest, timestamp_literal(as_of).cast("date"))
-    return group_counts(df.where(~plausible), [col])
+    return group_counts(df.where(is_out_of_bounds(col, earliest, as_of)), [col])
 
 
 def check_amount_rule(
@@ -163,6 +167,9 @@ def compare_key_domains(left: DataFrame, right: DataFrame) -> DataFrame:
 class Check(NamedTuple):
     """One line of a quality report. It counts the `rows` for which `offends` holds, or all of them.
 
+    With `keys`, it counts the distinct values that those rows have in these columns instead, and
+    with `primary` only the values that `check_primary_key` would report.
+
     A `listing`, such as a column's domain, is there to be read and neither passes nor fails.
     `table_rows` is an aggregate over `rows` that gives the size of the table, if that is wanted.
     """
@@ -173,22 +180,59 @@ class Check(NamedTuple):
     offends: Column | None = None
     listing: bool = False
     table_rows: Column | None = None
+    keys: Sequence[str] = ()
+    primary: bool = False
+
+    @property
+    def condition(self) -> Column:
+        """Whether a row counts."""
+        return F.lit(True) if self.offends is None else self.offends
+
+
+def _tallies(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """The row_count of each check_no and value of that check's keys, from one pass over `rows`."""
+    columns = list(dict.fromkeys(col for check in checks.values() for col in check.keys))
+    names = ["check_no", "has_null", *(f"key_{at}" for at in range(len(columns)))]
+
+    def entry(number: int, check: Check) -> Column:
+        has_null = any_null(check.keys) if check.primary else F.lit(False)
+        values = (F.when(F.lit(col in check.keys), F.col(col)) for col in columns)
+        fields = zip([F.lit(number), has_null, *values], names)
+        return F.when(check.condition, F.struct(*(field.alias(name) for field, name in fields)))
+
+    entries = rows.select(F.inline(F.array(*(entry(*numbered) for numbered in checks.items()))))
+    return group_counts(entries.where(F.isnotnull("check_no")), names)
+
+
+def _tallied_findings(number: int, check: Check) -> Column:
+    """A check's number of findings, as an aggregate over `_tallies`."""
+    is_own, count = F.col("check_no") == number, F.col("row_count")
+    if check.primary:
+        return F.count_if(is_own & ((count > 1) | F.col("has_null")))
+    return F.count_if(is_own) if check.keys else total(F.when(is_own, count))
+
+
+def _report_lines(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    grouped = any(check.keys for check in checks.values())
+    if grouped and any(check.table_rows is not None for check in checks.values()):
+        raise ValueError("table_rows and keys cannot be used on the same DataFrame")
+    lines = []
+    for number, check in checks.items():
+        findings = _tallied_findings(number, check) if grouped else F.count_if(check.condition)
+        passed = F.lit(None).cast("boolean") if check.listing else findings == 0
+        labels = (F.lit(value) for value in (number, check.table_name, check.title))
+        lines.append(F.struct(*labels, F.lit(check.table_rows).cast("bigint"), findings, passed))
+    counted = _tallies(rows, checks) if grouped else rows
+    columns = ["check_no", "table_name", "title", "table_rows", "result_rows", "passed"]
+    return counted.agg(F.array(*lines).alias("lines")).select(F.inline("lines")).toDF(*columns)
 
 
 def run_checks(checks: Sequence[Check]) -> DataFrame:
     """One row per check: check_no, table_name, title, table_rows, result_rows and passed.
 
-    Checks that are given the same DataFrame share one scan of it.
+    Checks that are given the same DataFrame share one scan of it, and at most one grouping.
     """
-    lines_by_rows = defaultdict(list)
+    checks_by_rows = defaultdict(dict)
     for number, check in enumerate(checks, start=1):
-        findings = F.count("*") if check.offends is None else F.count_if(check.offends)
-        passed = F.lit(None).cast("boolean") if check.listing else findings == 0
-        labels = (F.lit(value) for value in (number, check.table_name, check.title))
-        size = F.lit(check.table_rows).cast("bigint")
-        lines_by_rows[check.rows].append(F.struct(*labels, size, findings, passed))
-    columns = ["check_no", "table_name", "title", "table_rows", "result_rows", "passed"]
-    return union_all(
-        rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines")).toDF(*columns)
-        for rows, lines in lines_by_rows.items()
-    )
+        checks_by_rows[check.rows][number] = check
+    return union_all(_report_lines(rows, numbered) for rows, numbered in checks_by_rows.items())

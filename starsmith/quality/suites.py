@@ -6,19 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.functions.columns import any_of, total
+from starsmith.functions.money import breaks_amount_rule
 from starsmith.operators.checks import (
     Check,
     any_spaced,
-    check_amount_rule,
-    check_date_bounds,
-    check_primary_key,
     is_after_any,
     is_bad_int_date,
     is_null_or_negative,
+    is_out_of_bounds,
     run_checks,
 )
 from starsmith.operators.joins import flag_missing
-from starsmith.operators.profiling import distinct_rows, group_counts
+from starsmith.operators.profiling import group_counts
 from starsmith.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Dimension, Star
 from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.warehouse import BRONZE, SILVER
@@ -51,18 +50,19 @@ class _TableChecks:
         return self.no_row(f"outer spaces in {', '.join(cols)}", any_spaced(cols))
 
     def primary_key(self, col: str) -> Check:
-        return Check(self.name, f"null or repeated {col}", check_primary_key(self.rows, [col]))
+        return Check(self.name, f"null or repeated {col}", self.rows, keys=[col], primary=True)
 
     def domain(self, col: str) -> Check:
-        return Check(self.name, f"values of {col}", distinct_rows(self.rows, [col]), listing=True)
+        return Check(self.name, f"values of {col}", self.rows, keys=[col], listing=True)
 
     def amount_rule(self, allow_negative: bool) -> Check:
-        findings = check_amount_rule(self.rows, *SALES_MEASURES, allow_negative=allow_negative)
-        return Check(self.name, "amount is not quantity x price", findings)
+        title = "amount is not quantity x price"
+        offends = breaks_amount_rule(*SALES_MEASURES, allow_negative)
+        return Check(self.name, title, self.rows, offends, keys=SALES_MEASURES)
 
     def birth_dates(self, layer: str, load_time: datetime) -> Check:
-        findings = check_date_bounds(self.rows, "bdate", EARLIEST_BIRTH[layer], load_time)
-        return Check(self.name, "implausible birth dates", findings)
+        offends = is_out_of_bounds("bdate", EARLIEST_BIRTH[layer], load_time)
+        return Check(self.name, "implausible birth dates", self.rows, offends, keys=["bdate"])
 
 
 def bronze_checks(layers: Layers) -> list[Check]:
