@@ -27,15 +27,19 @@ def _bulk_baskets(members: DataFrame, limit: int) -> DataFrame | None:
     return None if sizes.isEmpty() else sizes
 
 
-def _ordinary_pairs(members: DataFrame) -> DataFrame:
-    """Pairs within ordinary baskets. Equal baskets become one first, with their weights added."""
-    baskets = (
+def _gathered(members: DataFrame) -> DataFrame:
+    """Ordinary baskets with their sorted items. Equal ones become one, with their weights added."""
+    return (
         members.groupBy("basket", "weight")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where(F.size("items") > 1)
         .groupBy("items")
         .agg(F.min("basket").alias("basket"), F.sum("weight").alias("weight"))
     )
+
+
+def _ordinary_pairs(baskets: DataFrame) -> DataFrame:
+    """The pairs within `_gathered` baskets."""
     firsts = baskets.select("*", F.posexplode("items").alias("at", "a"))
     later_items = F.slice("items", F.col("at") + 2, F.size("items"))
     return firsts.select("basket", "weight", "a", F.explode(later_items).alias("b"))
@@ -75,7 +79,7 @@ def _occurrences(
     Bulk baskets are never merged, so their weight is always 1.
     """
     if bulk is None:
-        return _ordinary_pairs(members)
+        return _ordinary_pairs(_gathered(members))
 
     in_bulk = stage(balanced_join(members, bulk, ["basket"]))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
@@ -83,7 +87,7 @@ def _occurrences(
     held_back = stage(ranked.where(F.col("rank") < min_support))
     remaining = in_bulk.join(held_back, ["basket", "item"], "left_anti")
 
-    ordinary = balanced_join(members, bulk, ["basket"], "left_anti")
+    ordinary = _gathered(balanced_join(members, bulk, ["basket"], "left_anti"))
     found = stage(union_all([_ordinary_pairs(ordinary), _tiled_pairs(remaining, limit)]))
     candidates = stage(found.select("a", "b").distinct())
     via_a = _search(candidates, "a", held_back, partners=in_bulk)
@@ -116,13 +120,21 @@ def frequent_sets(
 
     Each size is the pair problem again. A set of k + 1 items is a pair of frequent sets of k that
     differ only in their last item, so those become the items, and a basket with one common prefix
-    becomes the basket. `members` is read several times and should be staged.
+    becomes the basket. Items that are too rare by themselves go first, as no set can hold them.
+    `members` is read several times and should be staged.
     """
     levels = []
+    common = group_counts(members, ["item"], min_count=min_support)
+    members = stage(balanced_join(members, common, ["item"], "left_semi"))
     members = members.withColumns({"item": F.array("item"), "weight": F.lit(1)})
     bulk = _bulk_baskets(members, ordinary_items)
     while True:
-        grown = _occurrences(members, bulk, min_support, ordinary_items).select(
+        if bulk is None:
+            # The pairs are needed twice. Their baskets are far smaller to keep than they are.
+            pairs = _ordinary_pairs(stage(_gathered(members)))
+        else:
+            pairs = _occurrences(members, bulk, min_support, ordinary_items)
+        grown = pairs.select(
             F.struct("basket", F.element_at("a", -1).alias("after")).alias("basket"),
             F.array_append("a", F.element_at("b", -1)).alias("item"),
             "weight",

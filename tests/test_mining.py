@@ -6,6 +6,7 @@ from itertools import combinations, product
 
 import pytest
 
+from starsmith.operators import baskets as mining
 from starsmith.operators.baskets import frequent_pairs, frequent_sets
 from starsmith.operators.components import connected_components, link_to_smallest
 from starsmith.operators.spelling import nearest_spellings
@@ -59,6 +60,19 @@ def test_equal_baskets_count_each_time(spark):
     assert bag(frequent_sets(members, 20)) == bag(expected)
 
 
+def test_items_below_the_support_are_never_paired(spark, monkeypatch):
+    paired, list_pairs = set(), mining._ordinary_pairs
+
+    def watched(gathered):
+        paired.update(name for row in gathered.collect() for item in row["items"] for name in item)
+        return list_pairs(gathered)
+
+    monkeypatch.setattr(mining, "_ordinary_pairs", watched)
+    members = members_of(spark, [["a", "b", "twice"], ["a", "b", "twice"], ["a", "b", "once"]])
+    assert bag(frequent_sets(members, 3)) == bag([(["a", "b"], 3)])
+    assert paired == {"a", "b"}
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(5).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((5_000, leaf) for leaf in range(1_000, 3_000))]
