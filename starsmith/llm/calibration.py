@@ -23,9 +23,14 @@ class Calibration(NamedTuple):
 
     @classmethod
     def fit(cls, scored: DataFrame) -> "Calibration":
-        """Fit the columns score and label. The classifier should not have learned these rows."""
-        rows = scored.select(array_to_vector(F.array("score")).alias("features"), "label")
-        curve = IsotonicRegression().fit(rows)
+        """Fit the columns score and label. The classifier should not have learned these rows.
+
+        The regression shuffles by score, and trees give most texts the same one. Equal scores are
+        therefore pooled into one weighted point first, which does not change the curve.
+        """
+        points = scored.groupBy("score").agg(F.avg("label").alias("label"), F.count("*").alias("n"))
+        points = points.withColumn("features", array_to_vector(F.array("score")))
+        curve = IsotonicRegression(weightCol="n").fit(points)
         return cls(curve.boundaries.toArray().tolist(), curve.predictions.toArray().tolist())
 
     def probability(self, score: Column) -> Column:
