@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 10
@@ -86,6 +87,11 @@ class Words(NamedTuple):
     ends: np.ndarray
     """Where each word starts and ends in `text_bytes`."""
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, the same on every machine."""
+        distinct = self.distinct.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[self.codes]
+
 
 def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words:
     """Split texts at any of some ASCII characters. With `lower`, A-Z become a-z."""

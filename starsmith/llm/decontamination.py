@@ -6,7 +6,7 @@ corpus streams through it and is never shuffled.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starsmith.llm.batches import ranges, run_offsets, split_words
 from starsmith.llm.columns import unused_name, whole_text
 from starsmith.llm.suffix_automaton import SuffixAutomaton
+from starsmith.llm.window_filter import WindowFilter
 from starsmith.llm.workers import map_texts
 from starsmith.sources.staging import stage
 
@@ -32,6 +33,7 @@ _FINDINGS = (
     f"struct<n_words: long, longest_match: long, item_ids: array<string>, spans: {_SPANS}, "
     "rest_matches: boolean>"
 )
+_SCREENING = "struct<n_words: long, may_match: boolean>"
 
 
 @dataclass(frozen=True)
@@ -55,15 +57,19 @@ class _Matcher:
     def __init__(self, items: pa.Table, limits: Limits):
         self._item_ids = items["item_id"].to_pylist()
         self._words = split_words(items["text"].combine_chunks(), SEPARATORS)
-        self._sizes = np.diff(self._words.offsets).tolist()
         self._limits = limits
-        self._shortest = limits.window_length(min(filter(None, self._sizes), default=1))
+        sizes = np.diff(self._words.offsets).tolist()
+        self._lengths = [limits.window_length(size) for size in sizes]
+        self._shortest = limits.window_length(min(filter(None, sizes), default=1))
 
     @cached_property
     def _automaton(self) -> SuffixAutomaton:
         sequences = np.split(self._words.codes, self._words.offsets[1:-1])
-        lengths = [self._limits.window_length(size) for size in self._sizes]
-        return SuffixAutomaton([sequence.tolist() for sequence in sequences], lengths)
+        return SuffixAutomaton([sequence.tolist() for sequence in sequences], self._lengths)
+
+    def add_to(self, windows: WindowFilter) -> None:
+        """Have a filter remember every window of these items."""
+        windows.add(self._words, self._lengths)
 
     def _stream(self, symbols: np.ndarray, texts: np.ndarray) -> tuple[list[int], np.ndarray]:
         """The symbols worth streaming, and their places.
@@ -141,22 +147,28 @@ class Benchmark:
     Items without words are ignored. Ids are compared as strings, a null id as the empty one, and
     rows that share an id count as one item. An automaton needs about 100 bytes of memory per byte
     of text, so a benchmark above `shard_bytes` is split by hash into shards of about that size.
-    Further shards cost further passes over the corpus and change no result.
+
+    Shards change no result. With several, a filter of all their windows first sets aside the texts
+    that cannot match, so that the corpus is read twice however many shards there are.
     """
 
     def __init__(self, items: DataFrame, limits: Limits = Limits(), shard_bytes: int = 4 << 20):
-        self._shards = list(self._broadcast_shards(items, limits, shard_bytes))
-
-    @staticmethod
-    def _broadcast_shards(
-        items: DataFrame, limits: Limits, shard_bytes: int
-    ) -> Iterator[Broadcast[_Matcher]]:
+        context = items.sparkSession.sparkContext
         items = items.select([whole_text(col).alias(col) for col in ["item_id", "text"]]).distinct()
         n_bytes = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0]
         n_shards = math.ceil((n_bytes or 1) / shard_bytes)
+        if n_shards == 1:
+            self._shards = [context.broadcast(_Matcher(items.toArrow(), limits))]
+            self._windows = None
+            return
+
+        items, windows, self._shards = stage(items), WindowFilter(n_bytes), []
         for shard in range(n_shards):
             members = items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard)
-            yield items.sparkSession.sparkContext.broadcast(_Matcher(members.toArrow(), limits))
+            matcher = _Matcher(members.toArrow(), limits)
+            matcher.add_to(windows)
+            self._shards.append(context.broadcast(matcher))
+        self._windows = context.broadcast(windows)
 
     def with_findings(self, docs: DataFrame, name: str, check_rest: bool = False) -> DataFrame:
         """Add a struct column with what all shards find in `text`.
@@ -164,20 +176,46 @@ class Benchmark:
         Its rest_matches is only set with `check_rest`. That needs the final spans, so all shards
         but the last are then asked a second time.
         """
-        nothing = F.struct(F.lit(0), F.lit(0), F.array(), F.array(), F.lit(False)).cast(_FINDINGS)
-        docs, last = docs.withColumn(name, nothing), len(self._shards) - 1
+        spark = docs.sparkSession
+
+        def asked(rows: DataFrame, shard: Broadcast[_Matcher], is_final: bool) -> DataFrame:
+            find = _finder(shard, check_rest and is_final)
+            return rows.withColumn(name, map_texts(spark, find, _FINDINGS, "text", name))
+
+        if self._windows is None:
+            blank = docs.withColumn(name, _nothing_found(F.lit(0)))
+            return asked(blank, self._shards[0], is_final=True)
+
+        screening = map_texts(spark, _screener(self._windows), _SCREENING, "text")
+        screened, may_match = docs.withColumn(name, screening), F.col(name)["may_match"]
+        cleared, suspects = (
+            screened.where(side).withColumn(name, _nothing_found(F.col(name)["n_words"]))
+            for side in (~may_match, may_match)
+        )
+        last = len(self._shards) - 1
         for number, shard in enumerate(self._shards + self._shards[: last if check_rest else 0]):
-            find = _finder(shard, check_rest and number >= last)
-            found = map_texts(docs.sparkSession, find, _FINDINGS, "text", name)
-            # Stored in between, so that no executor holds two automata at a time.
-            docs = (stage(docs) if number else docs).withColumn(name, found)
-        return docs
+            # Stored in between, so that no task holds two automata at a time.
+            suspects = asked(stage(suspects), shard, is_final=number >= last)
+        return cleared.union(suspects)
+
+
+def _nothing_found(n_words: Column) -> Column:
+    return F.struct(n_words, F.lit(0), F.array(), F.array(), F.lit(False)).cast(_FINDINGS)
 
 
 def _finder(shard: Broadcast[_Matcher], check_rest: bool) -> Callable[..., pa.Array]:
     return lambda texts, earlier: shard.value.find(texts, earlier, check_rest)
 
 
+def _screener(windows: Broadcast[WindowFilter]) -> Callable[[pa.Array], pa.Array]:
+    def screen(texts: pa.Array) -> pa.Array:
+        words = split_words(texts, SEPARATORS)
+        columns = [np.diff(words.offsets), windows.value.may_match(words)]
+        return pa.StructArray.from_arrays(columns, ["n_words", "may_match"])
+
+    return screen
+
+
 def _hit_words(spans: Column) -> Column:
     lengths = F.transform(spans, lambda span: span["end_word"] - span["first_word"])
     return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)

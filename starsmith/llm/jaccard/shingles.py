@@ -56,8 +56,7 @@ class Similarity:
     def sets(self, texts: pa.Array) -> ShingleSets:
         """The sets of one of the `slices` of a batch."""
         words, width = split_words(texts, WHITE_SPACE), self.shingle_words
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[words.codes]
+        hashes = words.hashes()
         text_of, places = owners(words.offsets), np.arange(len(hashes))
         words_left = words.offsets[1:][text_of] - places
 

@@ -2,19 +2,25 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starsmith.llm import decontamination
+from starsmith.llm.batches import split_words
 from starsmith.llm.decontamination import Benchmark, Limits, decontaminate, find_contamination
 from starsmith.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
 from starsmith.llm.suffix_automaton import SuffixAutomaton
+from starsmith.llm.window_filter import WindowFilter
+from starsmith.sources.staging import stage
 from tests.llm.support import (
     DOCS,
     ODD_ROWS,
     assert_keeps_odd_rows,
     assert_matches_sql,
     odd_docs,
+    prose,
     write_corpus,
 )
 from tests.support import bag, frame, plan_of
@@ -44,6 +50,23 @@ def test_automaton_finds_all_windows_and_the_longest_match(items, stream):
     )
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(st.text("ab", max_size=9), st.integers(1, 5))),
+    st.lists(st.text("abc", max_size=12)),
+    st.sampled_from([0, 16, 4096]),
+)
+def test_the_filter_never_clears_a_text_with_a_window(items, texts, n_bytes):
+    def letters_as_words(strings):
+        return split_words(pa.array([" ".join(letters) for letters in strings], pa.string()), b" ")
+
+    remembered = WindowFilter(n_bytes)
+    remembered.add(letters_as_words(item for item, _ in items), [n for _, n in items])
+    windows = {item[at : at + n] for item, n in items for at in range(len(item) - n + 1)}
+    for text, may_match in zip(texts, remembered.may_match(letters_as_words(texts)), strict=True):
+        assert may_match or not any(window in text for window in windows)
+
+
 @pytest.fixture(scope="module")
 def crowded():
     """Items and documents over so few words that matches overlap in every way."""
@@ -71,6 +94,23 @@ def test_shards_change_no_result(spark, crowded):
     assert bag(find_contamination(docs, sharded)) == bag(find_contamination(docs, whole))
 
 
+def test_only_suspect_documents_pass_through_the_shards(spark, monkeypatch):
+    items = [(n, prose(f"item {n}", 20)) for n in range(10)]
+    clean = [(n, prose(n, 60)) for n in range(300)]
+    leaking = (900, f"{items[0][1]}, {prose(900, 60)}, {items[7][1]}")
+    benchmark, stored = Benchmark(frame(spark, ITEMS, items), shard_bytes=800), []
+
+    def counting_stage(rows):
+        rows = stage(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(decontamination, "stage", counting_stage)
+    cleaned = decontaminate(frame(spark, DOCS, [*clean, leaking]), benchmark)
+    assert bag(cleaned) == bag([*clean, (900, f"\n, {prose(900, 60)}, \n")])
+    assert stored == [1, 1, 1]
+
+
 def test_spans_are_cut_out_and_documents_that_stay_contaminated_go(spark):
     benchmark = Benchmark(frame(spark, ITEMS, [(1, "red green blue black")]), Limits(min_words=3))
     docs = [
