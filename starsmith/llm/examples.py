@@ -14,6 +14,27 @@ def in_fold(fold: int, folds: int, id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
 
 
+def _clear_labels(labels: DataFrame) -> DataFrame:
+    """Each id with its label, unless it has contradicting ones."""
+    per_id = labels.groupBy("doc_id").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return per_id.where("low = high").select("doc_id", F.col("low").cast("int").alias("label"))
+
+
+def _lowest_lots(labels: DataFrame, size: int) -> DataFrame:
+    """The `size` clearly labelled ids with the lowest hashes.
+
+    A plain limit would have every partition send `size` rows to one task. So only the lowest range
+    of hashes is looked at, and widened until it holds enough ids.
+    """
+    lot, share = F.xxhash64("doc_id"), 2 * size / max(labels.count(), 1)
+    while True:
+        highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
+        clear = _clear_labels(labels.where(lot <= highest))
+        if share >= 1 or clear.count() >= size:
+            return clear.orderBy(lot, "doc_id").limit(size)
+        share *= 4
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """The columns text and label (0 or 1) for at most `max_examples` labelled document ids.
 
@@ -22,14 +43,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples:
     """
     if not 0 < max_examples <= MOST_EXAMPLES:
         raise ValueError(f"max_examples must be between 1 and {MOST_EXAMPLES}")
-    chosen = (
-        labels.where(F.isnotnull("doc_id") & F.col(label).isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min(label).cast("int").alias("label"), F.max(label).alias("highest"))
-        .where(F.col("label") == F.col("highest"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-        .select("doc_id", "label")
-    )
+    usable = labels.where(F.isnotnull("doc_id") & F.col(label).isin(0, 1))
+    chosen = _lowest_lots(usable.select("doc_id", F.col(label).alias("label")), max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return examples.select(whole_text("text").alias("text"), "label")

@@ -66,3 +66,12 @@ def test_examples_need_one_clear_label(spark):
     assert labelled_texts(docs, labels, "good", 1).count() <= 1
     with pytest.raises(ValueError, match="max_examples"):
         labelled_texts(docs, labels, "good", 0)
+
+
+@pytest.mark.parametrize("size", [3, 40, 500])
+def test_the_sample_is_the_lowest_hashes_even_if_few_labels_are_clear(spark, size):
+    ids = spark.range(2000).toDF("doc_id")
+    docs, is_clear = ids.withColumn("text", ids.doc_id.cast("string")), ids.doc_id % 20 == 0
+    labels = ids.withColumn("good", F.lit(1)).union(ids.where(~is_clear).select("*", F.lit(0)))
+    expected = docs.where(is_clear).orderBy(F.xxhash64("doc_id")).limit(size)
+    assert bag(labelled_texts(docs, labels, "good", size)) == bag(expected.select("text", F.lit(1)))
