@@ -11,6 +11,7 @@ grows with the logarithm of its count, so that one repeated word cannot drown a
 """
 
 from collections.abc import Iterator
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.llm.batches import run_offsets, slices
+from starsmith.llm.batches import offsets_of, owners, ranges, run_offsets, slices
 from starsmith.llm.columns import unused_name, whole_text, with_fields
 from starsmith.llm.workers import map_texts, prepare_workers
 
 UNDETERMINED = "und"
 
 _SPACE = 0
-_TRIGRAMS_AT_ONCE = 2048
+_TRIGRAMS_AT_ONCE = 512
+_CHARACTERS_AT_ONCE = 1 << 21
 
 
 class _Trigrams(NamedTuple):
@@ -42,29 +44,46 @@ class _Trigrams(NamedTuple):
     weights: np.ndarray
 
 
+def _stretches(joined: str) -> Iterator[tuple[int, np.ndarray]]:
+    """The start and the code points of bounded stretches. Each trigram lies in exactly one."""
+    for start in range(0, len(joined) - 1, _CHARACTERS_AT_ONCE):
+        stretch = joined[start : start + _CHARACTERS_AT_ONCE + 2]
+        yield start, np.frombuffer(stretch.encode("utf-32-le"), np.int32)
+
+
+def _tally(parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct values of one or more arrays, and how often each occurs."""
+    values, counts = np.unique(next(parts), return_counts=True)
+    for part in parts:
+        more_values, more_counts = np.unique(part, return_counts=True)
+        values, places = np.unique(np.append(values, more_values), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts))
+    return values, counts
+
+
 def _trigrams(texts: pa.Array) -> _Trigrams:
     lowered = pc.utf8_lower(texts).to_pylist()
-    points = np.frombuffer(" ".join(["", *lowered, ""]).encode("utf-32-le"), np.int32)
-    seen = np.flatnonzero(np.bincount(points)).tolist()
-    alphabet = np.array([ord(" "), *(point for point in seen if chr(point).isalpha())])
+    joined, bounds = " ".join(["", *lowered, ""]), offsets_of([len(text) + 1 for text in lowered])
+    seen, _ = _tally(np.flatnonzero(np.bincount(points)) for _, points in _stretches(joined))
+    alphabet = np.array([ord(" "), *(point for point in seen.tolist() if chr(point).isalpha())])
     size, n_texts = len(alphabet), len(texts)
 
     key_type = np.uint32 if size**3 * n_texts < 2**32 else np.uint64
     places = np.zeros(seen[-1] + 1, key_type)
     places[alphabet] = np.arange(size)
-    symbols = places.take(points)
-    owner = np.repeat(np.arange(n_texts, dtype=key_type), [len(text) + 1 for text in lowered])
-    kept = np.append((symbols[:-1] != _SPACE) | (symbols[1:] != _SPACE), True)
-    symbols, owner = symbols[kept], owner[kept[:-1]]
-
-    # A trigram with a space in the middle would span two words, or even two texts.
-    keys = ((symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:]) * n_texts + owner[1:]
-    keys = np.sort(keys[symbols[1:-1] != _SPACE])
-    runs = run_offsets(keys)
-    codes, holders = np.divmod(keys[runs[:-1]].astype(np.int64), n_texts)
+
+    def keys_of(start: int, points: np.ndarray) -> np.ndarray:
+        symbols = places.take(points)
+        owner = owners(bounds.clip(start, start + len(points) - 2)).astype(key_type)
+        keys = ((symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:]) * n_texts + owner
+        # A trigram with a space in the middle would span two words, or even two texts.
+        return keys[symbols[1:-1] != _SPACE]
+
+    keys, counts = _tally(starmap(keys_of, _stretches(joined)))
+    codes, holders = np.divmod(keys.astype(np.int64), n_texts)
     offsets = run_offsets(codes)
     letters = np.array(np.unravel_index(codes[offsets[:-1]], (size,) * 3))
-    return _Trigrams(alphabet, letters, offsets, holders, np.frexp(np.diff(runs))[1])
+    return _Trigrams(alphabet, letters, offsets, holders, np.frexp(counts)[1])
 
 
 def letter_vector(point: int, dimensions: int) -> np.ndarray:
@@ -79,15 +98,21 @@ def bundle(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:
     vectors = np.array([letter_vector(point, dimensions) for point in trigrams.alphabet.tolist()])
     first, second, third = (np.roll(vectors, shift, axis=1) for shift in (2, 1, 0))
     sums = np.zeros((n_groups, dimensions), np.float32)
-    for start in range(0, trigrams.letters.shape[1], _TRIGRAMS_AT_ONCE):
-        a, b, c = trigrams.letters[:, start : start + _TRIGRAMS_AT_ONCE]
-        offsets = trigrams.offsets[start : start + len(a) + 1]
-        entries = slice(offsets[0], offsets[-1])
-        cells = np.repeat(np.arange(len(a)), np.diff(offsets)) * n_groups
-        cells += groups[trigrams.texts[entries]]
-        weights = np.bincount(cells, trigrams.weights[entries], len(a) * n_groups)
+    # With a large alphabet, most trigrams are in one text only. Taking those text by text leaves
+    # a block few groups to multiply for.
+    n_holders, first_holders = np.diff(trigrams.offsets), trigrams.texts[trigrams.offsets[:-1]]
+    order = np.argsort(np.where(n_holders == 1, first_holders, -1), kind="stable")
+    for start in range(0, len(order), _TRIGRAMS_AT_ONCE):
+        block = order[start : start + _TRIGRAMS_AT_ONCE]
+        entries = ranges(trigrams.offsets[block], n_holders[block])
+        holders = groups[trigrams.texts[entries]]
+        involved = np.bincount(holders, minlength=n_groups) > 0
+        cells = np.repeat(np.arange(len(block)), n_holders[block])
+        cells += ((np.cumsum(involved) - 1) * len(block))[holders]
+        weights = np.bincount(cells, trigrams.weights[entries], involved.sum() * len(block))
+        a, b, c = trigrams.letters[:, block]
         bound = (first[a] * second[b] * third[c]).astype(np.float32)
-        sums += weights.astype(np.float32).reshape(len(a), n_groups).T @ bound
+        sums[involved] += weights.astype(np.float32).reshape(-1, len(block)) @ bound
     return sums
 
 

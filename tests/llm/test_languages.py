@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starsmith.llm import languages
 from starsmith.llm.languages import (
     bundle,
     fit_language_model,
@@ -36,6 +37,17 @@ def test_a_profile_is_the_sum_of_its_bound_trigrams(texts):
         assert profile.tolist() == expected.tolist()
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abÉ你1 .", max_size=20), min_size=1), st.integers(1, 9), st.integers(1, 9))
+def test_profiles_do_not_depend_on_how_much_is_done_at_once(texts, characters, trigrams):
+    groups = np.arange(len(texts)) % 3
+    whole = bundle(pa.array(texts), groups, 16)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(languages, "_CHARACTERS_AT_ONCE", characters)
+        patch.setattr(languages, "_TRIGRAMS_AT_ONCE", trigrams)
+        assert np.array_equal(bundle(pa.array(texts), groups, 16), whole)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(lang, prose(n, 50, parts)) for lang, parts in SYLLABLES.items() for n in range(5)]
