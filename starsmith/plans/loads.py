@@ -28,6 +28,13 @@ from starsmith.sources.schemas import EXTRACT_SCHEMAS, EXTRACTS_BY_SYSTEM, PRODU
 from starsmith.sources.tables import Table
 
 
+def _reader_options(csv_options: Mapping[str, str], name: str) -> dict[str, str]:
+    """The options for all extracts, overridden by those written as `<name>.<option>`."""
+    scoped = [(*key.rpartition("."), value) for key, value in csv_options.items()]
+    common = {option: value for table, _, option, value in scoped if not table}
+    return common | {option: value for table, _, option, value in scoped if table == name}
+
+
 def refresh_bronze(
     warehouse: Warehouse,
     csv_folder: str,
@@ -38,15 +45,18 @@ def refresh_bronze(
     """Replace each bronze table with its extract and return the run's audit.
 
     `paths` names the file or folder of some or all tables, absolute or relative to `csv_folder`.
-    The default is `<table>.csv`.
+    The default is `<table>.csv`. A key of `csv_options` such as `crm_cust_info.multiLine` holds for
+    that table alone, so that one extract with line breaks leaves the others' files splittable.
     """
-    if unknown := set(paths or {}) - set(EXTRACT_SCHEMAS):
+    paths, csv_options = paths or {}, csv_options or {}
+    named = {*paths, *(key.rpartition(".")[0] for key in csv_options if "." in key)}
+    if unknown := named - set(EXTRACT_SCHEMAS):
         raise ValueError(f"there are no extracts called {sorted(unknown)}")
 
     def extract(name: str) -> DataFrame:
-        path = (paths or {}).get(name, f"{name}.csv")
+        path, options = paths.get(name, f"{name}.csv"), _reader_options(csv_options, name)
         path = path if ":/" in path else posixpath.join(csv_folder, path)
-        return ingest_csv(warehouse.spark, path, EXTRACT_SCHEMAS[name], **(csv_options or {}))
+        return ingest_csv(warehouse.spark, path, EXTRACT_SCHEMAS[name], **options)
 
     return store_bronze(warehouse, extract, load_time)
 

@@ -1,6 +1,7 @@
 """Reading source tables, delivered as Parquet or as CSV, with their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsmith.sources.schemas import SOURCE_SCHEMAS
@@ -40,12 +41,19 @@ def ingest_csv(spark: SparkSession, path: str, schema: StructType, **options: st
     return spark.read.schema(schema).options(**(defaults | options)).csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files from which `ingest_csv` reads back exactly the same rows."""
-    df.write.options(
+def write_csv(df: DataFrame, path: str) -> dict[str, str]:
+    """Write a new folder of CSV files. Returns the options for `ingest_csv` to read the same rows.
+
+    These let Spark split each file among its tasks, unless a value holds a line break.
+    """
+    texts = F.concat_ws("", *(df[at] for at, (_, kind) in enumerate(df.dtypes) if kind == "string"))
+    breaks, seen = F.count_if(texts.contains("\n") | texts.contains("\r")), Observation()
+    df.observe(seen, breaks.alias("breaks")).write.options(
         header="true",
         escape='"',
+        lineSep="\n",
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
     ).csv(path)
+    return {"lineSep": "\n", "multiLine": "true" if seen.get["breaks"] else "false"}
