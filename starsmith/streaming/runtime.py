@@ -20,6 +20,7 @@ from starsmith.sources.staging import stage
 from starsmith.sources.tables import Table
 
 COMPACT_AFTER_BATCHES = 32
+SMALL_FOLDER_BYTES = 64 << 20
 
 _BATCH = "dwh_batch_id"
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -118,6 +119,19 @@ class Stream:
             query.stop()
 
 
+def merge_small_batches(table: Table, batch_id: int) -> None:
+    """Every so many batches, rewrite a table's small folders as one. Large ones are never reread.
+
+    What this run has replaced is freed at the following merge, which gives readers time to finish.
+    """
+    if (batch_id + 1) % COMPACT_AFTER_BATCHES:
+        return
+    small = [at for at in table.folders() if sum(table.file_sizes(at)) < SMALL_FOLDER_BYTES]
+    if len(small) > 1:
+        table.free_unused()
+        table.rewrite(small, table.read(small).hint("rebalance"))
+
+
 class KeyedTable:
     """A table with one row per key that takes a batch of changed rows at a time.
 

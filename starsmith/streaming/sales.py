@@ -21,7 +21,7 @@ from starsmith.plans.warehouse import Warehouse
 from starsmith.session import run_together
 from starsmith.sources.extracts import DEFAULT_BATCH_BYTES, read_landed
 from starsmith.sources.schemas import ORDER_LINE_KEY, PRODUCTS, SALES, SALES_FEED, SALES_MEASURES
-from starsmith.streaming.runtime import Stream
+from starsmith.streaming.runtime import Stream, merge_small_batches
 
 
 def stream_fact_sales(
@@ -36,7 +36,7 @@ def stream_fact_sales(
 
     The dimensions come from `master_data`, a warehouse or a folder of extracts that defaults to
     the target. They are copied at the first start and kept beside the facts, because a reload
-    renumbers them. Returns the stored facts.
+    renumbers them. Small batches are merged from time to time. Returns the stored facts.
     """
     stream = Stream(Warehouse(spark, target), "fact_sales")
     layers = Layers(spark, master_data or target)
@@ -49,6 +49,7 @@ def stream_fact_sales(
 
     def write(lines: DataFrame, batch_id: int) -> None:
         stream.append_once(facts, fact_sales(silver_sales(lines), products, customers), batch_id)
+        merge_small_batches(facts, batch_id)
 
     lines = read_landed(spark, source, SALES, batch_bytes)
     if not facts.exists():
