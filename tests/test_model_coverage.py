@@ -1,11 +1,16 @@
 """The models use all of their input. All people and sales are made up."""
 
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from starsmith.functions.text import fold
 from starsmith.models import matching
 from starsmith.models.demand import forecast_demand
+from starsmith.plans.tables import dim_customers
 from starsmith.sources.schemas import CUSTOMERS, DEMOGRAPHICS
 from tests.support import bag, customer, frame, largest_share, write_source
 
@@ -31,6 +36,24 @@ def test_every_pair_within_a_block_is_scored_on_all_its_values(spark, tmp_path,
     )
 
 
+def test_the_sample_data_loses_no_pair_of_any_block(spark, small_source):
+    folded = (fold(F.col(col).cast("string")) for col in [*matching.NAMES, "birthdate", "country"])
+    known = [F.when(~value.isin("", "N/A"), value) for value in folded]
+    sounds = map(F.soundex, known[:2])
+    people = dim_customers(spark, small_source).select("customer_id", *known, *sounds).collect()
+    blocks = defaultdict(set)
+    for person, first, last, birth, country, first_sound, last_sound in people:
+        keys = [(first, birth), (last, birth), (first, last)]
+        keys += [(first, country, last_sound), (last, country, first_sound)]
+        for kind, key in enumerate(keys):
+            if None not in key:
+                blocks[kind, key].add(person)
+
+    expected = {pair for block in blocks.values() for pair in combinations(sorted(block), 2)}
+    matches = matching.learn_customer_matches(spark, small_source, min_probability=0.0)
+    assert expected and bag(matches.select("customer_id_a", "customer_id_b")) == bag(expected)
+
+
 def test_a_placeholder_block_is_spread_over_the_tasks(no_broadcast, monkeypatch):
     monkeypatch.setattr(matching, "TILE_PROFILES", 20)
     ddl = ", ".join(["customer_id long", *(f"{field} string" for field in matching.FIELDS)])
