@@ -3,10 +3,9 @@
 from collections.abc import Iterator
 from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starsmith.functions.columns import total
 from starsmith.functions.dates import hour_start, int_to_date
@@ -89,8 +88,25 @@ def stream_dedupe_changes(
     return Stream(Warehouse(spark, target), "sales_change_log").append(silver_sales(changes))
 
 
+def _without_superseded(changes: DataFrame) -> DataFrame:
+    """Keep a line's last change in each Arrow batch, so that a busy line sends on only a few."""
+    keys = list(ORDER_LINE_KEY)
+
+    def latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.sort_by([("changed_at", "ascending"), ("change_id", "ascending")])
+            places = pa.array(range(len(rows)), pa.int64())
+            lines = pa.table(rows).append_column("at", places).group_by(keys, use_threads=False)
+            yield rows.take(lines.aggregate([("at", "max")])["at_max"].combine_chunks())
+
+    return changes.mapInArrow(latest, changes.schema.toNullable())
+
+
 def _line_differences(feed: DataFrame) -> DataFrame:
-    """For each line whose deciding change a batch replaces: its new amounts minus its old ones."""
+    """For each line whose deciding change a batch replaces: its new amounts minus its old ones.
+
+    In a stream, the current time is that of the batch, which tells its changes from earlier ones.
+    """
     is_live = ~is_delete()
     amounts = {
         "live_lines": is_live,
@@ -98,35 +114,28 @@ def _line_differences(feed: DataFrame) -> DataFrame:
         "quantity": F.when(is_live, F.col("sls_quantity")),
         "revenue": F.when(is_live, F.col("sls_sales")),
     }
-    names = list(amounts)
-    typed = ", ".join(f"{name} bigint" for name in names)
-
-    def differences(
-        key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        columns = ["changed_at", "change_id", *names]
-        new = max(row for part in parts for row in zip(*(part[col].tolist() for col in columns)))
-        old = tuple(state.get) if state.exists else ("", 0, *[0] * len(names))
-        if new[:2] > old[:2]:
-            state.update(new)
-            changed = {name: now - before for name, now, before in zip(names, new[2:], old[2:])}
-            yield pd.DataFrame([{"sls_ord_num": key[0], "last_changed_at": new[0], **changed}])
-
-    # The time travels as text, which sorts the same and knows neither zones nor pandas' range.
     changes = drop_null_keys(feed, ORDER_LINE_KEY).select(
         *ORDER_LINE_KEY,
-        F.col("changed_at").cast("string"),
+        "changed_at",
         "change_id",
         *(F.zeroifnull(amount.cast("bigint")).alias(name) for name, amount in amounts.items()),
     )
-    changed = changes.groupBy(*ORDER_LINE_KEY).applyInPandasWithState(
-        differences,
-        f"sls_ord_num string, last_changed_at string, {typed}",
-        f"changed_at string, change_id bigint, {typed}",
-        "update",
-        GroupStateTimeout.NoTimeout,
+    change, batch = F.struct("changed_at", "change_id", *amounts), F.current_timestamp()
+    lines = (
+        _without_superseded(changes)
+        .select(*ORDER_LINE_KEY, change.alias("change"), batch.alias("batch"))
+        .groupBy(*ORDER_LINE_KEY)
+        .agg(F.collect_list(F.struct("change", "batch")).alias("seen"))
+    )
+    earlier = F.filter("seen", lambda entry: entry["batch"] != batch)
+    deciding = {"new": F.array_max("seen.change"), "old": F.array_max(earlier["change"])}
+    new, old = F.col("new"), F.col("old")
+    replaced = lines.withColumns(deciding).where(~new.eqNullSafe(old))
+    return replaced.select(
+        "sls_ord_num",
+        new["changed_at"].alias("last_changed_at"),
+        *((new[name] - F.zeroifnull(old[name])).alias(name) for name in amounts),
     )
-    return changed.withColumn("last_changed_at", F.col("last_changed_at").cast("timestamp_ntz"))
 
 
 def stream_order_totals(
@@ -134,8 +143,9 @@ def stream_order_totals(
 ) -> DataFrame:
     """Keep each order's totals current while its lines change out of order, and return them.
 
-    State is one row per line, never a list per order, so an order may have any size. Each batch
-    adds the differences that it makes to their orders, and reads nothing that is stored.
+    State is kept per line, never per order, so an order may have any size. It lists the changes
+    that the line has had. Each batch adds the differences that it makes to their orders, and reads
+    nothing that is stored.
     """
     feed = silver_sales(read_landed(spark, source, SALES_FEED, batch_bytes))
     differences = _line_differences(feed)
