@@ -9,6 +9,7 @@ from starsmith.functions.columns import total
 from starsmith.plans.layers import Layers
 from starsmith.plans.warehouse import GOLD, Warehouse
 from starsmith.sources.schemas import CUSTOMERS, PRODUCTS
+from starsmith.sources.staging import stage_summary
 
 
 def publish_report(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -42,9 +43,13 @@ def customer_periods(layers: Layers, period: Column) -> DataFrame:
 
 
 def only_known_customers(summary: DataFrame, layers: Layers) -> DataFrame:
-    """Keep the customer_id values that silver knows, in a table with few rows per customer."""
+    """Keep the customer_id values that silver knows, in a table with few rows per customer.
+
+    The summary is computed first. Spark would otherwise move the join below its aggregation, and
+    send all lines of a customer to one task.
+    """
     known = layers.silver(CUSTOMERS).select(F.col("cst_id").alias("customer_id"))
-    return summary.join(known, "customer_id", "left_semi")
+    return stage_summary(summary).join(known, "customer_id", "left_semi")
 
 
 def only_known_products(summary: DataFrame, layers: Layers) -> DataFrame:

@@ -4,14 +4,27 @@ Everything goes below the shared folder that the cluster names in `spark.checkpo
 """
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsmith.session import shuffle_partitions
 from starsmith.sources.files import Folder
 
+SMALL_TASK_BYTES = 8 << 20
+MOST_SMALL_TASKS = 10_000
+
+_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SIZES = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+
+_sizing = threading.Lock()
+_sized_actions = Counter()
+_own_settings = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -44,6 +57,51 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _input_bytes(df: DataFrame) -> int:
+    """The size of the tables that `df` reads, leaving out those whose size Spark does not know."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (leaves.apply(at).stats().sizeInBytes() for at in range(leaves.size()))
+    return sum(size for size in sizes if size < 1 << 62)
+
+
+@contextmanager
+def small_tasks_for(df: DataFrame) -> Iterator[None]:
+    """Have an action on `df` run in tasks whose number follows the size of its input.
+
+    Spark sizes tasks by compressed bytes, which take many times as much room in a hash table or a
+    sort. Threads may overlap here; the last to leave puts the session's own settings back.
+    """
+    spark, size = df.sparkSession, _input_bytes(df)
+    conf, session = spark.conf, spark._jsparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    task_bytes = max(SMALL_TASK_BYTES, size // MOST_SMALL_TASKS)
+    with _sizing:
+        current = {key: conf.get(key, None) for key in [_PARTITIONS, *_SIZES]}
+        _own_settings.setdefault(session, current)
+        _sized_actions[session] += 1
+        conf.set(_PARTITIONS, max(shuffle_partitions(spark), 2 * size // task_bytes))
+        for key in _SIZES:
+            conf.set(key, min(task_bytes, as_bytes(current[key] or str(task_bytes))))
+    try:
+        yield
+    finally:
+        with _sizing:
+            _sized_actions[session] -= 1
+            if not _sized_actions[session]:
+                del _sized_actions[session]
+                for key, value in _own_settings.pop(session).items():
+                    if value is None:
+                        conf.unset(key)
+                    else:
+                        conf.set(key, value)
+
+
+def stage_summary(df: DataFrame) -> DataFrame:
+    """`stage` for an aggregation whose groups grow in number with its input."""
+    with small_tasks_for(df):
+        return stage(df)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark remove each action's shuffle files as soon as the action ends.

@@ -122,3 +122,25 @@ def test_order_totals_call_no_python_per_line_and_survive_a_replay(
     totals = JOBS["stream_order_totals"](spark, str(tmp_path), target)
     assert bag(totals) == bag([("A", 1, 0, 60, 600, datetime(2026, 1, 4))])
     assert plans and not any("WithState" in plan for plan in plans)
+
+
+def test_scores_sum_the_lines_in_small_tasks(assert_summed_in_small_tasks):
+    assert_summed_in_small_tasks("customer_rfm_scores")
+
+
+def test_overlapping_summaries_leave_the_sessions_settings_alone(spark):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set(setting, "1m")
+    before = session.conf.getAll
+    first, second = (staging.small_tasks_for(session.range(1)) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert session.conf.get(setting) == str(1 << 20)
+    assert session.conf.getAll == before
+
+
+def test_known_customers_are_joined_to_sums_and_never_to_lines(spark, shop):
+    measures = recency_frequency_revenue(Layers(spark, shop), date(2026, 1, 1))
+    assert "sls_cust_id" not in plan_of(measures)
+    assert bag(measures.select("order_count", "revenue")) == {(25, 1_000): BUYERS - 1}
