@@ -144,3 +144,7 @@ def test_known_customers_are_joined_to_sums_and_never_to_lines(spark, shop):
     measures = recency_frequency_revenue(Layers(spark, shop), date(2026, 1, 1))
     assert "sls_cust_id" not in plan_of(measures)
     assert bag(measures.select("order_count", "revenue")) == {(25, 1_000): BUYERS - 1}
+
+
+def test_segments_sum_the_lines_in_small_tasks(assert_summed_in_small_tasks):
+    assert_summed_in_small_tasks("customer_segments")
