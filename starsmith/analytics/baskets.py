@@ -9,19 +9,19 @@ from starsmith.operators.profiling import group_counts
 from starsmith.plans.layers import Layers
 from starsmith.session import run_together
 from starsmith.sources.schemas import ORDER_LINE_KEY, SALES
-from starsmith.sources.staging import stage
+from starsmith.sources.staging import stage, stage_summary
 
 
 def order_contents(lines: DataFrame) -> DataFrame:
     """The distinct (basket, item) rows of order lines, staged for the basket operators."""
-    return stage(lines.select(*ORDER_LINE_KEY).dropna().distinct().toDF("basket", "item"))
+    return stage_summary(lines.select(*ORDER_LINE_KEY).dropna().distinct().toDF("basket", "item"))
 
 
 def pair_statistics(contents: DataFrame, min_orders: int) -> DataFrame:
     """The result of `product_pairs` for any `order_contents`."""
     pairs, products, order_count = run_together(
         contents.sparkSession,
-        lambda: stage(frequent_pairs(contents, min_orders)),
+        lambda: stage_summary(frequent_pairs(contents, min_orders)),
         lambda: stage(group_counts(contents, ["item"])),
         contents.select("basket").distinct().count,
     )

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from starsmith.analytics.baskets import order_contents, pair_statistics
 from starsmith.models.records import report_evaluation
 from starsmith.operators.frames import union_all, union_labelled
-from starsmith.operators.joins import balanced_join, present_in_all
+from starsmith.operators.joins import (
+    Link,
+    balanced_join,
+    enrich_left,
+    present_in_all,
+    sparse_filter_join,
+)
 from starsmith.operators.ordering import assign_surrogate_key
 from starsmith.operators.profiling import group_counts
 from starsmith.plans.layers import Layers
 from starsmith.plans.warehouse import MODELS, Warehouse
 from starsmith.session import run_together
-from starsmith.sources.staging import measured, stage
+from starsmith.sources.schemas import PRODUCTS
+from starsmith.sources.staging import measured, stage, stage_summary
 
 MIN_RULE_ORDERS = 3
 MIN_RULE_CONFIDENCE = 0.05
@@ -29,11 +36,20 @@ _RANKS_PER_BLOCK = 4096
 
 
 def _best_unowned(candidates: DataFrame, owned: DataFrame, score: Column, count: int) -> DataFrame:
-    """Aggregate candidates to a `score`, and keep each customer's best products that are new."""
+    """Aggregate candidates to a `score`, and keep each customer's best products that are new.
+
+    A customer's candidates meet in one task, which passes on only the best. Those of an account
+    that owns thousands of products are dealt to several tasks by product.
+    """
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")
+    large = stage_summary(group_counts(owned, ["customer_id"], min_count=_RANKS_PER_BLOCK + 1))
+    pieces = F.coalesce(F.ceil(F.col("row_count") / _RANKS_PER_BLOCK), F.lit(1))
+    rows = union_all([candidates, owned.withColumn("is_owned", F.lit(True))])
     return (
-        union_all([candidates, owned.withColumn("is_owned", F.lit(True))])
-        .groupBy(*_PAIR)
+        enrich_left(rows, [Link("customer_id", large, "customer_id")])
+        .select(*rows.columns, F.pmod(F.hash("product_number"), pieces).alias("piece"))
+        .repartition("customer_id", "piece")
+        .groupBy(*_PAIR, "piece")
         .agg(score.alias("score"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
         .withColumn("position", F.row_number().over(best_first))
@@ -59,7 +75,8 @@ def most_popular(owned: DataFrame, count: int) -> DataFrame:
         .withColumn("rank", F.explode(F.sequence(first, last)))
         .select("customer_id", "rank")
     )
-    return _best_unowned(balanced_join(ranks, ranking, ["rank"]), owned, F.max("buyers"), count)
+    ranked = enrich_left(ranks, [Link("rank", ranking, "rank")]).where(F.isnotnull("buyers"))
+    return _best_unowned(ranked.drop("rank"), owned, F.max("buyers"), count)
 
 
 def association_rules(lines: DataFrame) -> DataFrame:
@@ -73,7 +90,8 @@ def association_rules(lines: DataFrame) -> DataFrame:
 
 def recommend(owned: DataFrame, rules: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """Rank by the sum of votes. Popular products without a vote follow, with negative scores."""
-    votes = balanced_join(owned, measured(rules), ["product_number"]).selectExpr(
+    matched = enrich_left(owned, [Link("product_number", measured(rules), "product_number")])
+    votes = matched.where(F.isnotnull("suggested")).selectExpr(
         "customer_id", "suggested AS product_number", "confidence"
     )
     score = F.coalesce(F.round(F.sum("confidence"), 9), -F.min("position"))
@@ -83,8 +101,9 @@ def recommend(owned: DataFrame, rules: DataFrame, popular: DataFrame, count: int
 def hit_rates(lists: dict[str, DataFrame], discoveries: DataFrame) -> dict[str, float | None]:
     """Per list, the share of the customers in `discoveries` who bought something on it."""
     listed = union_labelled("list", {name: rows.select(*_PAIR) for name, rows in lists.items()})
+    hits = sparse_filter_join(listed, discoveries, _PAIR, "left_semi")
     customers = (
-        discoveries.join(listed, _PAIR, "left")
+        union_all([discoveries.select("customer_id"), hits])
         .groupBy("customer_id")
         .agg(*(F.max(F.col("list").eqNullSafe(name).cast("int")).alias(name) for name in lists))
     )
@@ -106,12 +125,16 @@ def recommend_products(
     """
     warehouse, layers = Warehouse(spark, target), Layers(spark, source)
     known = [layers.known_customer(), layers.known_product()]
+    # Products travel as codes, which sort like their numbers and are much shorter.
+    numbers = layers.silver(PRODUCTS).select("prd_key").dropna().distinct()
+    codes = assign_surrogate_key(numbers, "code", ["prd_key"])
+    lines = present_in_all(layers.sales_with("sls_order_dt"), known)
     purchases = stage(
-        present_in_all(layers.sales_with("sls_order_dt"), known)
+        enrich_left(lines, [Link("sls_prd_key", codes, "prd_key")])
         .withColumn("is_training", F.col("sls_order_dt") < cutoff)
-        .select("sls_ord_num", "sls_cust_id", "sls_prd_key", "is_training")
+        .select("sls_ord_num", "sls_cust_id", F.col("code").alias("sls_prd_key"), "is_training")
     )
-    bought = stage(
+    bought = stage_summary(
         purchases.groupBy("sls_cust_id", "sls_prd_key")
         .agg(F.bool_or("is_training"))
         .toDF(*_PAIR, "is_training")
@@ -120,12 +143,14 @@ def recommend_products(
     rules, popular = run_together(
         spark,
         lambda: association_rules(purchases.where("is_training")),
-        lambda: stage(most_popular(owned, count)),
+        lambda: stage_summary(most_popular(owned, count)),
     )
+    best = stage_summary(recommend(owned, rules, popular, count))
+    named = enrich_left(best, [Link("product_number", codes, "code")])
     table = warehouse.table(MODELS, "product_recommendations")
-    table.full_refresh(recommend(owned, rules, popular, count))
+    table.full_refresh(named.withColumn("product_number", F.col("prd_key")).drop("prd_key"))
 
     later = balanced_join(bought.where("NOT is_training"), owned, ["customer_id"], "left_semi")
-    rates = hit_rates({"hit_rate": table.read(), "popularity_hit_rate": popular}, later)
+    rates = hit_rates({"hit_rate": best, "popularity_hit_rate": popular}, later)
     report_evaluation(warehouse, "product_recommendations", rates)
     return table.read()

@@ -16,6 +16,7 @@ from starsmith.functions.columns import any_of
 from starsmith.functions.text import loose_key
 from starsmith.operators.cleansing import drop_null_keys
 from starsmith.operators.frames import union_all
+from starsmith.operators.lookups import flag_possible_matches, is_worth_packing, packed_left_join
 from starsmith.session import shuffle_partitions
 from starsmith.sources.staging import fits_broadcast, measured, stage
 
@@ -25,7 +26,7 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 PIECES_PER_PARTITION = 4
 
-_KEY = "_join_key"
+_KEY, _MAY_MATCH = "_join_key", "_may_match"
 
 
 class Link(NamedTuple):
@@ -118,26 +119,59 @@ def balanced_join(
     return joined.select(*columns)
 
 
+def sparse_filter_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: Literal["left_semi", "left_anti"]
+) -> DataFrame:
+    """`balanced_join` for a filter that few rows match: only those that may match are shuffled.
+
+    `left` is evaluated more than once.
+    """
+    listed = measured(right.select(*keys).distinct())
+    if fits_broadcast(listed):
+        return left.join(listed, list(keys), how).select(*left.columns)
+    flagged = flag_possible_matches(left, listed, keys, _MAY_MATCH)
+    joined = balanced_join(flagged.where(_MAY_MATCH).drop(_MAY_MATCH), listed, keys, how)
+    if how == "left_semi":
+        return joined
+    return union_all([joined, flagged.where(~F.col(_MAY_MATCH)).drop(_MAY_MATCH)])
+
+
 def enrich_left(base: DataFrame, lookups: Sequence[Link], normalize: bool = False) -> DataFrame:
     """Add the columns of each lookup table, except its key, to `base`.
 
     A row without a match stays and gets nulls, a null key matches nothing, and a repeated lookup
     key multiplies the row. With `normalize`, text keys match regardless of case and trailing
     spaces.
+
+    Lookups that need a shuffle are joined first, the narrowest of them before the others, so that
+    the rows are as short as possible while they move.
     """
 
     def comparable(df: DataFrame, col: str) -> Column:
         is_loose = normalize and dict(df.dtypes)[col] == "string"
         return (loose_key(col) if is_loose else F.col(col)).alias(_KEY)
 
-    rows = base
+    added, shuffled, broadcast, packed = [], [], [], []
     for key, table, table_key in lookups:
         own_key = comparable(base, key)
         lookup = table.select("*", comparable(table, table_key)).drop(table_key)
+        added += lookup.drop(_KEY).columns
+        same_type = base.select(own_key).dtypes == lookup.select(_KEY).dtypes
+        if fits_broadcast(lookup):
+            broadcast.append((own_key, lookup))
+        elif same_type and is_worth_packing(base, lookup):
+            packed.append((own_key, lookup))
+        else:
+            shuffled.append((own_key, lookup))
+
+    rows = base
+    for own_key, lookup in sorted(shuffled, key=lambda pair: len(pair[1].columns)) + broadcast:
         rows = balanced_join(
             rows.select("*", own_key), lookup, [_KEY], "left", left_keys=base.select(own_key)
         ).drop(_KEY)
-    return rows
+    for own_key, lookup in packed:
+        rows = packed_left_join(rows.select("*", own_key), lookup, _KEY).drop(_KEY)
+    return rows.select(*base.columns, *added)
 
 
 def resolve_dimension_keys(

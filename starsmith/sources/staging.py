@@ -124,10 +124,25 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def smallest_heap(spark: SparkSession) -> int:
+    """The bytes of heap of the smallest JVM that has to hold a broadcast."""
+    context, own = spark.sparkContext, spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return own if context._jsc.isLocal() else min(own, context._jsc.sc().executorMemory() << 20)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of `df`."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of `df` is within the session's broadcast threshold."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(df) <= broadcast_threshold(df.sparkSession)
 
 
 def measured(df: DataFrame) -> DataFrame:

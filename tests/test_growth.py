@@ -148,3 +148,31 @@ def test_known_customers_are_joined_to_sums_and_never_to_lines(spark, shop):
 
 def test_segments_sum_the_lines_in_small_tasks(assert_summed_in_small_tasks):
     assert_summed_in_small_tasks("customer_segments")
+
+
+@pytest.mark.parametrize("block", [4096, 3])
+def test_votes_are_shuffled_once_and_large_accounts_get_the_same_list(spark, monkeypatch, block):
+    monkeypatch.setattr(recommendations, "_RANKS_PER_BLOCK", block)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    owned = session.range(500).selectExpr("id div 5 AS customer_id", "id % 5 AS product_number")
+    rules = session.range(40).selectExpr(
+        "id % 5 AS product_number", "id AS suggested", "1 - id / 100 AS confidence"
+    )
+    popular = frame(session, "customer_id long, position int, product_number long, score int", [])
+    work = work_of(session, lambda: bag(recommendations.recommend(owned, rules, popular, 2)))
+    best = [(1, 5, 0.95), (2, 6, 0.94)]
+    assert work.result == bag((buyer, *entry) for buyer in range(100) for entry in best)
+    assert sorted(stage.shuffleWriteRecords() for stage in work.stages)[-2] <= 400
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_packed_lookup_keeps_repeated_null_and_unknown_keys(spark, kind):
+    session = with_threshold(spark, 1_000)
+    rows = session.range(20_000).selectExpr("id", f"{kind}(nullif(id % 250, 7)) AS k")
+    lookup = session.range(300).selectExpr(
+        f"{kind}(nullif(IF(id > 280, 5, id % 200), 9)) AS key", "nullif(id % 3, 0) AS v"
+    )
+    joined = enrich_left(rows, [Link("k", lookup, "key")])
+    assert "Exchange hashpartitioning" not in plan_of(joined)
+    assert bag(joined) == bag(rows.join(lookup, rows.k == lookup.key, "left").drop("key"))
