@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsmith.functions.columns import names_that_hold
 from starsmith.operators.cleansing import drop_null_keys
 from starsmith.operators.frames import union_all
-from starsmith.operators.joins import balanced_join
+from starsmith.operators.joins import sparse_filter_join
 from starsmith.operators.ordering import OrderedRows, assign_surrogate_key
 from starsmith.operators.versions import latest_per_key
 
@@ -36,7 +36,7 @@ def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
     Added rows name their change in last_change_id.
     """
     added = changes.where(~is_delete()).drop("changed_at", "change_type")
-    untouched = balanced_join(rows, changes, keys, "left_anti")
+    untouched = sparse_filter_join(rows, changes, keys, "left_anti")
     return union_all([untouched, added.withColumnRenamed("change_id", LAST_CHANGE)])
 
 

@@ -9,12 +9,14 @@ from starsmith.functions.dates import month_start
 from starsmith.operators.changes import LAST_CHANGE
 from starsmith.operators.cleansing import project_rename
 from starsmith.operators.joins import Link, balanced_join, resolve_dimension_keys
+from starsmith.operators.lookups import needs_no_shuffle
 from starsmith.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_BUSINESS_NAMES
 from starsmith.plans.loads import source_layers, stored_silver
 from starsmith.plans.merges import merge_sales_changes, register_customers, upsert_customers
 from starsmith.plans.warehouse import CONTROL, GOLD, Warehouse
 from starsmith.session import run_together
 from starsmith.sources.schemas import CUSTOMERS, SALES
+from starsmith.sources.staging import small_tasks_for
 from starsmith.sources.tables import Split, Table
 
 
@@ -77,11 +79,17 @@ def refresh_star_from_feeds(
         DIM_PRODUCTS.key: Link("sls_prd_key", products.read(), DIM_PRODUCTS.natural_key),
         DIM_CUSTOMERS.key: Link("sls_cust_id", register.read().where("is_active"), "cst_id"),
     }
-    linked = resolve_dimension_keys(sales.read(sales.folders_for(months)), links)
-    facts.rewrite(
-        facts.folders_for(months),
-        project_rename(linked, FACT_BUSINESS_NAMES | {LAST_CHANGE: LAST_CHANGE}),
-        {"load_no": load_no, "sales": sales.folders(), "register": register.folders()},
-        Split("month", month_start("order_date")),
-    )
+    lines = sales.read(sales.folders_for(months))
+    linked = resolve_dimension_keys(lines, links)
+    rows = project_rename(linked, FACT_BUSINESS_NAMES | {LAST_CHANGE: LAST_CHANGE})
+    # The lines are stored by month, and need gathering again only if a join has scattered them.
+    lookups = (link.table.select(link.table_key, key) for key, link in links.items())
+    are_scattered = not all(needs_no_shuffle(lines, lookup) for lookup in lookups)
+    with small_tasks_for(rows):
+        facts.rewrite(
+            facts.folders_for(months),
+            rows,
+            {"load_no": load_no, "sales": sales.folders(), "register": register.folders()},
+            Split("month", month_start("order_date"), gather=are_scattered),
+        )
     return facts.read()

@@ -24,7 +24,7 @@ from starsmith.operators.changes import (
 )
 from starsmith.operators.cleansing import drop_null_keys, stamp_load_time
 from starsmith.operators.frames import union_all
-from starsmith.operators.joins import balanced_join
+from starsmith.operators.joins import balanced_join, sparse_filter_join
 from starsmith.operators.ordering import assign_surrogate_key
 from starsmith.plans.deliveries import DEFAULT_DELIVERY_TIME
 from starsmith.plans.layers import Layers
@@ -125,7 +125,7 @@ def _store_months(summary: Table, stale: Sequence[str], sales: DataFrame, refres
 def _folders_losing_lines(sales: Table, changes: DataFrame) -> list[str]:
     """A change does not say when its line was ordered, so this scans the two key columns."""
     return sales.folders_holding(
-        lambda rows: balanced_join(rows, changes, ORDER_LINE_KEY, "left_semi")
+        lambda rows: sparse_filter_join(rows, changes, ORDER_LINE_KEY, "left_semi")
     )
 
 

@@ -166,6 +166,12 @@ def test_votes_are_shuffled_once_and_large_accounts_get_the_same_list(spark, mon
     assert sorted(stage.shuffleWriteRecords() for stage in work.stages)[-2] <= 400
 
 
+def test_fed_facts_stay_in_the_months_of_their_lines(tight, shop, target):
+    JOBS["reload_silver_table"](tight, shop, target, table=SALES)
+    work = work_of(tight, lambda: JOBS["refresh_star_from_feeds"](tight, shop, target).count())
+    assert work.result == LINES and work.largest_shuffle() < LINES / 2
+
+
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_packed_lookup_keeps_repeated_null_and_unknown_keys(spark, kind):
     session = with_threshold(spark, 1_000)
