@@ -21,7 +21,7 @@ from starsmith.operators.profiling import group_counts
 from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.warehouse import Warehouse
 from starsmith.sources.schemas import CUSTOMERS, DEMOGRAPHICS
-from starsmith.sources.staging import measured, stage
+from starsmith.sources.staging import measured, stage, stage_summary
 
 
 def report_customers(
@@ -108,7 +108,7 @@ def customer_activity_spells(
     days = customer_periods(Layers(spark, source), F.col("sls_order_dt").alias("day"))
     in_time = Window.partitionBy("customer_id").orderBy("day")
     silence = F.datediff("day", F.lag("day").over(in_time))
-    return (
+    return stage_summary(
         days.withColumn("gap_days", F.when(silence > max_gap_days, silence))
         .withColumn("spell_no", (F.count("gap_days").over(in_time) + 1).cast("int"))
         .groupBy("customer_id", "spell_no")

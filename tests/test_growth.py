@@ -172,6 +172,10 @@ def test_fed_facts_stay_in_the_months_of_their_lines(tight, shop, target):
     assert work.result == LINES and work.largest_shuffle() < LINES / 2
 
 
+def test_spells_sum_the_lines_in_small_tasks(assert_summed_in_small_tasks):
+    assert_summed_in_small_tasks("customer_activity_spells")
+
+
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_packed_lookup_keeps_repeated_null_and_unknown_keys(spark, kind):
     session = with_threshold(spark, 1_000)
