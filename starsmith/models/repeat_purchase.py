@@ -14,7 +14,7 @@ from starsmith.functions.columns import total
 from starsmith.models.records import StoredParameters, report_evaluation
 from starsmith.plans.layers import Layers
 from starsmith.plans.warehouse import MODELS, Warehouse
-from starsmith.sources.staging import stage
+from starsmith.sources.staging import stage_summary
 
 HORIZON_MONTHS = 6
 RECENT_DAYS = (90, 180, 365)
@@ -82,13 +82,14 @@ def predict_repeat_purchase(
     stored, and its mean squared error is reported next to that of the best constant guess.
     """
     warehouse = Warehouse(spark, target)
-    days = stage(customer_periods(Layers(spark, source), F.col("sls_order_dt").alias("day")))
+    day = F.col("sls_order_dt").alias("day")
+    days = stage_summary(customer_periods(Layers(spark, source), day))
     earlier = F.add_months(F.lit(cutoff), -HORIZON_MONTHS)
-    model = RepeatPurchaseModel.fit(stage(customer_snapshot(days, earlier)))
+    model = RepeatPurchaseModel.fit(stage_summary(customer_snapshot(days, earlier)))
     model.save(warehouse.table(MODELS, "repeat_purchase"))
 
     scored = customer_snapshot(days, F.lit(cutoff)).withColumn("probability", model.probability())
-    predictions = stage(scored.drop("history"))
+    predictions = stage_summary(scored.drop("history"))
     outcome = F.col("bought_again").cast("double")
     errors = predictions.agg(
         F.avg((F.col("probability") - outcome) ** 2).alias("mean_squared_error"),

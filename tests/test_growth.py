@@ -176,6 +176,10 @@ def test_spells_sum_the_lines_in_small_tasks(assert_summed_in_small_tasks):
     assert_summed_in_small_tasks("customer_activity_spells")
 
 
+def test_repeat_purchases_sum_the_lines_in_small_tasks(assert_summed_in_small_tasks):
+    assert_summed_in_small_tasks("predict_repeat_purchase")
+
+
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_packed_lookup_keeps_repeated_null_and_unknown_keys(spark, kind):
     session = with_threshold(spark, 1_000)
