@@ -92,7 +92,8 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     # The whole cohort is active in its first month, so no later month can have more customers.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
-        activity.withColumn("cohort_size", cohort_size)
+        stage_summary(activity)
+        .withColumn("cohort_size", cohort_size)
         .select("cohort_month", "months_since", "active_customers", "cohort_size", "revenue")
         .withColumn("retention", ratio("active_customers", "cohort_size"))
     )

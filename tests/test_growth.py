@@ -180,6 +180,10 @@ def test_repeat_purchases_sum_the_lines_in_small_tasks(assert_summed_in_small_ta
     assert_summed_in_small_tasks("predict_repeat_purchase")
 
 
+def test_cohorts_sum_the_lines_in_small_tasks(assert_summed_in_small_tasks):
+    assert_summed_in_small_tasks("cohort_retention")
+
+
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_packed_lookup_keeps_repeated_null_and_unknown_keys(spark, kind):
     session = with_threshold(spark, 1_000)
