@@ -17,6 +17,7 @@ from starsmith.plans.warehouse import EXPORTS, Warehouse
 from starsmith.session import shuffle_partitions
 from starsmith.sources.files import Folder
 from starsmith.sources.schemas import SALES, SALES_COLUMNS
+from starsmith.sources.staging import parquet_writer, small_tasks_for
 
 # Spark numbers its output files with five digits; beyond that, name order is not file order.
 MAX_SORTED_FILES = 100_000
@@ -42,7 +43,7 @@ def replace_export(warehouse: Warehouse, name: str, rows: DataFrame, *folders_by
     """Make `rows` the export of this name, and return them as stored."""
     spark, path, run = warehouse.spark, warehouse.path(EXPORTS, name), uuid.uuid4().hex
     draft = warehouse.path(EXPORTS, f"_drafts/{name}-{run}")
-    rows.write.partitionBy(*folders_by).parquet(draft)
+    parquet_writer(rows).partitionBy(*folders_by).parquet(draft)
     if (current := Folder(spark, path)).exists():
         current.move_to(warehouse.path(EXPORTS, f"_replaced/{name}-{run}"))
     Folder(spark, draft).move_to(path)
@@ -76,4 +77,6 @@ def export_flat_sales(
     facts = Layers(spark, source, load_time).facts(*FLAT_ATTRIBUTES)
     year = F.year("order_date")
     flat = facts.select(*FLAT_FACT_COLUMNS, *FLAT_ATTRIBUTES, year.alias("order_year"))
-    return replace_export(Warehouse(spark, target), "flat_sales", flat, "order_year")
+    # Each task sorts its wide rows by year before it writes them.
+    with small_tasks_for(flat):
+        return replace_export(Warehouse(spark, target), "flat_sales", flat, "order_year")

@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starsmith.session import shuffle_partitions
 from starsmith.sources.files import Folder
@@ -45,6 +45,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that compresses with Zstandard, unless the session names a codec."""
+    codec = df.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return df.write.option("compression", codec)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute `df` once, as a Parquet table in a scratch folder, and read it back.
 
@@ -53,7 +59,7 @@ def stage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "stage")
-    df.write.mode("append").parquet(path)
+    parquet_writer(df).mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -184,6 +184,13 @@ def test_cohorts_sum_the_lines_in_small_tasks(assert_summed_in_small_tasks):
     assert_summed_in_small_tasks("cohort_retention")
 
 
+def test_flat_export_leaves_the_lines_in_place(spark, shop):
+    session = with_threshold(spark, 2_000)
+    work = work_of(session, lambda: JOBS["export_flat_sales"](session, shop))
+    assert work.largest_shuffle() < LINES / 2
+    assert_matches_sql(work.result, shop, definition("export_flat_sales"))
+
+
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_packed_lookup_keeps_repeated_null_and_unknown_keys(spark, kind):
     session = with_threshold(spark, 1_000)
