@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.operators.frames import union_all
-from starsmith.operators.joins import balanced_join
+from starsmith.operators.joins import balanced_join, sparse_filter_join
 from starsmith.operators.profiling import group_counts
-from starsmith.sources.staging import stage
+from starsmith.sources.staging import stage, stage_summary
 
 ORDINARY_BASKET_ITEMS = 256
 
@@ -131,7 +131,7 @@ def frequent_sets(
     while True:
         if bulk is None:
             # The pairs are needed twice. Their baskets are far smaller to keep than they are.
-            pairs = _ordinary_pairs(stage(_gathered(members)))
+            pairs = _ordinary_pairs(stage_summary(_gathered(members)))
         else:
             pairs = _occurrences(members, bulk, min_support, ordinary_items)
         grown = pairs.select(
@@ -139,7 +139,12 @@ def frequent_sets(
             F.array_append("a", F.element_at("b", -1)).alias("item"),
             "weight",
         )
-        frequent = stage(_frequent(grown, ["item"], min_support))
+        # Most sets occur once. Counting hashes, which are far shorter, rules them out; a collision
+        # only raises a count, and the remaining sets are then counted exactly.
+        hashed = grown.withColumn("hash", F.hash("item"))
+        likely = stage_summary(_frequent(hashed, ["hash"], min_support))
+        grown = stage(sparse_filter_join(hashed, likely, ["hash"], "left_semi").drop("hash"))
+        frequent = stage_summary(_frequent(grown, ["item"], min_support))
         levels.append(frequent)
         if frequent.count() <= len(levels) + 1:
             # A set of k + 1 items needs k + 1 frequent subsets of k, and there are fewer.

@@ -201,3 +201,16 @@ def test_packed_lookup_keeps_repeated_null_and_unknown_keys(spark, kind):
     joined = enrich_left(rows, [Link("k", lookup, "key")])
     assert "Exchange hashpartitioning" not in plan_of(joined)
     assert bag(joined) == bag(rows.join(lookup, rows.k == lookup.key, "left").drop("key"))
+
+
+def test_rare_sets_are_ruled_out_before_their_items_are_shuffled(spark):
+    # Any two baskets share one item at most, except for the three that hold only a and b.
+    rare = spark.range(31**3).selectExpr(
+        "id div 31 AS basket",
+        "sha2(concat(id % 31, ' ', (id div 961 * (id % 31) + id div 31) % 31), 512) AS item",
+    )
+    common = frame(spark, "basket long, item string", [(-at, x) for at in (1, 2, 3) for x in "ab"])
+    work = work_of(spark, lambda: bag(frequent_sets(rare.union(common), 3)))
+    assert work.result == bag([(["a", "b"], 3)])
+    pairs = max(work.stages, key=lambda stage: stage.shuffleWriteRecords())
+    assert pairs.shuffleWriteBytes() / pairs.shuffleWriteRecords() < 16
