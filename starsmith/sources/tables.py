@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from starsmith.sources.catalog import database_is_at, point_table_at
 from starsmith.sources.files import Folder
+from starsmith.sources.staging import parquet_writer
 
 Marks = Mapping[str, Any]
 
@@ -199,7 +200,7 @@ class Table:
         if split_by is not None:
             rows = rows.select("*", split_by.value.alias(split_by.name))
             rows = rows.hint("rebalance", split_by.name) if split_by.gather else rows
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer = parquet_writer(rows.observe(written, F.count("*").alias("rows")))
         if split_by is None:
             writer.parquet(self._data_path(name))
             folders = [name]

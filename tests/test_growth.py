@@ -214,3 +214,10 @@ def test_rare_sets_are_ruled_out_before_their_items_are_shuffled(spark):
     assert work.result == bag([(["a", "b"], 3)])
     pairs = max(work.stages, key=lambda stage: stage.shuffleWriteRecords())
     assert pairs.shuffleWriteBytes() / pairs.shuffleWriteRecords() < 16
+
+
+def test_erasure_shuffles_the_lines_only_to_store_them_by_month(tight, shop, target):
+    work = work_of(tight, lambda: JOBS["erase_deleted_customers"](tight, shop, target))
+    assert sum(stage.shuffleWriteRecords() >= LINES for stage in work.stages) == 2
+    files = Path(target, "gold/fact_sales").rglob("*.parquet")
+    assert {pq.read_metadata(at).row_group(0).column(0).compression for at in files} == {"ZSTD"}
