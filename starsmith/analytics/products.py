@@ -14,6 +14,7 @@ from starsmith.operators.ordering import OrderedRows
 from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.warehouse import Warehouse
 from starsmith.sources.schemas import PRODUCTS
+from starsmith.sources.staging import stage_summary
 
 
 def _product_number() -> Column:
@@ -39,7 +40,7 @@ def report_products(
     )
     report = (
         star.dim_products.select("product_key", "product_number", "category", "subcategory")
-        .join(sales, "product_key", "left")
+        .join(stage_summary(sales), "product_key", "left")
         .fillna(0, ["order_count", "customer_count", "quantity", "revenue"])
         .withColumn("avg_unit_price", ratio("revenue", "quantity"))
     )

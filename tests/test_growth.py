@@ -221,3 +221,7 @@ def test_erasure_shuffles_the_lines_only_to_store_them_by_month(tight, shop, tar
     assert sum(stage.shuffleWriteRecords() >= LINES for stage in work.stages) == 2
     files = Path(target, "gold/fact_sales").rglob("*.parquet")
     assert {pq.read_metadata(at).row_group(0).column(0).compression for at in files} == {"ZSTD"}
+
+
+def test_product_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tasks):
+    assert_summed_in_small_tasks("report_products")
