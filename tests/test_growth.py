@@ -223,5 +223,15 @@ def test_erasure_shuffles_the_lines_only_to_store_them_by_month(tight, shop, tar
     assert {pq.read_metadata(at).row_group(0).column(0).compression for at in files} == {"ZSTD"}
 
 
+def test_streamed_lines_find_their_keys_without_moving(tight, shop, tmp_path, target):
+    (tmp_path / SALES).mkdir()
+    pq.write_table(pq.read_table(f"{shop}/{SALES}.parquet"), tmp_path / SALES / "0.parquet")
+    stream = JOBS["stream_fact_sales"]
+    work = work_of(tight, lambda: stream(tight, str(tmp_path), target, master_data=shop))
+    assert any(stage.outputRecords() == LINES for stage in work.stages)
+    assert work.largest_shuffle() < LINES / 2
+    assert_matches_sql(work.result, shop, definition("fact_sales"))
+
+
 def test_product_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tasks):
     assert_summed_in_small_tasks("report_products")
