@@ -233,5 +233,11 @@ def test_streamed_lines_find_their_keys_without_moving(tight, shop, tmp_path, ta
     assert_matches_sql(work.result, shop, definition("fact_sales"))
 
 
+def test_stored_facts_get_their_attributes_without_moving(tight, shop, target):
+    JOBS["load_gold"](tight, shop, target)
+    work = work_of(tight, lambda: bag(Layers(tight, target).facts("country", "category")))
+    assert work.result.total() == LINES and work.largest_shuffle() < LINES / 2
+
+
 def test_product_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tasks):
     assert_summed_in_small_tasks("report_products")
