@@ -15,6 +15,7 @@ from starsmith.operators.percentiles import percentile_of, with_positions
 from starsmith.plans.layers import Layers
 from starsmith.plans.warehouse import Warehouse
 from starsmith.sources.schemas import SALES
+from starsmith.sources.staging import stage_summary
 
 
 def report_sales_monthly(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -32,7 +33,7 @@ def report_sales_monthly(spark: SparkSession, source: str, target: str | None =
         return F.sum("revenue").over(calendar.rangeBetween(-months_back, -months_back))
 
     last_year = F.col("previous_year_revenue")
-    report = months.withColumns(
+    report = stage_summary(months).withColumns(
         {
             "running_revenue": F.sum("revenue").over(calendar),
             "previous_month_revenue": revenue_before(1),

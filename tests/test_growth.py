@@ -241,3 +241,7 @@ def test_stored_facts_get_their_attributes_without_moving(tight, shop, target):
 
 def test_product_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tasks):
     assert_summed_in_small_tasks("report_products")
+
+
+def test_monthly_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tasks):
+    assert_summed_in_small_tasks("report_sales_monthly")
