@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsmith.operators.changes import LAST_CHANGE
 from starsmith.operators.cleansing import LOAD_STAMP, drop_null_keys, project_rename
 from starsmith.operators.joins import Link, enrich_left
+from starsmith.operators.lookups import needs_no_shuffle
 from starsmith.operators.profiling import group_counts
 from starsmith.plans import gold
 from starsmith.plans.gold import DIM_CUSTOMERS, DIMENSIONS, Dimension, Star
@@ -25,7 +26,7 @@ from starsmith.sources.schemas import (
     PRODUCTS,
     SALES,
 )
-from starsmith.sources.staging import fits_broadcast, measured, stage
+from starsmith.sources.staging import measured, stage
 
 _LINE_NAMES = {old: new for old, new in gold.FACT_BUSINESS_NAMES.items() if old != new}
 
@@ -105,8 +106,11 @@ class Layers:
         if self._gold:
             return self._gold
         products, customers = self.dimensions()
-        facts = gold.fact_sales(self.silver(SALES), products, customers)
-        if read_often and not (fits_broadcast(products) and fits_broadcast(customers)):
+        lines = self.silver(SALES)
+        facts = gold.fact_sales(lines, products, customers)
+        tables = zip(DIMENSIONS, (products, customers))
+        lookups = (table.select(each.natural_key, each.key) for each, table in tables)
+        if read_often and not all(needs_no_shuffle(lines, lookup) for lookup in lookups):
             facts = stage(facts)
         return Star(customers, products, facts)
 

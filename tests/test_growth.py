@@ -239,6 +239,12 @@ def test_stored_facts_get_their_attributes_without_moving(tight, shop, target):
     assert work.result.total() == LINES and work.largest_shuffle() < LINES / 2
 
 
+def test_link_check_neither_moves_nor_copies_the_facts(tight, shop):
+    work = work_of(tight, lambda: JOBS["check_fact_links"](tight, shop).collect())
+    assert len(work.result) == LINES / BUYERS and work.largest_shuffle() < LINES / 2
+    assert max(stage.outputRecords() for stage in work.stages) < LINES
+
+
 def test_product_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tasks):
     assert_summed_in_small_tasks("report_products")
 
