@@ -245,6 +245,12 @@ def test_link_check_neither_moves_nor_copies_the_facts(tight, shop):
     assert max(stage.outputRecords() for stage in work.stages) < LINES
 
 
+def test_gold_report_neither_moves_nor_copies_the_facts(tight, shop):
+    work = work_of(tight, lambda: bag(JOBS["gold_quality_report"](tight, shop)))
+    assert (3, "fact_sales", LINES, LINES / BUYERS, False) in work.result
+    assert max(work.largest_shuffle(), *(at.outputRecords() for at in work.stages)) < LINES / 2
+
+
 def test_product_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tasks):
     assert_summed_in_small_tasks("report_products")
 
