@@ -20,6 +20,7 @@ from starsmith.sources.schemas import (
     PRODUCTS,
     SALES,
 )
+from starsmith.sources.staging import stage_summary
 
 CODED_COLUMNS = {
     CUSTOMERS: ["cst_marital_status", "cst_gndr"],
@@ -68,7 +69,7 @@ def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Nulls, distinct values, range, most frequent value and odd text for every raw column."""
     layers = Layers(spark, source)
     tables = {name: layers.bronze(name) for name in EXTRACT_SCHEMAS}
-    return profiling.profile_columns(tables).drop("text_length")
+    return stage_summary(profiling.profile_columns(tables).drop("text_length"))
 
 
 def reconcile_sources(spark: SparkSession, source: str) -> DataFrame:

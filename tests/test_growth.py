@@ -257,3 +257,7 @@ def test_product_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tas
 
 def test_monthly_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tasks):
     assert_summed_in_small_tasks("report_sales_monthly")
+
+
+def test_profile_counts_the_values_in_small_tasks(assert_summed_in_small_tasks):
+    assert_summed_in_small_tasks("column_profile")
