@@ -6,7 +6,7 @@ by the library; their folders are logged and listed by `unused_storage` for a re
 
 import logging
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -24,7 +24,7 @@ from starsmith.plans.gold import FACT_SALES, Star
 from starsmith.plans.layers import Layers
 from starsmith.plans.loads import refresh_gold, refresh_silver, stored_bronze, stored_silver
 from starsmith.plans.silver import demographics_customer_number, silver_sales
-from starsmith.plans.warehouse import BRONZE, CONTROL, GOLD, SILVER, Warehouse
+from starsmith.plans.warehouse import BRONZE, CONTROL, GOLD, LARGEST_FILE_LINES, SILVER, Warehouse
 from starsmith.session import run_together
 from starsmith.sources.extracts import read_source
 from starsmith.sources.schemas import (
@@ -36,13 +36,12 @@ from starsmith.sources.schemas import (
     SALES,
 )
 from starsmith.sources.staging import stage
-from starsmith.sources.tables import Table
+from starsmith.sources.tables import Split, Table
 
 log = logging.getLogger(__name__)
 
 SMALL_FILE_LINES = 250_000
 TARGET_FILE_LINES = 500_000
-LARGEST_FILE_LINES = 1_000_000
 
 _CUSTOMER_COLUMN = {SALES: "sls_cust_id", FACT_SALES: "customer_key"}
 
@@ -75,22 +74,37 @@ def _log_size(table: Table, moment: str) -> None:
 def compact(table: Table) -> None:
     """Rewrite those values of a table's layout whose files are too many or too large.
 
+    A folder of full-sized files stays, so a few late lines do not cause a large month's rewrite.
     The new files show only if they hold as many rows as the old ones. A compaction that stops
     changes nothing and can be run again.
     """
     value, file = table.layout.value.cast("string"), F.col("_metadata.file_path")
-    per_file = table.read().groupBy(value.alias("value"), file).count()
-    per_value = per_file.groupBy("value").agg(F.sum("count"), F.count("*"), F.max("count"))
+    write = F.substring_index(F.substring_index("file", "/data/", -1), "/", 1)
+    per_file = table.read().groupBy(value.alias("value"), file.alias("file")).count()
+    per_folder = per_file.groupBy("value", write.alias("write")).agg(
+        F.sum("count").alias("lines"), F.count("*").alias("files"), F.max("count").alias("largest")
+    )
+    folders_by_value = defaultdict(list)
+    for folder in per_folder.collect():
+        folders_by_value[folder.value].append(folder)
+
     is_unsplit = any("=" not in folder for folder in table.folders())
-    lines = Counter()
-    for name, n_lines, n_files, largest in per_value.collect():
-        too_many = n_files > math.ceil(n_lines / SMALL_FILE_LINES)
-        if is_unsplit or too_many or largest > LARGEST_FILE_LINES:
-            lines[name] = n_lines
+    lines, full = Counter(), set()
+    for name, folders in folders_by_value.items():
+        most_files = math.ceil(sum(at.lines for at in folders) / SMALL_FILE_LINES)
+        unfit = [at for at in folders if is_unsplit or at.largest > LARGEST_FILE_LINES]
+        if not unfit and sum(at.files for at in folders) <= most_files:
+            continue
+        for at in folders:
+            if at in unfit or at.lines < at.files * SMALL_FILE_LINES:
+                lines[name] += at.lines
+            else:
+                full.add((at.write, name))
     if not lines:
         return
 
-    stale = table.folders_for(lines)
+    touched = table.folders_for(lines)
+    stale = [at for at in touched if (at.partition("/")[0], Split.value_of(at)) not in full]
     plan = [{"_value": at, "_files": math.ceil(n / TARGET_FILE_LINES)} for at, n in lines.items()]
     files = F.broadcast(small_frame(table.spark, plan, "_value string, _files int"))
     # A row's place in its old file deals even exact copies evenly, and alike in a repeated task.

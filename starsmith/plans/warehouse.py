@@ -23,6 +23,8 @@ CONTROL, REJECTS, EXPORTS, MODELS, STREAMS = "control", "rejects", "exports", "m
 # What stands in for the clock in trial runs and read-only jobs, so that they can be repeated.
 DEFAULT_LOAD_TIME = datetime(2026, 1, 1)
 
+LARGEST_FILE_LINES = 1_000_000
+
 _NAME_FILE = "catalog_name.txt"
 
 
@@ -70,11 +72,12 @@ class Warehouse:
         Every writer stores silver sales by order month, and the star's tables share their commits.
         """
         is_sales, in_star = (layer, name) == (SILVER, SALES), layer == GOLD and name in Star._fields
+        by_month = Split("month", month_start("sls_order_dt"), max_file_rows=LARGEST_FILE_LINES)
         return Table(
             self.spark,
             self.path(layer, name),
             f"{self.database(layer)}.{name}",
-            layout=Split("month", month_start("sls_order_dt")) if is_sales else None,
+            layout=by_month if is_sales else None,
             shared_versions=self.path(CONTROL, "star_versions") if in_star else None,
         )
 

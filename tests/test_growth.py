@@ -261,3 +261,15 @@ def test_monthly_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tas
 
 def test_profile_counts_the_values_in_small_tasks(assert_summed_in_small_tasks):
     assert_summed_in_small_tasks("column_profile")
+
+
+def test_compaction_keeps_a_months_full_files(spark, shop, target, monkeypatch):
+    monkeypatch.setattr(upkeep, "SMALL_FILE_LINES", LINES)
+    JOBS["reload_silver_table"](spark, shop, target, table=SALES)
+    table = Warehouse(spark, target).table(SILVER, SALES)
+    (full,) = table.folders()
+    for _ in range(3):
+        table.append_rows(table.read().limit(2))
+    (month,) = upkeep.compact_silver_sales(spark, target).collect()
+    assert (month.line_count, month.file_count) == (LINES + 6, 2)
+    assert full in table.folders()
