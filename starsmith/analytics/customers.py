@@ -45,7 +45,7 @@ def report_customers(
     report = (
         star.dim_customers.withColumn("age", completed_years("birthdate", today))
         .select("customer_key", "customer_id", "country", "age")
-        .join(purchases, "customer_key", "left")
+        .join(stage_summary(purchases), "customer_key", "left")
         .fillna(0, ["order_count", "product_count", "quantity", "revenue"])
         .withColumn("recency_days", F.datediff(today, "last_order_date"))
         .withColumn("avg_order_value", ratio("revenue", "order_count"))

@@ -273,3 +273,7 @@ def test_compaction_keeps_a_months_full_files(spark, shop, target, monkeypatch):
     (month,) = upkeep.compact_silver_sales(spark, target).collect()
     assert (month.line_count, month.file_count) == (LINES + 6, 2)
     assert full in table.folders()
+
+
+def test_customer_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tasks):
+    assert_summed_in_small_tasks("report_customers")
