@@ -42,7 +42,7 @@ from starsmith.sources.schemas import (
     SALES_COLUMNS,
     SALES_FEED,
 )
-from starsmith.sources.staging import stage
+from starsmith.sources.staging import small_tasks_for, stage
 from starsmith.sources.tables import Split, Table
 
 CUSTOMER_KEY = ["cst_id"]
@@ -119,7 +119,8 @@ def _summary_table(warehouse: Warehouse) -> Table:
 
 def _store_months(summary: Table, stale: Sequence[str], sales: DataFrame, refreshed: bool) -> None:
     rows = monthly_product_summary(sales).withColumn("refreshed", F.lit(refreshed))
-    summary.rewrite(stale, rows, split_by=Split("month", F.col("order_month")))
+    with small_tasks_for(rows):
+        summary.rewrite(stale, rows, split_by=Split("month", F.col("order_month")))
 
 
 def _folders_losing_lines(sales: Table, changes: DataFrame) -> list[str]:
@@ -138,7 +139,7 @@ def refresh_summary(warehouse: Warehouse, changes: DataFrame, losing: Sequence[s
     sales, summary = warehouse.table(SILVER, SALES), _summary_table(warehouse)
     logged = silver_sales(warehouse.table(CONTROL, SALES_FEED).read())
     versions = union_all([sales.read(losing), logged.where(~is_delete())])
-    affected = balanced_join(versions, changes, ORDER_LINE_KEY, "left_semi")
+    affected = sparse_filter_join(versions, changes, ORDER_LINE_KEY, "left_semi")
     month = _order_month().cast("string")
     months = {row[0] for row in affected.select(month).distinct().collect()}
 

@@ -277,3 +277,14 @@ def test_compaction_keeps_a_months_full_files(spark, shop, target, monkeypatch):
 
 def test_customer_report_sums_the_lines_in_small_tasks(assert_summed_in_small_tasks):
     assert_summed_in_small_tasks("report_customers")
+
+
+def test_changes_move_only_the_rows_that_they_may_touch(spark):
+    session = with_threshold(spark, 2_000)
+    rows = session.range(LINES).selectExpr("nullif(id div 2, 1) AS k", "0 AS v")
+    changes = session.range(1_500).selectExpr(
+        "id AS change_id", "0 AS changed_at", "'U' AS change_type", "id * 13 AS k", "1 AS v"
+    )
+    work = work_of(session, lambda: bag(apply_changes(rows, changes, ["k"]).select("k", "v")))
+    assert work.result == bag(rows.join(changes, "k", "left_anti").union(changes.select("k", "v")))
+    assert work.largest_shuffle() < LINES / 4
