@@ -9,7 +9,7 @@ from starsmith.functions.columns import total
 from starsmith.plans.layers import Layers
 from starsmith.plans.warehouse import GOLD, Warehouse
 from starsmith.sources.schemas import CUSTOMERS, PRODUCTS
-from starsmith.sources.staging import stage_summary
+from starsmith.sources.staging import fits_broadcast, stage_summary
 
 
 def publish_report(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -46,9 +46,13 @@ def only_known_customers(summary: DataFrame, layers: Layers) -> DataFrame:
     """Keep the customer_id values that silver knows, in a table with few rows per customer.
 
     The summary is computed first. Spark would otherwise move the join below its aggregation, and
-    send all lines of a customer to one task.
+    send all lines of a customer to one task. A large table of customers is merged in sorted parts:
+    its ids alone compress so well that Spark would hand millions of them to every task.
     """
-    known = layers.silver(CUSTOMERS).select(F.col("cst_id").alias("customer_id"))
+    customers = layers.silver(CUSTOMERS)
+    known = customers.select(F.col("cst_id").alias("customer_id"))
+    if not fits_broadcast(customers):
+        known = known.hint("merge")
     return stage_summary(summary).join(known, "customer_id", "left_semi")
 
 

@@ -71,7 +71,7 @@ def customer_rfm_scores(
 
     A score says which fifth of all customers is strictly worse, so equal values score alike.
     """
-    customers = stage(recency_frequency_revenue(Layers(spark, source), load_time.date()))
+    customers = stage_summary(recency_frequency_revenue(Layers(spark, source), load_time.date()))
     merits = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("order_count"),

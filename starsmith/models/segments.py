@@ -12,7 +12,7 @@ from starsmith.analytics.customers import recency_frequency_revenue
 from starsmith.models.records import StoredParameters
 from starsmith.plans.layers import DEFAULT_LOAD_TIME, Layers
 from starsmith.plans.warehouse import MODELS, Warehouse
-from starsmith.sources.staging import stage
+from starsmith.sources.staging import stage_summary
 
 MEASURES = ["recency_days", "order_count", "revenue"]
 
@@ -72,7 +72,7 @@ def customer_segments(
 
     Segments are numbered from the most recently active. The model is stored for later scoring.
     """
-    customers = stage(recency_frequency_revenue(Layers(spark, source), load_time.date()))
+    customers = stage_summary(recency_frequency_revenue(Layers(spark, source), load_time.date()))
     model = SegmentModel.fit(customers, segments)
     model.save(Warehouse(spark, target).table(MODELS, "customer_segments"))
     return customers.withColumn("segment", model.segment())

@@ -63,6 +63,8 @@ def work_of(spark, action):
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
     numbers = {number for job in jobs for number in job.stageIds}
+    # When its history is full, Spark first forgets the skipped stages, which did no work.
+    numbers = filter(context.statusTracker().getStageInfo, numbers)
     return Work([scheduler.statusStore().lastStageAttempt(number) for number in numbers], result)
 
 
@@ -288,3 +290,11 @@ def test_changes_move_only_the_rows_that_they_may_touch(spark):
     work = work_of(session, lambda: bag(apply_changes(rows, changes, ["k"]).select("k", "v")))
     assert work.result == bag(rows.join(changes, "k", "left_anti").union(changes.select("k", "v")))
     assert work.largest_shuffle() < LINES / 4
+
+
+def test_no_task_holds_all_known_customers(spark, shop):
+    # The table of customers is over this threshold, while its ids alone are under it.
+    session = with_threshold(spark, Path(shop, f"{CUSTOMERS}.parquet").stat().st_size // 2)
+    measures = recency_frequency_revenue(Layers(session, shop), date(2026, 1, 1))
+    assert sorted(row.customer_id for row in measures.collect()) == list(range(1, BUYERS))
+    assert "Broadcast" not in plan_of(measures)
