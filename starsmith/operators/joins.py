@@ -16,7 +16,12 @@ from starsmith.functions.columns import any_of
 from starsmith.functions.text import loose_key
 from starsmith.operators.cleansing import drop_null_keys
 from starsmith.operators.frames import union_all
-from starsmith.operators.lookups import flag_possible_matches, is_worth_packing, packed_left_join
+from starsmith.operators.lookups import (
+    Keep,
+    flag_possible_matches,
+    is_worth_packing,
+    packed_left_join,
+)
 from starsmith.session import shuffle_partitions
 from starsmith.sources.staging import fits_broadcast, measured, stage
 
@@ -136,7 +141,9 @@ def sparse_filter_join(
     return union_all([joined, flagged.where(~F.col(_MAY_MATCH)).drop(_MAY_MATCH)])
 
 
-def enrich_left(base: DataFrame, lookups: Sequence[Link], normalize: bool = False) -> DataFrame:
+def enrich_left(
+    base: DataFrame, lookups: Sequence[Link], normalize: bool = False, keep: Keep | None = None
+) -> DataFrame:
     """Add the columns of each lookup table, except its key, to `base`.
 
     A row without a match stays and gets nulls, a null key matches nothing, and a repeated lookup
@@ -145,6 +152,8 @@ def enrich_left(base: DataFrame, lookups: Sequence[Link], normalize: bool = Fals
 
     Lookups that need a shuffle are joined first, the narrowest of them before the others, so that
     the rows are as short as possible while they move.
+
+    If the very same lookups serve many calls, as in a stream, `keep` has them packed only once.
     """
 
     def comparable(df: DataFrame, col: str) -> Column:
@@ -159,7 +168,7 @@ def enrich_left(base: DataFrame, lookups: Sequence[Link], normalize: bool = Fals
         same_type = base.select(own_key).dtypes == lookup.select(_KEY).dtypes
         if fits_broadcast(lookup):
             broadcast.append((own_key, lookup))
-        elif same_type and is_worth_packing(base, lookup):
+        elif same_type and is_worth_packing(base, lookup, is_reused=keep is not None):
             packed.append((own_key, lookup))
         else:
             shuffled.append((own_key, lookup))
@@ -170,12 +179,15 @@ def enrich_left(base: DataFrame, lookups: Sequence[Link], normalize: bool = Fals
             rows.select("*", own_key), lookup, [_KEY], "left", left_keys=base.select(own_key)
         ).drop(_KEY)
     for own_key, lookup in packed:
-        rows = packed_left_join(rows.select("*", own_key), lookup, _KEY).drop(_KEY)
+        rows = packed_left_join(rows.select("*", own_key), lookup, _KEY, keep).drop(_KEY)
     return rows.select(*base.columns, *added)
 
 
 def resolve_dimension_keys(
-    facts: DataFrame, dimensions: Mapping[str, Link], normalize: bool = False
+    facts: DataFrame,
+    dimensions: Mapping[str, Link],
+    normalize: bool = False,
+    keep: Keep | None = None,
 ) -> DataFrame:
     """Replace natural keys with surrogate keys; `dimensions` is keyed by the surrogate's column.
 
@@ -185,7 +197,7 @@ def resolve_dimension_keys(
         link._replace(table=link.table.select(link.table_key, name))
         for name, link in dimensions.items()
     ]
-    return enrich_left(facts, narrow, normalize).drop(*(link.key for link in narrow))
+    return enrich_left(facts, narrow, normalize, keep).drop(*(link.key for link in narrow))
 
 
 def _missing_test(df: DataFrame, flag: str, link: Link) -> tuple[Link, Column]:

@@ -5,7 +5,7 @@ or reduced to a few bits per key, a lookup can still go to every executor, which
 the much larger table that refers to it. Both forms have a fixed limit in bytes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,9 @@ PACKED_SHARE_OF_ROWS = 1 / 3
 
 _PACKABLE_TYPES = {"bigint", "boolean", "date", "double", "int", "string"}
 
+# Returns the table of the given name, and calls the function to build it only the first time.
+Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
 
 def _packed_bytes(lookup: DataFrame) -> int:
     """An array takes eight bytes per value, and stores text behind them with some padding."""
@@ -36,14 +39,18 @@ def _packed_bytes(lookup: DataFrame) -> int:
     return lookup.agg(sum(texts, F.count("*") * (9 * len(lookup.columns) + 1))).first()[0]
 
 
-def is_worth_packing(rows: DataFrame, lookup: DataFrame) -> bool:
-    """Whether the packed lookup fits every machine easily and is much smaller than `rows`."""
+def is_worth_packing(rows: DataFrame, lookup: DataFrame, is_reused: bool = False) -> bool:
+    """Whether the packed lookup fits every machine easily and is much smaller than `rows`.
+
+    One that `is_reused` by later joins only has to fit, as each of them would shuffle it again.
+    """
     spark = rows.sparkSession
     limit = min(
         PACKED_THRESHOLDS * broadcast_threshold(spark),
         PACKED_SHARE_OF_HEAP * smallest_heap(spark),
-        PACKED_SHARE_OF_ROWS * min(estimated_bytes(rows), 1 << 63),
     )
+    if not is_reused:
+        limit = min(limit, PACKED_SHARE_OF_ROWS * min(estimated_bytes(rows), 1 << 63))
     is_packable = {kind for _, kind in lookup.dtypes} <= _PACKABLE_TYPES
     return limit > 0 and is_packable and _packed_bytes(lookup) <= limit
 
@@ -53,19 +60,24 @@ def needs_no_shuffle(rows: DataFrame, lookup: DataFrame) -> bool:
     return fits_broadcast(lookup) or is_worth_packing(rows, lookup)
 
 
-def packed_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def packed_left_join(
+    rows: DataFrame, lookup: DataFrame, key: str, keep: Keep | None = None
+) -> DataFrame:
     """The rows of a left join, from a lookup that is broadcast as blocks of sorted arrays.
 
-    A key's hash names its block, so the key must have the same type on both sides.
+    A key's hash names its block, so the key must have the same type on both sides. With
+    `keep`, the blocks are stored under the names of the lookup's columns, for later joins to use.
     """
     values = [col for col in lookup.columns if col != key]
     lookup = lookup.where(F.isnotnull(key))
-    block = F.pmod(F.xxhash64(key), F.lit(lookup.count() // ROWS_PER_BLOCK + 1))
-    blocks = stage(
+    count = lookup.count() // ROWS_PER_BLOCK + 1
+    block = F.pmod(F.xxhash64(key), F.lit(count))
+    packed = (
         lookup.groupBy(block.alias("_block"))
         .agg(F.sort_array(F.collect_list(F.struct(key, *values))).alias("entries"))
         .select("_block", *(F.col("entries")[col].alias(f"_all_{col}") for col in lookup.columns))
     )
+    blocks = keep(f"{'_'.join(values)}_{count}_blocks", lambda: packed) if keep else stage(packed)
     keys, first = F.col(f"_all_{key}"), F.col("_first")
     repeats = F.size(keys) - F.size(F.array_remove(keys, F.col(key)))
     last = F.when(F.get(keys, first + 1) == F.col(key), first + repeats - 1).otherwise(first)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from starsmith.functions.text import prefer_source
 from starsmith.operators.cleansing import project_rename
 from starsmith.operators.joins import Link, enrich_left, resolve_dimension_keys
+from starsmith.operators.lookups import Keep
 from starsmith.operators.ordering import assign_surrogate_key
 from starsmith.operators.versions import current_versions
 
@@ -141,15 +142,20 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def fact_sales(
-    sales: DataFrame, products: DataFrame, customers: DataFrame, normalize: bool = False
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    normalize: bool = False,
+    keep: Keep | None = None,
 ) -> DataFrame:
     """Order lines with the surrogate keys of the given dimensions in place of their natural keys.
 
     No line is lost: an unknown product or customer gives a null key. With `normalize`, product
-    numbers match regardless of case and trailing spaces.
+    numbers match regardless of case and trailing spaces. `keep` is as for `enrich_left`.
     """
     links = {
         dimension.key: Link(dimension.sales_column, table, dimension.natural_key)
         for dimension, table in [(DIM_PRODUCTS, products), (DIM_CUSTOMERS, customers)]
     }
-    return project_rename(resolve_dimension_keys(sales, links, normalize), FACT_BUSINESS_NAMES)
+    resolved = resolve_dimension_keys(sales, links, normalize, keep)
+    return project_rename(resolved, FACT_BUSINESS_NAMES)

@@ -35,7 +35,8 @@ def stream_fact_sales(
 
     The dimensions come from `master_data`, a warehouse or a folder of extracts that defaults to
     the target. They are copied at the first start and kept beside the facts, because a reload
-    renumbers them. Small batches are merged from time to time. Returns the stored facts.
+    renumbers them. The keys of a large dimension are packed once, for all batches and restarts.
+    Small batches are merged from time to time. Returns the stored facts.
     """
     stream = Stream(Warehouse(spark, target), "fact_sales")
     layers = Layers(spark, master_data or target)
@@ -46,14 +47,17 @@ def stream_fact_sales(
     products, customers = run_together(spark, *(partial(pinned, each) for each in DIMENSIONS))
     facts = stream.table("output")
 
+    def as_facts(lines: DataFrame) -> DataFrame:
+        return fact_sales(silver_sales(lines), products, customers, keep=stream.snapshot)
+
     def write(lines: DataFrame, batch_id: int) -> None:
-        stream.append_once(facts, fact_sales(silver_sales(lines), products, customers), batch_id)
+        stream.append_once(facts, as_facts(lines), batch_id)
         merge_small_batches(facts, batch_id)
 
     lines = read_landed(spark, source, SALES, batch_bytes)
     if not facts.exists():
         no_lines = small_frame(spark, [], lines.schema.toDDL())
-        facts.create(fact_sales(silver_sales(no_lines), products, customers).schema)
+        facts.create(as_facts(no_lines).schema)
     stream.for_each_batch(lines, write)
     return facts.read()
 

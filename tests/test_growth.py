@@ -298,3 +298,20 @@ def test_no_task_holds_all_known_customers(spark, shop):
     measures = recency_frequency_revenue(Layers(session, shop), date(2026, 1, 1))
     assert sorted(row.customer_id for row in measures.collect()) == list(range(1, BUYERS))
     assert "Broadcast" not in plan_of(measures)
+
+
+@pytest.mark.parametrize("later_lines", [10, LINES // 2])
+def test_later_batches_neither_shuffle_nor_rewrite_the_dimensions(
+    tight, shop, tmp_path, target, later_lines
+):
+    def deliver(lines, name):
+        (tmp_path / SALES).mkdir(exist_ok=True)
+        pq.write_table(lines, tmp_path / SALES / name)
+        return JOBS["stream_fact_sales"](tight, str(tmp_path), target, master_data=shop)
+
+    lines = pq.read_table(f"{shop}/{SALES}.parquet")
+    deliver(lines[later_lines:], "0.parquet")
+    work = work_of(tight, lambda: deliver(lines[:later_lines], "1.parquet"))
+    assert sum(stage.outputRecords() for stage in work.stages) == later_lines
+    assert work.largest_shuffle() < 10
+    assert_matches_sql(work.result, shop, definition("fact_sales"))
