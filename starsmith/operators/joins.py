@@ -20,7 +20,10 @@ from starsmith.operators.lookups import (
     Keep,
     flag_possible_matches,
     is_worth_packing,
+    key_bitmap,
+    needs_no_shuffle,
     packed_left_join,
+    word_and_bit,
 )
 from starsmith.session import shuffle_partitions
 from starsmith.sources.staging import fits_broadcast, measured, stage
@@ -200,20 +203,28 @@ def resolve_dimension_keys(
     return enrich_left(facts, narrow, normalize, keep).drop(*(link.key for link in narrow))
 
 
-def _missing_test(df: DataFrame, flag: str, link: Link) -> tuple[Link, Column]:
-    """A lookup that adds the column `flag`, and how to tell from it that a row's key is missing.
+def _missing_test(df: DataFrame, flag: str, link: Link) -> tuple[Column, DataFrame, Column]:
+    """What a row looks up, a table of `_key` and `flag`, and how to tell that the key is missing.
 
-    If the linked table has too many keys to broadcast, the lookup lists the missing keys instead.
+    Integer keys that lie close together, as surrogate keys do, are looked up in a bitmap. Else,
+    if the linked table has too many keys to broadcast, the lookup lists the missing keys instead.
     Finding them shuffles only distinct keys, and as they are normally few, the rows stay put.
     """
-    known = measured(link.table.select(link.table_key).toDF("_key").distinct())
+    own, linked = df.select(link.key), link.table.select(link.table_key)
+    if {kind for _, kind in own.dtypes + linked.dtypes} <= {"int", "bigint"}:
+        bitmap = measured(key_bitmap(linked, link.table_key).toDF("_key", flag))
+        if needs_no_shuffle(df, bitmap):
+            word, bit = word_and_bit(link.key)
+            return word, bitmap, F.coalesce(F.col(flag).bitwiseAND(bit) == 0, F.lit(True))
+
+    known = measured(linked.toDF("_key").distinct())
     if fits_broadcast(known):
         listed, is_missing = known, F.isnull(flag)
     else:
-        used = df.select(link.key).toDF("_key").distinct()
+        used = own.toDF("_key").distinct()
         listed = stage(used.join(known, "_key", "left_anti"))
         is_missing = F.isnull(link.key) | F.isnotnull(flag)
-    return Link(link.key, listed.withColumn(flag, F.lit(True)), "_key"), is_missing
+    return F.col(link.key), listed.withColumn(flag, F.lit(True)), is_missing
 
 
 def flag_missing(df: DataFrame, links: Mapping[str, Link]) -> DataFrame:
@@ -221,8 +232,11 @@ def flag_missing(df: DataFrame, links: Mapping[str, Link]) -> DataFrame:
 
     No row is multiplied. The key columns of `df` may be evaluated more than once.
     """
-    lookups, tests = zip(*(_missing_test(df, flag, link) for flag, link in links.items()))
-    return enrich_left(df, lookups).withColumns(dict(zip(links, tests)))
+    keys, tables, tests = zip(*(_missing_test(df, flag, link) for flag, link in links.items()))
+    sought = {f"_sought_{flag}": key for flag, key in zip(links, keys)}
+    lookups = [Link(key, table, "_key") for key, table in zip(sought, tables)]
+    found = enrich_left(df.withColumns(sought), lookups)
+    return found.withColumns(dict(zip(links, tests))).drop(*sought)
 
 
 def missing_from_any(df: DataFrame, links: Mapping[str, Link]) -> DataFrame:

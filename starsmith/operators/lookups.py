@@ -89,6 +89,22 @@ def packed_left_join(
     )
 
 
+def word_and_bit(key: str) -> tuple[Column, Column]:
+    """Where an integer lies in a bitmap: the number of its 64-bit word, and its mask there."""
+    number, one = F.col(key).cast("bigint"), F.lit(1).cast("bigint")
+    place = number.bitwiseAND(63).cast("int")
+    return F.shiftright(number, 6), F.call_function("shiftleft", one, place)
+
+
+def key_bitmap(table: DataFrame, key: str) -> DataFrame:
+    """The exact set of an integer column's values, as rows of `word` and `bits`.
+
+    Keys without gaps take one row per 64. Scattered ones take at most a row each.
+    """
+    word, bit = word_and_bit(key)
+    return table.where(F.isnotnull(key)).groupBy(word).agg(F.bit_or(bit)).toDF("word", "bits")
+
+
 def flag_possible_matches(
     rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: str
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsmith.sources.schemas import SOURCE_SCHEMAS
+from starsmith.sources.staging import small_tasks_for
 
 DEFAULT_BATCH_BYTES = 4 * 1024**3
 
@@ -41,10 +42,11 @@ def ingest_csv(spark: SparkSession, path: str, schema: StructType, **options: st
     return spark.read.schema(schema).options(**(defaults | options)).csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> dict[str, str]:
+def write_csv(df: DataFrame, path: str, **options: str) -> dict[str, str]:
     """Write a new folder of CSV files. Returns the options for `ingest_csv` to read the same rows.
 
-    These let Spark split each file among its tasks, unless a value holds a line break.
+    These let Spark split each file among its tasks, unless a value holds a line break or the
+    `options`, which go to Spark's CSV writer, compress the files.
     """
     texts = F.concat_ws("", *(df[at] for at, (_, kind) in enumerate(df.dtypes) if kind == "string"))
     breaks, seen = F.count_if(texts.contains("\n") | texts.contains("\r")), Observation()
@@ -55,5 +57,12 @@ def write_csv(df: DataFrame, path: str) -> dict[str, str]:
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        **options,
     ).csv(path)
     return {"lineSep": "\n", "multiLine": "true" if seen.get["breaks"] else "false"}
+
+
+def write_gzipped_csv(df: DataFrame, path: str) -> dict[str, str]:
+    """`write_csv` in a fraction of the space. One task reads a gzip file, so each is small."""
+    with small_tasks_for(df):
+        return write_csv(df, path, **{"compression": "gzip", "zlib.compress.level": "BEST_SPEED"})

@@ -14,11 +14,11 @@ from starsmith.jobs import all_jobs
 from starsmith.models import recommendations
 from starsmith.operators.baskets import frequent_sets
 from starsmith.operators.changes import apply_changes
-from starsmith.operators.joins import Link, enrich_left
+from starsmith.operators.joins import Link, enrich_left, flag_missing
 from starsmith.plans import upkeep
 from starsmith.plans.layers import Layers
 from starsmith.plans.warehouse import SILVER, Warehouse
-from starsmith.sources import staging
+from starsmith.sources import extracts, staging
 from starsmith.sources.schemas import CUSTOMERS, PRODUCTS, SALES, SALES_FEED
 from starsmith.streaming import runtime
 from tests.support import (
@@ -315,3 +315,34 @@ def test_later_batches_neither_shuffle_nor_rewrite_the_dimensions(
     assert sum(stage.outputRecords() for stage in work.stages) == later_lines
     assert work.largest_shuffle() < 10
     assert_matches_sql(work.result, shop, definition("fact_sales"))
+
+
+def test_surrogate_keys_are_checked_without_being_shuffled(spark):
+    session = with_threshold(spark, 20_000)
+    rows = session.range(LINES + 3).toDF("k")
+    links = {"missing": Link("k", session.range(LINES), "id")}
+    work = work_of(session, lambda: bag(flag_missing(rows, links).where("missing")))
+    assert work.result == bag((LINES + at, True) for at in range(3))
+    assert work.largest_shuffle() < LINES / 20
+
+
+@pytest.mark.parametrize("threshold", [-1, 20_000])
+def test_integer_links_are_exact_for_negative_extreme_and_null_keys(spark, threshold):
+    session = with_threshold(spark, threshold)
+    known = [-(2**31), -65, -64, -1, 0, 63, 63, 64, 2**31 - 1]
+    sought = [None, -(2**63), 2**63 - 1, 2**32, *known, *range(-130, 130)]
+    links = {"missing": Link("k", frame(session, "id int", zip([None, *known])), "id")}
+    flagged = flag_missing(frame(session, "k bigint", zip(sought)), links)
+    assert bag(flagged) == bag((key, key not in known) for key in sought)
+
+
+@pytest.mark.parametrize("odd", [[], [None, "", ' a,"b" ', "two\nlines"]])
+def test_gzipped_extracts_are_small_and_come_in_parts(spark, shop, tmp_path, monkeypatch, odd):
+    monkeypatch.setattr(staging, "SMALL_TASK_BYTES", 16_000)
+    lines, path = extracts.read_source(spark, shop, SALES), tmp_path / "lines.csv"
+    lines = lines.union(frame(spark, lines.schema, [sale(order) for order in odd]))
+    options = extracts.write_gzipped_csv(lines, str(path))
+    read = extracts.ingest_csv(spark, str(path), lines.schema, **options)
+    assert bag(read) == bag(lines)
+    sizes = [part.stat().st_size for part in path.glob("part-*")]
+    assert len(sizes) >= 20 and sum(sizes) < 20 * LINES
