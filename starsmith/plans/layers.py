@@ -26,7 +26,7 @@ from starsmith.sources.schemas import (
     PRODUCTS,
     SALES,
 )
-from starsmith.sources.staging import measured, stage
+from starsmith.sources.staging import fits_broadcast, measured, stage
 
 _LINE_NAMES = {old: new for old, new in gold.FACT_BUSINESS_NAMES.items() if old != new}
 
@@ -85,12 +85,12 @@ class Layers:
         if self._gold:
             return getattr(self._gold, dimension.name).select(*cols)
         if dimension is DIM_CUSTOMERS:
-            inputs = [CUSTOMERS, DEMOGRAPHICS, LOCATIONS]
+            inputs = self._customer_inputs()
             build = gold.dim_customers if dimension.key in cols else gold.integrate_customers
         else:
-            inputs = [PRODUCTS, CATEGORIES]
+            inputs = [self.silver(PRODUCTS), self.silver(CATEGORIES)]
             build = gold.dim_products if dimension.key in cols else gold.integrate_products
-        return build(*map(self.silver, inputs)).select(*cols)
+        return build(*inputs).select(*cols)
 
     def dimensions(self) -> list[DataFrame]:
         """The product dimension and the customer dimension."""
@@ -98,16 +98,16 @@ class Layers:
             return [self.dimension(each) for each in DIMENSIONS]
         return run_together(self.spark, *(partial(self.dimension, each) for each in DIMENSIONS))
 
-    def star(self, read_often: bool = False) -> Star:
-        """Both dimensions and the fact that refers to them.
+    def star(self, read_often: bool = False, fact_cols: Sequence[str] = ("*",)) -> Star:
+        """Both dimensions and the fact that refers to them, with all or some of its columns.
 
         With `read_often`, a fact whose joins need shuffles is staged, so that they run only once.
         """
         if self._gold:
-            return self._gold
+            return self._gold._replace(fact_sales=self._gold.fact_sales.select(*fact_cols))
         products, customers = self.dimensions()
         lines = self.silver(SALES)
-        facts = gold.fact_sales(lines, products, customers)
+        facts = gold.fact_sales(lines, products, customers).select(*fact_cols)
         tables = zip(DIMENSIONS, (products, customers))
         lookups = (table.select(each.natural_key, each.key) for each, table in tables)
         if read_often and not all(needs_no_shuffle(lines, lookup) for lookup in lookups):
@@ -139,6 +139,16 @@ class Layers:
             )
         return enrich_left(lines, links).select(*_LINE_NAMES.values(), *wanted)
 
+    def _customer_inputs(self) -> list[DataFrame]:
+        """The cleansed customers, demographics and locations.
+
+        Each join that needs a shuffle samples the customers first. Unless they are stored, they
+        are staged for that, or every sample would deduplicate them again.
+        """
+        customers, *erp = map(self.silver, (CUSTOMERS, DEMOGRAPHICS, LOCATIONS))
+        is_ready = all(map(fits_broadcast, erp)) or self._stored.table(SILVER, CUSTOMERS).exists()
+        return [customers if is_ready else stage(customers), *erp]
+
     def _natural_link(self, dimension: Dimension, wanted: Sequence[str]) -> Link:
         cols = [col for col in wanted if col in (dimension.key, *dimension.attributes)]
         lookup = self.dimension(dimension, [dimension.natural_key, *cols]).toDF("_match", *cols)

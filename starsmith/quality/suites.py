@@ -151,6 +151,7 @@ def gold_quality_report(
     spark: SparkSession, source: str, *, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
     """The number of findings of the three checks on the star schema, beside each table's size."""
-    star = Layers(spark, source, load_time).star(read_often=True)
+    keys = [DIM_CUSTOMERS.key, DIM_PRODUCTS.key]
+    star = Layers(spark, source, load_time).star(read_often=True, fact_cols=keys)
     report = run_checks(gold_checks(star))
     return report.select("check_no", "table_name", "table_rows", "result_rows", "passed")

@@ -16,6 +16,7 @@ from starsmith.operators.baskets import frequent_sets
 from starsmith.operators.changes import apply_changes
 from starsmith.operators.joins import Link, enrich_left, flag_missing
 from starsmith.plans import upkeep
+from starsmith.plans.gold import DIM_CUSTOMERS
 from starsmith.plans.layers import Layers
 from starsmith.plans.warehouse import SILVER, Warehouse
 from starsmith.sources import extracts, staging
@@ -346,3 +347,17 @@ def test_gzipped_extracts_are_small_and_come_in_parts(spark, shop, tmp_path, mon
     assert bag(read) == bag(lines)
     sizes = [part.stat().st_size for part in path.glob("part-*")]
     assert len(sizes) >= 20 and sum(sizes) < 20 * LINES
+
+
+def test_gold_report_moves_only_keys_when_no_dimension_can_be_broadcast(no_broadcast, shop):
+    work = work_of(no_broadcast, lambda: bag(JOBS["gold_quality_report"](no_broadcast, shop)))
+    assert (3, "fact_sales", LINES, LINES / BUYERS, False) in work.result
+    assert max(stage.outputBytes() for stage in work.stages) < 3 * LINES
+
+
+def test_customers_are_deduplicated_once_for_all_their_joins(no_broadcast, tmp_path):
+    records = [customer(at % 10, f"Ada {at}") for at in range(1_000)]
+    layers = Layers(no_broadcast, write_source(tmp_path, {CUSTOMERS: records}))
+    work = work_of(no_broadcast, lambda: layers.dimension(DIM_CUSTOMERS))
+    assert sum(stage.inputRecords() == len(records) for stage in work.stages) == 1
+    assert_matches_sql(work.result, tmp_path, definition("dim_customers"))
